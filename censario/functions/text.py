@@ -11,6 +11,8 @@ _DISPLAYED_NUMBER = r"\A-?([0-9]+|[0-9]{1,3}(\.[0-9]{3})++)(,[0-9]+)?\z"
 
 # One CSV field and the comma after it. Possessive repeats keep long fields off the regex stack.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+),'
+# The usual kind of field, which has no comma or quote in its text.
+_PLAIN_FIELD = r'(?:"[^",]*+"|[^",]*+),'
 
 
 def whole_number(text: ColumnOrName, sql_type: str) -> Column:
@@ -43,19 +45,21 @@ def fold_label(label: ColumnOrName) -> Column:
 
 
 def csv_fields(record: ColumnOrName) -> Column:
-    """The fields of one CSV record, quotes included; null if a quoted field is not closed.
+    """The texts of one CSV record's fields; null if a quoted field is not closed.
 
     ``from_csv`` needs the columns beforehand and forgives broken quoting. Here each file has its
     own column order, and a record that was cut off must be noticed.
     """
-    record = as_column(record)
     terminated = F.concat(record, F.lit(","))
-    return F.when(~record.contains('"'), F.split(record, ",")).when(
-        terminated.rlike(rf"\A(?:{_FIELD})++\z"), F.regexp_extract_all(terminated, F.lit(_FIELD))
-    )
+
+    def consists_of(field: str) -> Column:
+        return terminated.rlike(rf"\A(?:{field})++\z")
+
+    at_commas = F.split(F.replace(record, F.lit('"')), ",")
+    by_pattern = F.transform(F.regexp_extract_all(terminated, F.lit(_FIELD)), _unquote)
+    return F.when(consists_of(_PLAIN_FIELD), at_commas).when(consists_of(_FIELD), by_pattern)
 
 
-def unquote(field: Column) -> Column:
-    """The text of one of ``csv_fields``."""
+def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -60,12 +60,16 @@ DOWNLOADS = Table(
 
 @dataclass(frozen=True)
 class Breakdown:
-    """A feed column of labels, its CSV header name and the dimension discovered from it."""
+    """A feed column of labels, its CSV header name and the dimension discovered from it.
+
+    ``service_codes`` are the numbers by which the statistics service selects the usual labels.
+    """
 
     name: str
     column: str
     header: str
     dimension: Dimension
+    service_codes: tuple[int, ...]
 
 
 @dataclass(frozen=True)
@@ -103,9 +107,9 @@ class Feed:
         return Table(self.name, types, required=self.cell, max_length=max_length, is_external=True)
 
 
-AGE = Breakdown("age", "grupo_idade", "Grupos de idade", tables.AGE_GROUPS)
+AGE = Breakdown("age", "grupo_idade", "Grupos de idade", tables.AGE_GROUPS, (*range(1, 19), 22))
 BIRTHPLACE = Breakdown(
-    "birthplace", "lugar_nacemento", "Lugar de nacemento", tables.BIRTHPLACE_GROUPS
+    "birthplace", "lugar_nacemento", "Lugar de nacemento", tables.BIRTHPLACE_GROUPS, (1, 2, 3, 4, 5)
 )
 
 POPULATION_FEED = Feed("feed_poblacion", 589, tables.POPULATION, first_year=None, missing_as=None)

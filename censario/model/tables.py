@@ -40,6 +40,11 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{column} {sql_type}" for column, sql_type in self.types.items())
 
+    def only(self, *columns: str) -> Table:
+        """The table as a reader of some of its columns needs to know it."""
+        types = {column: self.types[column] for column in columns}
+        return Table(self.name, types, is_external=self.is_external)
+
 
 class Dimension(Table):
     """A table of members, each with an id and a unique label."""

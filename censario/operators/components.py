@@ -8,6 +8,7 @@ of a hub are never gathered in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from censario.operators.skew import join_summary
 from censario.storage import materialise
 
 
@@ -32,14 +33,14 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of each link on to that node's own smallest neighbour."""
     onward = _smallest_neighbours(links).withColumnRenamed("high", "low")
-    moved = links.join(onward, "low", "left")
+    moved = join_summary(links, onward, ["low"], "left")
     return moved.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its smaller neighbours, to the smallest of them."""
     high, low, smallest = F.col("high"), F.col("low"), F.col("smallest")
-    moved = links.join(_smallest_neighbours(links), "high").select(
+    moved = join_summary(links, _smallest_neighbours(links), ["high"]).select(
         F.when(low == smallest, high).otherwise(low).alias("high"), smallest.alias("low")
     )
     return moved.distinct()

@@ -36,12 +36,10 @@ def repeated_keys(
     return groups.agg(F.count("*").alias(count), *details).where(F.col(count) > 1)
 
 
-def orphans(
-    df: DataFrame, column: str, parent: DataFrame, parent_key: str, count: str = "n_rows"
-) -> DataFrame:
-    """The non-null values of ``column`` that ``parent`` lacks, with their count.
+def orphans(df: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """The non-null values of ``column`` that ``parent`` lacks, each with its ``n_rows``.
 
-    Counting comes first, so the join sees each value once however many rows hold it.
+    Counting comes first, so a shuffled join sees each value once however many rows hold it.
     """
-    values = df.where(all_present([column])).groupBy(column).agg(F.count("*").alias(count))
-    return values.join(parent.select(F.col(parent_key).alias(column)), column, "left_anti")
+    values = df.where(all_present([column])).groupBy(column).agg(F.count("*").alias("n_rows"))
+    return values.join(parent.select(column), column, "left_anti")

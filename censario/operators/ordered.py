@@ -13,13 +13,9 @@ from pyspark.sql import functions as F
 
 from censario.functions import ColumnOrName
 from censario.functions.measures import or_zero
+from censario.operators.skew import MAX_GROUP_ROWS, by_group_size, join_summary
 from censario.storage import materialise
 
-MAX_GROUP_ROWS = 50_000
-
-# Group sizes are estimated from a sample that holds this many rows of a group at the limit.
-_SAMPLED_ROWS = 50
-
 _GROUP, _BLOCK, _SUMMARY, _CARRIED = "_group", "_block", "_summary", "_carried"
 
 
@@ -82,7 +78,7 @@ class _BlockWindow(GroupWindow):
     def rank(self, df, name):
         numbered = self.row_number(df, name).withColumn("_tie", F.struct(self._order[0]))
         first_of_tie = numbered.groupBy(_GROUP, "_tie").agg(F.min(name).alias(name))
-        return numbered.drop(name).join(first_of_tie, [_GROUP, "_tie"]).drop("_tie")
+        return join_summary(numbered.drop(name), first_of_tie, [_GROUP, "_tie"]).drop("_tie")
 
     def _shift(self, df, name, value, shift, edge_value: Column) -> DataFrame:
         carried = self._carry(df, edge_value, shift(_SUMMARY).over(self._blocks))
@@ -90,8 +86,8 @@ class _BlockWindow(GroupWindow):
         shifted = F.when(at_edge, F.col(_CARRIED)).otherwise(shift(value).over(self._sorted))
         return carried.withColumn(name, shifted).drop(_CARRIED)
 
-    @staticmethod
-    def _carry(df: DataFrame, summary: Column, across_blocks: Column) -> DataFrame:
+    def _carry(self, df: DataFrame, summary: Column, across_blocks: Column) -> DataFrame:
+        """Give each row its block's value of ``across_blocks``, a window over block summaries."""
         blocks = df.groupBy(_GROUP, _BLOCK).agg(summary.alias(_SUMMARY))
         carried = blocks.select(_GROUP, _BLOCK, across_blocks.alias(_CARRIED))
         return df.join(materialise(carried, "block-summaries"), [_GROUP, _BLOCK])
@@ -109,22 +105,16 @@ def over_groups(
     Without keys the whole frame is one group. ``compute`` may add columns and filter rows, but must
     keep the columns it is given.
     """
-    group = F.struct(*keys or [F.lit(0)]).alias(_GROUP)
-    fraction = min(1.0, _SAMPLED_ROWS / max_group_rows)
-    sizes = df.select(group).sample(fraction, seed=0).groupBy(_GROUP).count()
-    oversized = sizes.where(F.col("count") > fraction * max_group_rows).select(_GROUP)
-    if oversized.isEmpty():
-        return compute(df, GroupWindow(keys, order))
 
     def in_blocks(rows: DataFrame) -> DataFrame:
-        ranges = rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
+        n_blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranges = rows.repartitionByRange(n_blocks, *keys, *order).withColumns(
+            {_GROUP: F.struct(*keys or [F.lit(0)]), _BLOCK: F.spark_partition_id()}
+        )
         # Range bounds come from a sample, so block numbers must be stored before they are reused.
-        return compute(materialise(ranges, "blocks"), _BlockWindow(order)).drop(_GROUP, _BLOCK)
-
-    grouped = df.select("*", group)
-    if not keys:
-        return in_blocks(grouped)
-    oversized = materialise(oversized, "oversized-groups")
-    ordinary = grouped.join(oversized, _GROUP, "left_anti").drop(_GROUP)
-    large = grouped.join(oversized, _GROUP, "left_semi")
-    return compute(ordinary, GroupWindow(keys, order)).unionByName(in_blocks(large))
+        blocks = materialise(ranges, "blocks").repartitionById(n_blocks, _BLOCK)
+        return compute(blocks, _BlockWindow(order)).drop(_GROUP, _BLOCK)
+
+    return by_group_size(
+        df, keys, lambda rows: compute(rows, GroupWindow(keys, order)), in_blocks, max_group_rows
+    )

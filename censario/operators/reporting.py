@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from censario.functions.measures import ratio
+from censario.operators.skew import join_summary
 
 
 def star_join(fact: DataFrame, *dimensions: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def with_share(df: DataFrame, value: str, name: str, within: Sequence[str] = ())
     totals = df.groupBy(*within).agg(F.sum(value).alias("_total"))
     if not within:
         return df.withColumn(name, ratio(value, totals.scalar()))
-    shared = df.join(totals, list(within), "left")
+    shared = join_summary(df, totals, within, "left")
     return shared.select(*df.columns, ratio(value, "_total").alias(name))
 
 

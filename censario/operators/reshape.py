@@ -25,6 +25,15 @@ def pivoted_means(pivot: str, columns: Mapping[str, str], value: ColumnOrName) -
     ]
 
 
+def per_number(aggregate: str, column: str, n: int) -> Column:
+    """A pivot into an array: the SQL ``aggregate`` for each value of ``column`` from 0 to n - 1.
+
+    A FILTER clause, which only SQL has, lets a row skip the other values' buffers entirely.
+    """
+    filtered = (f"{aggregate} FILTER (WHERE {column} = {number})" for number in range(n))
+    return F.expr(f"array({', '.join(filtered)})")
+
+
 def last_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:

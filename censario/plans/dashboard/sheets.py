@@ -11,7 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from censario.functions.dates import in_years
+from censario.model.tables import BIRTHS, CALENDAR, MUNICIPALITIES, POPULATION
 from censario.operators.reporting import period_difference, star_join, with_share
+from censario.sources.extracts import publish
+from censario.sources.warehouse import Warehouse
 
 
 def latest_year(fact: DataFrame) -> Column:
@@ -69,18 +72,18 @@ def population_shares(population: DataFrame, municipalities: DataFrame) -> DataF
     return with_share(named, "population", "share")
 
 
-def all_sheets(
-    population: DataFrame,
-    births: DataFrame,
-    calendar: DataFrame,
-    municipalities: DataFrame,
-    *,
+def publish_sheets(
+    warehouse: Warehouse,
+    folder: str,
     focus: str,
     peers: Collection[str],
     hidden_years: Collection[int] = (),
 ) -> dict[str, DataFrame]:
-    """Every sheet of the dashboard, by name."""
-    return {
+    """Write every sheet as a table under ``folder``, and return them by name as published."""
+    population, births, calendar, municipalities = map(
+        warehouse.read, (POPULATION, BIRTHS, CALENDAR, MUNICIPALITIES)
+    )
+    sheets = {
         "data_years": data_years(calendar, population, births),
         "population_growth": population_growth(population, hidden_years),
         "focus_trend": trend(population, calendar, municipalities, [focus]),
@@ -89,6 +92,7 @@ def all_sheets(
         "overall_population": overall_population(population),
         "population_shares": population_shares(population, municipalities),
     }
+    return {name: publish(rows, folder, name) for name, rows in sheets.items()}
 
 
 def total_population() -> Column:

@@ -8,4 +8,5 @@ SELECT this.*,
     before.population AS previous_population,
     this.population - before.population AS population_change
 FROM years AS this
-ASOF LEFT JOIN years AS before ON this.id_municipio = before.id_municipio AND this.anio > before.anio
+ASOF LEFT JOIN years AS before
+    ON this.id_municipio = before.id_municipio AND this.anio > before.anio

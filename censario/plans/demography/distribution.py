@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from censario.operators.ordered import MAX_GROUP_ROWS, GroupWindow, over_groups
+from censario.operators.ordered import GroupWindow, over_groups
+from censario.operators.skew import MAX_GROUP_ROWS
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 

@@ -18,7 +18,7 @@ from censario.plans.series import by_year, yearly_population, years_away
 def missing_years(
     population: DataFrame, municipalities: DataFrame, years: range = CALENDAR_YEARS
 ) -> DataFrame:
-    """The runs of ``years`` in which a municipality has no total, and where in the period they lie."""
+    """The runs of ``years`` in which a municipality has no total, and where they lie."""
     year = F.year("id_fecha")
     filled = population.where(F.isnotnull("poblacion_total") & in_years(year, years))
     # A marker just outside each end makes every gap one between two rows.

@@ -9,7 +9,9 @@ years AS (
     QUALIFY previous_year IS NOT NULL
 ),
 now AS (SELECT years.*, id_municipio, total FROM years JOIN series USING (anio)),
-before AS (SELECT years.*, id_municipio, total FROM years JOIN series ON series.anio = previous_year)
+before AS (
+    SELECT years.*, id_municipio, total FROM years JOIN series ON series.anio = previous_year
+)
 SELECT anio, previous_year,
     count(now.total - before.total) AS n_common,
     coalesce(sum(now.total - before.total), 0)::BIGINT AS common_change,

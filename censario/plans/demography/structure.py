@@ -9,6 +9,7 @@ from censario.model import vocabulary as labels
 from censario.model.feeds import BIRTHPLACE, FEED_SLICE
 from censario.model.tables import POPULATION_BY_AGE, SLICE
 from censario.operators.reshape import pivoted_means
+from censario.operators.skew import join_summary
 from censario.plans import series
 
 
@@ -63,12 +64,10 @@ def cohort_changes(age_lines: DataFrame) -> DataFrame:
     The two oldest bands end up in the same open band, so neither can be followed.
     """
     tables = series.published_age_tables(age_lines)
-    later = tables.select(
-        "cod_espazo",
-        (F.col("tempo").cast("bigint") - labels.BAND_YEARS).alias("tempo"),
-        F.col("counts").alias("later"),
-    )
-    cohorts = tables.join(later, list(FEED_SLICE)).select(
+    by_tempo = Window.partitionBy("cod_espazo").orderBy(F.col("tempo").cast("bigint"))
+    later = F.max("counts").over(by_tempo.rangeBetween(labels.BAND_YEARS, labels.BAND_YEARS))
+    paired = tables.withColumn("later", later).where(F.isnotnull("later"))
+    cohorts = paired.select(
         "*", F.posexplode(F.slice("counts", 1, N_BANDS - 2)).alias("band", "start_count")
     )
     followed = cohorts.select(
@@ -84,7 +83,7 @@ def cohort_changes(age_lines: DataFrame) -> DataFrame:
 def birthplace_shares(birthplace_lines: DataFrame) -> DataFrame:
     """The locally born and foreign-born fractions of each slice that has all four birthplaces.
 
-    ``foreign_quotient`` is above 1 where the foreign-born are more common than in that year overall.
+    ``foreign_quotient`` is above 1 where the foreign-born are more common than overall that year.
     """
     names = dict(zip(labels.BIRTHPLACES, ("local", "provincial", "national", "foreign")))
     slices = series.counted_lines(birthplace_lines).groupBy(*FEED_SLICE)
@@ -95,7 +94,7 @@ def birthplace_shares(birthplace_lines: DataFrame) -> DataFrame:
         ratio(F.sum("foreign"), F.sum("population")).alias("overall_share")
     )
     foreign_share = ratio("foreign", "population")
-    return figures.join(overall, "tempo").select(
+    return join_summary(figures, overall, ["tempo"]).select(
         *FEED_SLICE,
         "population",
         ratio("local", "population").alias("local_share"),

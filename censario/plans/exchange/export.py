@@ -1,10 +1,12 @@
-"""The population fact as flat CSV files, for dashboard clients and downloads."""
+"""Warehouse data for clients that cannot read Parquet: flat CSV files and a SQL database."""
 
 from pyspark.sql import DataFrame
 
-from censario.model.tables import SLICE, Table
+from censario.model.tables import SLICE, STAR_SCHEMA, Table
 from censario.operators.reporting import star_join
 from censario.sources.extracts import publish_csv
+from censario.sources.jdbc import Database
+from censario.sources.warehouse import Warehouse
 
 POPULATION_EXTRACT = Table(
     "population_extract",
@@ -31,3 +33,12 @@ def export_population(
     extract = POPULATION_EXTRACT
     rows = star_join(population, calendar.select("id_fecha", "anio"), gazetteer)
     publish_csv(rows.select(*extract.columns), folder, extract.name, extract.partition_by)
+
+
+def mirror_warehouse(warehouse: Warehouse, database: Database) -> dict[str, int]:
+    """Give the database the tables and rows that it lacks, dimensions first; count the rows."""
+    added = {}
+    for table in STAR_SCHEMA:
+        database.create(table)
+        added[table.name] = database.insert_ignore(table, warehouse.read(table))
+    return added

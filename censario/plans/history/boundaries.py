@@ -11,7 +11,7 @@ No register of boundary changes is published, so they are inferred from the seri
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from censario.functions.dates import in_years
@@ -43,6 +43,9 @@ MIN_TRANSFER = 0.05
 MIN_DEVIATIONS = 8.0
 MIN_CHANCE_UNITS = 2.5
 
+# Yearly natural growth beyond this fraction of the population comes from a mistyped count.
+MAX_NATURAL_GROWTH = 0.1
+
 
 def harmonised_population(
     lines: DataFrame,
@@ -145,10 +148,11 @@ def _with_transfers(series: DataFrame) -> DataFrame:
     """Add ``transfer``: the logarithm of a step since the figure before, or null if it is usual."""
     years, whole = by_year(), Window.partitionBy("id_municipio")
     before = F.lag("cleaned").over(years)
+    balance = ratio(F.col("births") - F.col("deaths"), "cleaned")
     rates = series.withColumns(
         {
             "growth": F.log(ratio("cleaned", before)) / F.col("elapsed"),
-            "natural": F.lag(ratio(F.col("births") - F.col("deaths"), "cleaned")).over(years),
+            "natural": F.lag(F.when(F.abs(balance) <= MAX_NATURAL_GROWTH, balance)).over(years),
             "chance": _beyond_chance(F.least("cleaned", before)),
         }
     )
@@ -164,6 +168,6 @@ def _with_transfers(series: DataFrame) -> DataFrame:
     return rates.withColumn("transfer", F.when(stepped & (F.abs(step) > limit), step))
 
 
-def _beyond_chance(count):
+def _beyond_chance(count: Column) -> Column:
     """The relative change that a count of this size is unlikely to make by chance."""
     return MIN_CHANCE_UNITS / F.sqrt(count + 1)

@@ -16,6 +16,12 @@ def ignored_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.outdated_figures(POPULATION, stored, lines)
 
 
+def revision_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how much each year's population figures changed after first publication."""
+    feed = POPULATION_FEED
+    return revisions.revision_sizes(feed, *read_tables(spark, data_dir, feed.table))
+
+
 def revision_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write every version of each age figure as a table, and read it back."""
     history = revisions.versions(AGE_FEED, *read_tables(spark, data_dir, AGE_FEED.table))

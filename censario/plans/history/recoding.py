@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from censario.operators.components import connected_components
+from censario.operators.skew import join_summary
 from censario.plans.series import code_name_pairs
 from censario.storage import materialise
 
@@ -19,7 +20,7 @@ def code_groups(lines: DataFrame, municipalities: DataFrame) -> DataFrame:
     named = pairs.where(F.col("nombre") != "")
     # A link to the name's smallest code connects as much as a link to each of its codes would.
     hubs = named.groupBy("nombre").agg(F.min(code).alias("hub"))
-    roots = connected_components(named.join(hubs, "nombre"), "cod_espazo", "hub")
+    roots = connected_components(join_summary(named, hubs, ["nombre"]), "cod_espazo", "hub")
 
     codes = pairs.groupBy(code).agg(F.bool_or("is_stored").alias("is_stored"))
     members = codes.join(roots, code == F.col("node"), "left").select(
@@ -28,4 +29,4 @@ def code_groups(lines: DataFrame, municipalities: DataFrame) -> DataFrame:
     groups = members.groupBy("group_code").agg(
         F.count("*").alias("n_codes"), F.min(F.when(F.col("is_stored"), code)).alias("current_code")
     )
-    return members.join(groups, "group_code").select(code, *groups.columns)
+    return join_summary(members, groups, ["group_code"]).select(code, *groups.columns)

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from censario.functions.measures import nan_to_null, or_zero
+from censario.functions.measures import nan_to_null, or_zero, ratio, to_measure
 from censario.model.feeds import FEED_SLICE, LINE_ORDER, Feed
 from censario.model.tables import SLICE, Fact
 from censario.model.vocabulary import SEXES
 from censario.operators.constraints import all_present
-from censario.operators.ordered import MAX_GROUP_ROWS, GroupWindow, over_groups
+from censario.operators.ordered import GroupWindow, over_groups
+from censario.operators.skew import MAX_GROUP_ROWS
 from censario.plans.loading.screening import with_feed_keys
 from censario.plans.series import counted_lines, newest_figures
 
@@ -29,6 +30,26 @@ def outdated_figures(fact: Fact, stored: DataFrame, lines: DataFrame) -> DataFra
     return compared.where(~F.col("stored_value").eqNullSafe(F.col("newest_value")))
 
 
+def revision_sizes(feed: Feed, lines: DataFrame) -> DataFrame:
+    """Per year, how far the newest figures lie from the first that were published.
+
+    ``net_revision`` is far from 0 if first figures are biased. ``revised_share`` is the sum of all
+    absolute revisions as a fraction of the sum of the first figures.
+    """
+    dated = F.struct(*LINE_ORDER, "dato_n")
+    first, newest = (to_measure(end(dated)["dato_n"]).cast("bigint") for end in (F.min, F.max))
+    cells = counted_lines(lines, SEXES).where(all_present(feed.cell)).groupBy(*feed.cell)
+    cells = cells.agg(first.alias("first"), (newest - first).alias("revision"))
+    size = F.abs("revision")
+    return cells.groupBy("tempo").agg(
+        F.count("*").alias("n_cells"),
+        F.count_if(size > 0).alias("n_revised"),
+        F.sum("revision").alias("net_revision"),
+        F.max(size).alias("largest_revision"),
+        ratio(F.sum(size), F.sum("first")).alias("revised_share"),
+    )
+
+
 def versions(feed: Feed, lines: DataFrame, max_cell_lines: int = MAX_GROUP_ROWS) -> DataFrame:
     """Every value that each cell has had, numbered, with the period in which it was current.
 

@@ -1,4 +1,4 @@
-"""Loads that treat each download as a unit, for the feeds without a breakdown.
+"""Loads that start from raw downloads, or treat each download as a unit.
 
 Downloads count as loaded one after another, oldest first. Since the first write of a key wins, that
 is the same as giving each key to its oldest download, which takes one aggregate instead of a loop.
@@ -16,7 +16,7 @@ from censario.operators.constraints import all_present
 from censario.operators.matching import flag_new, unseen
 from censario.operators.reshape import first_per_key, pivoted_means
 from censario.plans.loading import screening
-from censario.plans.loading.screening import KnownKeys
+from censario.plans.loading.screening import InvalidLines, KnownKeys
 from censario.sources import csv_feed
 from censario.sources.warehouse import Warehouse
 from censario.storage import materialise
@@ -43,13 +43,27 @@ def quarantine_files(warehouse: Warehouse, parsed: DataFrame) -> int:
     return warehouse.insert_ignore(FILE_QUARANTINE, parsed.where(F.isnotnull("reason")))
 
 
+def lines_of_downloads(
+    warehouse: Warehouse, feed: Feed, downloads: DataFrame, *, strict: bool = False
+) -> DataFrame:
+    """Parse raw downloads into lines for ``load_feed``, and quarantine what cannot be read.
+
+    Fails if nothing that came can be read or, with ``strict``, if anything cannot.
+    """
+    parsed = _parsed(feed, downloads)
+    quarantine_files(warehouse, parsed)
+    n_rows, n_unreadable = parsed.agg(F.count("*"), F.count("reason")).first()
+    if n_unreadable and (strict or n_unreadable == n_rows):
+        raise InvalidLines(f"{feed.name} has unreadable downloads; see {FILE_QUARANTINE.name}")
+    return csv_feed.as_feed_lines(feed, parsed)
+
+
 def load_files(
     warehouse: Warehouse, feed: Feed, downloads: DataFrame, known: KnownKeys
 ) -> DataFrame:
     """Load the feed's raw CSV downloads, and return the appended rows with their download."""
     _require_no_breakdown(feed)
-    parsed = csv_feed.parse_downloads(downloads.where(F.col("dataset") == feed.dataset))
-    parsed = materialise(parsed, "parsed-lines")
+    parsed = _parsed(feed, downloads)
     offered = screening.offered_lines(feed, parsed.where(F.isnull("reason")))
     judged = csv_feed.also_require(offered, screening.line_rules(feed, known.years))
     unreadable = parsed.where(F.isnotnull("reason"))
@@ -86,6 +100,11 @@ def load_whole_downloads(
     )
 
 
+def _parsed(feed: Feed, downloads: DataFrame) -> DataFrame:
+    of_feed = downloads.where(F.col("dataset") == feed.dataset)
+    return materialise(csv_feed.parse_downloads(of_feed), "parsed-lines")
+
+
 def _offers(feed: Feed, lines: DataFrame, stored: DataFrame, known: KnownKeys) -> DataFrame:
     """One row per download and slice, with its measures and all that could be wrong with it."""
     storable = is_storable("dato_n")

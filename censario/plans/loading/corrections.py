@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from censario.functions.measures import is_count
 from censario.model.feeds import LINE_ORDER, Feed
 from censario.model.tables import SLICE
-from censario.operators.constraints import all_hold
 from censario.operators.matching import fill_from_stored
 from censario.operators.reshape import last_per_key
-from censario.plans.loading.screening import KnownKeys, fact_rows, line_rules, offered_lines
+from censario.plans.loading import screening
+from censario.plans.loading.screening import KnownKeys
 from censario.sources.warehouse import Warehouse
 
 
@@ -23,10 +23,10 @@ def backfill_labels(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> int:
     """
     stored = warehouse.read(feed.fact)
     years = [row[0] for row in stored.select(F.year("id_fecha")).distinct().collect()]
-    slices = stored.select(*SLICE).distinct()
-    offered = offered_lines(replace(feed, first_year=None), lines)
-    rows = fact_rows(feed, offered, KnownKeys(slices, years), _members(warehouse, feed))
-    return warehouse.insert_ignore(feed.fact, rows.join(slices, list(SLICE), "left_semi"))
+    valid = screening.valid_lines(feed, screening.mark_missing(feed, lines), years)
+    rows = screening.with_fact_keys(screening.pivot_sexes(feed, valid))
+    rows = rows.join(stored.select(*SLICE).distinct(), list(SLICE), "left_semi")
+    return warehouse.insert_ignore(feed.fact, screening.with_member_ids(warehouse, feed, rows))
 
 
 def reload_year(
@@ -35,9 +35,9 @@ def reload_year(
     """Replace one year of a fact with what the feed says now. No other year's file is touched."""
     if year not in known.years:
         raise ValueError(f"{year} is not in the calendar")
-    one_year = replace(known, years=[year])
-    rows = fact_rows(feed, offered_lines(feed, lines), one_year, _members(warehouse, feed))
-    warehouse.replace_year(feed.fact, year, rows)
+    offered = screening.offered_lines(feed, lines)
+    rows = screening.fact_rows(feed, offered, replace(known, years=[year]))
+    warehouse.replace_year(feed.fact, year, screening.with_member_ids(warehouse, feed, rows))
 
 
 def merge_revisions(warehouse: Warehouse, feed: Feed, lines: DataFrame, known: KnownKeys) -> int:
@@ -45,12 +45,8 @@ def merge_revisions(warehouse: Warehouse, feed: Feed, lines: DataFrame, known: K
 
     Only real counts are merged, so a value that was withheld later never erases a stored figure.
     """
-    valid = lines.where(all_hold(line_rules(feed, known.years)) & is_count("dato_n"))
-    newest = last_per_key(valid, feed.cell, LINE_ORDER, ["dato_n"])
-    rows = fact_rows(feed, newest, known, _members(warehouse, feed))
+    counts = screening.valid_lines(feed, lines, known.years).where(is_count("dato_n"))
+    newest = last_per_key(counts, feed.cell, LINE_ORDER, ["dato_n"])
+    rows = screening.with_member_ids(warehouse, feed, screening.fact_rows(feed, newest, known))
     merged = fill_from_stored(rows, warehouse.read(feed.fact), feed.fact.key)
     return warehouse.upsert(feed.fact, merged)
-
-
-def _members(warehouse: Warehouse, feed: Feed) -> DataFrame | None:
-    return warehouse.read(feed.breakdown.dimension) if feed.breakdown else None

@@ -10,6 +10,7 @@ from censario.operators.constraints import first_broken
 from censario.operators.matching import flag_new, unseen
 from censario.operators.ordered import over_groups
 from censario.operators.reshape import first_per_key
+from censario.operators.skew import join_summary
 from censario.plans.loading.screening import in_period, label_rules
 from censario.sources.warehouse import Warehouse
 from censario.storage import materialise
@@ -61,18 +62,15 @@ def register_municipalities(warehouse: Warehouse, lines: DataFrame) -> DataFrame
     first_names = first_per_key(named, ["cod_espazo"], LINE_ORDER, ["espazo"])
     new = unseen(first_names.toDF(*MUNICIPALITIES.columns), stored, MUNICIPALITIES.key)
     claims = new.groupBy("nombre").agg(F.min("id_municipio").alias("first_claim"))
-    rules = {
-        "name_already_stored": F.col("is_new"),
-        "name_of_smaller_code": F.col("id_municipio") == F.col("first_claim"),
-    }
-    judged = flag_new(new.join(claims, "nombre"), stored, ["nombre"])
-    judged = materialise(judged.withColumn("reason", first_broken(rules)), "unseen-codes")
-    warehouse.append(MUNICIPALITIES, judged.where(F.isnull("reason")))
-    return judged.where(F.isnotnull("reason")).select(
+    claims = flag_new(claims, stored, ["nombre"], "is_free")
+    judged = materialise(join_summary(new, claims, ["nombre"]), "unseen-codes")
+    accepted = F.col("is_free") & (F.col("id_municipio") == F.col("first_claim"))
+    warehouse.append(MUNICIPALITIES, judged.where(accepted))
+    return judged.where(~accepted).select(
         F.lit(MUNICIPALITIES.name).alias("dimension"),
         F.col("id_municipio").alias("member_id"),
         F.col("nombre").alias("label"),
-        "reason",
+        F.lit("name_taken").alias("reason"),
     )
 
 

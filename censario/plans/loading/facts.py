@@ -13,17 +13,13 @@ from censario.model.tables import SLICE, Table
 from censario.operators.matching import unseen
 from censario.plans.loading import screening
 from censario.plans.loading.dimensions import sync_dimension
-from censario.plans.loading.screening import KnownKeys
+from censario.plans.loading.screening import InvalidLines, KnownKeys
 from censario.sources.warehouse import Warehouse
 from censario.storage import materialise
 
 log = logging.getLogger(__name__)
 
 
-class InvalidLines(ValueError):
-    """A strict load met lines that break a constraint."""
-
-
 @dataclass(frozen=True)
 class LoadReport:
     """How many fact rows a load appended, and how many lines it added to the quarantine."""
@@ -54,11 +50,9 @@ def load_feed(
     stop the load there.
     """
     offered = screening.offered_lines(feed, lines)
-    members = None
     if feed.breakdown:
         sync_dimension(warehouse, feed, lines)
         on_commit(feed.breakdown.dimension)
-        members = warehouse.read(feed.breakdown.dimension)
 
     quarantined = screening.quarantine(warehouse, feed, offered, known)
     if strict and not screening.rejected_lines(feed, offered, known).isEmpty():
@@ -66,8 +60,9 @@ def load_feed(
 
     years = _offered_years(offered, known)
     stored = warehouse.read(feed.fact).where(in_years(F.year("id_fecha"), years)).select(*SLICE)
-    rows = screening.fact_rows(feed, offered, known, members)
+    rows = screening.fact_rows(feed, offered, known)
     new_rows = unseen(rows, stored.distinct() if feed.breakdown else stored, SLICE)
+    new_rows = screening.with_member_ids(warehouse, feed, new_rows)
     appended = 0
     for part in _instalments(new_rows, years, years_per_commit):
         appended += warehouse.append(feed.fact, part)
@@ -78,6 +73,14 @@ def load_feed(
     return report
 
 
+def release_quarantine(warehouse: Warehouse, feed: Feed, known: KnownKeys) -> LoadReport:
+    """Load the quarantined lines that have become valid as the dimensions grew.
+
+    The quarantine is a record of what happened, so the lines stay in it.
+    """
+    return load_feed(warehouse, feed, screening.quarantined_lines(warehouse, feed), known)
+
+
 def _offered_years(offered: DataFrame, known: KnownKeys) -> list[int]:
     """The calendar years that the lines mention; no other partition of the fact need be read."""
     years = offered.where(in_years("tempo", known.years)).select("tempo").distinct()

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from censario.functions.measures import or_zero
 from censario.model.feeds import FEED_SLICE, Feed
 from censario.operators.constraints import all_present
-from censario.plans.loading.screening import in_period, with_feed_keys
+from censario.plans.loading import screening
+from censario.plans.loading.screening import KnownKeys, in_period, with_feed_keys
 
 
 def match_slices(feed: Feed, lines: DataFrame, stored: DataFrame) -> DataFrame:
@@ -23,3 +24,13 @@ def match_slices(feed: Feed, lines: DataFrame, stored: DataFrame) -> DataFrame:
             "match_tag": F.when(F.isnull("n_stored"), "left_only").otherwise("both"),
         }
     )
+
+
+def rejections(feed: Feed, lines: DataFrame, known: KnownKeys) -> DataFrame:
+    """Per reason, the lines that a load would quarantine and the downloads they came in."""
+    rejected = screening.rejected_lines(feed, screening.offered_lines(feed, lines), known)
+    return rejected.groupBy("reason").agg(
+        F.count("*").alias("n_lines"),
+        F.count_distinct("id_descarga").alias("n_downloads"),
+        F.max("recibido").alias("last_received"),
+    )

@@ -18,8 +18,8 @@ from censario.operators.reporting import star_join
 from censario.operators.reshape import union_all, union_tagged
 from censario.plans.loading import by_download, corrections, dimensions, preview, runner, setup
 from censario.plans.loading.calendar import calendar_days, extend_calendar
-from censario.plans.loading.facts import load_feed
-from censario.plans.loading.screening import KnownKeys
+from censario.plans.loading.facts import load_feed, release_quarantine
+from censario.plans.loading.screening import KnownKeys, quarantined_lines
 from censario.sources.inputs import Inputs
 from censario.sources.warehouse import Warehouse, working_copy
 from censario.storage import materialise
@@ -95,7 +95,9 @@ def run_all_loads(spark: SparkSession, data_dir: str, location: str | None = Non
     return runner.yearly_holdings(warehouse)
 
 
-def resume_stopped_load(spark: SparkSession, data_dir: str, years_per_commit: int = 12) -> DataFrame:
+def resume_stopped_load(
+    spark: SparkSession, data_dir: str, years_per_commit: int = 12
+) -> DataFrame:
     """A recovery drill: the age fact from a load that is stopped twice and restarted each time.
 
     The first run stops once the dimension is stored, and the second after its first fact commit.
@@ -170,6 +172,30 @@ def join_match_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_tagged("feed", previews)
 
 
+def preview_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview all five loads: how many lines each would quarantine, and why."""
+    inputs = Inputs(spark, data_dir)
+    known, lines = _known_keys(inputs), inputs.lines_by_feed()
+    previews = {feed.name: preview.rejections(feed, lines[feed], known) for feed in lines}
+    return union_tagged("feed", previews)
+
+
+def load_released_births(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The births rows that the quarantine yields once their years and municipalities are known."""
+    inputs, feed = Inputs(spark, data_dir), feeds.BIRTHS_FEED
+    lines = inputs.lines(feed)
+    stored = {table: inputs.read(table) for table in (feed.fact, tables.MUNICIPALITIES)}
+    warehouse = working_copy(spark, {**stored, tables.CALENDAR: calendar_days(spark)})
+    load_feed(warehouse, feed, lines, KnownKeys.stored_in(warehouse))
+    loaded = materialise(warehouse.read(feed.fact).select(*SLICE), "first-run")
+
+    held = quarantined_lines(warehouse, feed)
+    extend_calendar(warehouse, held)
+    dimensions.report_refused(warehouse, dimensions.register_municipalities(warehouse, held))
+    release_quarantine(warehouse, feed, KnownKeys.stored_in(warehouse))
+    return unseen(warehouse.read(feed.fact), loaded, SLICE)
+
+
 def backfill_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late age bands that a backfill adds to slices which were stored without them."""
     inputs, feed = Inputs(spark, data_dir), feeds.AGE_FEED

@@ -20,16 +20,21 @@ from censario.model.vocabulary import CALENDAR_YEARS, SEXES
 from censario.operators.constraints import all_hold, all_present, first_broken
 from censario.operators.matching import flag_new
 from censario.operators.reshape import pivoted_means
+from censario.operators.skew import join_summary
 from censario.sources.warehouse import Warehouse
 
+# A repeated line is kept as often as it came, since repeats count if it is loaded after all.
 QUARANTINE = Table(
     "quarantine_lines",
     {"feed": "string", **LINE_TYPES, "label": "string", "reason": "string"},
-    key=("feed", "id_fila"),
     partition_by=("feed",),
 )
 
 
+class InvalidLines(ValueError):
+    """A load met lines that it was not allowed to set aside."""
+
+
 @dataclass(frozen=True)
 class KnownKeys:
     """The municipalities and years that a fact row may belong to."""
@@ -62,14 +67,18 @@ def in_period(feed: Feed, lines: DataFrame) -> DataFrame:
     return lines if feed.first_year is None else lines.where(F.col("tempo") >= feed.first_year)
 
 
-def offered_lines(feed: Feed, lines: DataFrame) -> DataFrame:
-    """The lines that a load considers, with missing values marked or left out as the feed says."""
-    lines = in_period(feed, lines)
+def mark_missing(feed: Feed, lines: DataFrame) -> DataFrame:
+    """Give missing values the feed's marker, or leave their lines out if it has none."""
     if feed.missing_as is None:
         return lines.where(~is_missing("dato_n"))
     return lines.fillna(feed.missing_as, subset=["dato_n"])
 
 
+def offered_lines(feed: Feed, lines: DataFrame) -> DataFrame:
+    """The lines that a load must either store or quarantine."""
+    return mark_missing(feed, in_period(feed, lines))
+
+
 def label_rules(breakdown: Breakdown) -> dict[str, Column]:
     label = F.col(breakdown.column)
     return {
@@ -90,44 +99,62 @@ def line_rules(feed: Feed, years: Collection[int]) -> dict[str, Column]:
 
 
 def rejected_lines(feed: Feed, offered: DataFrame, known: KnownKeys) -> DataFrame:
-    """The offered lines that cannot be loaded, once each, in the shape of the quarantine."""
+    """The offered lines that cannot be loaded, in the shape of the quarantine."""
     judged = offered.withColumn("reason", first_broken(line_rules(feed, known.years)))
     label = F.col(feed.breakdown.column) if feed.breakdown else F.lit(None).cast("string")
     return (
         known.reject_unknown_places(judged)
         .where(F.col("reason").isNotNull())
         .select(F.lit(feed.name).alias("feed"), *LINE_TYPES, label.alias("label"), "reason")
-        .distinct()
     )
 
 
 def quarantine(warehouse: Warehouse, feed: Feed, offered: DataFrame, known: KnownKeys) -> int:
     """Store the rejected lines that are not in the quarantine yet, and return their number."""
     warehouse.create(QUARANTINE)
-    return warehouse.insert_ignore(QUARANTINE, rejected_lines(feed, offered, known))
+    held = quarantined_lines(warehouse, feed).select("id_fila").distinct()
+    new = join_summary(rejected_lines(feed, offered, known), held, ["id_fila"], "left_anti")
+    # Every scan task finds a few, so they are gathered into fewer files.
+    return warehouse.append(QUARANTINE, new.hint("rebalance"))
 
 
-def fact_rows(
-    feed: Feed,
-    offered: DataFrame,
-    known: KnownKeys,
-    members: DataFrame | None = None,
-    per: Sequence[str] = (),
-) -> DataFrame:
-    """The valid lines with the sexes as columns: one row per fact key and value of ``per``.
+def quarantined_lines(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """The feed's quarantined lines as they were offered, repeats included."""
+    held = warehouse.read(QUARANTINE).where(F.col("feed") == feed.name)
+    named = held.withColumnsRenamed({"label": column for column in feed.labels})
+    return named.select(*feed.table.columns)
+
 
-    Repeats of a cell are averaged. A breakdown's labels are swapped for their ids in ``members``.
-    Both lookups follow the pivot, where a much polled municipality has no more rows than any other.
+def valid_lines(feed: Feed, offered: DataFrame, years: Collection[int]) -> DataFrame:
+    """The lines that meet ``line_rules``. Their municipalities are still to be looked up."""
+    return offered.where(all_hold(line_rules(feed, years)))
+
+
+def pivot_sexes(feed: Feed, valid: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """One row per year, code, label and value of ``per``, with a measure for each sex.
+
+    Repeats of a cell are averaged. Lookups belong after this step, where a much polled municipality
+    has no more rows than any other.
     """
-    valid = offered.where(all_hold(line_rules(feed, known.years)))
-    wide = valid.groupBy(*FEED_SLICE, *feed.labels, *per).agg(
-        *pivoted_means("sexo", feed.fact.measures, "dato_n")
-    )
-    wide = known.of_known_places(wide)
-    if feed.breakdown:
-        ids = members.withColumnRenamed(feed.breakdown.dimension.label, feed.breakdown.column)
-        wide = wide.join(ids, feed.breakdown.column)
-    return with_fact_keys(wide).select(*feed.fact.columns, *per)
+    groups = valid.groupBy(*FEED_SLICE, *feed.labels, *per)
+    return groups.agg(*pivoted_means("sexo", feed.fact.measures, "dato_n"))
+
+
+def fact_rows(
+    feed: Feed, offered: DataFrame, known: KnownKeys, per: Sequence[str] = ()
+) -> DataFrame:
+    """The rows that the offered lines give the fact, still with labels in place of member ids."""
+    wide = pivot_sexes(feed, valid_lines(feed, offered, known.years), per)
+    return with_fact_keys(known.of_known_places(wide))
+
+
+def with_member_ids(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> DataFrame:
+    """Swap the labels of a breakdown for their stored ids, leaving out rows of other labels."""
+    if not feed.breakdown:
+        return rows
+    label, dimension = feed.breakdown.column, feed.breakdown.dimension
+    ids = warehouse.read(dimension).withColumnRenamed(dimension.label, label)
+    return rows.join(ids, label).drop(label)
 
 
 def with_fact_keys(rows: DataFrame) -> DataFrame:

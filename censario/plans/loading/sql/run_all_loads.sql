@@ -6,7 +6,9 @@ WITH lines AS (
     UNION ALL BY NAME SELECT 'feed_lugar' AS feed, * FROM feed_lugar
 ),
 counted AS (
-    SELECT *, if(feed = 'feed_poblacion', dato_n, if(dato_n IS NULL OR isnan(dato_n), -1, dato_n)) AS value
+    SELECT *,
+        if(feed = 'feed_poblacion', dato_n, if(dato_n IS NULL OR isnan(dato_n), -1, dato_n))
+            AS value
     FROM lines
     WHERE tempo BETWEEN 2002 AND 2025
         AND cod_espazo IN (SELECT id_municipio FROM dim_municipio)

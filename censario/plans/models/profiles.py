@@ -38,17 +38,13 @@ def similar(profiles: DataFrame, n_peers: int = 5) -> DataFrame:
     )
 
 
-def with_clusters(profiles: DataFrame, n_clusters: int = 4, n_starts: int = 3) -> DataFrame:
-    """Add a ``cluster_id`` by k-means, keeping the tightest grouping of several starts."""
+def with_clusters(profiles: DataFrame, n_clusters: int = 4, seed: int = 0) -> DataFrame:
+    """Add a ``cluster_id`` that groups similar profiles, by k-means."""
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
     features = profiles.withColumn("features", array_to_vector("profile"))
-    models = (
-        KMeans(k=n_clusters, seed=seed, predictionCol="cluster_id").fit(features)
-        for seed in range(n_starts)
-    )
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(features).drop("features")
+    model = KMeans(k=n_clusters, seed=seed, predictionCol="cluster_id").fit(features)
+    return model.transform(features).drop("features")
 
 
 def describe_clusters(clustered: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 Raking multiplies every cell by a row factor and a column factor. With two columns only the ratio of
 the column factors is unknown: given this *tilt*, each band's target is divided between the sexes as
-``tilt * men : women``. The number of men grows with the tilt along a concave curve, so Newton's
-method climbs from 0 to the solution without overshooting. That takes a handful of steps inside one
-row, where fitting rows and columns in turn would take a pass over the data for each.
+``tilt * men : women``. The number of men grows with the tilt along a concave curve, so after its
+first step Newton's method climbs to the solution without overshooting. That takes a handful of
+steps inside one row, where fitting rows and columns in turn would pass over the data for each.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from censario.plans.series import complete_tables, stored_age_tables
 # Added to every cell, so that a band stored with no men or no women can still be given some.
 SEED = 0.5
 
-TOLERANCE = 1e-13
+# The search ends at a relative step this small. The error left is about its square.
+TOLERANCE = 1e-7
 MAX_STEPS = 100
 
 
@@ -38,8 +41,8 @@ def rake(by_age: DataFrame, age_groups: DataFrame, population: DataFrame) -> Dat
             ((band["men"] + SEED) / (band["women"] + SEED)).alias("odds"),
         ),
     )
-    tilt = _solve_tilt(F.col("bands"), F.col("hombres") / everyone, F.col("mujeres") / everyone)
-    solved = tables.withColumn("bands", bands).withColumn("tilt", tilt)
+    tables = tables.withColumns({"bands": bands, "wanted": F.col("hombres") / F.col("mujeres")})
+    solved = tables.withColumn("tilt", _solve_tilt(F.col("bands"), F.col("wanted")))
 
     cells = solved.select(*SLICE, "tilt", F.posexplode("bands").alias("index", "band"))
     odds = F.col("tilt") * F.col("band.odds")
@@ -52,18 +55,23 @@ def rake(by_age: DataFrame, age_groups: DataFrame, population: DataFrame) -> Dat
     )
 
 
-def _solve_tilt(bands: Column, men_share: Column, women_share: Column) -> Column:
-    def sum_over_bands(term) -> Column:
+def _solve_tilt(bands: Column, wanted: Column) -> Column:
+    """The tilt at which all bands together have ``wanted`` men per woman."""
+
+    def sum_over_bands(term: Callable[[Column, Column], Column]) -> Column:
         return F.aggregate(bands, F.lit(0.0), lambda total, b: total + term(b["target"], b["odds"]))
 
     def improve(state: Column, _: Column) -> Column:
         tilt = state["tilt"]
-        men_lacking = sum_over_bands(
-            lambda target, odds: target * (men_share - women_share * tilt * odds) / (1 + tilt * odds)
-        )
-        slope = sum_over_bands(lambda target, odds: target * odds / (1 + tilt * odds) ** 2)
-        better = F.struct((tilt + men_lacking / slope).alias("tilt"), tilt.alias("before"))
-        return F.when(tilt - state["before"] <= TOLERANCE * tilt, state).otherwise(better)
-
-    start = F.struct(F.lit(0.0).alias("tilt"), F.lit(-1.0).alias("before"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(MAX_STEPS)), start, improve)["tilt"]
+        shortfall = sum_over_bands(lambda n, odds: n * (wanted - tilt * odds) / (1 + tilt * odds))
+        slope = (1 + wanted) * sum_over_bands(lambda n, odds: n * odds / (1 + tilt * odds) ** 2)
+        better = F.greatest(tilt + shortfall / slope, F.lit(0.0))
+        settled = F.abs(tilt - state["before"]) <= TOLERANCE * tilt
+        return F.when(settled, state).otherwise(_state(better, before=tilt))
+
+    steps = F.sequence(F.lit(1), F.lit(MAX_STEPS))
+    return F.aggregate(steps, _state(F.lit(1.0), before=F.lit(0.0)), improve)["tilt"]
+
+
+def _state(tilt: Column, before: Column) -> Column:
+    return F.struct(tilt.alias("tilt"), before.alias("before"))

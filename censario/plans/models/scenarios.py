@@ -6,13 +6,15 @@ The feeds give births and deaths only as totals, so rates are learned by indirec
   all municipalities is chosen, and each municipality gets its own level.
 * Fertility is births per woman of fertile age.
 * Net migration is the median yearly change that births and deaths leave unexplained, and is taken
-  to be the same at all ages.
+  to be the same at all ages. How far it drifts is learned from how much growth changed between the
+  two halves of the learning period.
 
 A small place has too few events to tell its own rates, so each rate is drawn towards the overall
 one. The low and high scenarios move every rate by its uncertainty. Districts are sums of their
 municipalities, so the levels always agree.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -43,12 +45,15 @@ BOYS_PER_BIRTH = 0.515
 PRIOR_EVENTS = 20
 PRIOR_PERSON_YEARS = 1000
 
-# Uncertainty that more data would not remove, since the rates themselves drift.
+# The relative drift of fertility and mortality, an uncertainty that more data would not remove.
 RATE_DRIFT = 0.05
-MIGRATION_DRIFT = 0.002
-MAX_MIGRATION = 0.05
 
-_SEXES = {MEN: "hombres", WOMEN: "mujeres"}
+# The fraction of people who move in or out in a year. It sets the chance variation of net
+# migration, and no place is taken to gain or lose more than that for long.
+TURNOVER = 0.05
+
+_SEXES = {"hombres": MEN, "mujeres": WOMEN}
+_PATH_KEY = ("comarca", "id_municipio", "scenario")
 
 
 @dataclass(frozen=True)
@@ -59,6 +64,7 @@ class OverallRates:
     mortality: float
     fertility: float
     migration: float
+    migration_drift: float
 
 
 def forecast(
@@ -72,17 +78,19 @@ def forecast(
 ) -> DataFrame:
     """Men and women per scenario, five-year step and band, for municipalities and districts.
 
-    Nothing dated after ``base_year`` is used, so an earlier one gives a forecast that can be tested.
+    Nothing after ``base_year`` is used, so an earlier one gives a forecast that can be tested. A
+    municipality without a population in the learning years has no forecast.
     """
     history = _recent_history(series.vital_series(population, births, deaths), base_year)
     places = star_join(history, gazetteer.select("id_municipio", "comarca"))
-    places = materialise(_with_structure(places, _structures(age_lines, base_year)), "forecast-base")
-    rates = _scenario_rates(places, overall := _overall_rates(places))
-    municipal = _project(rates, overall.gompertz_slope, base_year, n_steps)
+    places = materialise(_with_structure(places, _structures(age_lines, base_year)), "places")
+    overall = _overall_rates(places)
+    paths = _project(_scenario_rates(places, overall), overall.gompertz_slope, n_steps)
+    municipal = _one_row_per_band(materialise(paths, "forecast-paths"), base_year)
 
     cell = ["scenario", "anio", "age_from"]
     districts = municipal.where(F.isnotnull("comarca")).groupBy("comarca", *cell)
-    districts = districts.agg(*(F.sum(sex).alias(sex) for sex in _SEXES.values()))
+    districts = districts.agg(*(F.sum(sex).alias(sex) for sex in _SEXES))
     return union_tagged("area_level", {"municipio": municipal, "comarca": districts})
 
 
@@ -94,17 +102,20 @@ def _recent_history(vital: DataFrame, base_year: int) -> DataFrame:
     )
     growth = F.log(ratio(series.years_away("population", 1), "population"))
     counted = F.when(F.isnotnull("population"), F.struct("anio", "population"))
+    is_late = F.col("anio") >= base_year - LEARNING_YEARS // 2
+    late, early = (F.median(F.when(half, F.col("growth"))) for half in (is_late, ~is_late))
     places = years.withColumn("growth", growth).groupBy("id_municipio")
     places = places.agg(
         F.slice(F.sort_array(F.collect_list(counted), asc=False), 1, 3).alias("latest"),
         F.median("population").alias("usual_size"),
         F.median("growth").alias("growth"),
         F.count("growth").alias("growth_years"),
+        F.abs(late - early).alias("drift"),
         *(or_zero(F.sum(name)).alias(name) for name in ("births", "deaths")),
         *(F.count(name).alias(f"{name}_years") for name in ("births", "deaths")),
     )
     # The middle of the last three figures, each carried to the base year, outvotes a mistyped one.
-    trend = clamp(or_zero("growth"), -MAX_MIGRATION, MAX_MIGRATION)
+    trend = clamp(or_zero("growth"), -TURNOVER, TURNOVER)
     carried = F.transform(
         "latest", lambda year: year["population"] * F.exp(trend * (base_year - year["anio"]))
     )
@@ -112,21 +123,22 @@ def _recent_history(vital: DataFrame, base_year: int) -> DataFrame:
     natural = ratio("births", "births_years") - ratio("deaths", "deaths_years")
     migration = F.col("growth") - ratio(natural, "usual_size")
     return places.where(F.isnotnull("usual_size")).withColumns(
-        {"size": size, "migration": clamp(migration, -MAX_MIGRATION, MAX_MIGRATION)}
+        {"size": size, "migration": clamp(migration, -TURNOVER, TURNOVER)}
     )
 
 
 def _structures(age_lines: DataFrame, base_year: int) -> DataFrame:
     """Each code's latest complete tables of men and women, as fractions of everyone."""
     recent = age_lines.where(F.col("tempo").between(base_year - LEARNING_YEARS, base_year))
-    tables = series.published_age_tables(recent, list(_SEXES)).groupBy(*FEED_SLICE)
-    tables = tables.agg(
-        *(F.max(F.when(F.col("sexo") == s, F.col("counts"))).alias(n) for s, n in _SEXES.items())
-    ).withColumn("everyone", people("hombres") + people("mujeres"))
-    latest = last_per_key(
-        tables.where(F.col("everyone") > 0), ["cod_espazo"], ["tempo"], ["everyone", *_SEXES.values()]
-    )
-    fractions = [_scaled(sex, 1 / F.col("everyone")).alias(sex) for sex in _SEXES.values()]
+    by_sex = [
+        F.max(F.when(F.col("sexo") == label, F.col("counts"))).alias(sex)
+        for sex, label in _SEXES.items()
+    ]
+    tables = series.published_age_tables(recent, (MEN, WOMEN)).groupBy(*FEED_SLICE).agg(*by_sex)
+    tables = tables.withColumn("everyone", people("hombres") + people("mujeres"))
+    usable = tables.where(F.col("everyone") > 0)
+    latest = last_per_key(usable, ["cod_espazo"], ["tempo"], ["everyone", *_SEXES])
+    fractions = [_scaled(sex, 1 / F.col("everyone")).alias(sex) for sex in _SEXES]
     structures = latest.select(F.col("cod_espazo").alias("id_municipio"), *fractions)
     return materialise(structures, "age-structures")
 
@@ -139,8 +151,8 @@ def _with_structure(places: DataFrame, structures: DataFrame) -> DataFrame:
         return F.coalesce(sex, structures.agg(mean).scalar())
 
     filled = places.join(structures, "id_municipio", "left")
-    filled = filled.withColumns({sex: own_or_mean(sex) for sex in _SEXES.values()})
-    return series.complete_tables(filled, *_SEXES.values())
+    filled = filled.withColumns({sex: own_or_mean(sex) for sex in _SEXES})
+    return series.complete_tables(filled, *_SEXES)
 
 
 def _overall_rates(places: DataFrame) -> OverallRates:
@@ -151,12 +163,14 @@ def _overall_rates(places: DataFrame) -> OverallRates:
         exposure = _death_exposure(slope)
         likelihood = F.sum(F.col("deaths") * F.log(exposure)) - deaths * F.log(F.sum(exposure))
         fits.append(F.array(likelihood, F.lit(slope), or_zero(ratio(deaths, F.sum(exposure)))))
-    (_, slope, mortality), fertility, migration = places.agg(
+    (_, slope, mortality), *others = places.agg(
         F.greatest(*fits),
         or_zero(ratio(F.sum("births"), F.sum(_birth_exposure()))),
         or_zero(F.avg("migration")),
+        # Of normal errors, 68% lie within one standard deviation.
+        or_zero(F.percentile_approx("drift", 0.68)),
     ).first()
-    return OverallRates(slope, mortality, fertility, migration)
+    return OverallRates(slope, mortality, *others)
 
 
 def _scenario_rates(places: DataFrame, overall: OverallRates) -> DataFrame:
@@ -172,7 +186,7 @@ def _scenario_rates(places: DataFrame, overall: OverallRates) -> DataFrame:
     own = F.when(F.isnotnull("migration"), F.col("usual_size") * F.col("growth_years")).otherwise(0)
     weight = own + PRIOR_PERSON_YEARS
     migration = (own * or_zero("migration") + PRIOR_PERSON_YEARS * overall.migration) / weight
-    migration_error = F.sqrt(MAX_MIGRATION / weight + MIGRATION_DRIFT**2)
+    migration_error = F.sqrt(TURNOVER / weight + overall.migration_drift**2)
     death_exposure = _death_exposure(overall.gompertz_slope)
 
     shifts = F.map_from_arrays(F.lit(list(SCENARIOS)), F.lit(list(SCENARIOS.values())))
@@ -180,15 +194,15 @@ def _scenario_rates(places: DataFrame, overall: OverallRates) -> DataFrame:
         "comarca",
         "id_municipio",
         "scenario",
-        *(_scaled(sex, F.col("size")).alias(sex) for sex in _SEXES.values()),
+        *(_scaled(sex, F.col("size")).alias(sex) for sex in _SEXES),
         event_rate("births", _birth_exposure(), overall.fertility, 1).alias("fertility"),
         event_rate("deaths", death_exposure, overall.mortality, -1).alias("mortality"),
         (migration + shift * migration_error).alias("migration"),
     )
 
 
-def _project(rates: DataFrame, slope: float, base_year: int, n_steps: int) -> DataFrame:
-    """Take all five-year steps within each row, then give every step and band a row of its own."""
+def _project(rates: DataFrame, slope: float, n_steps: int) -> DataFrame:
+    """Take all five-year steps within each row. ``path`` has the tables after each step."""
 
     def survivors(sex: str) -> Column:
         def remaining(count: Column, hazard: Column) -> Column:
@@ -196,21 +210,23 @@ def _project(rates: DataFrame, slope: float, base_year: int, n_steps: int) -> Da
 
         return five_years_on(F.zip_with(sex, _hazards(sex, slope, BAND_YEARS / 2), remaining))
 
-    mothers = sum(people(table, FERTILE_AGES, "double") for table in ("mujeres", "older_mujeres")) / 2
-    born = BAND_YEARS * F.col("fertility") * mothers
-    aged = {f"older_{sex}": survivors(sex) for sex in _SEXES.values()}
+    at_start, at_end = (people(t, FERTILE_AGES, "double") for t in ("mujeres", "older_mujeres"))
+    born = BAND_YEARS * F.col("fertility") * (at_start + at_end) / 2
+    aged = {f"older_{sex}": survivors(sex) for sex in _SEXES}
     renewed = {
         "hombres": with_youngest("older_hombres", born * BOYS_PER_BIRTH),
         "mujeres": with_youngest("older_mujeres", born * (1 - BOYS_PER_BIRTH)),
     }
     steps = [f"step_{step}" for step in range(n_steps)]
     for step in steps:
-        rates = rates.withColumns(aged).withColumns(renewed).withColumn(step, F.arrays_zip(*renewed))
+        rates = rates.withColumns(aged).withColumns(renewed).withColumn(step, F.arrays_zip(*_SEXES))
+    return rates.select(*_PATH_KEY, F.array(*steps).alias("path"))
+
 
-    keys = ["comarca", "id_municipio", "scenario"]
-    tables = rates.select(*keys, F.posexplode(F.array(*steps)).alias("step", "table"))
+def _one_row_per_band(paths: DataFrame, base_year: int) -> DataFrame:
+    tables = paths.select(*_PATH_KEY, F.posexplode("path").alias("step", "table"))
     return tables.select("*", F.posexplode("table").alias("band", "counts")).select(
-        *keys,
+        *_PATH_KEY,
         (base_year + (F.col("step") + 1) * BAND_YEARS).alias("anio"),
         lowest_age("band").alias("age_from"),
         "counts.*",
@@ -219,16 +235,15 @@ def _project(rates: DataFrame, slope: float, base_year: int, n_steps: int) -> Da
 
 def _hazards(sex: str, slope: float, years_on: float = 0.0) -> Column:
     """Each band's mortality some years on, relative to that of a woman of 80."""
-    excess = MALE_EXCESS_MORTALITY if sex == _SEXES[MEN] else 1.0
-    ages = F.expr(f"array({', '.join(f'{age + years_on}D' for age in MEAN_AGES)})")
-    return F.transform(ages, lambda age: excess * F.exp(slope * (age - 80)))
+    excess = MALE_EXCESS_MORTALITY if _SEXES[sex] == MEN else 1.0
+    return F.lit([excess * math.exp(slope * (age + years_on - 80)) for age in MEAN_AGES])
 
 
 def _death_exposure(slope: float) -> Column:
     """The person-years behind a place's recorded deaths, each weighted by its relative hazard."""
     weighted = (
         people(F.zip_with(sex, _hazards(sex, slope), lambda n, h: n * h), sql_type="double")
-        for sex in _SEXES.values()
+        for sex in _SEXES
     )
     return sum(weighted) * F.col("usual_size") * F.col("deaths_years")
 

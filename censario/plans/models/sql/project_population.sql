@@ -9,7 +9,8 @@ stored AS (
     JOIN bands ON rango = label
 ),
 tables AS (
-    SELECT id_municipio, year(id_fecha)::INT AS anio, list(poblacion_total::DOUBLE ORDER BY age) AS n
+    SELECT id_municipio, year(id_fecha)::INT AS anio,
+        list(poblacion_total::DOUBLE ORDER BY age) AS n
     FROM stored
     WHERE poblacion_total >= 0 AND dayofyear(id_fecha) = 1
     GROUP BY id_municipio, anio

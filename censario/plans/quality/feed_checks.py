@@ -13,6 +13,7 @@ from censario.model.vocabulary import SEXES
 from censario.operators.constraints import all_present, null_columns, repeated_keys
 from censario.operators.matching import unseen
 from censario.operators.reshape import union_tagged
+from censario.operators.skew import aggregate_with_distinct_counts, join_summary
 from censario.plans.loading.screening import KnownKeys, in_period
 from censario.plans.series import code_name_pairs
 
@@ -22,14 +23,17 @@ TEXT_TOLERANCE = 0.01
 
 def repeated_cells(feed: Feed, lines: DataFrame) -> DataFrame:
     """The cells with several lines, and how far the values that a load would average disagree."""
-    return repeated_keys(
-        lines.withColumn("value", nan_to_null("dato_n")),
-        [*FEED_SLICE, *feed.labels, "sexo"],
-        F.count_distinct("id_descarga").alias("n_downloads"),
-        F.count_distinct("value").alias("n_values"),
+    cell = [*FEED_SLICE, *feed.labels, "sexo"]
+    cells = aggregate_with_distinct_counts(
+        lines.where(all_present(cell)).withColumn("value", nan_to_null("dato_n")),
+        cell,
+        {"n_downloads": "id_descarga", "n_values": "value"},
+        F.count("*").alias("n_lines"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-        count="n_lines",
+    )
+    return cells.where(F.col("n_lines") > 1).select(
+        *cell, "n_lines", "n_downloads", "n_values", "min_value", "max_value"
     )
 
 
@@ -63,18 +67,21 @@ def unknown_values(
 
     def values_of(feed: Feed) -> DataFrame:
         columns = [column for column in feed.cell if column in suspects]
-        wide = in_period(feed, lines[feed]).select(
-            *(suspects[column].cast("string").alias(column) for column in columns)
+        combinations = in_period(feed, lines[feed]).groupBy(
+            *(suspects[column].alias(column) for column in columns)
         )
-        return wide.unpivot([], columns, "column_name", "bad_value")
+        as_text = {column: F.col(column).cast("string") for column in columns}
+        wide = combinations.count().withColumns(as_text)
+        return wide.unpivot("count", columns, "column_name", "bad_value")
 
     values = union_tagged("feed", {feed.name: values_of(feed) for feed in lines}).dropna()
-    counted = values.groupBy(*values.columns).agg(F.count("*").alias("n_lines"))
+    key = ["column_name", "bad_value"]
+    counted = values.groupBy("feed", *key).agg(F.sum("count").alias("n_lines"))
     members = {
         column: stored.select(stored[0].cast("string").alias("bad_value"))
         for column, stored in looked_up.items()
     }
-    return unseen(counted, union_tagged("column_name", members), ["column_name", "bad_value"])
+    return unseen(counted, union_tagged("column_name", members), key)
 
 
 def lines_with_nulls(feed: Feed, lines: DataFrame) -> DataFrame:
@@ -117,9 +124,9 @@ def label_variants(feed: Feed, lines: DataFrame) -> DataFrame:
     """The labels that differ from another only in spelling, with the most used spelling."""
     label = F.col(feed.breakdown.column)
     labels = lines.where(label.isNotNull()).groupBy(label.alias("label")).count()
-    labels = labels.select(
-        "label", fold_label("label").alias("folded"), F.col("count").alias("n_lines")
-    )
+    # Were the folded form nullable, Spark would test it, and so compute it, for every line.
+    folded = F.coalesce(fold_label("label"), F.lit("")).alias("folded")
+    labels = labels.select("label", folded, F.col("count").alias("n_lines"))
     most_used = F.min(F.struct(-F.col("n_lines"), "label"))["label"].alias("preferred")
     shared = repeated_keys(labels, ["folded"], most_used)
-    return labels.join(shared, "folded").select(*labels.columns, "preferred")
+    return join_summary(labels, shared, ["folded"]).select(*labels.columns, "preferred")

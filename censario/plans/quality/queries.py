@@ -7,27 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from censario.model import feeds, tables
 from censario.model.feeds import Feed
 from censario.operators.reshape import union_tagged
+from censario.plans.loading.calendar import calendar_days
 from censario.plans.loading.screening import KnownKeys
-from censario.plans.quality import feed_checks, profiles, reconciliation
+from censario.plans.quality import audit, feed_checks, profiles, reconciliation
 from censario.sources.inputs import Inputs
 
-STORED_TABLES = (
-    tables.GAZETTEER,
-    tables.AGE_GROUPS,
-    tables.POPULATION,
-    tables.BIRTHS,
-    tables.DEATHS,
-    tables.POPULATION_BY_AGE,
-)
+STORED_FACTS = (tables.POPULATION, tables.BIRTHS, tables.DEATHS, tables.POPULATION_BY_AGE)
 
 
 def count_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and filled values of every column of the stored tables."""
     inputs = Inputs(spark, data_dir)
-    counts = {table.name: profiles.filled_counts(inputs.read(table)) for table in STORED_TABLES}
+    stored = (tables.GAZETTEER, tables.AGE_GROUPS, *STORED_FACTS)
+    counts = {table.name: profiles.filled_counts(inputs.read(table)) for table in stored}
     return union_tagged("table_name", counts)
 
 
+def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every declared constraint of the stored tables, with the number of rows that break it."""
+    inputs = Inputs(spark, data_dir)
+    stored = (tables.MUNICIPALITIES, tables.AGE_GROUPS, *STORED_FACTS)
+    rows = {table: inputs.read(table) for table in stored}
+    return audit.audit_tables({tables.CALENDAR: calendar_days(spark), **rows})
+
+
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age feed's cells that occur more than once, and whether their values agree."""
     return feed_checks.repeated_cells(feeds.AGE_FEED, Inputs(spark, data_dir).lines(feeds.AGE_FEED))

@@ -1,7 +1,8 @@
 WITH pairs AS (
     SELECT id_municipio AS code, nombre FROM dim_municipio
     UNION
-    SELECT cod_espazo, espazo FROM feed_poblacion WHERE cod_espazo IS NOT NULL AND espazo IS NOT NULL
+    SELECT cod_espazo, espazo FROM feed_poblacion
+    WHERE cod_espazo IS NOT NULL AND espazo IS NOT NULL
 )
 SELECT nombre,
     count(DISTINCT code) AS n_codes,

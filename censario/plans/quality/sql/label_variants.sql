@@ -15,6 +15,7 @@ counted AS (
     WHERE label IS NOT NULL
     GROUP BY dimension, label
 )
-SELECT *, first(label) OVER (PARTITION BY dimension, folded ORDER BY n_lines DESC, label) AS preferred
+SELECT *,
+    first(label) OVER (PARTITION BY dimension, folded ORDER BY n_lines DESC, label) AS preferred
 FROM counted
 QUALIFY count(*) OVER (PARTITION BY dimension, folded) > 1

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from censario.functions.ages import N_BANDS, band_index, is_complete
 from censario.functions.dates import is_first_of_year
-from censario.functions.measures import is_count, to_measure
+from censario.functions.measures import is_count, known, to_measure
 from censario.model.feeds import AGE, FEED_SLICE, LINE_ORDER
 from censario.model.tables import AGE_GROUPS, BIRTHS, DEATHS, POPULATION, SLICE, Fact
 from censario.model.vocabulary import AGE_BANDS, TOTAL
 from censario.operators.constraints import all_present
-from censario.operators.reshape import last_per_key, union_all
+from censario.operators.reshape import last_per_key, per_number, union_all
 
 
 def areas(gazetteer: DataFrame, level: str) -> DataFrame:
@@ -98,10 +98,10 @@ def published_age_tables(lines: DataFrame, sexes: Sequence[str] = (TOTAL,)) -> D
     A band without a figure is null. All bands are averaged in one aggregate, so each task sends a
     single row per table to the shuffle.
     """
-    banded = counted_lines(lines, sexes).where(F.col(AGE.column).isin(*AGE_BANDS))
-    counts = _per_band("CAST(round(avg(IF(band = {band}, dato_n, NULL))) AS BIGINT)")
-    groups = banded.withColumn("band", band_index(AGE.column)).groupBy(*FEED_SLICE, "sexo")
-    return groups.agg(counts.alias("counts"))
+    banded = counted_lines(lines, sexes).withColumn("band", band_index(AGE.column))
+    means = per_number("avg(dato_n)", "band", N_BANDS)
+    counts = F.transform(means, lambda mean: to_measure(mean).cast("bigint"))
+    return banded.groupBy(*FEED_SLICE, "sexo").agg(counts.alias("counts"))
 
 
 def stored_age_tables(
@@ -114,7 +114,7 @@ def stored_age_tables(
     bands = age_groups.where(F.col(AGE_GROUPS.label).isin(*AGE_BANDS))
     bands = bands.select(AGE_GROUPS.id, band_index(AGE_GROUPS.label).alias("band"))
     tables = [
-        _per_band(f"BIGINT(max(IF(band = {{band}} AND {column} >= 0, {column}, NULL)))").alias(name)
+        F.transform(per_number(f"max({column})", "band", N_BANDS), known).alias(name)
         for name, column in measures.items()
     ]
     # Labels are unique, so at most the 18 bands are broadcast.
@@ -124,7 +124,3 @@ def stored_age_tables(
 def complete_tables(tables: DataFrame, *columns: str) -> DataFrame:
     """The rows in which each of the age tables in ``columns`` has all its bands."""
     return tables.where(is_complete(F.concat(*columns)))
-
-
-def _per_band(aggregate: str) -> Column:
-    return F.expr(f"array({', '.join(aggregate.format(band=band) for band in range(N_BANDS))})")

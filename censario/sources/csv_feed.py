@@ -2,7 +2,7 @@
 
 A download is a row with a Latin-1 body in ``contenido``: a header, then one record per line. Every
 file has its own column order, so fields are bound by header name. Parsing uses only built-in
-expressions and no shuffle, and works on batches and streams alike.
+expressions, and works on batches and streams alike.
 """
 
 from collections.abc import Mapping
@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from censario.functions.text import csv_fields, plain_decimal, unquote, whole_number
+from censario.functions.text import csv_fields, plain_decimal, whole_number
 from censario.model.feeds import FEEDS, HEADERS, Feed
 from censario.operators.constraints import first_broken
 
@@ -23,7 +23,6 @@ MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null")
 FIELDS = (*HEADERS, "label")
 
 _DOWNLOAD = ("id_descarga", "dataset", "recibido")
-_LINE_END = r"\r?\n|\r\z"
 
 
 def read_download_files(spark: SparkSession, path: str, dataset: int) -> DataFrame:
@@ -45,26 +44,25 @@ def split_downloads(downloads: DataFrame) -> DataFrame:
     unclosed_quote or field_count for a malformed line. Other lines have ``FIELDS`` as text, null
     where the value is missing or the header lacks the column.
     """
-    lines = _with_headers(downloads).select(
+    files = _with_headers(_over_all_cores(downloads))
+    lines = files.select("*", F.posexplode_outer("records").alias("index", "line"))
+    fields = F.col("fields")
+    fits_header = F.size(fields) == F.col("n_columns")
+    flaw = first_broken({"unclosed_quote": fields.isNotNull(), "field_count": fits_header})
+
+    def text_of(field_no: int) -> Column:
+        text = F.get(fields, F.get("positions", field_no))
+        return F.when(fits_header & ~text.isin(*MISSING_TOKENS), text)
+
+    return _compute_once(lines, "fields", csv_fields("line")).select(
         *_DOWNLOAD,
         "status",
         "missing_columns",
-        "n_columns",
-        "positions",
-        F.posexplode_outer("records").alias("line_no", "line"),
+        (F.col("index") + 1).alias("line_no"),
+        "line",
+        F.when(F.isnotnull("line"), flaw).alias("flaw"),
+        *(text_of(field_no).alias(name) for field_no, name in enumerate(FIELDS)),
     )
-    fields = F.col("fields")
-    flaw = first_broken(
-        {"unclosed_quote": fields.isNotNull(), "field_count": F.size(fields) == F.col("n_columns")}
-    )
-    split = _compute_once(lines, fields=csv_fields("line"))
-    bound = _compute_once(
-        split,
-        flaw=F.when(F.col("line").isNotNull(), flaw),
-        **{name: _field(fields, F.col("positions")[name]) for name in FIELDS},
-    )
-    numbered = bound.withColumn("line_no", F.col("line_no") + 1)
-    return numbered.drop("n_columns", "positions", "fields")
 
 
 def parse_downloads(downloads: DataFrame, *, lenient_values: bool = False) -> DataFrame:
@@ -110,7 +108,8 @@ def sound_lines(parsed: DataFrame) -> DataFrame:
 def as_feed_lines(feed: Feed, parsed: DataFrame) -> DataFrame:
     """The sound lines of the feed's dataset in the shape of its landed table, ready to load."""
     lines = sound_lines(parsed).where(F.col("dataset") == feed.dataset)
-    derived = {"id_fila": F.xxhash64("id_descarga", "line_no")}
+    # Line ids rise within a download, from a start that is the same each time it is parsed.
+    derived = {"id_fila": F.shiftright(F.xxhash64("id_descarga"), 1) + F.col("line_no")}
     derived |= {column: F.col("label") for column in feed.labels}
     return lines.withColumns(derived).select(*feed.table.columns)
 
@@ -122,38 +121,35 @@ def _with_headers(downloads: DataFrame) -> DataFrame:
     )
     headers = {name: F.lit(header) for name, header in HEADERS.items()} | {"label": label_header}
 
-    body = F.col("body")
-    files = _compute_once(downloads, body=F.split(F.decode("contenido", ENCODING), _LINE_END))
-    files = files.withColumn(
-        "names", F.coalesce(F.transform(csv_fields(F.get(body, 0)), unquote), F.array())
-    )
+    newline, body = F.lit("\n"), F.col("body")
+    text = F.replace(F.concat(F.decode("contenido", ENCODING), newline), F.lit("\r\n"), newline)
+    files = _compute_once(downloads, "body", F.split(text, newline))
+    files = files.withColumn("names", F.coalesce(csv_fields(F.get(body, 0)), F.array()))
     lacking = F.array_except(F.array_compact(F.array(*headers.values())), "names")
     status = first_broken({"empty": F.length("contenido") > 0, "bad_header": F.size(lacking) == 0})
-    positions = [
-        F.array_position("names", header).cast("int").alias(name)
-        for name, header in headers.items()
-    ]
+    positions = [F.array_position("names", headers[name]).cast("int") - 1 for name in FIELDS]
     return files.select(
         *_DOWNLOAD,
         F.coalesce(status, F.lit("ok")).alias("status"),
         F.when(status == "bad_header", F.array_join(lacking, ",")).alias("missing_columns"),
         F.size("names").alias("n_columns"),
-        F.struct(*positions).alias("positions"),
+        F.array(*positions).alias("positions"),
         F.array_remove(F.slice(body, 2, F.array_size(body)), "").alias("records"),
     )
 
 
-def _field(fields: Column, position: Column) -> Column:
-    raw = F.get(fields, position - 1)
-    missing = [*MISSING_TOKENS, *(f'"{token}"' for token in MISSING_TOKENS)]
-    return F.when((F.size(fields) == F.col("n_columns")) & ~raw.isin(missing), unquote(raw))
+def _over_all_cores(downloads: DataFrame) -> DataFrame:
+    """Bodies compress well and parse slowly, so a small input would keep too few tasks busy."""
+    cores = downloads.sparkSession.sparkContext.defaultParallelism
+    if downloads.isStreaming or downloads.rdd.getNumPartitions() < cores:
+        return downloads.repartition(cores, "id_descarga")
+    return downloads
 
 
-def _compute_once(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a one-row generator.
+def _compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a one-row generator.
 
     Spark copies the expression of an ordinary column into every filter that mentions it, which
     would split each record many times over. It does not do so through a generator.
     """
-    row = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return df.select("*", F.inline(F.array(row)))
+    return df.withColumn(name, F.explode(F.array(value)))

@@ -4,6 +4,7 @@ The municipalities are a DataFrame. Each task turns its share of them into reque
 come back as downloads for the CSV parser.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched
 
@@ -37,7 +38,8 @@ def download(
                 yield pa.record_batch({"url": [url], "page": [page], "contenido": [body]})
 
     codes = municipalities.select("id_municipio").dropna().distinct()
-    shares = codes.repartitionByRange(service.parallel_requests, "id_municipio")
+    n_requests = max(1, math.ceil(codes.count() / service.places_per_request))
+    shares = codes.repartitionByRange(min(n_requests, service.parallel_requests), "id_municipio")
     pages = shares.sortWithinPartitions("id_municipio").mapInArrow(
         fetch, "url string, page bigint, contenido binary"
     )

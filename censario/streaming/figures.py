@@ -15,12 +15,14 @@ from censario.model.feeds import FEED_SLICE, LINE_ORDER, Feed
 from censario.model.tables import Table
 from censario.model.vocabulary import AGE_BANDS, CALENDAR_YEARS, SEXES, TOTAL
 from censario.operators.constraints import all_present
-from censario.operators.reshape import union_tagged
+from censario.operators.reshape import per_number, union_tagged
+from censario.operators.skew import join_summary
 from censario.plans.loading.screening import in_period
 from censario.plans.series import areas, counted_lines
 from censario.streaming.current_table import CurrentTable
 from censario.streaming.job import StreamJob
 
+_FIGURE_COLUMNS = (*LINE_ORDER, *FEED_SLICE, "sexo", "dato_n")
 _SLICE_TYPES = {"tempo": "int", "cod_espazo": "bigint"}
 
 NATURAL_GROWTH = Table(
@@ -55,10 +57,10 @@ class LatestFigures(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, feed: Feed):
         super().__init__(spark, folder)
-        self.inputs = (feed.table,)
+        self.inputs = (feed.table.only(*_FIGURE_COLUMNS, *feed.labels),)
         self._cell = (*FEED_SLICE, *feed.labels, "sexo")
-        types = {column: feed.table.types[column] for column in (*self._cell, "id_fila", "dato_n")}
-        self._figures = CurrentTable(spark, folder, Table("latest_figures", types, key=self._cell))
+        columns = feed.table.only(*self._cell, "id_fila", "dato_n").types
+        self._figures = CurrentTable(spark, folder, Table("latest_figures", columns, self._cell))
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         cells = lines.where(all_present(self._cell)).groupBy(*self._cell)
@@ -79,7 +81,7 @@ class NaturalGrowth(StreamJob):
     """
 
     _SIDES = {"births": feeds.BIRTHS_FEED, "deaths": feeds.DEATHS_FEED}
-    inputs = tuple(feed.table for feed in _SIDES.values())
+    inputs = tuple(feed.table.only(*_FIGURE_COLUMNS) for feed in _SIDES.values())
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -109,7 +111,7 @@ class DistrictTotals(StreamJob):
     do. So each batch stores the figures it changed, and adds up again the districts they lie in.
     """
 
-    inputs = (feeds.POPULATION_FEED.table,)
+    inputs = (feeds.POPULATION_FEED.table.only(*_FIGURE_COLUMNS),)
 
     def __init__(
         self, spark: SparkSession, folder: str, gazetteer: DataFrame, years: range = CALENDAR_YEARS
@@ -132,7 +134,7 @@ class DistrictTotals(StreamJob):
         self._figures.update(figures.join(self._districts, "cod_espazo"), batch_id)
         key = list(DISTRICT_TOTALS.key)
         touched = self._figures.keys(key, changed_in=batch_id)
-        districts = self._figures.read().join(touched, key, "left_semi").groupBy(*key)
+        districts = join_summary(self._figures.read(), touched, key, "left_semi").groupBy(*key)
         totals = districts.agg(
             F.count("*").alias("n_municipalities"), F.sum("figure").alias("population")
         )
@@ -142,7 +144,7 @@ class DistrictTotals(StreamJob):
 class SliceCompletion(StreamJob):
     """How many of the 57 cells of each age table have arrived, and when the last one did."""
 
-    inputs = (feeds.AGE_FEED.table,)
+    inputs = (feeds.AGE_FEED.table.only("recibido", *feeds.AGE_FEED.cell),)
     _LABELS = (*AGE_BANDS, TOTAL)
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -150,17 +152,13 @@ class SliceCompletion(StreamJob):
         self._progress = CurrentTable(spark, folder, SLICE_PROGRESS)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        label, sex = F.col(feeds.AGE.column), F.col("sexo")
-        expected = lines.where(all_present(FEED_SLICE) & label.isin(*self._LABELS) & sex.isin(*SEXES))
-        cell_no = _index(self._LABELS, label) * len(SEXES) + _index(SEXES, sex)
         n_expected = len(self._LABELS) * len(SEXES)
-        first_arrivals = [
-            F.expr(f"min(IF(cell_no = {number}, recibido, NULL))") for number in range(n_expected)
-        ]
-        slices = expected.withColumn("cell_no", cell_no).groupBy(*FEED_SLICE)
-        slices = slices.agg(F.array_compact(F.array(*first_arrivals)).alias("arrivals"))
+        cell_no = _index(self._LABELS, feeds.AGE.column) * len(SEXES) + _index(SEXES, "sexo")
+        cells = lines.where(all_present(FEED_SLICE)).withColumn("cell_no", cell_no)
+        arrivals = F.array_compact(per_number("min(recibido)", "cell_no", n_expected))
+        slices = cells.groupBy(*FEED_SLICE).agg(arrivals.alias("arrivals"))
         n_cells = F.size("arrivals")
-        progress = slices.select(
+        progress = slices.where(n_cells > 0).select(
             *FEED_SLICE,
             n_cells.alias("n_cells"),
             F.array_min("arrivals").alias("first_seen"),
@@ -181,8 +179,9 @@ def _newest_figure(dated_value: Column) -> Column:
     return to_measure(F.max(dated_value)["dato_n"]).cast("bigint")
 
 
-def _index(labels: tuple[str, ...], label: Column) -> Column:
-    return F.array_position(F.lit(list(labels)), label) - 1
+def _index(labels: tuple[str, ...], column: str) -> Column:
+    """The place of the column's value among ``labels``, from 0; null for any other value."""
+    return F.nullif(F.array_position(F.lit(list(labels)), F.col(column)), F.lit(0)) - 1
 
 
 def _updates(rows: DataFrame) -> DataStreamWriter:

@@ -94,12 +94,11 @@ class FirstDeliveries(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, feed: Feed):
         super().__init__(spark, folder)
-        self.inputs = (feed.table,)
-        columns = ("id_fila", "id_descarga", *feed.cell, "dato_n")
-        self._table = Table("lines", {column: feed.table.types[column] for column in columns})
+        self.inputs = (feed.table.only("id_fila", "id_descarga", *feed.cell, "dato_n"),)
+        self._table = Table("first_deliveries", self.inputs[0].types)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        lines = lines.select(*self._table.columns).withColumn("dato_n", nan_to_null("dato_n"))
+        lines = lines.withColumn("dato_n", nan_to_null("dato_n"))
         return _to_files(lines.dropDuplicates(["id_fila"]), self.folder, self._table)
 
     def result(self) -> DataFrame:
@@ -113,7 +112,7 @@ class ArrivalMonitor(StreamJob):
     municipality before the lookup, which a stream-static join would do line by line.
     """
 
-    inputs = tuple(feed.table for feed in FEEDS)
+    inputs = tuple(feed.table.only("recibido", "cod_espazo", "dato_n") for feed in FEEDS)
 
     def __init__(self, spark: SparkSession, folder: str, municipalities: DataFrame):
         super().__init__(spark, folder)

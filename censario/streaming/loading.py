@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from censario.functions.measures import to_measure
 from censario.model.feeds import DOWNLOAD_ORDER, FEED_SLICE, Feed
 from censario.model.tables import SLICE, Table
-from censario.operators.constraints import all_hold
 from censario.operators.matching import unseen
 from censario.operators.reshape import first_per_key
 from censario.plans.loading import screening
@@ -61,7 +60,7 @@ class ContinuousLoad(StreamJob):
         fact = self._feed.fact
         screening.quarantine(self._warehouse, self._feed, offered, self._known)
 
-        # Offers are stored before the fact is written, so a slice without any was written by others.
+        # Offers are stored before their fact rows, so a slice without any was written by others.
         of_others = unseen(self._warehouse.read(fact), self._offers.keys(SLICE), SLICE)
         self._offers.update(unseen(self._sums(offered, batch_id), of_others, SLICE), batch_id)
 
@@ -70,7 +69,7 @@ class ContinuousLoad(StreamJob):
         self._warehouse.upsert(fact, self._oldest_offer(offers))
 
     def _sums(self, offered: DataFrame, batch_id: int) -> DataFrame:
-        valid = offered.where(all_hold(screening.line_rules(self._feed, self._known.years)))
+        valid = screening.valid_lines(self._feed, offered, self._known.years)
         sums = valid.groupBy(*FEED_SLICE, *DOWNLOAD_ORDER, "sexo").agg(
             F.lit(batch_id).cast("bigint").alias("batch"),
             F.sum("dato_n").alias("total"),

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from censario.model.tables import Table
 from censario.sources.inputs import Inputs
 from censario.storage import scratch_path
 from censario.streaming.job import Inbox, StreamJob
@@ -21,8 +22,7 @@ def replay(job: StreamJob, inputs: Inputs, runs: Sequence[Sequence[int]] = RUNS)
     Downloads are dealt to the deliveries by hash, so newer figures often come before older ones.
     """
     inbox = Inbox(job.spark, scratch_path(job.spark, "inbox"))
-    delivery = F.pmod(F.xxhash64("id_descarga"), sum(map(len, runs)))
-    dealt = {table: inputs.read(table).withColumn("delivery", delivery) for table in job.inputs}
+    dealt = {table: _dealt(inputs, table, sum(map(len, runs))) for table in job.inputs}
     for run, deliveries in enumerate(runs):
         n_files = [
             _land(rows.where(F.col("delivery").isin(*deliveries)), f"{inbox.path(table)}/run-{run}")
@@ -32,6 +32,12 @@ def replay(job: StreamJob, inputs: Inputs, runs: Sequence[Sequence[int]] = RUNS)
     return job.result()
 
 
+def _dealt(inputs: Inputs, table: Table, n_deliveries: int) -> DataFrame:
+    rows = inputs.read(replace(table, types={**table.types, "id_descarga": "bigint"}))
+    delivery = F.pmod(F.xxhash64("id_descarga"), n_deliveries)
+    return rows.select(*table.columns, delivery.alias("delivery"))
+
+
 def _land(rows: DataFrame, path: str) -> int:
     """Write each delivery to files of its own, and return the number of files."""
     rows.write.partitionBy("delivery").parquet(path)
