@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,15 +18,18 @@ from censario.plans.dashboard.sheets import publish_sheets
 from censario.plans.exchange.export import mirror_warehouse
 from censario.plans.loading.by_download import lines_of_downloads
 from censario.plans.loading.runner import LoadFailed, run_loads
+from censario.plans.loading.screening import KnownKeys
 from censario.plans.quality.audit import audit_tables
 from censario.session import build_session
 from censario.sources import remote
 from censario.sources.csv_feed import read_download_files
 from censario.sources.extracts import publish
-from censario.sources.inputs import Inputs
-from censario.sources.jdbc import Database, DatabaseUnreachable
+from censario.sources.inputs import Inputs, MissingColumns
+from censario.sources.jdbc import Database
 from censario.sources.service import StatisticsService
-from censario.sources.warehouse import Warehouse, WarehouseUnreachable
+from censario.sources.warehouse import Warehouse
+from censario.streaming.job import Inbox
+from censario.streaming.loading import ContinuousLoad
 
 log = logging.getLogger("censario")
 
@@ -39,8 +43,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     log.setLevel(logging.INFO)
     try:
         return args.command(spark or build_session(), args)
-    except (LoadFailed, WarehouseUnreachable, DatabaseUnreachable) as error:
-        log.error("%s: %s", error, error.__cause__)
+    except (LoadFailed, MissingColumns, AnalysisException, OSError) as error:
+        log.error("%s", f"{error}: {error.__cause__}" if error.__cause__ else error)
         return 1
 
 
@@ -72,6 +76,19 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load a feed into a warehouse that is set up, as its files land in an inbox."""
+    warehouse, inbox = Warehouse(spark, args.warehouse, args.schema), Inbox(spark, args.inbox)
+    (feed,) = (feed for feed in FEEDS if feed.name == args.feed)
+    progress = f"{warehouse.location}/_streams/{feed.name}"
+    job = ContinuousLoad(warehouse, progress, feed, KnownKeys.stored_in(warehouse))
+    if args.every:
+        job.start(inbox, processingTime=args.every).awaitTermination()
+    else:
+        job.catch_up(inbox)
+    return 0
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check the warehouse against its constraints, and fail if any is broken."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -121,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     folders = {
         "inputs": "the folder of input tables, each named NAME.parquet",
         "warehouse": "the warehouse's location",
+        "inbox": "the folder in which Parquet files land, one subfolder per feed",
         "output": "the folder to write to",
     }
 
@@ -136,13 +154,19 @@ def _parser() -> argparse.ArgumentParser:
     source = load.add_mutually_exclusive_group()
     source.add_argument("--service", help="fetch the feeds from the service at this base address")
     source.add_argument("--csv", help="read the feeds from CSV files, one subfolder per dataset")
-    load.add_argument("--schema", help="also declare the tables in this schema of the catalog")
-    load.add_argument("--feeds", nargs="+", choices=names, default=names, metavar="FEED")
+    load.add_argument("--feeds", nargs="*", choices=names, default=names, metavar="FEED")
     load.add_argument("--first-year", type=int, default=CALENDAR_YEARS[0], help="of the calendar")
     load.add_argument("--last-year", type=int, default=CALENDAR_YEARS[-1], help="of the calendar")
     load.add_argument("--strict", action="store_true", help="fail a feed that has invalid lines")
     load.add_argument("--years-per-commit", type=int, help="write a backfill in instalments")
 
+    follow = add("follow", _follow, "inbox", "warehouse")
+    follow.add_argument("feed", choices=[feed.name for feed in FEEDS if not feed.breakdown])
+    follow.add_argument("--every", help='keep running, with a batch this often, e.g. "5 minutes"')
+
+    for writer in (load, follow):
+        writer.add_argument("--schema", help="also declare the tables in this catalog schema")
+
     add("audit", _audit, "warehouse")
 
     dashboard = add("dashboard", _dashboard, "warehouse", "output")

@@ -97,6 +97,11 @@ class Feed:
         """The columns that identify a cell."""
         return (*FEED_SLICE, "sexo", *self.labels)
 
+    @property
+    def cell_by_label(self) -> tuple[str, ...]:
+        """The same columns in the order of a report, which lists the sexes within each label."""
+        return (*FEED_SLICE, *self.labels, "sexo")
+
     @property
     def table(self) -> Table:
         """The landed lines, with the text lengths that the warehouse can store."""

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from censario.operators.reporting import top_rows
@@ -50,9 +50,9 @@ def nearest_neighbours(
 
     sampled = _sample(targets, n_targets, min(math.isqrt(n_targets), MAX_PIVOTS))
     pivots = points.sparkSession.sparkContext.broadcast(np.unique(_vectors(sampled), axis=0))
-    trials = _sample(points, points.count(), N_TRIALS, seed=1)
+    truth = _true_neighbours(_sample(points, points.count(), N_TRIALS, seed=1), targets, k)
     # Each cell holds at least its pivot, so k + 1 cells always hold k other points.
-    n_probes = max(k + 1, _cells_needed(trials, targets, pivots, k, recall))
+    n_probes = max(k + 1, _cells_needed(truth, pivots.value, recall))
 
     placed = _with_cells(targets, pivots, 1).withColumn("is_target", F.lit(True))
     seeking = _with_cells(points, pivots, n_probes).withColumn("is_target", F.lit(False))
@@ -67,26 +67,29 @@ def _sample(points: DataFrame, n_points: int, size: int, seed: int = 0) -> pa.Ta
     return thinned.orderBy(F.xxhash64("id", F.lit(seed))).limit(size).toArrow()
 
 
-def _cells_needed(
-    trials: pa.Table, targets: DataFrame, pivots: Broadcast, k: int, recall: float
-) -> int:
-    """How many of its nearest cells a point must search to find ``recall`` of its neighbours."""
+def _true_neighbours(trials: pa.Table, targets: DataFrame, k: int) -> list[tuple[np.ndarray, ...]]:
+    """The vector of each trial point paired with those of its ``k`` nearest targets."""
     ids, vectors = trials["id"].to_numpy(), _vectors(trials)
 
-    def true_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        to_pivots = _squared_distances(vectors, pivots.value)
-        cell_ranks = to_pivots.argsort(axis=1).argsort(axis=1) + 1
+    def nearest_in_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            candidates = _vectors(batch)
-            trial, found, distance = _closest(ids, vectors, batch["id"].to_numpy(), candidates, k)
-            cell = _nearest(candidates[found], pivots.value, 1)[:, 0]
-            yield pa.record_batch(
-                {"id": ids[trial], "distance": distance, "cell_rank": cell_ranks[trial, cell]}
+            trial, found, distance = _closest(
+                ids, vectors, batch["id"].to_numpy(), _vectors(batch), k
             )
+            neighbours = batch["vector"].take(found)
+            yield pa.record_batch({"trial": trial, "distance": distance, "vector": neighbours})
+
+    schema = "trial bigint, distance double, vector array<double>"
+    candidates = targets.mapInArrow(nearest_in_batch, schema)
+    nearest = top_rows(candidates, ["trial"], ["distance"], k, "rank").toArrow()
+    return list(zip(vectors[nearest["trial"].to_numpy()], _vectors(nearest)))
 
-    pairs = targets.mapInArrow(true_neighbours, "id bigint, distance double, cell_rank bigint")
-    nearest = top_rows(pairs, ["id"], ["distance"], k, "rank")
-    return nearest.agg(F.percentile_approx("cell_rank", recall)).first()[0]
+
+def _cells_needed(truth: list[tuple[np.ndarray, ...]], pivots: np.ndarray, recall: float) -> int:
+    """How many of its nearest cells a point must search to find ``recall`` of its neighbours."""
+    distances = (_squared_distances(np.stack(pair), pivots) for pair in truth)
+    ranks = [(point <= point[neighbour.argmin()]).sum() for point, neighbour in distances]
+    return math.ceil(np.quantile(ranks, recall))
 
 
 def _with_cells(points: DataFrame, pivots: Broadcast, n_cells: int) -> DataFrame:
@@ -100,7 +103,7 @@ def _with_cells(points: DataFrame, pivots: Broadcast, n_cells: int) -> DataFrame
     return points.select("id", "vector").mapInArrow(assign, schema)
 
 
-def _blocks(routed: DataFrame, block_rows: int):
+def _blocks(routed: DataFrame, block_rows: int) -> GroupedData:
     """Group by cell, cutting a crowded one into a grid of target parts and seeker parts."""
     is_target = F.col("is_target")
     visits = routed.select("id", "vector", is_target, F.explode("cells").alias("cell"))

@@ -63,8 +63,9 @@ def feed_to_population_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest year's shares straight from the raw feed, with no warehouse in between."""
     feed = POPULATION_FEED
     lines, municipalities = read_tables(spark, data_dir, feed.table, MUNICIPALITIES)
-    population = fact_rows(feed, offered_lines(feed, lines), KnownKeys(municipalities))
-    return sheets.population_shares(materialise(population, "population"), municipalities)
+    rows = fact_rows(feed, offered_lines(feed, lines), KnownKeys(municipalities))
+    totals = materialise(rows.select(*POPULATION.key, POPULATION.total), "totals")
+    return sheets.population_shares(totals, municipalities)
 
 
 def refresh_district_dashboards(

@@ -13,15 +13,11 @@ from pyspark.sql import functions as F
 from censario.functions.dates import in_years
 from censario.model.tables import BIRTHS, CALENDAR, MUNICIPALITIES, POPULATION
 from censario.operators.reporting import period_difference, star_join, with_share
+from censario.plans.series import latest_year
 from censario.sources.extracts import publish
 from censario.sources.warehouse import Warehouse
 
 
-def latest_year(fact: DataFrame) -> Column:
-    """The greatest year of a fact, as a subquery that prunes the partitions of a stored table."""
-    return fact.agg(F.year(F.max("id_fecha"))).scalar()
-
-
 def in_latest_year(fact: DataFrame) -> DataFrame:
     return fact.where(F.year("id_fecha") == latest_year(fact))
 

@@ -11,8 +11,7 @@ from censario.functions.measures import or_zero, ratio
 from censario.model.vocabulary import CALENDAR_YEARS
 from censario.operators.reporting import previous_period, star_join, top_rows
 from censario.operators.reshape import last_per_key
-from censario.plans.dashboard.sheets import latest_year
-from censario.plans.series import by_year, yearly_population, years_away
+from censario.plans.series import by_year, latest_year, yearly_population, years_away
 
 
 def missing_years(

@@ -27,7 +27,7 @@ def audit(downloads: DataFrame) -> DataFrame:
 
 def coverage_problems(downloads: DataFrame) -> DataFrame:
     """The municipalities that a download asked for and did not get, or got without asking."""
-    selection = F.regexp_extract("url", f"{PLACE_VARIABLE}:([^,]*)", 1)
+    selection = F.regexp_extract("url", f"(?s){PLACE_VARIABLE}:(.*)", 1)
     asked = downloads.select("id_descarga", F.explode(F.split(selection, ":")).alias("cod_espazo"))
     delivered = split_downloads(downloads).select("id_descarga", "cod_espazo")
     sides = union_tagged("side", {"asked": asked, "delivered": delivered})

@@ -11,9 +11,10 @@ texts AS (
     FROM (SELECT id_descarga, regexp_split_to_array(body, '\r?\n|\r$') AS parts FROM decoded)
 ),
 records AS (
-    SELECT id_descarga, line_no, text,
-        regexp_extract_all(text || ',', '("(?:[^"]|"")*"|[^",][^,]*|),', 1) AS raw,
-        CASE WHEN array_to_string(raw, ',') = text THEN
+    SELECT id_descarga, line_no,
+        if(line_no = 1 AND len(string_split(text, '"')) % 2 = 0, text || '"', text) AS record,
+        regexp_extract_all(record || ',', '("(?:[^"]|"")*"|[^",][^,]*|),', 1) AS raw,
+        CASE WHEN array_to_string(raw, ',') = record THEN
             list_transform(raw, lambda f: if(f LIKE '"%', replace(f[2:-2], '""', '"'), f))
         END AS fields
     FROM texts

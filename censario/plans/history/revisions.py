@@ -56,7 +56,7 @@ def versions(feed: Feed, lines: DataFrame, max_cell_lines: int = MAX_GROUP_ROWS)
     A cell that is polled again and again can have any number of lines, so one with more than
     ``max_cell_lines`` is shared among several tasks.
     """
-    cell = [*FEED_SLICE, *feed.labels, "sexo"]
+    cell = feed.cell_by_label
     # Wrapped in a struct, a missing value can be told from there being no line before.
     value = F.struct("dato_n")
 

@@ -48,5 +48,6 @@ def merge_revisions(warehouse: Warehouse, feed: Feed, lines: DataFrame, known: K
     counts = screening.valid_lines(feed, lines, known.years).where(is_count("dato_n"))
     newest = last_per_key(counts, feed.cell, LINE_ORDER, ["dato_n"])
     rows = screening.with_member_ids(warehouse, feed, screening.fact_rows(feed, newest, known))
-    merged = fill_from_stored(rows, warehouse.read(feed.fact), feed.fact.key)
-    return warehouse.upsert(feed.fact, merged)
+    dates = screening.offered_dates(lines, known)
+    merged = fill_from_stored(rows, warehouse.read_dates(feed.fact, dates), feed.fact.key)
+    return warehouse.upsert(feed.fact, dates, merged)

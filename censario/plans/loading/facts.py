@@ -1,13 +1,14 @@
 """The load: append what a feed says about the years and municipalities that its fact lacks."""
 
+import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from censario.functions.dates import in_years
 from censario.model.feeds import Feed
 from censario.model.tables import SLICE, Table
 from censario.operators.matching import unseen
@@ -58,13 +59,13 @@ def load_feed(
     if strict and not screening.rejected_lines(feed, offered, known).isEmpty():
         raise InvalidLines(f"{feed.name} has invalid lines; see {screening.QUARANTINE.name}")
 
-    years = _offered_years(offered, known)
-    stored = warehouse.read(feed.fact).where(in_years(F.year("id_fecha"), years)).select(*SLICE)
+    dates = screening.offered_dates(offered, known)
+    stored = warehouse.read_dates(feed.fact, dates).select(*SLICE)
     rows = screening.fact_rows(feed, offered, known)
     new_rows = unseen(rows, stored.distinct() if feed.breakdown else stored, SLICE)
     new_rows = screening.with_member_ids(warehouse, feed, new_rows)
     appended = 0
-    for part in _instalments(new_rows, years, years_per_commit):
+    for part in _instalments(new_rows, dates, years_per_commit):
         appended += warehouse.append(feed.fact, part)
         on_commit(feed.fact)
 
@@ -81,17 +82,8 @@ def release_quarantine(warehouse: Warehouse, feed: Feed, known: KnownKeys) -> Lo
     return load_feed(warehouse, feed, screening.quarantined_lines(warehouse, feed), known)
 
 
-def _offered_years(offered: DataFrame, known: KnownKeys) -> list[int]:
-    """The calendar years that the lines mention; no other partition of the fact need be read."""
-    years = offered.where(in_years("tempo", known.years)).select("tempo").distinct()
-    return sorted(row.tempo for row in years.collect())
-
-
-def _instalments(rows: DataFrame, years: Sequence[int], size: int | None) -> list[DataFrame]:
-    if size is None or len(years) <= size:
+def _instalments(rows: DataFrame, dates: Sequence[dt.date], size: int | None) -> list[DataFrame]:
+    if size is None or len(dates) <= size:
         return [rows]
     staged = materialise(rows, "new-rows")
-    return [
-        staged.where(in_years(F.year("id_fecha"), years[start : start + size]))
-        for start in range(0, len(years), size)
-    ]
+    return [staged.where(F.col("id_fecha").isin(*part)) for part in batched(dates, size)]

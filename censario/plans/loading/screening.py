@@ -6,6 +6,7 @@ goes to the quarantine with the name of the first rule it broke.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -75,8 +76,16 @@ def mark_missing(feed: Feed, lines: DataFrame) -> DataFrame:
 
 
 def offered_lines(feed: Feed, lines: DataFrame) -> DataFrame:
-    """The lines that a load must either store or quarantine."""
-    return mark_missing(feed, in_period(feed, lines))
+    """The lines that a load must either store or quarantine, which includes those with no year."""
+    if feed.first_year is not None:
+        lines = lines.where(F.isnull("tempo") | (F.col("tempo") >= feed.first_year))
+    return mark_missing(feed, lines)
+
+
+def offered_dates(lines: DataFrame, known: KnownKeys) -> list[dt.date]:
+    """The fact dates that the lines can fill, at most one per calendar year."""
+    years = lines.where(in_years("tempo", known.years)).select("tempo").distinct()
+    return sorted(dt.date(row.tempo, 1, 1) for row in years.collect())
 
 
 def label_rules(breakdown: Breakdown) -> dict[str, Column]:

@@ -1,7 +1,7 @@
 WITH offered AS (
     SELECT *, if(dato_n IS NULL OR isnan(dato_n), -1, dato_n) AS value
     FROM feed_nacimientos
-    WHERE tempo >= 2000 AND cod_espazo IS NOT NULL
+    WHERE (tempo IS NULL OR tempo >= 2000) AND cod_espazo IS NOT NULL
 ),
 candidates AS (
     SELECT cod_espazo, first(espazo ORDER BY recibido, id_fila) AS nombre

@@ -1,9 +1,12 @@
-WITH offered AS (
-    SELECT 'feed_poblacion' AS feed, * FROM feed_poblacion WHERE NOT isnan(dato_n)
-    UNION ALL BY NAME SELECT 'feed_nacimientos' AS feed, * FROM feed_nacimientos WHERE tempo >= 2000
-    UNION ALL BY NAME SELECT 'feed_defunciones' AS feed, * FROM feed_defunciones WHERE tempo >= 2000
-    UNION ALL BY NAME SELECT 'feed_edad' AS feed, * FROM feed_edad WHERE tempo >= 2000
-    UNION ALL BY NAME SELECT 'feed_lugar' AS feed, * FROM feed_lugar WHERE tempo >= 2000
+WITH lines AS (
+    SELECT 'feed_poblacion' AS feed, * FROM feed_poblacion
+    UNION ALL BY NAME SELECT 'feed_nacimientos' AS feed, * FROM feed_nacimientos
+    UNION ALL BY NAME SELECT 'feed_defunciones' AS feed, * FROM feed_defunciones
+    UNION ALL BY NAME SELECT 'feed_edad' AS feed, * FROM feed_edad
+    UNION ALL BY NAME SELECT 'feed_lugar' AS feed, * FROM feed_lugar
+),
+offered AS (
+    FROM lines WHERE if(feed = 'feed_poblacion', NOT isnan(dato_n), tempo IS NULL OR tempo >= 2000)
 )
 SELECT feed,
     CASE

@@ -25,6 +25,10 @@ TYPICAL_WOMEN = 50
 TYPICAL_PEAK_SHARE = 0.43
 TYPICAL_GIRLS_PER_WOMAN = 0.09
 
+# Places differ by more than chance, so none counts for more than this many women, however large or
+# mistyped it is.
+MAX_INFLUENCE = 1000
+
 # With fewer cases than this, only an overall rate is learned.
 MIN_TRAINING_CASES = 20
 
@@ -57,27 +61,35 @@ def estimate(cases: DataFrame, first_year: int) -> DataFrame:
     ``simple_estimate`` is the yardstick: all women times one overall rate.
     """
     is_later = F.year("id_fecha") >= first_year
+    exposure = F.col("exposure")
     cases = cases.withColumns(
-        {"features": array_to_vector("traits"), "log_exposure": F.log("exposure")}
+        {
+            "features": array_to_vector("traits"),
+            "log_exposure": F.log(exposure),
+            "weight": MAX_INFLUENCE / (MAX_INFLUENCE + exposure),
+        }
     )
-    training = cases.where(~is_later & F.isnotnull("births"))
-    n_cases, per_woman, per_exposure = training.agg(
-        F.count("*"), *(or_zero(ratio(F.sum("births"), F.sum(n))) for n in ("women", "exposure"))
+    earlier = cases.where(~is_later & F.isnotnull("births"))
+    is_plausible = F.col("births") <= exposure
+    n_with_births, per_woman, per_exposure = earlier.agg(
+        F.count_if(is_plausible & (F.col("births") > 0)),
+        *(or_zero(ratio(F.sum("births"), F.sum(women))) for women in ("women", exposure)),
     ).first()
 
     later = cases.where(is_later).withColumn("simple_estimate", F.col("women") * per_woman)
-    if n_cases < MIN_TRAINING_CASES or per_exposure == 0:
-        estimated = later.withColumn("estimate", F.col("exposure") * per_exposure)
+    if n_with_births < MIN_TRAINING_CASES:
+        estimated = later.withColumn("estimate", exposure * per_exposure)
     else:
         regression = GeneralizedLinearRegression(
             family="poisson",
             labelCol="births",
             offsetCol="log_exposure",
+            weightCol="weight",
             predictionCol="estimate",
             regParam=1e-4,
             tol=1e-3,
         )
-        estimated = regression.fit(training).transform(later)
+        estimated = regression.fit(earlier.where(is_plausible)).transform(later)
     return estimated.select(*SLICE, "women", "births", "estimate", "simple_estimate")
 
 

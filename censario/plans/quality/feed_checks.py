@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from censario.functions.dates import in_years
 from censario.functions.measures import nan_to_null, overflows_measure
 from censario.functions.text import displayed_number, fold_label
-from censario.model.feeds import FEED_SLICE, Feed
+from censario.model.feeds import Feed
 from censario.model.vocabulary import SEXES
 from censario.operators.constraints import all_present, null_columns, repeated_keys
 from censario.operators.matching import unseen
@@ -23,7 +23,7 @@ TEXT_TOLERANCE = 0.01
 
 def repeated_cells(feed: Feed, lines: DataFrame) -> DataFrame:
     """The cells with several lines, and how far the values that a load would average disagree."""
-    cell = [*FEED_SLICE, *feed.labels, "sexo"]
+    cell = feed.cell_by_label
     cells = aggregate_with_distinct_counts(
         lines.where(all_present(cell)).withColumn("value", nan_to_null("dato_n")),
         cell,

@@ -1,6 +1,6 @@
 """Figures that are published separately but ought to add up."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from censario.functions.measures import known
@@ -19,7 +19,7 @@ def sex_total_problems(fact: Fact, rows: DataFrame) -> DataFrame:
     """
     total, men, women = (known(column) for column in fact.measures.values())
 
-    def finding(problem: str, amount):
+    def finding(problem: str, amount: Column) -> Column:
         return F.struct(F.lit(problem).alias("problem"), amount.alias("amount"))
 
     found = (

@@ -124,7 +124,9 @@ def _with_headers(downloads: DataFrame) -> DataFrame:
     newline, body = F.lit("\n"), F.col("body")
     text = F.replace(F.concat(F.decode("contenido", ENCODING), newline), F.lit("\r\n"), newline)
     files = _compute_once(downloads, "body", F.split(text, newline))
-    files = files.withColumn("names", F.coalesce(csv_fields(F.get(body, 0)), F.array()))
+    # A header that was cut off inside a quoted name still has the names before that one.
+    readings = [csv_fields(F.concat(F.get(body, 0), F.lit(ending))) for ending in ("", '"')]
+    files = files.withColumn("names", F.coalesce(*readings, F.array()))
     lacking = F.array_except(F.array_compact(F.array(*headers.values())), "names")
     status = first_broken({"empty": F.length("contenido") > 0, "bad_header": F.size(lacking) == 0})
     positions = [F.array_position("names", headers[name]).cast("int") - 1 for name in FIELDS]

@@ -1,4 +1,8 @@
-"""Outputs for other tools. Each has a folder of its own, and a new edition replaces the last."""
+"""Outputs for other tools.
+
+Each has a subfolder of its own, and a new edition replaces the last. A subfolder that was not
+published from here is never replaced.
+"""
 
 import secrets
 from collections.abc import Sequence
@@ -6,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from censario.model.tables import Table
+from censario.storage import list_folder, make_folder
 
 # RFC 4180 quoting, with text kept exactly as it is. Null is an empty field, and empty text is "".
 _CSV_OPTIONS = {
@@ -19,18 +24,19 @@ _CSV_OPTIONS = {
 
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``rows`` as the Parquet table ``name`` under ``folder``, and read it back."""
-    path = f"{folder}/{name}"
+    path = _claim(rows.sparkSession, folder, name)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def publish_csv(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``rows`` as UTF-8 CSV files, in one folder per value of ``partition_by``."""
+    path = _claim(rows.sparkSession, folder, name)
     if partition_by:
         # Unlike a repartition, this splits a large partition over several tasks.
         rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).options(**_CSV_OPTIONS).csv(f"{folder}/{name}")
+    writer.partitionBy(*partition_by).options(**_CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -44,3 +50,13 @@ def read_csv(spark: SparkSession, folder: str, table: Table) -> DataFrame:
         mode="FAILFAST",
     )
     return reader.csv(f"{folder}/{table.name}").select(*table.columns)
+
+
+def _claim(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of an output, after noting in ``folder`` that it is one."""
+    register = f"{folder}/_published"
+    make_folder(spark, register)
+    if name in list_folder(spark, folder) and name not in list_folder(spark, register):
+        raise FileExistsError(f"{folder}/{name} exists and is not an earlier edition")
+    make_folder(spark, f"{register}/{name}")
+    return f"{folder}/{name}"

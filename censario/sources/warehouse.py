@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from censario.model.tables import Fact, Table
 from censario.operators.matching import unseen, with_outcome
 from censario.sources.inputs import read_parquet
-from censario.storage import make_folder, materialise, scratch_path
+from censario.storage import full_address, make_folder, materialise, scratch_path
 
 
 class WarehouseUnreachable(OSError):
@@ -51,13 +51,17 @@ class Warehouse:
         except (OSError, Py4JJavaError, PySparkException) as error:
             raise WarehouseUnreachable(f"cannot reach the warehouse at {self.location}") from error
         if self.schema:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.schema}` {_at(self.location)}")
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.schema}` {self._at(self.location)}")
             for table in tables:
                 self._declare(table)
 
     def read(self, table: Table) -> DataFrame:
         return read_parquet(self.spark, self.path(table), table)
 
+    def read_dates(self, fact: Fact, dates: Sequence[dt.date]) -> DataFrame:
+        """Some partitions of a fact; the files of the others are not opened."""
+        return self.read(fact).where(F.col("id_fecha").isin(*dates))
+
     def read_declared(self, table: Table) -> DataFrame:
         """A table as the catalog declares it, with its partition columns moved back in front."""
         declared = self.spark.table(self._catalog_name(table))
@@ -75,13 +79,14 @@ class Warehouse:
         """Append those of ``rows``, one per key, whose key is not stored yet."""
         return self.append(table, unseen(rows, self.read(table), table.key))
 
-    def upsert(self, fact: Fact, rows: DataFrame) -> int:
-        """Store ``rows``, one per key, in place of any stored ones; return how many differed.
+    def upsert(self, fact: Fact, dates: Sequence[dt.date], rows: DataFrame) -> int:
+        """Store the ``rows`` of some dates, one per key, over any stored ones; count the changes.
 
         Only a date on which a stored row changes is rewritten. Others are appended to or left.
         """
-        stored = self.read(fact)
-        outcomes = with_outcome(rows.select(*fact.columns), stored, fact.key)
+        stored = self.read_dates(fact, dates)
+        rows = rows.where(F.col("id_fecha").isin(*dates)).select(*fact.columns)
+        outcomes = with_outcome(rows, stored, fact.key)
         changes = materialise(outcomes.where(F.col("outcome") != "unchanged"), "changes")
         tally = changes.groupBy("id_fecha", "outcome").count().collect()
         updated = {row.id_fecha for row in tally if row.outcome == "updated"}
@@ -117,13 +122,18 @@ class Warehouse:
     def _catalog_name(self, table: Table) -> str:
         return f"`{self.schema}`.{table.name}"
 
+    def _at(self, path: str) -> str:
+        """A LOCATION clause. The catalog would take a relative path to lie inside the schema."""
+        escaped = full_address(self.spark, path).replace("\\", "\\\\").replace("'", "\\'")
+        return f"LOCATION '{escaped}'"
+
     def _declare(self, table: Table) -> None:
         if self.spark.catalog.tableExists(self._catalog_name(table)):
             return
         layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE {self._catalog_name(table)} ({table.ddl}) "
-            f"USING parquet {layout} {_at(self.path(table))}"
+            f"USING parquet {layout} {self._at(self.path(table))}"
         )
         self._refresh(table)
 
@@ -168,8 +178,3 @@ def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
 
 def _dates(rows: DataFrame) -> DataFrame:
     return rows.select("id_fecha").distinct()
-
-
-def _at(path: str) -> str:
-    escaped = path.replace("\\", "\\\\").replace("'", "\\'")
-    return f"LOCATION '{escaped}'"

@@ -7,6 +7,7 @@ executor, and because their size on disk is known, Spark broadcasts one only if
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -48,6 +49,12 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(folder)]
 
 
-def _resolve(spark: SparkSession, path: str):
+def full_address(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute, with the scheme of its file system."""
+    file_system, folder = _resolve(spark, path)
+    return file_system.makeQualified(folder).toString()
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder

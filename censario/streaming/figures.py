@@ -58,7 +58,7 @@ class LatestFigures(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, feed: Feed):
         super().__init__(spark, folder)
         self.inputs = (feed.table.only(*_FIGURE_COLUMNS, *feed.labels),)
-        self._cell = (*FEED_SLICE, *feed.labels, "sexo")
+        self._cell = feed.cell_by_label
         columns = feed.table.only(*self._cell, "id_fila", "dato_n").types
         self._figures = CurrentTable(spark, folder, Table("latest_figures", columns, self._cell))
 

@@ -1,6 +1,6 @@
 """The load of a fact, run continuously."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,6 +9,7 @@ from censario.model.feeds import DOWNLOAD_ORDER, FEED_SLICE, Feed
 from censario.model.tables import SLICE, Table
 from censario.operators.matching import unseen
 from censario.operators.reshape import first_per_key
+from censario.operators.skew import join_summary
 from censario.plans.loading import screening
 from censario.plans.loading.screening import KnownKeys
 from censario.sources.warehouse import Warehouse
@@ -49,24 +50,25 @@ class ContinuousLoad(StreamJob):
         self._offers = CurrentTable(self.spark, folder, OFFERS)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        return screening.offered_lines(self._feed, lines).writeStream.foreachBatch(self.load_batch)
+        return screening.offered_lines(self._feed, lines).writeStream.foreachBatch(self._load_batch)
 
     def result(self) -> DataFrame:
         """The fact rows that the stream has added, each with its download."""
         sources = first_per_key(self._offers.read(), SLICE, DOWNLOAD_ORDER, ["id_descarga"])
         return self._warehouse.read(self._feed.fact).join(sources, list(SLICE))
 
-    def load_batch(self, offered: DataFrame, batch_id: int) -> None:
+    def _load_batch(self, offered: DataFrame, batch_id: int) -> None:
         fact = self._feed.fact
         screening.quarantine(self._warehouse, self._feed, offered, self._known)
 
+        dates = screening.offered_dates(offered, self._known)
         # Offers are stored before their fact rows, so a slice without any was written by others.
-        of_others = unseen(self._warehouse.read(fact), self._offers.keys(SLICE), SLICE)
+        of_others = unseen(self._warehouse.read_dates(fact, dates), self._offers.keys(SLICE), SLICE)
         self._offers.update(unseen(self._sums(offered, batch_id), of_others, SLICE), batch_id)
 
         touched = self._offers.keys(SLICE, changed_in=batch_id)
-        offers = self._offers.read().join(touched, list(SLICE), "left_semi")
-        self._warehouse.upsert(fact, self._oldest_offer(offers))
+        offers = join_summary(self._offers.read(), touched, SLICE, "left_semi")
+        self._warehouse.upsert(fact, dates, self._oldest_offer(offers))
 
     def _sums(self, offered: DataFrame, batch_id: int) -> DataFrame:
         valid = screening.valid_lines(self._feed, offered, self._known.years)
@@ -78,7 +80,7 @@ class ContinuousLoad(StreamJob):
         return screening.with_fact_keys(self._known.of_known_places(sums))
 
     def _oldest_offer(self, offers: DataFrame) -> DataFrame:
-        def sum_for(sex: str, column: str):
+        def sum_for(sex: str, column: str) -> Column:
             return F.sum(F.when(F.col("sexo") == sex, F.col(column)))
 
         measures = self._feed.fact.measures

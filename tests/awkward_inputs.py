@@ -82,6 +82,7 @@ ODD_BODIES = [
     HEADER,
     "\n" + HEADER,
     '"' + HEADER,
+    '"Sexo","CodTempo","Tem',
     "CodEspazo,Tempo\n4,2003\n77,2003",
     "\r\n".join([HEADER, *ODD_RECORDS]),
     "\n".join([HEADER, *ODD_RECORDS[::-1]]),

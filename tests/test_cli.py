@@ -5,9 +5,10 @@ import pytest
 from censario.catalogue import JOBS
 from censario.cli import main
 from censario.model import tables
+from censario.model.feeds import BIRTHS_FEED
 from censario.sources.jdbc import Database
 from tests.awkward_inputs import HEADER, write_table
-from tests.rows import frame, jan, rows_of
+from tests.rows import frame, jan, line, rows_of
 
 
 @pytest.fixture
@@ -35,7 +36,7 @@ def test_from_csv_files_to_dashboard_and_database(spark, run, tmp_path):
     assert run("audit") == 0
 
     assert run("dashboard", "--output", tmp_path / "out", "--focus", "Fulxén") == 0
-    assert len(list((tmp_path / "out").iterdir())) == 7
+    assert len(list((tmp_path / "out").glob("*/_SUCCESS"))) == 7
     shares = spark.read.parquet(str(tmp_path / "out" / "population_shares"))
     assert rows_of(shares, "nombre", "share") == [("Drovaña, A", 0.25), ("Fulxén", 0.75)]
 
@@ -60,6 +61,17 @@ def test_load_from_the_service(run, tmp_path, warehouse):
     ]
 
 
+def test_follow_picks_up_where_it_stopped(run, tmp_path, warehouse):
+    assert run("load", "--feeds") == 0
+    for year in (2024, 2025):
+        landed = tmp_path / "inbox" / BIRTHS_FEED.name / str(year)
+        landed.mkdir(parents=True)
+        write_table(landed, BIRTHS_FEED.table, [line(year, 1, "Total", None)])
+        assert run("follow", "--inbox", tmp_path / "inbox", BIRTHS_FEED.name) == 0
+    stored = rows_of(warehouse.read(tables.BIRTHS), "id_fecha", "nacimientos_total")
+    assert stored == [(jan(2024), -1), (jan(2025), -1)]
+
+
 def test_load_of_nothing_but_an_error_page_fails(run, tmp_path, caplog):
     write_csv(tmp_path / "csv" / "589" / "july.csv", "<html>")
     assert run("load", "--csv", tmp_path / "csv") == 1

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import os
 import shutil
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 
 from censario.model import tables
 from censario.model.feeds import AGE_FEED, BIRTHS_FEED, DEATHS_FEED, POPULATION_FEED
+from censario.operators.reporting import star_join
 from censario.plans.loading import by_download, corrections, dimensions
 from censario.plans.loading.calendar import calendar_days, extend_calendar
 from censario.plans.loading.facts import LoadReport, load_feed, release_quarantine
@@ -114,6 +116,22 @@ def test_late_band_reaches_a_stored_slice_only_by_backfill(spark, load, warehous
     assert rows_of(warehouse.read(AGE_FEED.fact), "poblacion_total") == [(5,), (7,)]
 
 
+def test_disjoint_years_give_the_same_fact_in_either_order(spark, tmp_path):
+    batches = [
+        [line(2020, 1, "Total", 1, "0-4"), line(2020, 2, "Homes", 2, "5-9")],
+        [line(2021, 1, "Total", 3, "5-9"), line(2021, 1, "Total", 4, "10-14")],
+    ]
+    labelled = []
+    for step in (1, -1):
+        warehouse = Warehouse(spark, str(tmp_path / f"step {step}"))
+        warehouse.create(AGE_FEED.fact, tables.AGE_GROUPS)
+        for lines in batches[::step]:
+            load_feed(warehouse, AGE_FEED, frame(spark, AGE_FEED, lines), known(spark, 1, 2))
+        rows = star_join(warehouse.read(AGE_FEED.fact), warehouse.read(tables.AGE_GROUPS))
+        labelled.append(rows_of(rows.drop("id_grupo_edad")))
+    assert labelled[0] == labelled[1] and len(labelled[0]) == 4
+
+
 def test_stopped_load_resumes_without_losing_or_renumbering(load, warehouse):
     years, labels = (2019, 2020, 2021), ("5-9", "0-4")
     lines = [line(year, 1, "Total", 1, label) for year in years for label in labels]
@@ -252,7 +270,7 @@ def test_calendar_grows_by_whole_years(spark, warehouse):
 
 
 def test_setup_is_repeatable_and_sql_clients_see_later_loads(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path / "it's here"), schema="population_test")
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "it's here"), schema="population_test")
     assert [set_up(warehouse, places(spark, 1)) for _ in range(2)] == [12 + 8766 + 1, 0]
     lines = frame(spark, POPULATION_FEED, [line(2020, 1, "Total", 7)])
     load_feed(warehouse, POPULATION_FEED, lines, KnownKeys.stored_in(warehouse))

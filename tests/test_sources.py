@@ -14,7 +14,7 @@ from censario.model.tables import DEATHS, GAZETTEER, POPULATION
 from censario.plans.exchange.export import POPULATION_EXTRACT, export_population
 from censario.plans.loading.calendar import calendar_days
 from censario.sources import csv_feed, remote
-from censario.sources.extracts import read_csv
+from censario.sources.extracts import publish, read_csv
 from censario.sources.jdbc import Database, DatabaseUnreachable
 from censario.sources.service import StatisticsService
 from tests.awkward_inputs import HEADER
@@ -97,6 +97,15 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
     ]
 
 
+def test_a_folder_of_someone_else_is_not_replaced(spark, tmp_path):
+    notes = tmp_path / "places" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+    with pytest.raises(FileExistsError):
+        publish(places(spark, 1), str(tmp_path), "places")
+    assert notes.exists()
+
+
 @pytest.fixture
 def database(spark, request):
     return Database(spark, f"jdbc:derby:memory:{request.node.name};create=true")
