@@ -5,6 +5,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from censario.storage import materialise
+
+MAX_BROADCAST_KEYS = 2_000_000
 MAX_GROUP_ROWS = 50_000
 
 # Group sizes are estimated from a sample that holds this many rows of a group at the limit.
@@ -14,6 +17,12 @@ _SAMPLED_ROWS = 50
 _MAX_OVERSIZED = 10_000
 
 
+def broadcast_if_few(keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Store a list of keys and count it. It is broadcast if short enough, and else shuffled."""
+    stored = materialise(keys, "keys")
+    return F.broadcast(stored) if stored.count() <= max_keys else stored
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -2,14 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from censario.operators.ordered import GroupWindow, over_groups
 from censario.operators.skew import MAX_GROUP_ROWS
+from censario.plans.series import start_and_end
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
+# The lowest population of each class of municipality.
+SIZE_CLASSES = (0, 100, 500, 1_000, 2_000, 5_000, 10_000, 20_000, 50_000, 100_000)
+
 # A quantile's rank is off by at most the number of rows divided by this.
 QUANTILE_ACCURACY = 10_000
 
@@ -60,5 +64,21 @@ def size_quantiles(population: DataFrame, percentiles: Sequence[int] = PERCENTIL
     return rows.select("id_fecha", "pct", "n_municipalities", "approx_population")
 
 
+def class_moves(population: DataFrame, span_years: int = 10) -> DataFrame:
+    """How many municipalities went from each size class to each, and the people they gained."""
+
+    def size_class(size: str) -> Column:
+        return F.array_max(F.filter(F.lit(list(SIZE_CLASSES)), lambda low: low <= F.col(size)))
+
+    moves = start_and_end(population, span_years).groupBy(
+        size_class("start_population").alias("start_class"),
+        size_class("end_population").alias("end_class"),
+    )
+    return moves.agg(
+        F.count("*").alias("n_municipalities"),
+        F.sum(F.col("end_population") - F.col("start_population")).alias("population_change"),
+    )
+
+
 def _counted(population: DataFrame) -> DataFrame:
     return population.where(F.col("poblacion_total") >= 0)

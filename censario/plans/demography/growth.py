@@ -11,7 +11,7 @@ from censario.functions.measures import or_zero, ratio
 from censario.model.vocabulary import CALENDAR_YEARS
 from censario.operators.reporting import previous_period, star_join, top_rows
 from censario.operators.reshape import last_per_key
-from censario.plans.series import by_year, latest_year, yearly_population, years_away
+from censario.plans.series import by_year, start_and_end, yearly_population, years_away
 
 
 def missing_years(
@@ -95,16 +95,9 @@ def fastest_changing(
     population: DataFrame, gazetteer: DataFrame, n: int = 10, span_years: int = 10
 ) -> DataFrame:
     """Each province's ``n`` fastest growing and shrinking municipalities up to the latest year."""
-    total, end_year = F.col("poblacion_total"), latest_year(population)
-
-    def totals_in(year, name: str) -> DataFrame:
-        rows = population.where(is_first_of_year("id_fecha") & (F.year("id_fecha") == year))
-        return rows.where(total >= 0).select("id_municipio", total.alias(name))
-
     start, end, growth = F.col("start_population"), F.col("end_population"), F.col("growth")
     changes = (
-        totals_in(end_year - span_years, "start_population")
-        .join(totals_in(end_year, "end_population"), "id_municipio")
+        start_and_end(population, span_years)
         .where((start > 0) & (end != start))
         .withColumn("growth", ratio(end - start, start))
         .withColumn("direction", F.when(growth > 0, "growing").otherwise("shrinking"))

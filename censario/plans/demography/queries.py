@@ -95,3 +95,8 @@ def population_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of municipality size in each year."""
     return distribution.size_quantiles(*read_tables(spark, data_dir, POPULATION))
+
+
+def size_class_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How municipalities moved between size classes over the last ten years."""
+    return distribution.class_moves(*read_tables(spark, data_dir, POPULATION))

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from censario.model.feeds import DOWNLOADS
-from censario.model.tables import DEATHS, GAZETTEER, POPULATION
+from censario.model.tables import AGE_GROUPS, DEATHS, GAZETTEER, POPULATION, POPULATION_BY_AGE
 from censario.plans.exchange import downloads
+from censario.plans.exchange.disclosure import merge_small_bands
 from censario.plans.exchange.export import POPULATION_EXTRACT, export_population
 from censario.plans.loading.by_download import quarantine_files
 from censario.plans.loading.calendar import calendar_days
+from censario.session import is_local
 from censario.sources.csv_feed import parse_downloads, sound_lines
 from censario.sources.extracts import read_csv
 from censario.sources.inputs import read_tables
@@ -53,6 +55,11 @@ def export_population_extract(
     return read_csv(spark, folder, POPULATION_EXTRACT)
 
 
+def publishable_age_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored age tables with small bands merged, so that no count points to individuals."""
+    return merge_small_bands(*read_tables(spark, data_dir, POPULATION_BY_AGE, AGE_GROUPS))
+
+
 def jdbc_roundtrip(
     spark: SparkSession,
     data_dir: str,
@@ -76,6 +83,6 @@ def jdbc_roundtrip(
 
 
 def _embedded_database(spark: SparkSession) -> str:
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("executors cannot see an embedded database; give the url of a real one")
     return f"jdbc:derby:memory:censario{secrets.token_hex(8)};create=true"

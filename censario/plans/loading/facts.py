@@ -50,11 +50,12 @@ def load_feed(
     ``on_commit`` is told each time the dimension or the fact has been written, and may raise to
     stop the load there.
     """
-    offered = screening.offered_lines(feed, lines)
     if feed.breakdown:
         sync_dimension(warehouse, feed, lines)
         on_commit(feed.breakdown.dimension)
 
+    offered = screening.offered_lines(feed, lines)
+    known = known.for_lines(offered)
     quarantined = screening.quarantine(warehouse, feed, offered, known)
     if strict and not screening.rejected_lines(feed, offered, known).isEmpty():
         raise InvalidLines(f"{feed.name} has invalid lines; see {screening.QUARANTINE.name}")

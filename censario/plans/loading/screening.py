@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +19,9 @@ from censario.model.feeds import FEED_SLICE, LINE_TYPES, Breakdown, Feed
 from censario.model.tables import CALENDAR, MUNICIPALITIES, Table
 from censario.model.vocabulary import CALENDAR_YEARS, SEXES
 from censario.operators.constraints import all_hold, all_present, first_broken
-from censario.operators.matching import flag_new
+from censario.operators.matching import flag_new, unseen
 from censario.operators.reshape import pivoted_means
-from censario.operators.skew import join_summary
+from censario.operators.skew import broadcast_if_few, join_summary
 from censario.sources.warehouse import Warehouse
 
 # A repeated line is kept as often as it came, since repeats count if it is loaded after all.
@@ -31,6 +31,8 @@ QUARANTINE = Table(
     partition_by=("feed",),
 )
 
+_CODE = ["cod_espazo"]
+
 
 class InvalidLines(ValueError):
     """A load met lines that it was not allowed to set aside."""
@@ -42,6 +44,7 @@ class KnownKeys:
 
     municipalities: DataFrame
     years: Collection[int] = CALENDAR_YEARS
+    unknown_codes: DataFrame | None = None
 
     @classmethod
     def stored_in(cls, warehouse: Warehouse) -> KnownKeys:
@@ -53,14 +56,28 @@ class KnownKeys:
     def codes(self) -> DataFrame:
         return self.municipalities.select(F.col("id_municipio").alias("cod_espazo"))
 
+    def for_lines(self, lines: DataFrame) -> KnownKeys:
+        """The same keys, having looked up the codes of ``lines``; valid for those lines only.
+
+        A feed has far fewer unknown codes than there are municipalities. With the list of them its
+        rows can be judged where they lie, instead of being shuffled to meet the dimension.
+        """
+        if self.unknown_codes is not None:
+            return self
+        unknown = unseen(lines.select(*_CODE).distinct(), self.codes, _CODE)
+        return replace(self, unknown_codes=broadcast_if_few(unknown))
+
     def of_known_places(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.codes, "cod_espazo", "left_semi")
+        """The rows of known municipalities, out of rows that all have a code."""
+        if self.unknown_codes is not None:
+            return unseen(rows, self.unknown_codes, _CODE)
+        return rows.join(self.codes, _CODE, "left_semi")
 
     def reject_unknown_places(self, lines: DataFrame) -> DataFrame:
         """Give a ``reason`` to the lines that have none yet and name an unknown municipality."""
-        flagged = flag_new(lines, self.codes, ["cod_espazo"], "_unknown")
-        reason = F.coalesce("reason", F.when(F.col("_unknown"), "unknown_municipality"))
-        return flagged.withColumn("reason", reason).drop("_unknown")
+        flagged = flag_new(lines, self.for_lines(lines).unknown_codes, _CODE, "_is_known")
+        reason = F.coalesce("reason", F.when(~F.col("_is_known"), "unknown_municipality"))
+        return flagged.withColumn("reason", reason).drop("_is_known")
 
 
 def in_period(feed: Feed, lines: DataFrame) -> DataFrame:
@@ -115,6 +132,8 @@ def rejected_lines(feed: Feed, offered: DataFrame, known: KnownKeys) -> DataFram
         known.reject_unknown_places(judged)
         .where(F.col("reason").isNotNull())
         .select(F.lit(feed.name).alias("feed"), *LINE_TYPES, label.alias("label"), "reason")
+        # Every scan task finds a few, so they are gathered into fewer partitions.
+        .hint("rebalance")
     )
 
 
@@ -123,8 +142,7 @@ def quarantine(warehouse: Warehouse, feed: Feed, offered: DataFrame, known: Know
     warehouse.create(QUARANTINE)
     held = quarantined_lines(warehouse, feed).select("id_fila").distinct()
     new = join_summary(rejected_lines(feed, offered, known), held, ["id_fila"], "left_anti")
-    # Every scan task finds a few, so they are gathered into fewer files.
-    return warehouse.append(QUARANTINE, new.hint("rebalance"))
+    return warehouse.append(QUARANTINE, new)
 
 
 def quarantined_lines(warehouse: Warehouse, feed: Feed) -> DataFrame:

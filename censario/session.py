@@ -21,3 +21,8 @@ def build_session(
     """Start a session, leaving the master and all sizing to ``spark-submit`` unless given."""
     builder = SparkSession.builder.appName("censario").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

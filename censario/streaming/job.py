@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from censario.model.tables import Table
+from censario.session import is_local
 
 # Without a watermark, state grows with the number of keys. RocksDB keeps it off the heap, and each
 # batch checkpoints only what it changed. A session's own settings take precedence.
@@ -59,7 +60,12 @@ class StreamJob(ABC):
     def start(self, inbox: Inbox, **trigger) -> StreamingQuery:
         """Start, or restart from saved progress, with the arguments of Spark's ``trigger``."""
         writer = self.writer(*map(inbox.stream, self.inputs)).trigger(**trigger)
-        with _defaults(self.spark, STATE_SETTINGS):
+        settings = dict(STATE_SETTINGS)
+        if is_local(self.spark):
+            # State partitions are never merged, and the usual 200 are far too many for one machine.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+        with _defaults(self.spark, settings):
             return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
     def catch_up(self, inbox: Inbox) -> None:

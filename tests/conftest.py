@@ -11,7 +11,8 @@ from tests.awkward_inputs import write_awkward_inputs, write_empty_inputs
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        # A failed task is tried a second time, as it would be on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "catalog"),

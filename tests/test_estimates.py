@@ -12,6 +12,7 @@ from censario.model import tables
 from censario.model.feeds import AGE_FEED, FEEDS, POPULATION_FEED
 from censario.model.vocabulary import AGE_BANDS
 from censario.plans.demography.distribution import size_quantiles
+from censario.plans.exchange.disclosure import merge_small_bands
 from censario.plans.history.boundaries import harmonised_population
 from censario.plans.models import births, depopulation, profiles, queries
 from censario.plans.models.raking import rake
@@ -86,6 +87,31 @@ def test_raking_equals_fitting_rows_and_columns_in_turn(spark):
         np.testing.assert_allclose(result, cells, rtol=1e-9)
 
 
+def test_merged_bands_equal_those_of_a_plain_walk_through_each_table(spark):
+    rng = np.random.default_rng(0)
+    counts = [rng.poisson(mean, (18, 2)) for mean in (0, 0.2, 0.6, 1, 2, 5, 50)]
+    counts.append(np.full((18, 2), 2**31 - 1))
+    by_age = [
+        (jan(2020), code, band, None, *map(int, sexes))
+        for code, table in enumerate([*counts, counts[-2][:17], -counts[-2]])
+        for band, sexes in enumerate(table)
+    ]
+    expected = []
+    for code, table in enumerate(counts):
+        starts = [0]
+        for band in range(1, 19):
+            if table[starts[-1] : band].sum(axis=0).min() >= 5:
+                starts.append(band)
+        # The last start begins a group that is empty or too small, so it is undone.
+        starts = starts[:-1] or [0]
+        for start, stop in zip(starts, [*starts[1:], None]):
+            age_to = stop and 5 * stop - 1
+            expected.append((jan(2020), code, 5 * start, age_to, *table[start:stop].sum(axis=0)))
+    bands = frame(spark, tables.AGE_GROUPS, enumerate(AGE_BANDS))
+    merged = merge_small_bands(frame(spark, tables.POPULATION_BY_AGE, by_age), bands)
+    assert rows_of(merged) == expected
+
+
 def sample_profiles(spark, data_dir, min_population=1):
     (lines,) = read_tables(spark, data_dir, AGE_FEED.table)
     rows = profiles.latest_profiles(lines, min_population).collect()

@@ -7,6 +7,7 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from censario.model import tables
 from censario.model.feeds import AGE_FEED, BIRTHS_FEED, DEATHS_FEED, POPULATION_FEED
@@ -160,6 +161,17 @@ def test_files_staged_by_a_killed_write_are_not_committed_later(spark, load, war
     assert rows_of(warehouse.read(tables.BIRTHS)) == [(jan(2020), 1, 4, None, None)]
 
 
+def test_a_task_that_fails_after_writing_doubles_nothing(spark, warehouse):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made up for the test")
+
+    rows = places(spark, *range(100))
+    warehouse.append(tables.MUNICIPALITIES, rows.mapInArrow(fail_first_attempt, rows.schema))
+    assert rows_of(warehouse.read(tables.MUNICIPALITIES)) == rows_of(rows)
+
+
 def test_no_slice_is_split_between_files(spark, warehouse, set_conf):
     set_conf(
         {

@@ -6,8 +6,12 @@ from types import SimpleNamespace
 import pytest
 
 from censario.catalogue import JOBS
-from censario.model.tables import POPULATION
+from censario.model.feeds import AGE_FEED
+from censario.model.tables import MUNICIPALITIES, POPULATION
+from censario.operators.skew import broadcast_if_few
 from censario.plans.dashboard.sheets import overall_population
+from censario.plans.loading.screening import KnownKeys, rejected_lines
+from censario.sources.inputs import read_tables
 from censario.storage import shared_folder
 from tests.rows import frame, jan
 
@@ -56,6 +60,20 @@ def test_feed_scan_is_filtered_and_narrow(plan_of):
     assert "dato_t" not in plan and "recibido" not in plan
 
 
+def test_lines_are_not_shuffled_to_find_unknown_municipalities(spark, data_dir, set_conf, capsys):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lines, municipalities = read_tables(spark, data_dir, AGE_FEED.table, MUNICIPALITIES)
+    rejected_lines(AGE_FEED, lines, KnownKeys(municipalities)).explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_keys_are_broadcast_only_up_to_the_limit(spark, set_conf, capsys):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for n_keys, join in ((10, "BroadcastHashJoin"), (11, "SortMergeJoin")):
+        spark.range(99).join(broadcast_if_few(spark.range(n_keys), max_keys=10), "id").explain()
+        assert join in capsys.readouterr().out
+
+
 def test_ranking_is_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("growth_ranking"))
 
