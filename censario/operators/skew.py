@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from censario.storage import materialise
 
-MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_KEYS = 100_000
 MAX_GROUP_ROWS = 50_000
 
 # Group sizes are estimated from a sample that holds this many rows of a group at the limit.
@@ -18,9 +18,14 @@ _MAX_OVERSIZED = 10_000
 
 
 def broadcast_if_few(keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Store a list of keys and count it. It is broadcast if short enough, and else shuffled."""
-    stored = materialise(keys, "keys")
-    return F.broadcast(stored) if stored.count() <= max_keys else stored
+    """Work out a list of keys now, so that a join with it need not shuffle its other side.
+
+    Up to ``max_keys`` are broadcast. A longer list is stored, and Spark decides by its real size.
+    """
+    first = keys.limit(max_keys + 1).toArrow()
+    if first.num_rows > max_keys:
+        return materialise(keys, "keys")
+    return F.broadcast(keys.sparkSession.createDataFrame(first, keys.schema))
 
 
 def join_summary(

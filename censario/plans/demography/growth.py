@@ -104,8 +104,9 @@ def fastest_changing(
     )
     placed = star_join(changes, gazetteer.where(F.isnotnull("provincia")))
     order = [F.abs(growth).desc(), "id_municipio"]
+    as_stored = start.cast("int"), end.cast("int")
     return top_rows(placed, ["provincia", "direction"], order, n, "growth_rank").select(
-        "provincia", "direction", "growth_rank", "id_municipio", "nombre", start, end, growth
+        "provincia", "direction", "growth_rank", "id_municipio", "nombre", *as_stored, growth
     )
 
 

@@ -18,8 +18,8 @@ _SEXES = ("hombres", "mujeres")
 def merge_small_bands(by_age: DataFrame, age_groups: DataFrame, min_count: int = 5) -> DataFrame:
     """Each complete table in age groups that have at least ``min_count`` of both sexes.
 
-    Going up by age, a group is closed as soon as both it and all that is left are large enough. A
-    table too small for that becomes a single group. ``age_to`` is null for the open last one.
+    Going up by age, a group is closed as soon as both it and all that is left are large enough. The
+    last group is open, with a null ``age_to``. A table too small even as one group has null counts.
     """
     tables = stored_age_tables(by_age, age_groups, {sex: sex for sex in _SEXES})
 
@@ -33,12 +33,14 @@ def merge_small_bands(by_age: DataFrame, age_groups: DataFrame, min_count: int =
     starts = F.aggregate(F.sequence(F.lit(1), F.lit(N_BANDS - 1)), F.lit([0]), cut_if_safe)
     cut = complete_tables(tables, *_SEXES).withColumn("starts", starts)
     groups = cut.select("*", F.posexplode_outer("starts").alias("group", "start"))
-    start, stop = F.col("start"), F.get("starts", F.col("group") + 1)
+    start, next_start = F.col("start"), F.get("starts", F.col("group") + 1)
+    stop = F.coalesce(next_start, F.lit(N_BANDS))
+    is_shown = large_enough(start, stop)
     return groups.select(
         *SLICE,
         lowest_age(start).alias("age_from"),
-        (lowest_age(stop) - 1).alias("age_to"),
-        *(_between(sex, start, F.coalesce(stop, F.lit(N_BANDS))).alias(sex) for sex in _SEXES),
+        (lowest_age(next_start) - 1).alias("age_to"),
+        *(F.when(is_shown, _between(sex, start, stop)).alias(sex) for sex in _SEXES),
     )
 
 

@@ -55,7 +55,6 @@ def load_feed(
         on_commit(feed.breakdown.dimension)
 
     offered = screening.offered_lines(feed, lines)
-    known = known.for_lines(offered)
     quarantined = screening.quarantine(warehouse, feed, offered, known)
     if strict and not screening.rejected_lines(feed, offered, known).isEmpty():
         raise InvalidLines(f"{feed.name} has invalid lines; see {screening.QUARANTINE.name}")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +31,6 @@ QUARANTINE = Table(
     partition_by=("feed",),
 )
 
-_CODE = ["cod_espazo"]
-
 
 class InvalidLines(ValueError):
     """A load met lines that it was not allowed to set aside."""
@@ -44,7 +42,6 @@ class KnownKeys:
 
     municipalities: DataFrame
     years: Collection[int] = CALENDAR_YEARS
-    unknown_codes: DataFrame | None = None
 
     @classmethod
     def stored_in(cls, warehouse: Warehouse) -> KnownKeys:
@@ -56,26 +53,18 @@ class KnownKeys:
     def codes(self) -> DataFrame:
         return self.municipalities.select(F.col("id_municipio").alias("cod_espazo"))
 
-    def for_lines(self, lines: DataFrame) -> KnownKeys:
-        """The same keys, having looked up the codes of ``lines``; valid for those lines only.
-
-        A feed has far fewer unknown codes than there are municipalities. With the list of them its
-        rows can be judged where they lie, instead of being shuffled to meet the dimension.
-        """
-        if self.unknown_codes is not None:
-            return self
-        unknown = unseen(lines.select(*_CODE).distinct(), self.codes, _CODE)
-        return replace(self, unknown_codes=broadcast_if_few(unknown))
-
     def of_known_places(self, rows: DataFrame) -> DataFrame:
-        """The rows of known municipalities, out of rows that all have a code."""
-        if self.unknown_codes is not None:
-            return unseen(rows, self.unknown_codes, _CODE)
-        return rows.join(self.codes, _CODE, "left_semi")
+        return rows.join(self.codes, "cod_espazo", "left_semi")
 
     def reject_unknown_places(self, lines: DataFrame) -> DataFrame:
-        """Give a ``reason`` to the lines that have none yet and name an unknown municipality."""
-        flagged = flag_new(lines, self.for_lines(lines).unknown_codes, _CODE, "_is_known")
+        """Give a ``reason`` to the lines that have none yet and name an unknown municipality.
+
+        The unknown codes are found first, from the code column alone. There are far fewer of them
+        than municipalities, so the lines can be marked where they lie instead of being shuffled.
+        """
+        key = ["cod_espazo"]
+        unknown = broadcast_if_few(unseen(lines.select(*key).distinct(), self.codes, key))
+        flagged = flag_new(lines, unknown, key, "_is_known")
         reason = F.coalesce("reason", F.when(~F.col("_is_known"), "unknown_municipality"))
         return flagged.withColumn("reason", reason).drop("_is_known")
 
@@ -132,8 +121,6 @@ def rejected_lines(feed: Feed, offered: DataFrame, known: KnownKeys) -> DataFram
         known.reject_unknown_places(judged)
         .where(F.col("reason").isNotNull())
         .select(F.lit(feed.name).alias("feed"), *LINE_TYPES, label.alias("label"), "reason")
-        # Every scan task finds a few, so they are gathered into fewer partitions.
-        .hint("rebalance")
     )
 
 
@@ -142,7 +129,8 @@ def quarantine(warehouse: Warehouse, feed: Feed, offered: DataFrame, known: Know
     warehouse.create(QUARANTINE)
     held = quarantined_lines(warehouse, feed).select("id_fila").distinct()
     new = join_summary(rejected_lines(feed, offered, known), held, ["id_fila"], "left_anti")
-    return warehouse.append(QUARANTINE, new)
+    # Every scan task finds a few, so they are gathered into fewer files.
+    return warehouse.append(QUARANTINE, new.hint("rebalance"))
 
 
 def quarantined_lines(warehouse: Warehouse, feed: Feed) -> DataFrame:

@@ -57,11 +57,10 @@ def yearly_population(population: DataFrame) -> DataFrame:
 
 def start_and_end(population: DataFrame, span_years: int) -> DataFrame:
     """The municipalities with a known total both in the latest year and ``span_years`` before."""
-    total, end_year = F.col("poblacion_total"), latest_year(population)
+    end_year = latest_year(population)
 
     def totals_in(year: Column, name: str) -> DataFrame:
-        rows = population.where(is_first_of_year("id_fecha") & (F.year("id_fecha") == year))
-        return rows.where(total >= 0).select("id_municipio", total.alias(name))
+        return yearly_totals(POPULATION, population, name).where(F.col("anio") == year).drop("anio")
 
     at_start = totals_in(end_year - span_years, "start_population")
     return at_start.join(totals_in(end_year, "end_population"), "id_municipio")

@@ -45,6 +45,7 @@ class StreamJob(ABC):
     """A job that keeps its output and its progress under ``folder``, and resumes from there."""
 
     inputs: tuple[Table, ...]
+    keeps_state = True
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
@@ -60,12 +61,7 @@ class StreamJob(ABC):
     def start(self, inbox: Inbox, **trigger) -> StreamingQuery:
         """Start, or restart from saved progress, with the arguments of Spark's ``trigger``."""
         writer = self.writer(*map(inbox.stream, self.inputs)).trigger(**trigger)
-        settings = dict(STATE_SETTINGS)
-        if is_local(self.spark):
-            # State partitions are never merged, and the usual 200 are far too many for one machine.
-            cores = self.spark.sparkContext.defaultParallelism
-            settings["spark.sql.shuffle.partitions"] = str(cores)
-        with _defaults(self.spark, settings):
+        with _defaults(self.spark, _state_settings(self.spark) if self.keeps_state else {}):
             return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
     def catch_up(self, inbox: Inbox) -> None:
@@ -73,6 +69,14 @@ class StreamJob(ABC):
         self.start(inbox, availableNow=True).awaitTermination()
 
 
+def _state_settings(spark: SparkSession) -> Mapping[str, str]:
+    if not is_local(spark):
+        return STATE_SETTINGS
+    # State partitions are never merged, and the usual 200 are far too many for one machine.
+    cores = spark.sparkContext.defaultParallelism
+    return {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session lacks while a query starts and takes its copy of them."""

@@ -50,6 +50,7 @@ class FileIngestion(StreamJob):
     """Parse downloads as they arrive. One pass lands their lines and records what it skipped."""
 
     inputs = (DOWNLOADS,)
+    keeps_state = False
 
     def writer(self, downloads: DataFrame) -> DataStreamWriter:
         parsed = parse_downloads(downloads, lenient_values=True)
@@ -113,6 +114,7 @@ class ArrivalMonitor(StreamJob):
     """
 
     inputs = tuple(feed.table.only("recibido", "cod_espazo", "dato_n") for feed in FEEDS)
+    keeps_state = False
 
     def __init__(self, spark: SparkSession, folder: str, municipalities: DataFrame):
         super().__init__(spark, folder)

@@ -41,6 +41,8 @@ class ContinuousLoad(StreamJob):
     that it did not write are never changed. Every step can be repeated, so a batch can be too.
     """
 
+    keeps_state = False
+
     def __init__(self, warehouse: Warehouse, folder: str, feed: Feed, known: KnownKeys):
         if feed.breakdown:
             raise ValueError(f"{feed.name} has a breakdown; load its lines with load_feed")

@@ -103,7 +103,9 @@ def test_merged_bands_equal_those_of_a_plain_walk_through_each_table(spark):
             if table[starts[-1] : band].sum(axis=0).min() >= 5:
                 starts.append(band)
         # The last start begins a group that is empty or too small, so it is undone.
-        starts = starts[:-1] or [0]
+        starts.pop()
+        if not starts:
+            expected.append((jan(2020), code, 0, None, None, None))
         for start, stop in zip(starts, [*starts[1:], None]):
             age_to = stop and 5 * stop - 1
             expected.append((jan(2020), code, 5 * start, age_to, *table[start:stop].sum(axis=0)))
