@@ -26,6 +26,7 @@ JOBS: dict[str, Job] = {
 
 
 def purpose_of(job: Job) -> str:
+    """The first line of the job's docstring."""
     return inspect.getdoc(job).splitlines()[0]
 
 

@@ -9,29 +9,24 @@ A crowded cell is cut into blocks of bounded size, so no task holds more than a
 """
 
 import math
-import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from censario.operators.distances import nearest_others, nearest_rows, squared_distances, vectors_of
 from censario.operators.reporting import top_rows
 from censario.storage import materialise
 
-# Tasks get this module's code with their work, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # These two bound all that is collected or broadcast, whatever the number of points.
 MAX_PIVOTS = 65_536
 N_TRIALS = 500
 
 BLOCK_ROWS = 20_000
 
-_DISTANCES_AT_ONCE = 1 << 22
 _PAIRS = "id bigint, neighbour bigint, distance double"
 
 
@@ -49,7 +44,7 @@ def nearest_neighbours(
         return points.sparkSession.createDataFrame([], f"{_PAIRS}, rank int")
 
     sampled = _sample(targets, n_targets, min(math.isqrt(n_targets), MAX_PIVOTS))
-    pivots = points.sparkSession.sparkContext.broadcast(np.unique(_vectors(sampled), axis=0))
+    pivots = points.sparkSession.sparkContext.broadcast(np.unique(vectors_of(sampled), axis=0))
     truth = _true_neighbours(_sample(points, points.count(), N_TRIALS, seed=1), targets, k)
     # Each cell holds at least its pivot, so k + 1 cells always hold k other points.
     n_probes = max(k + 1, _cells_needed(truth, pivots.value, recall))
@@ -57,7 +52,7 @@ def nearest_neighbours(
     placed = _with_cells(targets, pivots, 1).withColumn("is_target", F.lit(True))
     seeking = _with_cells(points, pivots, n_probes).withColumn("is_target", F.lit(False))
     routed = materialise(placed.unionByName(seeking), "routed-points")
-    found = _blocks(routed, block_rows).applyInArrow(lambda block: _search(block, k), _PAIRS)
+    found = _search(_blocks(routed, block_rows), k)
     return top_rows(found, ["id"], ["distance", "neighbour"], k, "rank")
 
 
@@ -69,25 +64,22 @@ def _sample(points: DataFrame, n_points: int, size: int, seed: int = 0) -> pa.Ta
 
 def _true_neighbours(trials: pa.Table, targets: DataFrame, k: int) -> list[tuple[np.ndarray, ...]]:
     """The vector of each trial point paired with those of its ``k`` nearest targets."""
-    ids, vectors = trials["id"].to_numpy(), _vectors(trials)
 
     def nearest_in_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            trial, found, distance = _closest(
-                ids, vectors, batch["id"].to_numpy(), _vectors(batch), k
-            )
-            neighbours = batch["vector"].take(found)
-            yield pa.record_batch({"trial": trial, "distance": distance, "vector": neighbours})
+            pairs = nearest_others(trials, batch, k)
+            columns = [pairs.point, pairs.distance, batch["vector"].take(pairs.candidate)]
+            yield pa.record_batch(columns, names=["trial", "distance", "vector"])
 
     schema = "trial bigint, distance double, vector array<double>"
     candidates = targets.mapInArrow(nearest_in_batch, schema)
     nearest = top_rows(candidates, ["trial"], ["distance"], k, "rank").toArrow()
-    return list(zip(vectors[nearest["trial"].to_numpy()], _vectors(nearest)))
+    return list(zip(vectors_of(trials.take(nearest["trial"])), vectors_of(nearest)))
 
 
 def _cells_needed(truth: list[tuple[np.ndarray, ...]], pivots: np.ndarray, recall: float) -> int:
     """How many of its nearest cells a point must search to find ``recall`` of its neighbours."""
-    distances = (_squared_distances(np.stack(pair), pivots) for pair in truth)
+    distances = (squared_distances(np.stack(pair), pivots) for pair in truth)
     ranks = [(point <= point[neighbour.argmin()]).sum() for point, neighbour in distances]
     return math.ceil(np.quantile(ranks, recall))
 
@@ -95,7 +87,7 @@ def _cells_needed(truth: list[tuple[np.ndarray, ...]], pivots: np.ndarray, recal
 def _with_cells(points: DataFrame, pivots: Broadcast, n_cells: int) -> DataFrame:
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = _nearest(_vectors(batch), pivots.value, n_cells)
+            cells = nearest_rows(vectors_of(batch), pivots.value, n_cells)
             offsets = np.arange(0, cells.size + 1, cells.shape[1], dtype=np.int32)
             yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
 
@@ -118,39 +110,12 @@ def _blocks(routed: DataFrame, block_rows: int) -> GroupedData:
     return visits.groupBy("cell", *sides)
 
 
-def _search(block: pa.Table, k: int) -> pa.Table:
-    ids, vectors = block["id"].to_numpy(), _vectors(block)
-    is_target = block["is_target"].to_numpy()
-    seekers, targets = ids[~is_target], ids[is_target]
-    seeker, found, distance = _closest(seekers, vectors[~is_target], targets, vectors[is_target], k)
-    return pa.table({"id": seekers[seeker], "neighbour": targets[found], "distance": distance})
-
-
-def _closest(ids, vectors, candidate_ids, candidates, k: int):
-    """Row numbers of each point and its nearest other candidates, and their exact distances."""
-    nearest = _nearest(vectors, candidates, k + 1)
-    point, found = np.repeat(np.arange(len(ids)), nearest.shape[1]), nearest.ravel()
-    other = ids[point] != candidate_ids[found]
-    point, found = point[other], found[other]
-    return point, found, np.linalg.norm(vectors[point] - candidates[found], axis=1)
-
-
-def _nearest(vectors: np.ndarray, candidates: np.ndarray, n: int) -> np.ndarray:
-    """For each vector, the row numbers of its ``n`` nearest candidates in no particular order."""
-    n = min(n, len(candidates))
-    nearest = np.empty((len(vectors), n), dtype=np.int64)
-    if n:
-        step = max(1, _DISTANCES_AT_ONCE // len(candidates))
-        for start in range(0, len(vectors), step):
-            distances = _squared_distances(vectors[start : start + step], candidates)
-            nearest[start : start + step] = distances.argpartition(n - 1, axis=1)[:, :n]
-    return nearest
-
-
-def _squared_distances(vectors: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    lengths = (vectors**2).sum(axis=1, keepdims=True) + (candidates**2).sum(axis=1)
-    return lengths - 2 * vectors @ candidates.T
-
+def _search(blocks: GroupedData, k: int) -> DataFrame:
+    def search_block(block: pa.Table) -> pa.Table:
+        is_target = block["is_target"].to_numpy()
+        seekers, targets = block.filter(~is_target), block.filter(is_target)
+        pairs = nearest_others(seekers, targets, k)
+        ids = [seekers["id"].take(pairs.point), targets["id"].take(pairs.candidate)]
+        return pa.table([*ids, pairs.distance], names=["id", "neighbour", "distance"])
 
-def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
+    return blocks.applyInArrow(search_block, _PAIRS)

@@ -99,15 +99,19 @@ def over_groups(
     order: Sequence[str],
     compute: Callable[[DataFrame, GroupWindow], DataFrame],
     max_group_rows: int = MAX_GROUP_ROWS,
+    *,
+    ignores_copies: bool = False,
 ) -> DataFrame:
     """Run ``compute(rows, window)`` on the groups of ``keys``, sorted by ascending ``order``.
 
     Without keys the whole frame is one group. ``compute`` may add columns and filter rows, but must
-    keep the columns it is given.
+    keep the columns it is given. Copies of one row cannot be cut into ranges, so if ``compute``
+    gives the same with or without them, pass ``ignores_copies`` to have them removed first.
     """
 
     def in_blocks(rows: DataFrame) -> DataFrame:
         n_blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.distinct() if ignores_copies else rows
         ranges = rows.repartitionByRange(n_blocks, *keys, *order).withColumns(
             {_GROUP: F.struct(*keys or [F.lit(0)]), _BLOCK: F.spark_partition_id()}
         )

@@ -19,6 +19,7 @@ from censario.sources.warehouse import Warehouse
 
 
 def in_latest_year(fact: DataFrame) -> DataFrame:
+    """All rows of the fact's greatest year."""
     return fact.where(F.year("id_fecha") == latest_year(fact))
 
 

@@ -66,7 +66,10 @@ def versions(feed: Feed, lines: DataFrame, max_cell_lines: int = MAX_GROUP_ROWS)
 
     keyed = lines.where(all_present(cell))
     keyed = keyed.select(*cell, *LINE_ORDER, nan_to_null("dato_n").alias("dato_n"))
-    return over_groups(keyed, cell, LINE_ORDER, number_changes, max_cell_lines).select(
+    numbered = over_groups(
+        keyed, cell, LINE_ORDER, number_changes, max_cell_lines, ignores_copies=True
+    )
+    return numbered.select(
         *cell,
         F.col("version_no").cast("int"),
         "dato_n",

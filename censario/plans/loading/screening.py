@@ -45,6 +45,7 @@ class KnownKeys:
 
     @classmethod
     def stored_in(cls, warehouse: Warehouse) -> KnownKeys:
+        """The keys of a warehouse's own calendar and municipality dimension."""
         first_days = warehouse.read(CALENDAR).where(is_first_of_year("id_fecha"))
         years = sorted(row.anio for row in first_days.select("anio").collect())
         return cls(warehouse.read(MUNICIPALITIES), years)
@@ -95,6 +96,7 @@ def offered_dates(lines: DataFrame, known: KnownKeys) -> list[dt.date]:
 
 
 def label_rules(breakdown: Breakdown) -> dict[str, Column]:
+    """What a label must meet to join its dimension."""
     label = F.col(breakdown.column)
     return {
         "missing_label": label.isNotNull(),

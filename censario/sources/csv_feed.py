@@ -102,6 +102,7 @@ def also_require(parsed: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 
 
 def sound_lines(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that nothing is wrong with."""
     return parsed.where(F.isnull("reason")).drop("line", "reason")
 
 

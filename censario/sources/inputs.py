@@ -15,6 +15,8 @@ class MissingColumns(ValueError):
 
 @dataclass(frozen=True)
 class Inputs:
+    """A read-only folder of input tables."""
+
     spark: SparkSession
     folder: str
 

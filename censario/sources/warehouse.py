@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from censario.model.tables import Fact, Table
 from censario.operators.matching import unseen, with_outcome
 from censario.sources.inputs import read_parquet
-from censario.storage import full_address, make_folder, materialise, scratch_path
+from censario.storage import full_address, list_folder, make_folder, materialise, scratch_path
 
 
 class WarehouseUnreachable(OSError):
@@ -59,8 +59,12 @@ class Warehouse:
         return read_parquet(self.spark, self.path(table), table)
 
     def read_dates(self, fact: Fact, dates: Sequence[dt.date]) -> DataFrame:
-        """Some partitions of a fact; the files of the others are not opened."""
-        return self.read(fact).where(F.col("id_fecha").isin(*dates))
+        """Some partitions of a fact. The files of the others are not even listed."""
+        path = self.path(fact)
+        stored = set(list_folder(self.spark, path))
+        folders = [f"{path}/{name}" for name in map(_partition, dates) if name in stored]
+        reader = self.spark.read.schema(fact.ddl).option("basePath", path)
+        return reader.parquet(*folders).selectExpr(*fact.columns)
 
     def read_declared(self, table: Table) -> DataFrame:
         """A table as the catalog declares it, with its partition columns moved back in front."""
@@ -116,7 +120,7 @@ class Warehouse:
     def _empty_dates(self, fact: Fact, dates: Sequence[dt.date]) -> None:
         for date in dates:
             nothing = self.spark.createDataFrame([], fact.ddl).drop("id_fecha")
-            nothing.write.mode("overwrite").parquet(f"{self.path(fact)}/id_fecha={date}")
+            nothing.write.mode("overwrite").parquet(f"{self.path(fact)}/{_partition(date)}")
             self._refresh(fact)
 
     def _catalog_name(self, table: Table) -> str:
@@ -176,5 +180,9 @@ def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
     )
 
 
+def _partition(date: dt.date) -> str:
+    return f"id_fecha={date}"
+
+
 def _dates(rows: DataFrame) -> DataFrame:
     return rows.select("id_fecha").distinct()

@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
         # A failed task is tried a second time, as it would be on a cluster.
         "local[*,2]",
         {
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.ui.showConsoleProgress": "false",

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import itertools
 import random
 from dataclasses import replace
 
@@ -14,7 +15,7 @@ from censario.model.tables import DEATHS, GAZETTEER, POPULATION
 from censario.plans.exchange.export import POPULATION_EXTRACT, export_population
 from censario.plans.loading.calendar import calendar_days
 from censario.sources import csv_feed, remote
-from censario.sources.extracts import publish, read_csv
+from censario.sources.extracts import publish, publish_csv, read_csv
 from censario.sources.jdbc import Database, DatabaseUnreachable
 from censario.sources.service import StatisticsService
 from tests.awkward_inputs import HEADER
@@ -97,6 +98,14 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
     ]
 
 
+def test_export_keeps_any_text(spark, tmp_path):
+    pieces = ['"', ",", " ", "\\", "\r", "\n", "\t", "\0", "#", "\ufeff", "\u2028", "ñ", "N"]
+    texts = ["".join(parts) for n in range(4) for parts in itertools.product(pieces, repeat=n)]
+    rows = [(code, text, None, text) for code, text in enumerate(texts)]
+    publish_csv(frame(spark, GAZETTEER, rows), str(tmp_path), GAZETTEER.name)
+    assert rows_of(read_csv(spark, str(tmp_path), GAZETTEER)) == rows
+
+
 def test_a_folder_of_someone_else_is_not_replaced(spark, tmp_path):
     notes = tmp_path / "places" / "notes.txt"
     notes.parent.mkdir()
