@@ -4,11 +4,11 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from pathlib import Path
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from censario.catalogue import JOBS, purpose_of
 from censario.model import tables
@@ -17,14 +17,16 @@ from censario.model.vocabulary import CALENDAR_YEARS
 from censario.plans.dashboard.sheets import publish_sheets
 from censario.plans.exchange.export import mirror_warehouse
 from censario.plans.loading.by_download import lines_of_downloads
+from censario.plans.loading.facts import release_quarantine
 from censario.plans.loading.runner import LoadFailed, run_loads
 from censario.plans.loading.screening import KnownKeys
-from censario.plans.quality.audit import audit_tables
+from censario.plans.loading.setup import check_municipalities
+from censario.plans.quality.audit import broken_constraints
 from censario.session import build_session
 from censario.sources import remote
 from censario.sources.csv_feed import read_download_files
 from censario.sources.extracts import publish
-from censario.sources.inputs import Inputs, MissingColumns
+from censario.sources.inputs import Inputs
 from censario.sources.jdbc import Database
 from censario.sources.service import StatisticsService
 from censario.sources.warehouse import Warehouse
@@ -43,7 +45,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     log.setLevel(logging.INFO)
     try:
         return args.command(spark or build_session(), args)
-    except (LoadFailed, MissingColumns, AnalysisException, OSError) as error:
+    except (LoadFailed, PySparkException, OSError, ValueError) as error:
         log.error("%s", f"{error}: {error.__cause__}" if error.__cause__ else error)
         return 1
 
@@ -51,7 +53,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Set up the warehouse where needed and load the feeds into it."""
     inputs, warehouse = Inputs(spark, args.inputs), Warehouse(spark, args.warehouse, args.schema)
-    municipalities = inputs.read(tables.MUNICIPALITIES)
+    municipalities = inputs.read(replace(tables.MUNICIPALITIES, is_external=True))
+    check_municipalities(warehouse, municipalities)
 
     def read_lines(feed: Feed) -> DataFrame:
         if args.service:
@@ -68,7 +71,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
         warehouse,
         municipalities,
         read_lines,
-        feeds=[feed for feed in FEEDS if feed.name in args.feeds],
+        feeds=_feeds(args.feeds),
         years=range(args.first_year, args.last_year + 1),
         strict=args.strict,
         years_per_commit=args.years_per_commit,
@@ -79,9 +82,9 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
 def _follow(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load a feed into a warehouse that is set up, as its files land in an inbox."""
     warehouse, inbox = Warehouse(spark, args.warehouse, args.schema), Inbox(spark, args.inbox)
-    (feed,) = (feed for feed in FEEDS if feed.name == args.feed)
-    progress = f"{warehouse.location}/_streams/{feed.name}"
-    job = ContinuousLoad(warehouse, progress, feed, KnownKeys.stored_in(warehouse))
+    (feed,) = _feeds([args.feed])
+    inbox.check(feed.table)
+    job = ContinuousLoad(warehouse, f"{warehouse.location}/streams/{feed.name}", feed)
     if args.every:
         job.start(inbox, processingTime=args.every).awaitTermination()
     else:
@@ -89,13 +92,22 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _release(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load the quarantined lines whose years and municipalities are known by now."""
+    warehouse = Warehouse(spark, args.warehouse, args.schema)
+    known = KnownKeys.stored_in(warehouse)
+    warehouse.create(*tables.STAR_SCHEMA)
+    for feed in _feeds(args.feeds):
+        release_quarantine(warehouse, feed, known)
+    return 0
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check the warehouse against its constraints, and fail if any is broken."""
     warehouse = Warehouse(spark, args.warehouse)
-    findings = audit_tables({table: warehouse.read(table) for table in tables.STAR_SCHEMA})
-    broken = findings.where(F.col("n_broken") > 0).collect()
+    broken = broken_constraints({table: warehouse.read(table) for table in tables.STAR_SCHEMA})
     for finding in broken:
-        log.error("%s: %s (%s) is broken by %d rows", *finding)
+        log.error(finding)
     return 1 if broken else 0
 
 
@@ -132,6 +144,10 @@ def _list_jobs() -> int:
     return 0
 
 
+def _feeds(names: Sequence[str]) -> list[Feed]:
+    return [feed for feed in FEEDS if feed.name in names]
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="censario", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -154,7 +170,6 @@ def _parser() -> argparse.ArgumentParser:
     source = load.add_mutually_exclusive_group()
     source.add_argument("--service", help="fetch the feeds from the service at this base address")
     source.add_argument("--csv", help="read the feeds from CSV files, one subfolder per dataset")
-    load.add_argument("--feeds", nargs="*", choices=names, default=names, metavar="FEED")
     load.add_argument("--first-year", type=int, default=CALENDAR_YEARS[0], help="of the calendar")
     load.add_argument("--last-year", type=int, default=CALENDAR_YEARS[-1], help="of the calendar")
     load.add_argument("--strict", action="store_true", help="fail a feed that has invalid lines")
@@ -164,7 +179,10 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("feed", choices=[feed.name for feed in FEEDS if not feed.breakdown])
     follow.add_argument("--every", help='keep running, with a batch this often, e.g. "5 minutes"')
 
-    for writer in (load, follow):
+    release = add("release", _release, "warehouse")
+    for writer in (load, release):
+        writer.add_argument("--feeds", nargs="*", choices=names, default=names, metavar="FEED")
+    for writer in (load, follow, release):
         writer.add_argument("--schema", help="also declare the tables in this catalog schema")
 
     add("audit", _audit, "warehouse")

@@ -4,6 +4,8 @@ Downloads count as loaded one after another, oldest first. Since the first write
 is the same as giving each key to its oldest download, which takes one aggregate instead of a loop.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from censario.sources import csv_feed
 from censario.sources.warehouse import Warehouse
 from censario.storage import materialise
 
+log = logging.getLogger(__name__)
+
 # Line 0 stands for a whole file that was skipped.
 FILE_QUARANTINE = Table(
     "quarantine_files",
@@ -48,13 +52,21 @@ def lines_of_downloads(
 ) -> DataFrame:
     """Parse raw downloads into lines for ``load_feed``, and quarantine what cannot be read.
 
-    Fails if nothing that came can be read or, with ``strict``, if anything cannot.
+    Fails if no line at all can be read or, with ``strict``, if any file or line cannot.
     """
     parsed = _parsed(feed, downloads)
     quarantine_files(warehouse, parsed)
-    n_rows, n_unreadable = parsed.agg(F.count("*"), F.count("reason")).first()
-    if n_unreadable and (strict or n_unreadable == n_rows):
-        raise InvalidLines(f"{feed.name} has unreadable downloads; see {FILE_QUARANTINE.name}")
+    n_sound, n_unreadable, n_files = parsed.agg(
+        F.count_if(F.isnull("reason")), F.count("reason"), F.count_if(F.col("line_no") == 0)
+    ).first()
+    problem = (
+        f"{feed.name} has {n_files} unreadable downloads, {n_unreadable - n_files} unreadable "
+        f"lines and {n_sound} sound lines; see {FILE_QUARANTINE.name}"
+    )
+    if not n_sound or (strict and n_unreadable):
+        raise InvalidLines(problem)
+    if n_unreadable:
+        log.warning(problem)
     return csv_feed.as_feed_lines(feed, parsed)
 
 

@@ -57,7 +57,7 @@ def load_feed(
     offered = screening.offered_lines(feed, lines)
     quarantined = screening.quarantine(warehouse, feed, offered, known)
     if strict and not screening.rejected_lines(feed, offered, known).isEmpty():
-        raise InvalidLines(f"{feed.name} has invalid lines; see {screening.QUARANTINE.name}")
+        raise InvalidLines(f"some lines are invalid; see {screening.quarantine_of(feed).name}")
 
     dates = screening.offered_dates(offered, known)
     stored = warehouse.read_dates(feed.fact, dates).select(*SLICE)
@@ -79,7 +79,9 @@ def release_quarantine(warehouse: Warehouse, feed: Feed, known: KnownKeys) -> Lo
 
     The quarantine is a record of what happened, so the lines stay in it.
     """
-    return load_feed(warehouse, feed, screening.quarantined_lines(warehouse, feed), known)
+    table = screening.quarantine_of(feed)
+    warehouse.create(table)
+    return load_feed(warehouse, feed, warehouse.read(table).drop("reason"), known)
 
 
 def _instalments(rows: DataFrame, dates: Sequence[dt.date], size: int | None) -> list[DataFrame]:

@@ -19,7 +19,7 @@ from censario.operators.reshape import union_all, union_tagged
 from censario.plans.loading import by_download, corrections, dimensions, preview, runner, setup
 from censario.plans.loading.calendar import calendar_days, extend_calendar
 from censario.plans.loading.facts import load_feed, release_quarantine
-from censario.plans.loading.screening import KnownKeys, quarantined_lines
+from censario.plans.loading.screening import KnownKeys, quarantine_of
 from censario.sources.inputs import Inputs
 from censario.sources.warehouse import Warehouse, working_copy
 from censario.storage import materialise
@@ -189,7 +189,7 @@ def load_released_births(spark: SparkSession, data_dir: str) -> DataFrame:
     load_feed(warehouse, feed, lines, KnownKeys.stored_in(warehouse))
     loaded = materialise(warehouse.read(feed.fact).select(*SLICE), "first-run")
 
-    held = quarantined_lines(warehouse, feed)
+    held = warehouse.read(quarantine_of(feed))
     extend_calendar(warehouse, held)
     dimensions.report_refused(warehouse, dimensions.register_municipalities(warehouse, held))
     release_quarantine(warehouse, feed, KnownKeys.stored_in(warehouse))

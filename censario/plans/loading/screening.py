@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from censario.functions.dates import first_of_year, in_years, is_first_of_year
 from censario.functions.measures import is_missing, is_storable
-from censario.model.feeds import FEED_SLICE, LINE_TYPES, Breakdown, Feed
+from censario.model.feeds import FEED_SLICE, Breakdown, Feed
 from censario.model.tables import CALENDAR, MUNICIPALITIES, Table
 from censario.model.vocabulary import CALENDAR_YEARS, SEXES
 from censario.operators.constraints import all_hold, all_present, first_broken
@@ -24,13 +24,6 @@ from censario.operators.reshape import pivoted_means
 from censario.operators.skew import broadcast_if_few, join_summary
 from censario.sources.warehouse import Warehouse
 
-# A repeated line is kept as often as it came, since repeats count if it is loaded after all.
-QUARANTINE = Table(
-    "quarantine_lines",
-    {"feed": "string", **LINE_TYPES, "label": "string", "reason": "string"},
-    partition_by=("feed",),
-)
-
 
 class InvalidLines(ValueError):
     """A load met lines that it was not allowed to set aside."""
@@ -116,30 +109,27 @@ def line_rules(feed: Feed, years: Collection[int]) -> dict[str, Column]:
 
 
 def rejected_lines(feed: Feed, offered: DataFrame, known: KnownKeys) -> DataFrame:
-    """The offered lines that cannot be loaded, in the shape of the quarantine."""
+    """The offered lines that cannot be loaded, each with its ``reason``."""
     judged = offered.withColumn("reason", first_broken(line_rules(feed, known.years)))
-    label = F.col(feed.breakdown.column) if feed.breakdown else F.lit(None).cast("string")
-    return (
-        known.reject_unknown_places(judged)
-        .where(F.col("reason").isNotNull())
-        .select(F.lit(feed.name).alias("feed"), *LINE_TYPES, label.alias("label"), "reason")
-    )
+    return known.reject_unknown_places(judged).where(F.isnotnull("reason"))
+
+
+def quarantine_of(feed: Feed) -> Table:
+    """Where the feed's rejected lines go. Each feed has its own, so feeds can load side by side."""
+    return Table(f"quarantine_{feed.name}", {**feed.table.types, "reason": "string"})
 
 
 def quarantine(warehouse: Warehouse, feed: Feed, offered: DataFrame, known: KnownKeys) -> int:
-    """Store the rejected lines that are not in the quarantine yet, and return their number."""
-    warehouse.create(QUARANTINE)
-    held = quarantined_lines(warehouse, feed).select("id_fila").distinct()
+    """Store the rejected lines that are not in the quarantine yet, and return their number.
+
+    A repeated line is kept as often as it came, since repeats count if it is loaded after all.
+    """
+    table = quarantine_of(feed)
+    warehouse.create(table)
+    held = warehouse.read(table).select("id_fila").distinct()
     new = join_summary(rejected_lines(feed, offered, known), held, ["id_fila"], "left_anti")
     # Every scan task finds a few, so they are gathered into fewer files.
-    return warehouse.append(QUARANTINE, new.hint("rebalance"))
-
-
-def quarantined_lines(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """The feed's quarantined lines as they were offered, repeats included."""
-    held = warehouse.read(QUARANTINE).where(F.col("feed") == feed.name)
-    named = held.withColumnsRenamed({"label": column for column in feed.labels})
-    return named.select(*feed.table.columns)
+    return warehouse.append(table, new.hint("rebalance"))
 
 
 def valid_lines(feed: Feed, offered: DataFrame, years: Collection[int]) -> DataFrame:

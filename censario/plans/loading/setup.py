@@ -5,11 +5,17 @@ from pyspark.sql import functions as F
 
 from censario.model.tables import CALENDAR, MONTHS, MUNICIPALITIES, STAR_SCHEMA
 from censario.model.vocabulary import CALENDAR_YEARS
+from censario.operators.matching import unseen
 from censario.operators.reshape import union_tagged
 from censario.plans.loading.calendar import calendar_days, months
+from censario.plans.quality.audit import broken_constraints
 from censario.sources.warehouse import Warehouse
 
 
+class InvalidMunicipalities(ValueError):
+    """The supplied municipalities do not fit the dimension."""
+
+
 def set_up(warehouse: Warehouse, municipalities: DataFrame, years: range = CALENDAR_YEARS) -> int:
     """Create absent tables and store the months, days and municipalities that they lack.
 
@@ -24,6 +30,15 @@ def set_up(warehouse: Warehouse, municipalities: DataFrame, years: range = CALEN
     return sum(warehouse.insert_ignore(table, rows) for table, rows in seeds.items())
 
 
+def check_municipalities(warehouse: Warehouse, municipalities: DataFrame) -> None:
+    """Fail if storing the new ones among ``municipalities`` would break a constraint."""
+    warehouse.create(MUNICIPALITIES)
+    stored = warehouse.read(MUNICIPALITIES)
+    new = unseen(municipalities.select(*stored.columns), stored, MUNICIPALITIES.key)
+    if broken := broken_constraints({MUNICIPALITIES: stored.unionByName(new)}):
+        raise InvalidMunicipalities("; ".join(broken))
+
+
 def describe(warehouse: Warehouse) -> DataFrame:
     """Every column of the star schema as SQL clients see it, with its table's row count."""
     return union_tagged(

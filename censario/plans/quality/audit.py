@@ -20,6 +20,12 @@ def audit_tables(stored: Mapping[Table, DataFrame]) -> DataFrame:
     return union_tagged("table_name", audits)
 
 
+def broken_constraints(stored: Mapping[Table, DataFrame]) -> list[str]:
+    """One sentence for each constraint that some rows break."""
+    findings = audit_tables(stored).where(F.col("n_broken") > 0).collect()
+    return ["{}: {} ({}) is broken by {} rows".format(*finding) for finding in findings]
+
+
 def _checks(table: Table, stored: Mapping[Table, DataFrame]) -> Iterator[DataFrame]:
     rows = stored[table]
     yield _row_checks(table, rows)

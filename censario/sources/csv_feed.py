@@ -26,7 +26,10 @@ _DOWNLOAD = ("id_descarga", "dataset", "recibido")
 
 
 def read_download_files(spark: SparkSession, path: str, dataset: int) -> DataFrame:
-    """The CSV files of one dataset under ``path`` as downloads, identified by name and time."""
+    """The CSV files of one dataset under ``path`` as downloads, identified by name and time.
+
+    Spark passes over files of no bytes, so those give no download.
+    """
     files = spark.read.format("binaryFile").load(path)
     return files.select(
         F.xxhash64("path", "modificationTime").alias("id_descarga"),

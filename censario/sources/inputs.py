@@ -21,16 +21,10 @@ class Inputs:
     folder: str
 
     def read(self, table: Table) -> DataFrame:
-        """Read a table with its declared schema.
-
-        Spark would fill an absent column with nulls, and a load would then store them. So a table
-        that comes from outside has its columns checked first.
-        """
+        """Read a table with its declared schema."""
         path = f"{self.folder}/{table.name}.parquet"
         if table.is_external:
-            present = self.spark.read.parquet(path).columns
-            if missing := [column for column in table.columns if column not in present]:
-                raise MissingColumns(f"{path} lacks {', '.join(missing)}")
+            require_columns(self.spark, path, table)
         return read_parquet(self.spark, path, table)
 
     def lines(self, feed: Feed) -> DataFrame:
@@ -41,6 +35,13 @@ class Inputs:
         return {feed: self.lines(feed) for feed in feeds}
 
 
+def require_columns(spark: SparkSession, path: str, table: Table) -> None:
+    """Fail on an absent column. Spark would fill it with nulls, and a load would store them."""
+    present = spark.read.parquet(path).columns
+    if missing := [column for column in table.columns if column not in present]:
+        raise MissingColumns(f"{path} lacks {', '.join(missing)}")
+
+
 def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """The table's columns in their declared order, also where some are partition folders."""
     rows = spark.read.schema(table.ddl).parquet(path)

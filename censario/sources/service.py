@@ -23,6 +23,9 @@ def read_address(address: str, timeout_seconds: float = 120) -> Iterator[bytes]:
     """The lines of the answer at an ``https:`` or ``file:`` address."""
     with urlopen(address, timeout=timeout_seconds) as answer:
         yield from answer
+        # Read line by line, an answer whose connection was closed early simply ends.
+        if getattr(answer, "length", None):
+            raise ConnectionError(f"{answer.length} bytes of {address} did not arrive")
 
 
 @dataclass(frozen=True)

@@ -4,12 +4,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from censario.model.tables import Table
 from censario.session import is_local
+from censario.sources.inputs import require_columns
 
 # Without a watermark, state grows with the number of keys. RocksDB keeps it off the heap, and each
 # batch checkpoints only what it changed. A session's own settings take precedence.
@@ -34,6 +36,12 @@ class Inbox:
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}"
 
+    def check(self, table: Table) -> None:
+        """Fail if the table's files lack a column, going by the last one in name order."""
+        reader = self.spark.read.schema(table.ddl).option("recursiveFileLookup", True)
+        if files := reader.parquet(self.path(table)).inputFiles():
+            require_columns(self.spark, unquote(max(files)), table)
+
     def stream(self, table: Table) -> DataFrame:
         reader = self.spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
         if self.max_files_per_batch:

@@ -38,18 +38,23 @@ class ContinuousLoad(StreamJob):
 
     That download may arrive after a newer one, or over several batches. So the job keeps what each
     download offered, and corrects a row of its own when an older offer or more lines turn up. Rows
-    that it did not write are never changed. Every step can be repeated, so a batch can be too.
+    that it did not add are never changed. Every step can be repeated, so a batch can be too.
+
+    Without ``known``, each batch is checked against the warehouse's dimensions as they are then.
     """
 
     keeps_state = False
 
-    def __init__(self, warehouse: Warehouse, folder: str, feed: Feed, known: KnownKeys):
+    def __init__(
+        self, warehouse: Warehouse, folder: str, feed: Feed, known: KnownKeys | None = None
+    ):
         if feed.breakdown:
             raise ValueError(f"{feed.name} has a breakdown; load its lines with load_feed")
         super().__init__(warehouse.spark, folder)
         self.inputs = (feed.table,)
         self._warehouse, self._feed, self._known = warehouse, feed, known
         self._offers = CurrentTable(self.spark, folder, OFFERS)
+        warehouse.create(feed.fact)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         return screening.offered_lines(self._feed, lines).writeStream.foreachBatch(self._load_batch)
@@ -60,28 +65,30 @@ class ContinuousLoad(StreamJob):
         return self._warehouse.read(self._feed.fact).join(sources, list(SLICE))
 
     def _load_batch(self, offered: DataFrame, batch_id: int) -> None:
-        fact = self._feed.fact
-        screening.quarantine(self._warehouse, self._feed, offered, self._known)
+        fact, known = self._feed.fact, self._known or KnownKeys.stored_in(self._warehouse)
+        screening.quarantine(self._warehouse, self._feed, offered, known)
 
-        dates = screening.offered_dates(offered, self._known)
+        dates, sums = screening.offered_dates(offered, known), self._sums(offered, known, batch_id)
         # Offers are stored before their fact rows, so a slice without any was written by others.
         of_others = unseen(self._warehouse.read_dates(fact, dates), self._offers.keys(SLICE), SLICE)
-        self._offers.update(unseen(self._sums(offered, batch_id), of_others, SLICE), batch_id)
+        self._offers.update(unseen(sums, of_others, SLICE), batch_id)
 
         touched = self._offers.keys(SLICE, changed_in=batch_id)
         offers = join_summary(self._offers.read(), touched, SLICE, "left_semi")
-        self._warehouse.upsert(fact, dates, self._oldest_offer(offers))
+        self._warehouse.upsert(fact, dates, self._changed_rows(offers, batch_id))
 
-    def _sums(self, offered: DataFrame, batch_id: int) -> DataFrame:
-        valid = screening.valid_lines(self._feed, offered, self._known.years)
+    def _sums(self, offered: DataFrame, known: KnownKeys, batch_id: int) -> DataFrame:
+        valid = screening.valid_lines(self._feed, offered, known.years)
         sums = valid.groupBy(*FEED_SLICE, *DOWNLOAD_ORDER, "sexo").agg(
             F.lit(batch_id).cast("bigint").alias("batch"),
             F.sum("dato_n").alias("total"),
             F.count("*").alias("n_lines"),
         )
-        return screening.with_fact_keys(self._known.of_known_places(sums))
+        return screening.with_fact_keys(known.of_known_places(sums))
+
+    def _changed_rows(self, offers: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of the slices whose oldest offer this batch began or added to."""
 
-    def _oldest_offer(self, offers: DataFrame) -> DataFrame:
         def sum_for(sex: str, column: str) -> Column:
             return F.sum(F.when(F.col("sexo") == sex, F.col(column)))
 
@@ -90,5 +97,7 @@ class ContinuousLoad(StreamJob):
             to_measure(sum_for(sex, "total") / sum_for(sex, "n_lines")).alias(name)
             for sex, name in measures.items()
         ]
-        downloads = offers.groupBy(*SLICE, *DOWNLOAD_ORDER).agg(*means)
-        return first_per_key(downloads, SLICE, DOWNLOAD_ORDER, list(measures.values()))
+        in_batch = F.bool_or(F.col("batch") == batch_id).alias("in_batch")
+        downloads = offers.groupBy(*SLICE, *DOWNLOAD_ORDER).agg(*means, in_batch)
+        oldest = first_per_key(downloads, SLICE, DOWNLOAD_ORDER, [*measures.values(), "in_batch"])
+        return oldest.where("in_batch")

@@ -61,21 +61,42 @@ def test_load_from_the_service(run, tmp_path, warehouse):
     ]
 
 
-def test_follow_picks_up_where_it_stopped(run, tmp_path, warehouse):
+def test_follow_picks_up_where_it_stopped(spark, run, tmp_path):
     assert run("load", "--feeds") == 0
     for year in (2024, 2025):
         landed = tmp_path / "inbox" / BIRTHS_FEED.name / str(year)
         landed.mkdir(parents=True)
         write_table(landed, BIRTHS_FEED.table, [line(year, 1, "Total", None)])
-        assert run("follow", "--inbox", tmp_path / "inbox", BIRTHS_FEED.name) == 0
-    stored = rows_of(warehouse.read(tables.BIRTHS), "id_fecha", "nacimientos_total")
+        assert run("follow", BIRTHS_FEED.name, "--inbox", tmp_path / "inbox", "--schema", "f") == 0
+    stored = rows_of(spark.table("f.fact_nacimientos"), "id_fecha", "nacimientos_total")
     assert stored == [(jan(2024), -1), (jan(2025), -1)]
 
 
+def test_release_loads_what_a_longer_calendar_allows(run, tmp_path, warehouse):
+    write_table(tmp_path, BIRTHS_FEED.table, [line(2026, 1, "Total", 3)])
+    assert run("load", "--feeds", BIRTHS_FEED.name) == 0
+    assert warehouse.read(tables.BIRTHS).isEmpty()
+    assert run("load", "--feeds", "--last-year", 2026) == 0
+    assert run("release", "--feeds", BIRTHS_FEED.name) == 0
+    assert rows_of(warehouse.read(tables.BIRTHS)) == [(jan(2026), 1, 3, None, None)]
+
+
+def test_inputs_that_do_not_fit_are_refused(run, tmp_path, caplog):
+    write_table(tmp_path, tables.MUNICIPALITIES, [(1, "Twin"), (2, "Twin")])
+    assert run("load") == 1
+    assert "unique (nombre) is broken" in caplog.text
+
+    landed = tmp_path / "in box" / BIRTHS_FEED.name
+    landed.mkdir(parents=True)
+    write_table(landed, BIRTHS_FEED.table.only("id_fila"), [(1,)])
+    assert run("follow", BIRTHS_FEED.name, "--inbox", landed.parent) == 1
+    assert "dato_n" in caplog.text
+
+
 def test_load_of_nothing_but_an_error_page_fails(run, tmp_path, caplog):
     write_csv(tmp_path / "csv" / "589" / "july.csv", "<html>")
     assert run("load", "--csv", tmp_path / "csv") == 1
-    assert "feed_poblacion has unreadable downloads" in caplog.text
+    assert "feed_poblacion has 1 unreadable downloads" in caplog.text
 
 
 def test_audit_names_each_broken_constraint(spark, run, warehouse, caplog):

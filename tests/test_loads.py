@@ -16,7 +16,7 @@ from censario.plans.loading import by_download, corrections, dimensions
 from censario.plans.loading.calendar import calendar_days, extend_calendar
 from censario.plans.loading.facts import LoadReport, load_feed, release_quarantine
 from censario.plans.loading.runner import LoadFailed, run_loads
-from censario.plans.loading.screening import QUARANTINE, InvalidLines, KnownKeys
+from censario.plans.loading.screening import InvalidLines, KnownKeys, quarantine_of
 from censario.plans.loading.setup import set_up
 from censario.sources.inputs import Inputs, MissingColumns
 from censario.sources.warehouse import Warehouse, WarehouseUnreachable
@@ -81,7 +81,7 @@ def test_each_invalid_line_is_quarantined_once_with_its_reason(load, warehouse):
     lines = [*invalid.values(), too_early, valid]
     assert load(AGE_FEED, lines) == LoadReport("feed_edad", 1, len(invalid))
     assert load(AGE_FEED, lines) == LoadReport("feed_edad", 0, 0)
-    held = rows_of(warehouse.read(QUARANTINE), "reason", "id_fila")
+    held = rows_of(warehouse.read(quarantine_of(AGE_FEED)), "reason", "id_fila")
     assert held == [(reason, row[0]) for reason, row in invalid.items()]
 
 

@@ -4,7 +4,8 @@ import csv
 import io
 import itertools
 import random
-from dataclasses import replace
+from http.client import HTTPResponse
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -86,6 +87,16 @@ def test_extract_fails_on_an_absent_or_damaged_answer(spark, tmp_path):
         remote.extract(service, POPULATION_FEED, places(spark, 1)).count()
 
 
+def test_an_answer_that_was_cut_short_is_an_error(monkeypatch):
+    # A made-up response whose body is shorter than announced.
+    sent = io.BytesIO(b"HTTP/1.1 200 OK\r\nContent-Length: 14\r\n\r\nDatoN\n13")
+    response = HTTPResponse(SimpleNamespace(makefile=lambda mode: sent))
+    response.begin()
+    monkeypatch.setattr("censario.sources.service.urlopen", lambda address, timeout: response)
+    with pytest.raises(ConnectionError, match="6 bytes"):
+        list(StatisticsService("https://stats.example").pages("589"))
+
+
 def test_a_second_export_replaces_the_first(spark, tmp_path):
     gazetteer = frame(spark, GAZETTEER, [(1, "Place 1", "", None)])
     for years in ((2020, 2021), (2021, 2022)):
@@ -143,6 +154,7 @@ def test_database_append_survives_a_retried_task_and_is_all_or_nothing(spark, da
     assert rows_of(database.read(DEATHS)) == [row]
 
 
-def test_bad_connection_settings_fail_at_once(database):
+@pytest.mark.parametrize("url", ["jdbc:derby:memory:never_created", "jdbc:unheard_of:x"])
+def test_bad_connection_settings_fail_at_once(spark, url):
     with pytest.raises(DatabaseUnreachable):
-        replace(database, url="jdbc:derby:memory:never_created")
+        Database(spark, url)

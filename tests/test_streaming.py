@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from censario.catalogue import JOBS, sql_of
 from censario.model.feeds import AGE_FEED, BIRTHPLACE_FEED, DOWNLOADS, POPULATION_FEED
 from censario.model.tables import GAZETTEER, POPULATION, Table
-from censario.plans.loading.screening import QUARANTINE, KnownKeys
+from censario.plans.loading.screening import KnownKeys, quarantine_of
 from censario.sources.inputs import Inputs
 from censario.sources.warehouse import Warehouse, working_copy
 from censario.streaming import figures, landing
@@ -107,7 +107,19 @@ def test_a_batch_that_fails_after_writing_is_not_counted_twice(
     job.catch_up(inbox)
     stored = rows_of(warehouse.read(POPULATION), "id_fecha", "poblacion_total")
     assert stored == [(jan(2019), 5), (jan(2020), 25)]
-    assert rows_of(warehouse.read(QUARANTINE), "reason") == [("unknown_municipality",)]
+    held = warehouse.read(quarantine_of(POPULATION_FEED))
+    assert rows_of(held, "reason") == [("unknown_municipality",)]
+
+
+def test_a_newer_download_does_not_undo_a_correction(spark, inbox, folder, warehouse):
+    job = ContinuousLoad(warehouse, folder, POPULATION_FEED, known(spark, 1))
+    land(inbox, POPULATION_FEED.table, [line(2020, 1, "Total", 100, download=1)])
+    job.catch_up(inbox)
+    corrected = [(jan(2020), 1, 120, None, None)]
+    warehouse.upsert(POPULATION, [jan(2020)], frame(spark, POPULATION, corrected))
+    land(inbox, POPULATION_FEED.table, [line(2020, 1, "Total", 130, download=2)])
+    job.catch_up(inbox)
+    assert rows_of(warehouse.read(POPULATION)) == corrected
 
 
 def test_ingestion_records_what_it_skips(spark, inbox, folder):
