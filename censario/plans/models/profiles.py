@@ -38,13 +38,17 @@ def similar(profiles: DataFrame, n_peers: int = 5) -> DataFrame:
     )
 
 
-def with_clusters(profiles: DataFrame, n_clusters: int = 4, seed: int = 0) -> DataFrame:
-    """Add a ``cluster_id`` that groups similar profiles, by k-means."""
+def with_clusters(profiles: DataFrame, n_clusters: int = 4, n_starts: int = 3) -> DataFrame:
+    """Add a ``cluster_id`` by k-means. One start can settle on a poor grouping, so take several."""
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
     features = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=n_clusters, seed=seed, predictionCol="cluster_id").fit(features)
-    return model.transform(features).drop("features")
+    models = (
+        KMeans(k=n_clusters, seed=seed, predictionCol="cluster_id").fit(features)
+        for seed in range(n_starts)
+    )
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(features).drop("features")
 
 
 def describe_clusters(clustered: DataFrame) -> DataFrame:

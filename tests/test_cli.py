@@ -1,5 +1,8 @@
 """The command line, from CSV files or the service through to the dashboard."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from censario.catalogue import JOBS
@@ -118,6 +121,11 @@ def test_audit_names_each_broken_constraint(spark, run, warehouse, caplog):
     ]
 
 
+def test_every_job_is_documented():
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", listed, re.MULTILINE)) == set(JOBS)
+
+
 def test_jobs_are_listed_and_run_by_name(spark, data_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert [text.split()[0] for text in capsys.readouterr().out.splitlines()] == list(JOBS)

@@ -12,7 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from censario.model.feeds import BIRTHPLACE_FEED, POPULATION_FEED
-from censario.model.tables import DEATHS, GAZETTEER, POPULATION
+from censario.model.tables import AGE_GROUPS, DEATHS, GAZETTEER, POPULATION
 from censario.plans.exchange.export import POPULATION_EXTRACT, export_population
 from censario.plans.loading.calendar import calendar_days
 from censario.sources import csv_feed, remote
@@ -154,6 +154,13 @@ def test_database_append_survives_a_retried_task_and_is_all_or_nothing(spark, da
     assert rows_of(database.read(DEATHS)) == [row]
 
 
+def test_database_keeps_labels_that_differ_only_in_blanks(spark, database):
+    labels = [(1, "10-14"), (2, "10-14 ")]
+    database.create(AGE_GROUPS)
+    database.insert_ignore(AGE_GROUPS, frame(spark, AGE_GROUPS, labels))
+    assert rows_of(database.read(AGE_GROUPS)) == labels
+
+
 @pytest.mark.parametrize("url", ["jdbc:derby:memory:never_created", "jdbc:unheard_of:x"])
 def test_bad_connection_settings_fail_at_once(spark, url):
     with pytest.raises(DatabaseUnreachable):
