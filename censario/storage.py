@@ -6,6 +6,7 @@ executor, and because their size on disk is known, Spark broadcasts one only if
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create {path}")
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It is an error if there is one already."""
+    file_system, file = _resolve(spark, path)
+    with closing(file_system.create(file, False)) as stream:
+        stream.write(content)
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The names directly under ``path``."""
     file_system, folder = _resolve(spark, path)
