@@ -83,7 +83,7 @@ def fit_toxicity(
     labelled: DataFrame,
     *,
     pairing_penalty: float = 1.0,
-    weight_penalty: float = 2e-6,
+    weight_penalty: float = 2e-7,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_examples_per_class: int = 10_000,
     max_features: int = 1024,
