@@ -7,6 +7,7 @@ executor, and because their size on disk is known, Spark broadcasts one only if
 import tempfile
 import uuid
 from contextlib import closing
+from functools import cache
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="censario-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -51,6 +51,11 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, entry = _resolve(spark, path)
+    return file_system.exists(entry)
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The names directly under ``path``."""
     file_system, folder = _resolve(spark, path)
@@ -63,6 +68,11 @@ def full_address(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(folder).toString()
 
 
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="censario-")
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
