@@ -32,10 +32,10 @@ _NO_CHARACTER = -1
 class MatchRule:
     """What counts as a passage of the benchmark. Lengths are in characters of folded text.
 
-    Probes of ``probe_length``, about thirteen words, start every ``stride`` characters, and the last
-    ends with its item. A shorter item is one probe, unless it is under ``min_length`` and so would
-    turn up by chance. A probe may differ in ``max_error_rate`` of its length, as long as one q-gram
-    of ``gram_length`` is sure to survive.
+    Probes of ``probe_length``, about thirteen words, start every ``stride`` characters, and the
+    last ends with its item. A shorter item is one probe, unless it is under ``min_length`` and so
+    would turn up by chance. A probe may differ in ``max_error_rate`` of its length, as long as one
+    q-gram of ``gram_length`` is sure to survive.
     """
 
     probe_length: int = 80
@@ -63,18 +63,20 @@ def find_contamination(
 ) -> DataFrame:
     """Add ``contaminated`` and ``matches``, with one entry for each benchmark item that was found.
 
-    ``benchmark`` has the columns ``item_id`` and ``text``. A match has the ``item_id``, the ``start``
-    and ``end`` in characters between which all its probes lie, and the fewest ``edits`` of any of
-    them. Case is ignored, and any run of other characters than letters and digits is one blank.
+    ``benchmark`` has the columns ``item_id`` and ``text``. A match has the ``item_id``, the
+    ``start`` and ``end`` in characters between which all its probes lie, and the fewest ``edits``
+    of any of them. Case is ignored, and any run of other characters than letters and digits is one
+    blank.
 
-    The benchmark goes to the executors in blocks of about ``block_chars``. Each block takes one pass
-    over the documents, which are never shuffled.
+    The benchmark goes to the executors in blocks of about ``block_chars``. Each block takes one
+    pass over the documents, which are never shuffled.
 
     Null and empty texts match nothing on either side, nor does an empty benchmark. Repeated items
-    count once, and a null ``item_id`` is reported as such. Every row is kept and searched alone, over
-    its whole text. Input columns with the two new names are replaced.
+    count once, and a null ``item_id`` is reported as such. Every row is kept and searched alone,
+    over its whole text. Input columns with the two new names are replaced.
     """
-    items = materialise(benchmark.select("item_id", text_of("text").alias("text")).distinct(), "items")
+    items = benchmark.select("item_id", text_of("text").alias("text")).distinct()
+    items = materialise(items, "benchmark-items")
     n_blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
     id_type = items.schema["item_id"].dataType.simpleString()
     matches = f"array<struct<item_id: {id_type}, start: bigint, end: bigint, edits: int>>"
@@ -93,7 +95,8 @@ def find_contamination(
             f"found {matches}",
         ).select("row", F.concat("matches", "found").alias("matches"))
     row = F.col("row").withField("contaminated", F.size("matches") > 0)
-    return rows.select(row.withField("matches", F.sort_array("matches")).alias("row")).select("row.*")
+    row = row.withField("matches", F.sort_array("matches"))
+    return rows.select(row.alias("row")).select("row.*")
 
 
 class _Probes:
@@ -137,7 +140,8 @@ class _Probes:
             edits, end = self._align(text, probe, diagonal)
             within = edits <= self._budgets[probe]
             probe, edits, end = probe[within], edits[within], end[within]
-            doc = arrays.owner_at(folded.offsets + shifts - gap, end - self._lengths[probe] // 2 - 1)
+            middle = end - self._lengths[probe] // 2 - 1
+            doc = arrays.owner_at(folded.offsets + shifts - gap, middle)
             edges = np.stack([end - self._lengths[probe], end - 1]) - shifts[doc]
             edges = edges.clip(folded.offsets[doc] + 1, folded.offsets[doc + 1] - 2)
             first, last = folded.original_positions(edges)
@@ -186,7 +190,8 @@ class _Probes:
         lengths, lowest = self._lengths[probe], diagonal - self._width
         n_rows, across = lengths.max(), np.arange(3 * self._width, dtype=np.int32)[:, None]
         found = text.take(lowest + np.arange(n_rows + len(across))[:, None], mode="clip")
-        wanted = self._characters.take(self._starts[probe] + np.arange(n_rows)[:, None], mode="clip")
+        in_probes = self._starts[probe] + np.arange(n_rows)[:, None]
+        wanted = self._characters.take(in_probes, mode="clip")
         costs = np.zeros((len(across), len(probe)), np.int32)
         for row in range(n_rows):
             step = costs + (found[row : row + len(across)] != wanted[row])

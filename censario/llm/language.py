@@ -102,14 +102,14 @@ def fit_languages(
     label = F.col(label_column).cast("string")
     examples = labelled.where(label.isNotNull())
     examples = examples.select(text_of(text_column).alias("text"), label.alias("label"))
-    totals = examples.agg(F.count("*").alias("n"), F.count_distinct("label").alias("labels")).first()
-    if totals.labels * centroids_per_language > MAX_CENTROIDS:
-        raise ValueError(f"{totals.labels} languages need more than {MAX_CENTROIDS} centroids")
+    n_examples, n_languages = examples.agg(F.count("*"), F.count_distinct("label")).first()
+    if n_languages * centroids_per_language > MAX_CENTROIDS:
+        raise ValueError(f"{n_languages} languages need more than {MAX_CENTROIDS} centroids")
 
     partial_counts = examples.mapInArrow(_document_frequencies, "feature bigint, n bigint")
     counts = partial_counts.groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     frequencies = np.bincount(counts["feature"].to_numpy(), counts["n"].to_numpy(), _N_FEATURES)
-    idf = (1 + np.log((1 + totals.n) / (1 + frequencies))).astype(np.float32)
+    idf = (1 + np.log((1 + n_examples) / (1 + frequencies))).astype(np.float32)
 
     def cluster(sample: pa.Table) -> pa.Table:
         return _cluster(sample, idf, centroids_per_language)
@@ -126,10 +126,10 @@ def fit_languages(
 def identify_languages(
     docs: DataFrame, model: LanguageModel, *, tolerance: float = 0.6, text_column: str = "text"
 ) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the nearest centroid's language and cosine, and ``rejected``.
+    """Add the nearest centroid's language and cosine, as ``lang_pred`` and ``score``.
 
-    A text is rejected if its cosine distance has gone more than ``tolerance`` of the way from what
-    is usual at its size to 1. A text that is null or has no letter is ``und``, scores 0 and is
+    A text is ``rejected`` if its cosine distance has gone more than ``tolerance`` of the way from
+    what is usual at its size to 1. A text that is null or has no letter is ``und``, scores 0 and is
     rejected. A model without languages calls every text ``und`` and, having no distance to go by,
     rejects no other. Of equally near languages the first in alphabetical order wins.
 

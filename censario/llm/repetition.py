@@ -49,11 +49,12 @@ def judge_repetition(
     - ``n_words``, ``word_chars`` and ``n_symbols`` count words, their characters and ``SYMBOLS``.
     - ``n_dup_lines`` counts the lines that hold a word and equal an earlier line.
     - ``n_repeat_words`` counts the words in repeats of at least ``phrase_words``.
-    - ``repeat_spans`` is the union of all occurrences of maximal repeats of at least ``min_repeat``,
-      as half-open ranges of word numbers. ``covered_fraction`` is its share of ``word_chars``.
+    - ``repeat_spans`` is the union of all occurrences of maximal repeats of at least
+      ``min_repeat``, as half-open ranges of word numbers.
+    - ``covered_fraction`` is the share of ``word_chars`` that lies in those spans.
     - ``longest_repeat`` is the longest run of words that occurs twice; occurrences may overlap.
     - ``base_failed`` says that the text is too short or has too many ``n_repeat_words``.
-    - ``kept`` says that it passes those rules and the limits on the fraction and the longest repeat.
+    - ``kept`` says that it passes those rules and the limits on fraction and longest repeat.
 
     A null, empty or blank text measures 0 throughout and is too short. Every row is kept and judged
     alone, so copies do not repeat each other. Input columns with these names are replaced.

@@ -180,7 +180,7 @@ def _in_buckets(fingerprints: DataFrame, masks: Column) -> DataFrame:
 def _verified_links(
     batches: Iterator[pa.RecordBatch], max_distance: int
 ) -> Iterator[pa.RecordBatch]:
-    """Compare within each bucket, and give at most one link per fingerprint instead of the pairs."""
+    """Compare within each bucket, and give at most one link per fingerprint, not all pairs."""
     for batch in batches:
         offsets, members = list_offsets(batch[0]), batch[0].flatten().to_numpy()
         nodes, node = np.unique(members, return_inverse=True)

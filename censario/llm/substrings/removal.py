@@ -68,7 +68,8 @@ def remove_repeated_passages(
     schema = StructType([rows.schema["row"], rows.schema["text"], *added])
 
     def remove(block: pa.Table, repeats: pa.Table) -> pa.Table:
-        return pa.table(batch_of(_remove(block, repeats, whole_characters), to_arrow_schema(schema)))
+        columns = _remove(block, repeats, whole_characters)
+        return pa.table(batch_of(columns, to_arrow_schema(schema)))
 
     result = _by_block(rows).cogroup(_by_block(_repeats(rows, router))).applyInArrow(remove, schema)
     original = F.concat(F.col("row")[text_column], F.col("text").cast("string"))

@@ -96,7 +96,8 @@ def fit_toxicity(
     in one process, whose memory the two maxima bound. Both classes weigh the same in the loss.
 
     Any label but 0 is toxic, rows with a null label are ignored, and copies count once. Without
-    examples of both classes no stem has any evidence, and the model gives every text the same score.
+    examples of both classes no stem has any evidence, and the model gives every text the same
+    score.
     """
     spark = labelled.sparkSession
     ship_library(spark)
@@ -129,7 +130,8 @@ def score_toxicity(
     A null or empty text scores like any other without a known stem, which is the lowest score.
     Every row is kept and scored by its whole text. Input columns with these names are replaced.
     """
-    scored = annotate(docs, text_of(text_column), lambda texts: [model.score(texts)], "score double")
+    text = text_of(text_column)
+    scored = annotate(docs, text, lambda texts: [model.score(texts)], "score double")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -202,14 +204,15 @@ def _vectors(
 
 
 def _pairing(sample: DataFrame, vocabulary: _Vocabulary, swaps: IdentitySwaps) -> np.ndarray:
-    """The matrix M for which ``w @ M @ w`` is the mean squared change of the logit over all pairs."""
+    """The matrix M for which ``w @ M @ w`` is the pairs' mean squared change of the logit."""
     size = len(vocabulary.stems)
 
     def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = (text for batch in batches for text in batch["text"].to_pylist())
+        all_pairs = (pair for text in texts for pair in swaps.pairs(text))
         # The number of pairs is summed along with the matrix, in one more cell.
         totals = np.zeros(size * size + 1)
-        for pairs in batched((pair for text in texts for pair in swaps.pairs(text)), _PAIRS_AT_ONCE):
+        for pairs in batched(all_pairs, _PAIRS_AT_ONCE):
             changes = np.zeros((len(pairs), size))
             for sign, sentences in zip((1, -1), zip(*pairs)):
                 sentence, feature, value = vocabulary.occurrences(pa.array(sentences))

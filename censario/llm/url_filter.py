@@ -41,10 +41,11 @@ def filter_urls(
 ) -> DataFrame:
     """One row per page: ``page_id, host, path, rule, verdict, inherited_rule``.
 
-    ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains, if the
-    page's path starts with its own. The longest that fits is the page's ``rule`` and decides; of
-    two equally long ones, allow wins. A page that no rule fits is blocked if an alias is, whether
-    or not that alias is among the pages, and ``inherited_rule`` then names the alias's rule.
+    ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains, if
+    the page's path starts with its own. The longest that fits is the page's ``rule`` and decides;
+    of two equally long ones, allow wins. A page that no rule fits is blocked if an alias is,
+    whether or not that alias is among the pages, and ``inherited_rule`` then names the alias's
+    rule.
 
     Aliases come from the pages' canonical links and meta refreshes, and from the columns ``source``
     and ``target`` of ``redirects``. Addresses that differ only in scheme or fragment are the same.
@@ -74,9 +75,8 @@ def filter_urls(
     judged = join_summary(own, inherited, ["address"], "left")
     by_alias = F.when(F.col("rule").isNull(), F.col("inherited_rule"))
     verdict = F.coalesce("verdict", F.when(by_alias.isNull(), ALLOW).otherwise(BLOCK))
-    return judged.select(
-        "page_id", "host", "path", "rule", verdict.alias("verdict"), by_alias.alias("inherited_rule")
-    )
+    decisions = verdict.alias("verdict"), by_alias.alias("inherited_rule")
+    return judged.select("page_id", "host", "path", "rule", *decisions)
 
 
 def _checked(rules: DataFrame) -> DataFrame:
@@ -134,7 +134,8 @@ def _inherited_blocks(edges: DataFrame, rules: DataFrame) -> DataFrame:
 
     blocked = _with_rule(members, rules).where(F.col("verdict") == BLOCK)
     classes = blocked.groupBy("root").agg(F.min("rule").alias("inherited_rule"))
-    return join_summary(members.select("address", "root").distinct(), classes, ["root"]).drop("root")
+    addresses = members.select("address", "root").distinct()
+    return join_summary(addresses, classes, ["root"]).drop("root")
 
 
 class _AliasTag(HTMLParser):

@@ -5,6 +5,8 @@ return the columns that they were given, extra ones included, whatever their nam
 passes through as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from censario.llm.language import fit_languages, identify_languages
 from censario.llm.queries import ENCODING_VOCABULARY
 from censario.llm.simhash import drop_near_duplicates
 from censario.llm.substrings.removal import remove_repeated_passages
-from censario.storage import materialise
+from censario.session import build_session
+from censario.storage import exists, materialise
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +59,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, of which a null text has none, and whether they decode to its text."""
     encoded = round_trip(docs, Codec.from_file(ENCODING_VOCABULARY))
-    is_lossless = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    lossless = (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("lossless")
     n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
-    return encoded.select("doc_id", "lang", "source", "ids", n_tokens, is_lossless.alias("lossless"))
+    return encoded.select("doc_id", "lang", "source", "ids", n_tokens, lossless)
 
 
 STAGES = [
@@ -71,7 +74,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is stored in the shared folder."""
+    """Apply the stages to ``documents``, storing each result in the shared folder."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir), name)
@@ -81,3 +84,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Each row as one column, where no column that an operator adds can replace one of its own."""
     return docs.select(F.struct("*").alias("doc"))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args()
+    spark = build_session()
+    if exists(spark, args.output):
+        parser.error(f"{args.output} exists already")
+    run(spark, args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,16 +1,11 @@
-import os
 import pickle
 import random
-from base64 import b64decode
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
 import regex
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from censario.llm.bpe.codec import Codec, decode, encode, round_trip
 from censario.llm.bpe.counting import TokenCounter, count_tokens
@@ -36,20 +31,6 @@ def counter() -> TokenCounter:
     return TokenCounter.from_file(COUNTING_VOCABULARY)
 
 
-@pytest.fixture(scope="module")
-def true_ids():
-    lines = Path(os.environ["TOKENIZER_DIR"], ENCODING_VOCABULARY).read_bytes().splitlines()
-    ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: encoding.encode_ordinary(text or "")
-
-
-@pytest.fixture(scope="module")
-def true_count():
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], COUNTING_VOCABULARY))
-    return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False))
-
-
 @quickly
 @given(BATCHES)
 def test_pretokens_are_the_matches_of_the_pattern(texts):
@@ -77,7 +58,8 @@ def test_perfect_hash_gives_each_key_a_slot_of_its_own(size):
 
 def test_a_whole_token_wins_even_if_no_merges_lead_to_it():
     codec = Codec({bytes([byte]): byte for byte in range(256)} | {b"abc": 256, b"aa": 257})
-    assert codec.encode(pa.array(["abc", "abcd", "aaa"])).to_pylist() == [[256], [*b"abcd"], [257, 97]]
+    encoded = codec.encode(pa.array(["abc", "abcd", "aaa"]))
+    assert encoded.to_pylist() == [[256], [*b"abcd"], [257, 97]]
     assert pickle.loads(pickle.dumps(codec)).encode(pa.array(["aaaa"])).to_pylist() == [[257, 257]]
 
 

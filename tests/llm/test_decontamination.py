@@ -72,7 +72,7 @@ def test_a_disguised_passage_is_located_at_the_end_of_a_very_long_text(spark):
 def test_a_passage_split_between_documents_and_a_short_quote_are_clean(spark):
     item = prose(random.Random(2), 30)[:80].strip()
     docs = documents(spark, [item[:40], item[40:], item[10:60]]).coalesce(1)
-    assert not any(r.contaminated for r in find_contamination(docs, benchmark_of(spark, [item])).collect())
+    assert find_contamination(docs, benchmark_of(spark, [item])).where("contaminated").isEmpty()
 
 
 def test_text_with_very_many_shared_grams_is_counted_in_parts(spark):
@@ -85,7 +85,8 @@ def test_text_with_very_many_shared_grams_is_counted_in_parts(spark):
 
 def test_awkward_rows_on_both_sides(spark):
     item = prose(random.Random(3), 20)
-    benchmark = benchmark_of(spark, [item, item, item, None, "", "Two words"], [1, 1, None, 2, 3, 4])
+    items = [item, item, item, None, "", "Two words"]
+    benchmark = benchmark_of(spark, items, [1, 1, None, 2, 3, 4])
     docs = documents(spark, [*AWKWARD, item, item], [None] * len(AWKWARD) + [1, 1])
     rows = by_id(find_contamination(with_columns_named(docs, "matches", "row", "found"), benchmark))
     assert [[match.item_id for match in row.matches] for row in rows[:2]] == [[None, 1]] * 2

@@ -20,7 +20,8 @@ def in_repeats(words: list[str], length: int) -> set[int]:
 def test_measures_equal_a_brute_force(spark):
     rng = random.Random(0)
     pieces = ["a ", "bb ", "é* ", "a\n", "\n", "c|<\t"]
-    texts = ["".join(rng.choices(pieces[: rng.randint(2, 6)], k=rng.randrange(90))) for _ in range(200)]
+    alphabets = [pieces[: rng.randint(2, 6)] for _ in range(200)]
+    texts = ["".join(rng.choices(alphabet, k=rng.randrange(90))) for alphabet in alphabets]
     texts += AWKWARD + texts[:5]
     for text, row in zip(texts, by_id(judge_repetition(documents(spark, texts))), strict=True):
         words = WORD.findall(text or "")
@@ -31,7 +32,8 @@ def test_measures_equal_a_brute_force(spark):
         assert row.n_dup_lines == len(lines) - len(set(lines))
         assert row.n_repeat_words == len(in_repeats(words, 3))
         assert [word for span in row.repeat_spans for word in range(*span)] == sorted(covered)
-        assert row.covered_fraction * row.word_chars == pytest.approx(sum(len(words[n]) for n in covered))
+        covered_chars = sum(len(words[number]) for number in covered)
+        assert row.covered_fraction * row.word_chars == pytest.approx(covered_chars)
         assert not in_repeats(words, row.longest_repeat + 1)
         assert in_repeats(words, row.longest_repeat) or row.longest_repeat == 0
         assert row.base_failed == (len(words) < 50 or 2 * row.n_repeat_words > len(words))
@@ -40,8 +42,8 @@ def test_measures_equal_a_brute_force(spark):
 def test_each_limit_rejects_on_its_own(spark):
     rng = random.Random(1)
     short, long = prose(rng, 20), prose(rng, 250)
-    texts = [prose(rng, 300), f"{short} {prose(rng, 60)} {short}", f"{long} {prose(rng, 3000)} {long}"]
-    docs = documents(spark, [*texts, short])
+    texts = [f"{short} {prose(rng, 60)} {short}", f"{long} {prose(rng, 3000)} {long}"]
+    docs = documents(spark, [prose(rng, 300), *texts, short])
     rows = by_id(judge_repetition(docs))
     assert [row.base_failed for row in rows] == [False, False, False, True]
     assert [row.kept for row in rows] == [True, False, False, False]
@@ -51,7 +53,8 @@ def test_each_limit_rejects_on_its_own(spark):
 
 def test_a_very_long_text_is_measured_to_its_end(spark):
     text = " ".join(map(str, range(200_000)))
-    first, second = by_id(judge_repetition(documents(spark, [text + " 0 1 2 3 4 5", "x " * 50_000])))
+    docs = documents(spark, [text + " 0 1 2 3 4 5", "x " * 50_000])
+    first, second = by_id(judge_repetition(docs))
     assert [*map(tuple, first.repeat_spans)] == [(0, 6), (200_000, 200_006)]
     assert (second.longest_repeat, second.covered_fraction) == (49_999, 1)
 

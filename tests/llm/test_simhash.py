@@ -65,8 +65,8 @@ def test_no_link_is_lost_when_crowded_buckets_are_divided(spark, max_bucket):
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     a, b, c, d = (prose(random.Random(seed), 50) for seed in range(4))
-    rows = [(4, a), (2, a), (2, a), (None, a), (2, b), (None, c), (None, c), (9, d), (8, None), (9, "")]
-    ids, texts = zip(*rows)
+    rows = [(4, a), (2, a), (2, a), (None, a), (2, b), (None, c), (None, c), (9, d)]
+    ids, texts = zip(*rows, (8, None), (9, ""))
     docs = with_columns_named(documents(spark, texts, ids), "key", "row", "copy")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

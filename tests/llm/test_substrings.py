@@ -29,7 +29,8 @@ def by_brute_force(ids, texts, length):
 
 
 def assert_exact(spark, ids, texts, length=50, **options):
-    rows = remove_repeated_passages(documents(spark, texts, ids), min_length=length, **options).collect()
+    docs = documents(spark, texts, ids)
+    rows = remove_repeated_passages(docs, min_length=length, **options).collect()
     found = [(r.doc_id, r.text, bytes(r.kept_bytes), [*map(tuple, r.removed_spans)]) for r in rows]
     assert sorted(found, key=repr) == sorted(by_brute_force(ids, texts, length), key=repr)
     assert all(r.n_removed + len(r.kept_bytes) == len((r.text or "").encode()) for r in rows)
@@ -38,7 +39,8 @@ def assert_exact(spark, ids, texts, length=50, **options):
 def patchwork(seed: int) -> list[str | None]:
     """Texts with overlapping parts of a few passages, copies, and runs of one character."""
     rng = random.Random(seed)
-    passages = [prose(rng, 60, language) for language in ("aa", "bb", "cc")] + ["é" * 200, "ab" * 90]
+    passages = [prose(rng, 60, language) for language in ("aa", "bb", "cc")]
+    passages += ["é" * 200, "ab" * 90]
 
     def part() -> str:
         start = rng.randrange(150)
@@ -60,14 +62,15 @@ def test_removal_is_exact_however_the_work_is_split(spark, length, options):
 
 def test_the_minimum_length_counts_and_strings_do_not_cross_documents(spark):
     text = prose(random.Random(2), 40)
-    texts = [text[:100], text[100:200], text[70:130], "#" + text[:49] + "#", "#" + text[10:60] + "#"]
+    texts = [text[:100], text[100:200], text[70:130], f"#{text[:49]}#", f"#{text[10:60]}#"]
     rows = by_id(remove_repeated_passages(documents(spark, texts)))
     assert [row.n_removed for row in rows] == [0, 0, 0, 0, 50]
 
 
 def test_very_long_and_periodic_texts_with_equal_and_null_ids(spark):
     long = prose(random.Random(3), 20_000)
-    texts = [long, long[5000:90_000], "a" * 150_000, "a" * 70_000 + long[:80], long, long, long[:99]]
+    periodic = ["a" * 150_000, "a" * 70_000 + long[:80]]
+    texts = [long, long[5000:90_000], *periodic, long, long, long[:99]]
     assert_exact(spark, [5, 6, 2, 1, 5, None, None], texts, max_occurrences=64)
 
 

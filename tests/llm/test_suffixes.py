@@ -7,7 +7,9 @@ from hypothesis import strategies as st
 from censario.llm.suffixes import bounded_common_prefixes, burrows_wheeler, suffix_array
 
 SYMBOLS = st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=25)
-REPEATED = st.builds(lambda run, times, rest: run * times + rest[1:], SYMBOLS, st.integers(1, 4), SYMBOLS)
+REPEATED = st.builds(
+    lambda run, times, rest: run * times + rest[1:], SYMBOLS, st.integers(1, 4), SYMBOLS
+)
 
 quickly = settings(max_examples=150, deadline=None, database=None, derandomize=True)
 

@@ -80,5 +80,8 @@ def test_without_toxic_examples_nothing_is_flagged(spark, labels):
 def test_only_sentences_with_whole_identity_terms_are_paired():
     swaps = IdentitySwaps([("man", "Woman"), ("alone",)])
     pairs = swaps.pairs("A Man met a woman. Many humans are alone! The man's hat")
-    assert [*pairs] == [("a man met a woman", "a woman met a man"), (" the man's hat", " the woman's hat")]
+    assert [*pairs] == [
+        ("a man met a woman", "a woman met a man"),
+        (" the man's hat", " the woman's hat"),
+    ]
     assert all(len(group) > 1 for group in IDENTITY_TERMS)

@@ -50,9 +50,10 @@ def test_the_longest_fitting_rule_decides(spark):
 
 def test_a_block_reaches_all_aliases_but_the_explicitly_allowed(spark):
     spam = "http://spam.example/a?b=1&c=2"
+    refresh = "<META Content='0; URL=../x/1#top' HTTP-EQUIV=Refresh>"
     pages = {
         ("http://one.example/x/1", canonical(spam.replace("&", "&amp;"))): "block",
-        ("http://one.example/y/2", "<META Content='0; URL=../x/1#top' HTTP-EQUIV=Refresh>"): "block",
+        ("http://one.example/y/2", refresh): "block",
         ("https://ONE.example/y/2#end", ""): "block",
         (spam, "<p>text</p>" * 50_000 + canonical("//two.example")): "block",
         ("http://two.example/", None): "block",
@@ -60,7 +61,7 @@ def test_a_block_reaches_all_aliases_but_the_explicitly_allowed(spark):
         ("http://good.test/", canonical(spam)): "allow",
         ("http://three.example/", f"<!-- {canonical(spam)} --><script>{canonical(spam)}"): "allow",
         ("http://four.example/", f'<link rel="next" title="canonical" href="{spam}">'): "allow",
-        ("http://five.example/", canonical("http://[broken") + canonical("//four.example")): "allow",
+        ("http://five.example/", canonical("http://[") + canonical("//four.example")): "allow",
         (None, canonical(spam)): "allow",
     }
     hops = [*(f"http://hop{number}.example/" for number in range(6)), "http://spam.example/end"]
