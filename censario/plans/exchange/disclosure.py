@@ -16,12 +16,16 @@ _SEXES = ("hombres", "mujeres")
 
 
 def merge_small_bands(by_age: DataFrame, age_groups: DataFrame, min_count: int = 5) -> DataFrame:
-    """Each complete table in age groups that have at least ``min_count`` of both sexes.
+    """Each stored table in age groups that have at least ``min_count`` of both sexes.
 
     Going up by age, a group is closed as soon as both it and all that is left are large enough. The
-    last group is open, with a null ``age_to``. A table too small even as one group has null counts.
+    last group is open, with a null ``age_to``. These rows have the ``status`` published. A table
+    that is ``too_small`` even as one group, or ``incomplete`` because a band's count is not known,
+    has one row with that status and null counts.
     """
     tables = stored_age_tables(by_age, age_groups, {sex: sex for sex in _SEXES})
+    slices = by_age.select(*SLICE).distinct()
+    tables = slices.join(complete_tables(tables, *_SEXES), list(SLICE), "left")
 
     def large_enough(start: Column, stop: Column) -> Column:
         return F.least(*(_between(sex, start, stop) for sex in _SEXES)) >= min_count
@@ -31,16 +35,18 @@ def merge_small_bands(by_age: DataFrame, age_groups: DataFrame, min_count: int =
         return F.when(is_safe, F.array_append(starts, band)).otherwise(starts)
 
     starts = F.aggregate(F.sequence(F.lit(1), F.lit(N_BANDS - 1)), F.lit([0]), cut_if_safe)
-    cut = complete_tables(tables, *_SEXES).withColumn("starts", starts)
+    cut = tables.withColumn("starts", starts)
     groups = cut.select("*", F.posexplode_outer("starts").alias("group", "start"))
     start, next_start = F.col("start"), F.get("starts", F.col("group") + 1)
     stop = F.coalesce(next_start, F.lit(N_BANDS))
     is_shown = large_enough(start, stop)
+    status = F.when(is_shown, "published").when(~is_shown, "too_small").otherwise("incomplete")
     return groups.select(
         *SLICE,
         lowest_age(start).alias("age_from"),
         (lowest_age(next_start) - 1).alias("age_to"),
         *(F.when(is_shown, _between(sex, start, stop)).alias(sex) for sex in _SEXES),
+        status.alias("status"),
     )
 
 

@@ -14,6 +14,7 @@ from censario.functions.ages import people
 from censario.functions.measures import clamp, or_zero, ratio
 from censario.model.tables import BIRTHS, SLICE
 from censario.model.vocabulary import FERTILE_AGES
+from censario.operators.reshape import union_all
 from censario.plans.series import complete_tables, known_totals, stored_age_tables
 from censario.storage import materialise
 
@@ -29,8 +30,11 @@ TYPICAL_GIRLS_PER_WOMAN = 0.09
 # mistyped it is.
 MAX_INFLUENCE = 1000
 
-# With fewer cases than this, only an overall rate is learned.
-MIN_TRAINING_CASES = 20
+# The prior: imagined places of this many women, which differ in their traits but all have the same
+# rate. They hold the model near one overall rate while cases are few, and fade as cases grow.
+PRIOR_WOMEN = 50
+PRIOR_TRAITS = ((1.0, 0.0), (-1.0, 0.0), (0.0, 1.0), (0.0, -1.0))
+TYPICAL_BIRTHS_PER_WOMAN = 0.035
 
 
 def birth_cases(by_age: DataFrame, age_groups: DataFrame, births: DataFrame) -> DataFrame:
@@ -61,36 +65,43 @@ def estimate(cases: DataFrame, first_year: int) -> DataFrame:
     ``simple_estimate`` is the yardstick: all women times one overall rate.
     """
     is_later = F.year("id_fecha") >= first_year
-    exposure = F.col("exposure")
-    cases = cases.withColumns(
-        {
-            "features": array_to_vector("traits"),
-            "log_exposure": F.log(exposure),
-            "weight": MAX_INFLUENCE / (MAX_INFLUENCE + exposure),
-        }
-    )
     earlier = cases.where(~is_later & F.isnotnull("births"))
-    is_plausible = F.col("births") <= exposure
-    n_with_births, per_woman, per_exposure = earlier.agg(
-        F.count_if(is_plausible & (F.col("births") > 0)),
-        *(or_zero(ratio(F.sum("births"), F.sum(women))) for women in ("women", exposure)),
+    per_woman, births, exposure = earlier.agg(
+        or_zero(ratio(F.sum("births"), F.sum("women"))),
+        *(or_zero(F.sum(F.when(_is_plausible(), F.col(name)))) for name in ("births", "exposure")),
     ).first()
-
-    later = cases.where(is_later).withColumn("simple_estimate", F.col("women") * per_woman)
-    if n_with_births < MIN_TRAINING_CASES:
-        estimated = later.withColumn("estimate", exposure * per_exposure)
-    else:
-        regression = GeneralizedLinearRegression(
-            family="poisson",
-            labelCol="births",
-            offsetCol="log_exposure",
-            weightCol="weight",
-            predictionCol="estimate",
-            regParam=1e-4,
-            tol=1e-3,
-        )
-        estimated = regression.fit(earlier.where(is_plausible)).transform(later)
-    return estimated.select(*SLICE, "women", "births", "estimate", "simple_estimate")
+    rate = (births + TYPICAL_BIRTHS_PER_WOMAN * PRIOR_WOMEN) / (exposure + PRIOR_WOMEN)
+    prior = cases.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit([*map(list, PRIOR_TRAITS)])).alias("traits"),
+        F.lit(PRIOR_WOMEN).alias("exposure"),
+        F.lit(PRIOR_WOMEN * rate).alias("births"),
+    )
+    regression = GeneralizedLinearRegression(
+        family="poisson",
+        labelCol="births",
+        offsetCol="log_exposure",
+        weightCol="weight",
+        predictionCol="estimate",
+        regParam=1e-4,
+        tol=1e-3,
+    )
+    terms = {
+        "features": array_to_vector("traits"),
+        "log_exposure": F.log("exposure"),
+        "weight": MAX_INFLUENCE / (MAX_INFLUENCE + F.col("exposure")),
+    }
+    model = regression.fit(union_all([earlier.where(_is_plausible()), prior]).withColumns(terms))
+    estimated = model.transform(cases.where(is_later).withColumns(terms))
+    simple = (F.col("women") * per_woman).alias("simple_estimate")
+    return estimated.select(*SLICE, "women", "births", "estimate", simple)
+
+
+def training_report(cases: DataFrame, first_year: int) -> DataFrame:
+    """One row: the cases learned from, and those left out for having more births than women."""
+    return cases.where(F.year("id_fecha") < first_year).agg(
+        F.count_if(_is_plausible()).alias("n_learned"),
+        F.count_if(~_is_plausible()).alias("n_implausible"),
+    )
 
 
 def error_report(estimates: DataFrame) -> DataFrame:
@@ -107,3 +118,7 @@ def error_report(estimates: DataFrame) -> DataFrame:
         error("estimate").alias("model_error"),
         error("simple_estimate").alias("simple_error"),
     )
+
+
+def _is_plausible() -> Column:
+    return F.col("births") <= F.col("exposure")

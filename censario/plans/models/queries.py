@@ -4,7 +4,6 @@ A model's report on itself is written under ``report_folder``, or to a scratch f
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from censario.model.feeds import AGE_FEED
 from censario.model.tables import (
@@ -59,6 +58,7 @@ def estimate_births(
     """Births estimated from the age structure, by a model of the years before ``first_year``."""
     cases = births.birth_cases(*read_tables(spark, data_dir, POPULATION_BY_AGE, AGE_GROUPS, BIRTHS))
     estimates = births.estimate(cases, first_year)
+    _report(births.training_report(cases, first_year), report_folder, "birth_training_cases")
     _report(births.error_report(estimates), report_folder, "birth_estimate_errors")
     return estimates.drop("simple_estimate")
 
@@ -78,13 +78,13 @@ def forecast_population_scenarios(
 ) -> DataFrame:
     """Low, medium and high forecasts by age and sex, for municipalities and their districts.
 
-    They run fifteen years from ``base_year``, by default the latest year of the population fact.
+    They run fifteen years from ``base_year``, by default the population fact's latest full year.
     """
     lines, population, *others = read_tables(
         spark, data_dir, AGE_FEED.table, POPULATION, BIRTHS, DEATHS, GAZETTEER
     )
     if base_year is None:
-        base_year = population.agg(F.year(F.max("id_fecha"))).first()[0] or CALENDAR_YEARS[-1]
+        base_year = scenarios.latest_full_year(population) or CALENDAR_YEARS[-1]
     return scenarios.forecast(lines, population, *others, base_year)
 
 

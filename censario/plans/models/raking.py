@@ -24,8 +24,13 @@ TOLERANCE = 1e-7
 MAX_STEPS = 100
 
 
-def rake(by_age: DataFrame, age_groups: DataFrame, population: DataFrame) -> DataFrame:
-    """The adjusted men and women of each band, for every complete table with official totals."""
+def rake(
+    by_age: DataFrame, age_groups: DataFrame, population: DataFrame, max_steps: int = MAX_STEPS
+) -> DataFrame:
+    """The adjusted men and women of each band, for every complete table with official totals.
+
+    A table that has not settled after ``max_steps`` fails the job.
+    """
     measures = {"men": "hombres", "women": "mujeres", "totals": "poblacion_total"}
     tables = complete_tables(stored_age_tables(by_age, age_groups, measures), *measures)
     official = population.where((F.col("hombres") > 0) & (F.col("mujeres") > 0)).select(
@@ -42,7 +47,7 @@ def rake(by_age: DataFrame, age_groups: DataFrame, population: DataFrame) -> Dat
         ),
     )
     tables = tables.withColumns({"bands": bands, "wanted": F.col("hombres") / F.col("mujeres")})
-    solved = tables.withColumn("tilt", _solve_tilt(F.col("bands"), F.col("wanted")))
+    solved = tables.withColumn("tilt", _solve_tilt(F.col("bands"), F.col("wanted"), max_steps))
 
     cells = solved.select(*SLICE, "tilt", F.posexplode("bands").alias("index", "band"))
     odds = F.col("tilt") * F.col("band.odds")
@@ -55,7 +60,7 @@ def rake(by_age: DataFrame, age_groups: DataFrame, population: DataFrame) -> Dat
     )
 
 
-def _solve_tilt(bands: Column, wanted: Column) -> Column:
+def _solve_tilt(bands: Column, wanted: Column, max_steps: int) -> Column:
     """The tilt at which all bands together have ``wanted`` men per woman."""
 
     def sum_over_bands(term: Callable[[Column, Column], Column]) -> Column:
@@ -66,11 +71,18 @@ def _solve_tilt(bands: Column, wanted: Column) -> Column:
         shortfall = sum_over_bands(lambda n, odds: n * (wanted - tilt * odds) / (1 + tilt * odds))
         slope = (1 + wanted) * sum_over_bands(lambda n, odds: n * odds / (1 + tilt * odds) ** 2)
         better = F.greatest(tilt + shortfall / slope, F.lit(0.0))
-        settled = F.abs(tilt - state["before"]) <= TOLERANCE * tilt
-        return F.when(settled, state).otherwise(_state(better, before=tilt))
+        return F.when(_is_settled(state), state).otherwise(_state(better, before=tilt))
+
+    def solution(state: Column) -> Column:
+        failure = F.raise_error(f"an age table has not settled after {max_steps} steps")
+        return F.when(_is_settled(state), state["tilt"]).otherwise(failure)
+
+    steps = F.sequence(F.lit(1), F.lit(max_steps))
+    return F.aggregate(steps, _state(F.lit(1.0), before=F.lit(0.0)), improve, solution)
+
 
-    steps = F.sequence(F.lit(1), F.lit(MAX_STEPS))
-    return F.aggregate(steps, _state(F.lit(1.0), before=F.lit(0.0)), improve)["tilt"]
+def _is_settled(state: Column) -> Column:
+    return F.abs(state["tilt"] - state["before"]) <= TOLERANCE * state["tilt"]
 
 
 def _state(tilt: Column, before: Column) -> Column:

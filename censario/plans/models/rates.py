@@ -1,4 +1,4 @@
-"""Learn each municipality's fertility, mortality and migration from its recent years.
+"""Learn each municipality's fertility, mortality and migration from all its years.
 
 The facts give births and deaths only as totals, so rates are found by indirect standardisation:
 
@@ -6,10 +6,11 @@ The facts give births and deaths only as totals, so rates are found by indirect
   all municipalities is chosen, and each municipality gets its own level.
 * Fertility is births per woman of fertile age.
 * Net migration is the median yearly change that births and deaths leave unexplained, and is taken
-  to be the same at all ages. How far it drifts is learned from how much growth changed between the
-  two halves of the learning period.
+  to be the same at all ages. How far it drifts is learned from how much the growth of the last few
+  years differs from that before.
 
-A small place has too few events to tell its own rates, so each is drawn towards the overall one.
+Recent years weigh most. A small place has too few events to tell its own rates, so each is drawn
+towards the overall one, and a place without any has the overall rates.
 """
 
 import math
@@ -25,9 +26,11 @@ from censario.model.feeds import FEED_SLICE
 from censario.model.vocabulary import BAND_AGES, BAND_YEARS, FERTILE_AGES, MEN, WOMEN
 from censario.operators.reshape import last_per_key
 from censario.plans import series
+from censario.plans.loading.calendar import PLAUSIBLE_YEARS
 from censario.storage import materialise
 
-LEARNING_YEARS = 10
+# A year counts half as much as one that is this much more recent.
+HALF_LIFE_YEARS = 5
 
 # The rises in log mortality per year of age to choose from, the mean age in each band, and the
 # mortality of men relative to women of the same age.
@@ -60,18 +63,25 @@ class OverallRates:
     migration_drift: float
 
 
-def describe_places(age_lines: DataFrame, vital: DataFrame, base_year: int) -> DataFrame:
-    """All that the rates are learned from, stored: one row per municipality with a recent figure.
+def describe_places(
+    gazetteer: DataFrame, age_lines: DataFrame, vital: DataFrame, base_year: int
+) -> DataFrame:
+    """All that the rates are learned from, stored: one row for each municipality of the gazetteer.
 
-    ``vital`` is a ``series.vital_series``. Nothing after ``base_year`` is used.
+    ``vital`` is a ``series.vital_series``. In a year without a stored total, the sum of a published
+    age table stands in. A place that has neither in any year has a null ``size``. Nothing after
+    ``base_year`` is used.
     """
-    places = _with_structure(_recent_history(vital, base_year), _structures(age_lines, base_year))
-    return materialise(places, "places")
+    tables = _age_tables(age_lines.where(F.col("tempo").between(PLAUSIBLE_YEARS[0], base_year)))
+    years = series.side_by_side(vital, tables.select("id_municipio", "anio", "everyone"))
+    years = years.withColumn("population", F.coalesce("population", "everyone"))
+    places = gazetteer.join(_history(years, base_year), "id_municipio", "left")
+    return materialise(_with_structure(places, _structures(tables)), "places")
 
 
 def overall_rates(places: DataFrame) -> OverallRates:
     """Pooled rates, with the Gompertz slope under which the deaths are most likely."""
-    deaths = F.sum("deaths")
+    places, deaths = places.where(F.isnotnull("size")), F.sum("deaths")
     fits = []
     for slope in GOMPERTZ_SLOPES:
         exposure = _death_exposure(slope)
@@ -110,8 +120,11 @@ def local_rates(
 
     shifts = F.map_from_arrays(F.lit(list(scenarios)), F.lit(list(scenarios.values())))
     return places.select("*", F.explode(shifts).alias("scenario", "shift")).select(
+        "comarca",
         "id_municipio",
         "scenario",
+        "own_ages",
+        (or_zero(F.greatest("births_years", "deaths_years")) > 0).alias("own_rates"),
         *(_scaled(sex, F.col("size")).alias(sex) for sex in SEX_COLUMNS),
         event_rate("births", _birth_exposure(), overall.fertility, 1).alias("fertility"),
         event_rate("deaths", death_exposure, overall.mortality, -1).alias("mortality"),
@@ -125,53 +138,61 @@ def hazards(sex: str, slope: float, years_on: float = 0.0) -> Column:
     return F.lit([excess * math.exp(slope * (age + years_on - 80)) for age in MEAN_AGES])
 
 
-def _recent_history(vital: DataFrame, base_year: int) -> DataFrame:
-    """Per municipality: its latest size, and its events and migration over the learning years."""
-    years = vital.where(F.col("anio").between(base_year - LEARNING_YEARS, base_year))
-    years = years.withColumns(
+def _history(vital: DataFrame, base_year: int) -> DataFrame:
+    """Per municipality: its latest size, and its events and migration weighted by recency."""
+    years = vital.where(F.col("anio") <= base_year).withColumns(
         {name: F.when(F.col("anio") < base_year, F.col(name)) for name in ("births", "deaths")}
     )
+    weight = F.pow(0.5, (base_year - F.col("anio")) / HALF_LIFE_YEARS)
+
+    def median(value: Column) -> Column:
+        return F.percentile(value, 0.5, F.ceil(1000 * weight))
+
     growth = F.log(ratio(series.years_away("population", 1), "population"))
     counted = F.when(F.isnotnull("population"), F.struct("anio", "population"))
-    is_late = F.col("anio") >= base_year - LEARNING_YEARS // 2
-    late, early = (F.median(F.when(half, F.col("growth"))) for half in (is_late, ~is_late))
+    is_late = F.col("anio") >= base_year - HALF_LIFE_YEARS
+    late, early = (median(F.when(part, F.col("growth"))) for part in (is_late, ~is_late))
     places = years.withColumn("growth", growth).groupBy("id_municipio")
     places = places.agg(
         F.slice(F.sort_array(F.collect_list(counted), asc=False), 1, 3).alias("latest"),
-        F.median("population").alias("usual_size"),
-        F.median("growth").alias("growth"),
-        F.count("growth").alias("growth_years"),
+        median(F.col("population")).alias("usual_size"),
+        median(F.col("growth")).alias("growth"),
         F.abs(late - early).alias("drift"),
-        *(or_zero(F.sum(name)).alias(name) for name in ("births", "deaths")),
-        *(F.count(name).alias(f"{name}_years") for name in ("births", "deaths")),
+        *(or_zero(F.sum(weight * F.col(name))).alias(name) for name in ("births", "deaths")),
+        *(
+            or_zero(F.sum(F.when(F.isnotnull(name), weight))).alias(f"{name}_years")
+            for name in ("births", "deaths", "growth")
+        ),
     )
     # The middle of the last three figures, each carried to the base year, outvotes a mistyped one.
     trend = clamp(or_zero("growth"), -TURNOVER, TURNOVER)
     carried = F.transform(
         "latest", lambda year: year["population"] * F.exp(trend * (base_year - year["anio"]))
     )
-    size = F.sort_array(carried)[F.floor((F.size("latest") - 1) / 2)]
+    size = F.get(F.sort_array(carried), F.floor((F.size("latest") - 1) / 2).cast("int"))
     natural = ratio("births", "births_years") - ratio("deaths", "deaths_years")
     migration = F.col("growth") - ratio(natural, "usual_size")
-    return places.where(F.isnotnull("usual_size")).withColumns(
-        {"size": size, "migration": clamp(migration, -TURNOVER, TURNOVER)}
-    )
+    return places.withColumns({"size": size, "migration": clamp(migration, -TURNOVER, TURNOVER)})
 
 
-def _structures(age_lines: DataFrame, base_year: int) -> DataFrame:
-    """Each code's latest complete tables of men and women, as fractions of everyone."""
-    recent = age_lines.where(F.col("tempo").between(base_year - LEARNING_YEARS, base_year))
+def _age_tables(age_lines: DataFrame) -> DataFrame:
+    """The complete tables of men and women of each code and year, with ``everyone`` in them."""
     by_sex = [
         F.max(F.when(F.col("sexo") == label, F.col("counts"))).alias(sex)
         for sex, label in SEX_COLUMNS.items()
     ]
-    tables = series.published_age_tables(recent, (MEN, WOMEN)).groupBy(*FEED_SLICE).agg(*by_sex)
+    tables = series.published_age_tables(age_lines, (MEN, WOMEN)).groupBy(*FEED_SLICE).agg(*by_sex)
+    tables = tables.toDF("anio", "id_municipio", *SEX_COLUMNS)
     tables = tables.withColumn("everyone", people("hombres") + people("mujeres"))
+    return materialise(tables.where(F.isnotnull("everyone")), "age-tables")
+
+
+def _structures(tables: DataFrame) -> DataFrame:
+    """Each code's latest inhabited tables, as fractions of everyone."""
     usable = tables.where(F.col("everyone") > 0)
-    latest = last_per_key(usable, ["cod_espazo"], ["tempo"], ["everyone", *SEX_COLUMNS])
+    latest = last_per_key(usable, ["id_municipio"], ["anio"], ["everyone", *SEX_COLUMNS])
     fractions = [_scaled(sex, 1 / F.col("everyone")).alias(sex) for sex in SEX_COLUMNS]
-    structures = latest.select(F.col("cod_espazo").alias("id_municipio"), *fractions)
-    return materialise(structures, "age-structures")
+    return materialise(latest.select("id_municipio", *fractions), "age-structures")
 
 
 def _with_structure(places: DataFrame, structures: DataFrame) -> DataFrame:
@@ -181,9 +202,8 @@ def _with_structure(places: DataFrame, structures: DataFrame) -> DataFrame:
         mean = F.array(*(F.avg(F.col(sex)[band]) for band in range(N_BANDS)))
         return F.coalesce(sex, structures.agg(mean).scalar())
 
-    filled = places.join(structures, "id_municipio", "left")
-    filled = filled.withColumns({sex: own_or_mean(sex) for sex in SEX_COLUMNS})
-    return series.complete_tables(filled, *SEX_COLUMNS)
+    filled = {"own_ages": F.isnotnull("hombres"), **{sex: own_or_mean(sex) for sex in SEX_COLUMNS}}
+    return places.join(structures, "id_municipio", "left").withColumns(filled)
 
 
 def _death_exposure(slope: float) -> Column:

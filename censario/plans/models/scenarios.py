@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from censario.functions.ages import five_years_on, lowest_age, people, with_youngest
 from censario.model.vocabulary import BAND_YEARS, FERTILE_AGES
-from censario.operators.reporting import star_join
 from censario.operators.reshape import union_tagged
 from censario.plans.models.rates import (
     SEX_COLUMNS,
@@ -19,7 +18,7 @@ from censario.plans.models.rates import (
     local_rates,
     overall_rates,
 )
-from censario.plans.series import vital_series
+from censario.plans.series import vital_series, yearly_population
 from censario.storage import materialise
 
 # How many standard errors each scenario moves the rates towards growth; 1.28 spans 80% of each.
@@ -27,7 +26,7 @@ SCENARIOS = {"low": -1.28, "medium": 0.0, "high": 1.28}
 
 BOYS_PER_BIRTH = 0.515
 
-_PATH_KEY = ("comarca", "id_municipio", "scenario")
+_PATH_KEY = ("comarca", "id_municipio", "own_ages", "own_rates", "scenario")
 
 
 def forecast(
@@ -41,13 +40,14 @@ def forecast(
 ) -> DataFrame:
     """Men and women per scenario, five-year step and band, for municipalities and districts.
 
-    Nothing after ``base_year`` is used, so an earlier one gives a forecast that can be tested. A
-    municipality without a population in the learning years has no forecast.
+    Every municipality of the gazetteer has its rows. ``own_ages`` and ``own_rates`` are false where
+    the pooled structure or rates stand in, and the counts are null only if no year has any figure
+    of its size. Nothing after ``base_year`` is used, so an earlier one gives a testable forecast.
     """
-    places = describe_places(age_lines, vital_series(population, births, deaths), base_year)
+    vital = vital_series(population, births, deaths)
+    places = describe_places(gazetteer, age_lines, vital, base_year)
     overall = overall_rates(places)
-    rates = star_join(local_rates(places, overall, SCENARIOS), gazetteer)
-    paths = _project(rates, overall.gompertz_slope, n_steps)
+    paths = _project(local_rates(places, overall, SCENARIOS), overall.gompertz_slope, n_steps)
     municipal = _one_row_per_band(materialise(paths, "forecast-paths"), base_year)
 
     cell = ["scenario", "anio", "age_from"]
@@ -56,6 +56,12 @@ def forecast(
     return union_tagged("area_level", {"municipio": municipal, "comarca": districts})
 
 
+def latest_full_year(population: DataFrame) -> int | None:
+    """The last year with over half as many totals as the fullest, which a stray row cannot move."""
+    counts = dict(yearly_population(population).groupBy("anio").count().collect())
+    return max((year for year, n in counts.items() if 2 * n > max(counts.values())), default=None)
+
+
 def _project(rates: DataFrame, slope: float, n_steps: int) -> DataFrame:
     """Take all five-year steps within each row. ``path`` has the tables after each step."""
 
