@@ -4,9 +4,12 @@ No register of boundary changes is published, so they are inferred from the seri
 
 1. The figures of a municipality's former codes are brought under its present one.
 2. A figure far from those on both sides of it is an entry error, and is replaced.
-3. A lasting step that births, deaths and the usual migration do not explain is a transfer of
-   territory. All earlier figures are scaled by that step, as in a chained index, which assumes that
-   the territory grew like the rest of the municipality.
+3. A lasting step that births, deaths and the usual migration do not explain is a boundary change.
+4. A gain and a loss of about as many people in one district and year are a transfer. The territory
+   is taken to have grown like the municipality that it left, and in each earlier year its people
+   are moved from the one to the other, so their sum stays as it was.
+5. A step without such a partner is bridged by the municipality's own growth, as in a chained index.
+   That adds people to the earlier years, or removes some, and the result says how many.
 """
 
 import math
@@ -37,51 +40,73 @@ from censario.storage import materialise
 ERROR_FACTOR = 1.5
 END_ERROR_FACTOR = 5.0
 
-# An unexplained step is a transfer if it reaches all of these: a fraction of the population, a
+# An unexplained step counts if it reaches all of these: a fraction of the population, a
 # multiple of the series' median deviation, and a multiple of the chance variation of such a count.
 MIN_TRANSFER = 0.05
 MIN_DEVIATIONS = 8.0
 MIN_CHANCE_UNITS = 2.5
 
+# The two sides of a transfer are estimated apart, and may differ by this factor.
+MAX_MISMATCH = 1.25
+
 # Yearly natural growth beyond this fraction of the population comes from a mistyped count.
 MAX_NATURAL_GROWTH = 0.1
 
+_YEAR = ["id_municipio", "anio"]
+_AS_PUBLISHED = ["source_code", "n_codes", "published"]
+_ADJUSTMENTS = ["people_moved", "people_added"]
+
 
 def harmonised_population(
     lines: DataFrame,
     population: DataFrame,
     births: DataFrame,
     deaths: DataFrame,
-    municipalities: DataFrame,
+    gazetteer: DataFrame,
 ) -> DataFrame:
     """One row per present municipality and year with a figure.
 
-    ``published`` is the figure as found under ``source_code``. ``population`` is comparable over
-    time: free of entry errors and multiplied by ``boundary_factor``. ``event`` marks the years of
-    an ``entry_error``, a ``transfer`` or a ``recoding``, and ``share`` is of that year's total.
+    ``published`` is the figure as found under ``n_codes`` codes, the greatest being
+    ``source_code``. ``population`` is comparable over time: free of entry errors, and with the
+    ``people_moved`` by later transfers and the ``people_added`` for later steps without a partner.
+    ``event`` marks the years of an ``entry_error``, a ``transfer``, an ``unmatched_step`` or a
+    ``recoding``. ``partner`` is the other side of a transfer, and ``share`` is of that year's
+    total.
     """
     series = side_by_side(
-        _under_present_codes(lines, population, municipalities),
+        _under_present_codes(lines, population, gazetteer),
         yearly_totals(BIRTHS, births, "births"),
         yearly_totals(DEATHS, deaths, "deaths"),
     ).where(F.isnotnull("published"))
-    steps = _with_transfers(_without_entry_errors(series))
-
     later = by_year().rowsBetween(1, Window.unboundedFollowing)
-    factor = F.exp(or_zero(F.sum("transfer").over(later)))
+    series = _with_steps(_without_entry_errors(series)).select(
+        *_YEAR,
+        *_AS_PUBLISHED,
+        "cleaned",
+        "is_error",
+        "step",
+        (F.col("source_code") != F.lag("source_code").over(by_year())).alias("is_recoded"),
+        (F.col("cleaned") * F.exp(or_zero(F.sum("step").over(later)))).alias("chained"),
+    )
+    series = materialise(series, "series")
+    steps = materialise(_paired_steps(series, gazetteer), "steps")
+
+    rows = series.join(_carried_back(steps, series), _YEAR, "left")
+    rows = rows.join(steps.select(*_YEAR, "partner"), _YEAR, "left").fillna(0, _ADJUSTMENTS)
     event = (
         F.when(F.col("is_error"), "entry_error")
-        .when(F.isnotnull("transfer"), "transfer")
-        .when(F.col("source_code") != F.lag("source_code").over(by_year()), "recoding")
+        .when(F.isnotnull("partner"), "transfer")
+        .when(F.isnotnull("step"), "unmatched_step")
+        .when(F.col("is_recoded"), "recoding")
     )
-    harmonised = steps.select(
-        "id_municipio",
-        "anio",
-        "source_code",
-        "published",
+    adjusted = F.greatest(sum(map(F.col, ["cleaned", *_ADJUSTMENTS])), F.lit(0))
+    harmonised = rows.select(
+        *_YEAR,
+        *_AS_PUBLISHED,
         event.alias("event"),
-        factor.alias("boundary_factor"),
-        (F.col("cleaned") * factor).alias("population"),
+        "partner",
+        *_ADJUSTMENTS,
+        adjusted.alias("population"),
     )
     return with_share(materialise(harmonised, "harmonised"), "population", "share", ["anio"])
 
@@ -91,7 +116,8 @@ def _under_present_codes(
 ) -> DataFrame:
     """The best figure per present municipality and year.
 
-    Its own code beats a former one, and the feed's newest figure beats a stored, provisional one.
+    A code's newest figure in the feed beats a stored, provisional one. The municipality's own code
+    beats its former ones. Several of those in one year are places that merged later, and add up.
     """
     columns = ("source_code", "anio", "published", "is_revised")
     published = newest_figures(
@@ -110,12 +136,14 @@ def _under_present_codes(
         F.isnotnull("id_municipio").alias("is_own"),
         F.coalesce("id_municipio", "current_code").alias("id_municipio"),
     )
-    return last_per_key(
-        figures.join(owners, "source_code"),
-        ["id_municipio", "anio"],
-        ["is_own", "is_revised", "source_code"],
-        ["source_code", "published"],
+    by_code = last_per_key(figures, ["source_code", "anio"], ["is_revised"], ["published"])
+    summed = by_code.join(owners, "source_code").groupBy(*_YEAR, "is_own")
+    summed = summed.agg(
+        F.max("source_code").alias("source_code"),
+        F.count("*").alias("n_codes"),
+        F.sum("published").alias("published"),
     )
+    return last_per_key(summed, _YEAR, ["is_own"], _AS_PUBLISHED)
 
 
 def _without_entry_errors(series: DataFrame) -> DataFrame:
@@ -144,8 +172,8 @@ def _without_entry_errors(series: DataFrame) -> DataFrame:
     )
 
 
-def _with_transfers(series: DataFrame) -> DataFrame:
-    """Add ``transfer``: the logarithm of a step since the figure before, or null if it is usual."""
+def _with_steps(series: DataFrame) -> DataFrame:
+    """Add ``step``: the logarithm of a step since the figure before, or null if it is usual."""
     years, whole = by_year(), Window.partitionBy("id_municipio")
     before = F.lag("cleaned").over(years)
     balance = ratio(F.col("births") - F.col("deaths"), "cleaned")
@@ -165,7 +193,59 @@ def _with_transfers(series: DataFrame) -> DataFrame:
     limit = F.greatest(F.lit(MIN_TRANSFER), usual, "chance") * F.sqrt("elapsed")
     # The population itself must have stepped, or a mistyped count of deaths would pass for one.
     stepped = F.abs(F.col("growth") * F.col("elapsed")) > MIN_TRANSFER
-    return rates.withColumn("transfer", F.when(stepped & (F.abs(step) > limit), step))
+    return rates.withColumn("step", F.when(stepped & (F.abs(step) > limit), step))
+
+
+def _paired_steps(series: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Each step with the people ``gained``, and its ``partner`` if it has one.
+
+    A district's steps of one year are sorted by size. Neighbours of opposite sign are partners if
+    each is the other's closest, and both then take the mean of their sizes.
+    """
+    steps = series.where(F.isnotnull("step")).join(gazetteer, "id_municipio")
+    steps = steps.withColumn("gained", -F.col("cleaned") * F.expm1(-F.col("step")))
+    gained = F.col("gained")
+    by_size = Window.partitionBy("comarca", "anio").orderBy(F.abs(gained), "id_municipio")
+
+    def offer(offset: int) -> Column:
+        other = F.lead(F.struct("id_municipio", "gained", "chained"), offset).over(by_size)
+        # The logarithm is null for a step of the same sign.
+        mismatch = F.abs(F.log(ratio(-other["gained"], gained)))
+        fields = F.struct(mismatch.alias("mismatch"), other.alias("other"))
+        return F.when(mismatch <= math.log(MAX_MISMATCH), fields)
+
+    steps = steps.withColumn("other", F.least(offer(-1), offer(1))["other"])
+    own, chosen = F.col("id_municipio"), F.col("other.id_municipio")
+    answers = [F.lead(F.array(chosen, own), offset).over(by_size) for offset in (-1, 1)]
+    other = F.when(F.array(own, chosen).isin(*answers), F.col("other"))
+    return steps.select(
+        *_YEAR,
+        F.coalesce((gained - other["gained"]) / 2, gained).alias("gained"),
+        F.col("chained").alias("own_then"),
+        other["id_municipio"].alias("partner"),
+        other["chained"].alias("partner_then"),
+    )
+
+
+def _carried_back(steps: DataFrame, series: DataFrame) -> DataFrame:
+    """For each year before a step, the people who then lived in the territory that changed sides.
+
+    In a year in which the giving side has no figure, the receiver's own growth stands in.
+    """
+    gained = F.col("gained")
+    earlier = (
+        steps.withColumnRenamed("anio", "step_year")
+        .join(series.select(*_YEAR, "chained"), "id_municipio")
+        .where(F.col("anio") < F.col("step_year"))
+    )
+    partners = series.select(*_YEAR, "chained").toDF("partner", "anio", "partner_chained")
+    givers_growth = F.when(gained > 0, ratio("partner_chained", "partner_then"))
+    people = gained * F.coalesce(givers_growth, ratio("chained", "own_then"))
+    years = earlier.join(partners, ["partner", "anio"], "left").groupBy(*_YEAR)
+    return years.agg(
+        F.sum(F.when(F.isnotnull("partner"), people)).alias("people_moved"),
+        F.sum(F.when(F.isnull("partner"), people)).alias("people_added"),
+    )
 
 
 def _beyond_chance(count: Column) -> Column:

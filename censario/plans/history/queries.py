@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from censario.model.feeds import AGE_FEED, POPULATION_FEED
-from censario.model.tables import BIRTHS, DEATHS, MUNICIPALITIES, POPULATION
+from censario.model.tables import BIRTHS, DEATHS, GAZETTEER, MUNICIPALITIES, POPULATION
 from censario.plans.history import boundaries, recoding, revisions
 from censario.sources.extracts import publish
 from censario.sources.inputs import read_tables
@@ -41,5 +41,5 @@ def link_recoded_municipalities(spark: SparkSession, data_dir: str) -> DataFrame
 
 def harmonise_boundary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every municipality's past population under its present code and on its present boundaries."""
-    inputs = (POPULATION_FEED.table, POPULATION, BIRTHS, DEATHS, MUNICIPALITIES)
+    inputs = (POPULATION_FEED.table, POPULATION, BIRTHS, DEATHS, GAZETTEER)
     return boundaries.harmonised_population(*read_tables(spark, data_dir, *inputs))

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from censario.catalogue import JOBS, sql_of
@@ -14,12 +15,12 @@ from censario.model.vocabulary import AGE_BANDS
 from censario.plans.demography.distribution import size_quantiles
 from censario.plans.exchange.disclosure import merge_small_bands
 from censario.plans.history.boundaries import harmonised_population
-from censario.plans.models import births, depopulation, profiles, queries
+from censario.plans.models import births, depopulation, profiles, queries, scenarios
 from censario.plans.models.raking import rake
 from censario.plans.quality.queries import approx_feed_profile
 from censario.sources.inputs import read_tables
 from tests.comparing import assert_same_rows, run_sql
-from tests.rows import frame, jan, line, places, rows_of
+from tests.rows import frame, jan, line, rows_of
 
 UNSTATED = [name for name, job in JOBS.items() if not sql_of(job)]
 
@@ -72,12 +73,14 @@ def test_raking_equals_fitting_rows_and_columns_in_turn(spark):
         for band, counts in enumerate(table)
     ]
     official = [(jan(2020), code, None, *sexes) for code, (_, sexes) in enumerate(cases)]
-    raked = rake(
+    inputs = (
         frame(spark, tables.POPULATION_BY_AGE, by_age),
         frame(spark, tables.AGE_GROUPS, enumerate(AGE_BANDS)),
         frame(spark, tables.POPULATION, official),
     )
-    found = np.array([row[-2:] for row in rows_of(raked)]).reshape(len(cases), 18, 2)
+    found = np.array([row[-2:] for row in rows_of(rake(*inputs))]).reshape(len(cases), 18, 2)
+    with pytest.raises(PySparkException, match="has not settled after 2 steps"):
+        rake(*inputs, max_steps=2).collect()
 
     for (table, sexes), result in zip(cases, found):
         cells, targets = table[:, 1:] + 0.5, table[:, 0] * (sum(sexes) / table[:, 0].sum())
@@ -105,10 +108,12 @@ def test_merged_bands_equal_those_of_a_plain_walk_through_each_table(spark):
         # The last start begins a group that is empty or too small, so it is undone.
         starts.pop()
         if not starts:
-            expected.append((jan(2020), code, 0, None, None, None))
+            expected.append((jan(2020), code, 0, None, None, None, "too_small"))
         for start, stop in zip(starts, [*starts[1:], None]):
-            age_to = stop and 5 * stop - 1
-            expected.append((jan(2020), code, 5 * start, age_to, *table[start:stop].sum(axis=0)))
+            ages, sexes = (5 * start, stop and 5 * stop - 1), table[start:stop].sum(axis=0)
+            expected.append((jan(2020), code, *ages, *sexes, "published"))
+    by_age.append((jan(2020), 10, 99, 50, 25, 25))
+    expected += [(jan(2020), code, 0, None, None, None, "incomplete") for code in (8, 9, 10)]
     bands = frame(spark, tables.AGE_GROUPS, enumerate(AGE_BANDS))
     merged = merge_small_bands(frame(spark, tables.POPULATION_BY_AGE, by_age), bands)
     assert rows_of(merged) == expected
@@ -175,6 +180,25 @@ def test_birth_estimates_beat_one_overall_rate_without_seeing_later_births(spark
     assert_same_rows(blind.drop("births").toArrow(), estimates.drop("births").toArrow())
 
 
+def test_one_birth_model_learns_gradually_from_any_number_of_cases(spark):
+    def case(year: int, code: int, births: int | None = None) -> tuple:
+        trait = 0.5 if code % 2 else -0.5
+        return jan(year), code, 200, 100.0, [trait, 0.0], births or round(4 * math.exp(trait))
+
+    schema = """id_fecha date, id_municipio bigint, women bigint, exposure double,
+        traits array<double>, births int"""
+    contrasts = []
+    for n_cases in (0, 19, 21):
+        rows = [case(2015, code) for code in range(n_cases)]
+        rows += [case(2015, 99, births=5000), case(2020, 0), case(2020, 1)]
+        cases = spark.createDataFrame(rows, schema).coalesce(1).cache()
+        (low,), (high,) = rows_of(births.estimate(cases, 2020), "estimate")
+        contrasts.append(high / low)
+        assert tuple(births.training_report(cases, 2020).first()) == (n_cases, 1)
+    assert contrasts[0] == pytest.approx(1)
+    assert 2 < contrasts[1] < contrasts[2] < 1.05 * contrasts[1]
+
+
 def test_decline_risk_ranks_later_outcomes_without_seeing_them(spark, data_dir):
     facts = read_tables(spark, data_dir, tables.POPULATION, tables.BIRTHS, tables.DEATHS)
     risks = depopulation.decline_risk(*facts, 2020)
@@ -219,6 +243,62 @@ def test_scenarios_are_ordered_and_add_up_to_districts(forecast_from_2020):
     np.testing.assert_allclose(stated, summed)
 
 
+def test_every_municipality_has_a_forecast_despite_a_stray_year(spark):
+    stored = [(jan(year), code, 1000, 0, 0) for year in range(2020, 2026) for code in (1, 2)]
+    stored += [(jan(2003), 3, 500, 0, 0), (jan(2052), 1, 1000, 0, 0)]
+    population = frame(spark, tables.POPULATION, stored)
+    assert scenarios.latest_full_year(population) == 2025
+
+    cells = [(sex, 10, band) for sex in ("Homes", "Mulleres") for band in AGE_BANDS]
+    lines = [line(year, code, *cell) for year, code in ((2025, 1), (2004, 4)) for cell in cells]
+    events = [frame(spark, f, [(jan(2005), 1, 9, 0, 0)]) for f in (tables.BIRTHS, tables.DEATHS)]
+    gazetteer = district(spark, 1, 2, 3, 4, 5)
+    found = scenarios.forecast(frame(spark, AGE_FEED, lines), population, *events, gazetteer, 2025)
+    first_step = found.where("scenario = 'medium' AND anio = 2030")
+    people = F.sum(F.col("hombres") + F.col("mujeres"))
+    assert rows_of(first_step.groupBy("id_municipio", "own_ages", "own_rates").agg(people)) == [
+        (None, None, None, pytest.approx(2860, rel=0.03)),
+        (1, True, True, pytest.approx(1000, rel=0.03)),
+        (2, False, False, pytest.approx(1000, rel=0.03)),
+        (3, False, False, pytest.approx(500, rel=0.03)),
+        (4, True, False, pytest.approx(360, rel=0.03)),
+        (5, False, False, None),
+    ]
+
+
+def district(spark, *codes: int):
+    return frame(spark, tables.GAZETTEER, [(code, f"Place {code}", "Alta", None) for code in codes])
+
+
+def harmonised(spark, lines, *codes: int):
+    facts = [frame(spark, fact, []) for fact in (tables.POPULATION, tables.BIRTHS, tables.DEATHS)]
+    feed = frame(spark, POPULATION_FEED, lines)
+    return harmonised_population(feed, *facts, district(spark, *codes))
+
+
+def test_harmonising_accounts_for_every_person(spark):
+    lines, years = [], range(2005, 2021)
+    for year in years:
+        growing, shrinking = 8000 * 1.03 ** (year - 2005), 9000 * 0.98 ** (year - 2005)
+        moved = 0.3 * shrinking * (year < 2012)
+        figures = {1: growing - moved, 2: shrinking + moved, 3: 1000 if year < 2015 else 1400}
+        lines += [line(year, code, "Total", round(size)) for code, size in figures.items()]
+        merging = {41: 6000, 42: 1000} if year < 2010 else {4: 7000}
+        lines += [line(year, code, "Total", size, name="Place 4") for code, size in merging.items()]
+    result = harmonised(spark, lines, 1, 2, 3, 4)
+    assert rows_of(result.where("event IS NOT NULL"), "id_municipio", "event", "partner") == [
+        (1, "transfer", 2),
+        (2, "transfer", 1),
+        (3, "unmatched_step", None),
+        (4, "recoding", None),
+    ]
+    rows = result.toPandas()
+    assert set(rows.query("id_municipio == 4").population) == {7000}
+    totals = rows.groupby("anio")[["published", "population", "people_added"]].sum()
+    np.testing.assert_allclose(totals.people_added, [400 * (year < 2015) for year in years])
+    np.testing.assert_allclose(totals.population, totals.published + totals.people_added)
+
+
 def test_harmonising_undoes_a_recoding_a_transfer_and_a_typo(spark):
     years, moved_in, moved = range(2005, 2021), 2012, 0.25
     true = {
@@ -240,10 +320,7 @@ def test_harmonising_undoes_a_recoding_a_transfer_and_a_typo(spark):
         line(year, code_in(code, year), "Total", int(size), name=f"Place {code}")
         for (code, year), size in published.items()
     ]
-    facts = [frame(spark, fact, []) for fact in (tables.POPULATION, tables.BIRTHS, tables.DEATHS)]
-    result = harmonised_population(
-        frame(spark, POPULATION_FEED, lines), *facts, places(spark, 1, 2, 3, 4)
-    )
+    result = harmonised(spark, lines, 1, 2, 3, 4)
     found = {(row.id_municipio, row.anio): row.population for row in result.collect()}
     last_typo = found.pop((4, 2020)) / true.pop((4, 2020))
     assert found == pytest.approx(true, rel=0.005) and 0.9 < last_typo < 1.1
