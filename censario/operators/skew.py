@@ -13,9 +13,6 @@ MAX_GROUP_ROWS = 50_000
 # Group sizes are estimated from a sample that holds this many rows of a group at the limit.
 _SAMPLED_ROWS = 50
 
-# At most this many groups are set apart. Any further one holds too small a share to be skew.
-_MAX_OVERSIZED = 10_000
-
 
 def broadcast_if_few(keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Work out a list of keys now, so that a join with it need not shuffle its other side.
@@ -54,14 +51,12 @@ def by_group_size(
     """
     fraction = min(1.0, _SAMPLED_ROWS / max_group_rows)
     sizes = df.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    too_large = sizes.where(F.col("count") > fraction * max_group_rows)
-    largest = too_large.orderBy(F.desc("count")).limit(_MAX_OVERSIZED).toArrow()
-    if not largest.num_rows:
+    groups = broadcast_if_few(sizes.where(F.col("count") > fraction * max_group_rows))
+    if groups.isEmpty():
         return ordinary(df)
     if not keys:
         return oversized(df)
 
-    groups = F.broadcast(df.sparkSession.createDataFrame(largest, sizes.schema))
     same_group = [df[key].eqNullSafe(groups[key]) for key in keys]
     small, large = (df.join(groups, same_group, how) for how in ("left_anti", "left_semi"))
     return ordinary(small).unionByName(oversized(large))

@@ -11,7 +11,7 @@ from censario.model.tables import POPULATION, Table
 from censario.operators.components import connected_components
 from censario.operators.neighbours import nearest_neighbours
 from censario.operators.ordered import over_groups
-from censario.operators.skew import aggregate_with_distinct_counts, join_summary
+from censario.operators.skew import aggregate_with_distinct_counts, by_group_size, join_summary
 from censario.plans.demography.distribution import concentration
 from censario.plans.history.revisions import versions
 from tests.rows import day, frame, jan, line, rows_of
@@ -55,6 +55,15 @@ def test_a_hot_group_is_shared_among_tasks(lopsided):
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 3
 
 
+def test_any_number_of_oversized_groups_is_set_apart(spark):
+    def tagged(tag: str):
+        return lambda rows: rows.select(F.lit(tag).alias("tag"))
+
+    pairs = spark.range(24_000).select((F.col("id") % 12_000).alias("key"))
+    tags = by_group_size(pairs, ["key"], tagged("ordinary"), tagged("oversized"), max_group_rows=1)
+    assert rows_of(tags.distinct()) == [("oversized",)]
+
+
 def test_distinct_counts_are_exact_for_small_and_large_groups(lopsided):
     counted = {"n_ids": "id", "n_values": "value"}
     found = aggregate_with_distinct_counts(lopsided, ["key"], counted, max_group_rows=20)
