@@ -1,12 +1,10 @@
 """Fetch extracts from the statistics service, for any number of municipalities.
 
-The municipalities are a DataFrame. Each task turns its share of them into requests, and the answers
-come back as downloads for the CSV parser.
+The municipalities are a DataFrame. They become requests, which are dealt evenly to the tasks, and
+the answers come back as downloads for the CSV parser.
 """
 
-import math
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,19 +28,19 @@ def download(
     The answers are stored at once, so nothing that follows asks the service again.
     """
 
+    def address(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            urls = service.addresses(dataset, batch.column(0).to_pylist(), labels)
+            yield pa.record_batch({"url": pa.array(urls, pa.string())})
+
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = (code for batch in batches for code in batch.column(0).to_pylist())
-        for chunk in batched(codes, service.places_per_request):
-            url = service.address(dataset, chunk, labels)
+        for url in (url for batch in batches for url in batch.column(0).to_pylist()):
             for page, body in enumerate(service.pages(url)):
                 yield pa.record_batch({"url": [url], "page": [page], "contenido": [body]})
 
-    codes = municipalities.select("id_municipio").dropna().distinct()
-    n_requests = max(1, math.ceil(codes.count() / service.places_per_request))
-    shares = codes.repartitionByRange(min(n_requests, service.parallel_requests), "id_municipio")
-    pages = shares.sortWithinPartitions("id_municipio").mapInArrow(
-        fetch, "url string, page bigint, contenido binary"
-    )
+    codes = municipalities.select("id_municipio").dropna().distinct().orderBy("id_municipio")
+    requests = codes.mapInArrow(address, "url string").repartition(service.parallel_requests)
+    pages = requests.mapInArrow(fetch, "url string, page bigint, contenido binary")
     downloads = pages.select(
         F.xxhash64("url", "page", "contenido").alias("id_descarga"),
         F.lit(dataset).alias("dataset"),

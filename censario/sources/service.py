@@ -6,6 +6,7 @@ An address selects members by variable: ``BASE/DATASET/2:LABEL:LABEL,9915:CODE:C
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from urllib.parse import quote
 from urllib.request import urlopen
 
@@ -18,12 +19,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LABEL_VARIABLE = 2
 PLACE_VARIABLE = 9915
 
+_BLOCK_BYTES = 1 << 16
+
 
 def read_address(address: str, timeout_seconds: float = 120) -> Iterator[bytes]:
-    """The lines of the answer at an ``https:`` or ``file:`` address."""
+    """The answer at an ``https:`` or ``file:`` address, in blocks."""
     with urlopen(address, timeout=timeout_seconds) as answer:
-        yield from answer
-        # Read line by line, an answer whose connection was closed early simply ends.
+        while block := answer.read(_BLOCK_BYTES):
+            yield block
+        # Read in blocks, an answer whose connection was closed early simply ends.
         if getattr(answer, "length", None):
             raise ConnectionError(f"{answer.length} bytes of {address} did not arrive")
 
@@ -32,8 +36,9 @@ def read_address(address: str, timeout_seconds: float = 120) -> Iterator[bytes]:
 class StatisticsService:
     """Where the service is, and how hard to press it.
 
-    ``transport`` gives the lines at an address. When it raises, Spark retries the task and at last
-    fails the job.
+    ``transport`` gives the bytes at an address, in blocks of any size. When it raises, Spark
+    retries the task and at last fails the job. With ``labels_per_request``, the lines of a single
+    large municipality are fetched by several tasks.
     """
 
     base_address: str
@@ -41,6 +46,7 @@ class StatisticsService:
     parallel_requests: int = 8
     page_bytes: int = 1 << 16
     transport: Callable[[str], Iterable[bytes]] = read_address
+    labels_per_request: int | None = None
 
     def address(self, dataset: int, codes: Sequence[int], labels: Sequence[str | int] = ()) -> str:
         """The request for some municipalities and, if any are given, only for these labels."""
@@ -51,14 +57,24 @@ class StatisticsService:
         ]
         return f"{self.base_address.rstrip('/')}/{dataset}/{','.join(selections)}"
 
+    def addresses(
+        self, dataset: int, codes: Iterable[int], labels: Sequence[str | int] = ()
+    ) -> Iterator[str]:
+        """Requests that together select every municipality and label once."""
+        step = self.labels_per_request
+        selections = [*batched(dict.fromkeys(labels), step)] if labels and step else [labels]
+        for some_codes in batched(codes, self.places_per_request):
+            for some_labels in selections:
+                yield self.address(dataset, some_codes, some_labels)
+
     def pages(self, address: str) -> Iterator[bytes]:
         """An answer in pieces that each start with its header, so that it is never held whole."""
-        lines = iter(self.transport(address))
-        header = next(lines, b"")
-        page = bytearray(header)
-        for line in lines:
-            if len(page) - len(header) >= self.page_bytes:
-                yield bytes(page)
-                page = bytearray(header)
-            page += line
+        page = bytearray()
+        for block in self.transport(address):
+            # The whole lines after the header leave, and a cut line stays for the next page.
+            start, end = page.find(b"\n") + 1, page.rfind(b"\n") + 1
+            if end - start >= self.page_bytes:
+                yield bytes(page[:end])
+                del page[start:end]
+            page += block
         yield bytes(page)
