@@ -32,6 +32,5 @@ def purpose_of(job: Job) -> str:
 
 def sql_of(job: Job) -> str | None:
     """DuckDB SQL that states the job's result over the input tables, where SQL can state it."""
-    package = job.__module__.rpartition(".")[0]
-    file = resources.files(package) / "sql" / f"{job.__name__}.sql"
+    file = resources.files(job.__module__) / "sql" / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None

@@ -93,6 +93,10 @@ class Fact(Table):
     def total(self) -> str:
         return self.columns[len(self.key)]
 
+    @property
+    def breakdown(self) -> Dimension | None:
+        return next(iter(self.parents[len(SLICE) :]), None)
+
     @property
     def measures(self) -> dict[str, str]:
         """The measure column of each sex label."""
@@ -135,7 +139,7 @@ DIMENSIONS = (MONTHS, CALENDAR, MUNICIPALITIES, AGE_GROUPS, BIRTHPLACE_GROUPS)
 FACTS = (POPULATION, BIRTHS, DEATHS, POPULATION_BY_AGE, POPULATION_BY_BIRTHPLACE)
 STAR_SCHEMA = (*DIMENSIONS, *FACTS)
 
-# The municipality list as it is supplied, with the district and province of each member.
+# The municipality list as it is supplied and stored, with the district and province of each member.
 GAZETTEER = replace(
     MUNICIPALITIES, types={**MUNICIPALITIES.types, "comarca": "string", "provincia": "string"}
 )

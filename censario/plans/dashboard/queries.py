@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from censario.model.feeds import POPULATION_FEED
 from censario.model.tables import BIRTHS, GAZETTEER, MUNICIPALITIES, POPULATION
 from censario.plans.dashboard import breakdowns, districts, sheets
-from censario.plans.loading.calendar import calendar_days
-from censario.plans.loading.screening import KnownKeys, fact_rows, offered_lines
+from censario.plans.loading.calendar import calendar_of
+from censario.plans.loading.screening import KnownKeys, fact_rows, latest_valid_year, offered_lines
 from censario.sources.inputs import read_tables
-from censario.storage import materialise, scratch_path
+from censario.storage import scratch_path
 
 # What the dashboard shows unless told otherwise: its focus, the peers beside it, and the years
 # that the growth sheet hides.
@@ -22,7 +22,7 @@ HIDDEN_YEARS = range(2004, 2025)
 def kpi_data_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar's last year beside the latest years of the population and births facts."""
     population, births = read_tables(spark, data_dir, POPULATION, BIRTHS)
-    return sheets.data_years(calendar_days(spark), population, births)
+    return sheets.data_years(calendar_of(spark, data_dir), population, births)
 
 
 def kpi_population_growth(
@@ -40,7 +40,7 @@ def trend_focus(spark: SparkSession, data_dir: str, focus: str = FOCUS) -> DataF
 def trend_peers(spark: SparkSession, data_dir: str, peers: Collection[str] = PEERS) -> DataFrame:
     """The yearly population of each municipality listed beside the focus."""
     population, municipalities = read_tables(spark, data_dir, POPULATION, MUNICIPALITIES)
-    return sheets.trend(population, calendar_days(spark), municipalities, peers)
+    return sheets.trend(population, calendar_of(spark, data_dir), municipalities, peers)
 
 
 def kpi_focus_population(spark: SparkSession, data_dir: str, focus: str = FOCUS) -> DataFrame:
@@ -63,9 +63,10 @@ def feed_to_population_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest year's shares straight from the raw feed, with no warehouse in between."""
     feed = POPULATION_FEED
     lines, municipalities = read_tables(spark, data_dir, feed.table, MUNICIPALITIES)
-    rows = fact_rows(feed, offered_lines(feed, lines), KnownKeys(municipalities))
-    totals = materialise(rows.select(*POPULATION.key, POPULATION.total), "totals")
-    return sheets.population_shares(totals, municipalities)
+    offered = offered_lines(feed, lines)
+    year = latest_valid_year(feed, offered, KnownKeys(municipalities))
+    rows = fact_rows(feed, offered, KnownKeys(municipalities, [] if year is None else [year]))
+    return sheets.shares_of_one_date(rows, municipalities)
 
 
 def refresh_district_dashboards(
@@ -81,7 +82,8 @@ def refresh_district_dashboards(
 def drill_across(spark: SparkSession, data_dir: str) -> DataFrame:
     """Births and population side by side for each district and year."""
     population, births, gazetteer = read_tables(spark, data_dir, POPULATION, BIRTHS, GAZETTEER)
-    return breakdowns.births_beside_population(population, births, calendar_days(spark), gazetteer)
+    calendar = calendar_of(spark, data_dir)
+    return breakdowns.births_beside_population(population, births, calendar, gazetteer)
 
 
 def period_difference(spark: SparkSession, data_dir: str) -> DataFrame:

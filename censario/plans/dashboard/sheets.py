@@ -64,8 +64,15 @@ def focus_population(population: DataFrame, municipalities: DataFrame, name: str
 def population_shares(population: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Each municipality's population in the latest year, and its fraction of the whole."""
     totals = in_latest_year(population).groupBy("id_municipio")
-    totals = totals.agg(F.year(F.max("id_fecha")).alias("anio"), total_population())
-    named = star_join(totals, municipalities).select("nombre", "anio", "population")
+    sums = F.max("id_fecha").alias("id_fecha"), F.sum(POPULATION.total).alias(POPULATION.total)
+    return shares_of_one_date(totals.agg(*sums), municipalities)
+
+
+def shares_of_one_date(population: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """The same, from a single row per municipality."""
+    total = F.col(POPULATION.total).cast("bigint").alias("population")
+    year = F.year("id_fecha").alias("anio")
+    named = star_join(population, municipalities).select("nombre", year, total)
     return with_share(named, "population", "share")
 
 

@@ -14,7 +14,7 @@ from censario.plans.exchange import downloads
 from censario.plans.exchange.disclosure import merge_small_bands
 from censario.plans.exchange.export import POPULATION_EXTRACT, export_population
 from censario.plans.loading.by_download import quarantine_files
-from censario.plans.loading.calendar import calendar_days
+from censario.plans.loading.calendar import calendar_of
 from censario.session import is_local
 from censario.sources.csv_feed import parse_downloads, sound_lines
 from censario.sources.extracts import read_csv
@@ -49,7 +49,7 @@ def export_population_extract(
 ) -> DataFrame:
     """Export the population fact as CSV files, twice over, and read the files back."""
     population, gazetteer = read_tables(spark, data_dir, POPULATION, GAZETTEER)
-    folder, calendar = folder or scratch_path(spark, "export"), calendar_days(spark)
+    folder, calendar = folder or scratch_path(spark, "export"), calendar_of(spark, data_dir)
     for _ in range(2):
         export_population(population, calendar, gazetteer, folder)
     return read_csv(spark, folder, POPULATION_EXTRACT)

@@ -30,7 +30,7 @@ FILE_QUARANTINE = Table(
     "quarantine_files",
     {
         "id_descarga": "bigint",
-        "line_no": "int",
+        "line_no": "bigint",
         "dataset": "int",
         "line": "string",
         "reason": "string",
@@ -48,13 +48,13 @@ def quarantine_files(warehouse: Warehouse, parsed: DataFrame) -> int:
 
 
 def lines_of_downloads(
-    warehouse: Warehouse, feed: Feed, downloads: DataFrame, *, strict: bool = False
+    warehouse: Warehouse, feed: Feed, split: DataFrame, *, strict: bool = False
 ) -> DataFrame:
-    """Parse raw downloads into lines for ``load_feed``, and quarantine what cannot be read.
+    """Parse split downloads or files into lines for ``load_feed``, and quarantine the unreadable.
 
     Fails if no line at all can be read or, with ``strict``, if any file or line cannot.
     """
-    parsed = _parsed(feed, downloads)
+    parsed = _parsed(split)
     quarantine_files(warehouse, parsed)
     n_sound, n_unreadable, n_files = parsed.agg(
         F.count_if(F.isnull("reason")), F.count("reason"), F.count_if(F.col("line_no") == 0)
@@ -75,7 +75,7 @@ def load_files(
 ) -> DataFrame:
     """Load the feed's raw CSV downloads, and return the appended rows with their download."""
     _require_no_breakdown(feed)
-    parsed = _parsed(feed, downloads)
+    parsed = _parsed(csv_feed.split_downloads(downloads.where(F.col("dataset") == feed.dataset)))
     offered = screening.offered_lines(feed, parsed.where(F.isnull("reason")))
     judged = csv_feed.also_require(offered, screening.line_rules(feed, known.years))
     unreadable = parsed.where(F.isnotnull("reason"))
@@ -112,9 +112,8 @@ def load_whole_downloads(
     )
 
 
-def _parsed(feed: Feed, downloads: DataFrame) -> DataFrame:
-    of_feed = downloads.where(F.col("dataset") == feed.dataset)
-    return materialise(csv_feed.parse_downloads(of_feed), "parsed-lines")
+def _parsed(split: DataFrame) -> DataFrame:
+    return materialise(csv_feed.parse_lines(split), "parsed-lines")
 
 
 def _offers(feed: Feed, lines: DataFrame, stored: DataFrame, known: KnownKeys) -> DataFrame:

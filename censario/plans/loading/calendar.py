@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from censario.functions.dates import days_of_year, in_years
 from censario.model.tables import CALENDAR, MONTHS
 from censario.model.vocabulary import CALENDAR_YEARS, MONTH_NAMES
+from censario.sources.inputs import Inputs
 from censario.sources.warehouse import Warehouse
 
 # A feed year outside this range is taken to be mistyped.
@@ -38,6 +39,12 @@ def calendar_days(spark: SparkSession, years: range = CALENDAR_YEARS) -> DataFra
     return days_of(numbers.select(F.col("id").cast("int").alias("anio")))
 
 
+def calendar_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A warehouse's own calendar, or the standard one for a folder that has none."""
+    inputs = Inputs(spark, data_dir)
+    return inputs.read(CALENDAR) if inputs.has(CALENDAR) else calendar_days(spark)
+
+
 def extend_calendar(warehouse: Warehouse, lines: DataFrame) -> int:
     """Add the missing days of every plausible year that the lines mention."""
     years = lines.where(in_years("tempo", PLAUSIBLE_YEARS)).select(F.col("tempo").alias("anio"))

@@ -1,5 +1,6 @@
 """Change what the insert-only load leaves alone: late labels, revised figures and bad years."""
 
+from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ def backfill_labels(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> int:
     """
     stored = warehouse.read(feed.fact)
     years = [row[0] for row in stored.select(F.year("id_fecha")).distinct().collect()]
-    valid = screening.valid_lines(feed, screening.mark_missing(feed, lines), years)
+    valid = _valid_under_any_label(feed, screening.mark_missing(feed, lines), years)
     rows = screening.with_fact_keys(screening.pivot_sexes(feed, valid))
     rows = rows.join(stored.select(*SLICE).distinct(), list(SLICE), "left_semi")
     return warehouse.insert_ignore(feed.fact, screening.with_member_ids(warehouse, feed, rows))
@@ -35,9 +36,8 @@ def reload_year(
     """Replace one year of a fact with what the feed says now. No other year's file is touched."""
     if year not in known.years:
         raise ValueError(f"{year} is not in the calendar")
-    offered = screening.offered_lines(feed, lines)
-    rows = screening.fact_rows(feed, offered, replace(known, years=[year]))
-    warehouse.replace_year(feed.fact, year, screening.with_member_ids(warehouse, feed, rows))
+    valid = _valid_under_any_label(feed, screening.offered_lines(feed, lines), [year])
+    warehouse.replace_year(feed.fact, year, _fact_rows(warehouse, feed, valid, known))
 
 
 def merge_revisions(warehouse: Warehouse, feed: Feed, lines: DataFrame, known: KnownKeys) -> int:
@@ -45,9 +45,19 @@ def merge_revisions(warehouse: Warehouse, feed: Feed, lines: DataFrame, known: K
 
     Only real counts are merged, so a value that was withheld later never erases a stored figure.
     """
-    counts = screening.valid_lines(feed, lines, known.years).where(is_count("dato_n"))
+    counts = _valid_under_any_label(feed, lines, known.years).where(is_count("dato_n"))
     newest = last_per_key(counts, feed.cell, LINE_ORDER, ["dato_n"])
-    rows = screening.with_member_ids(warehouse, feed, screening.fact_rows(feed, newest, known))
+    rows = _fact_rows(warehouse, feed, newest, known)
     dates = screening.offered_dates(lines, known)
     merged = fill_from_stored(rows, warehouse.read_dates(feed.fact, dates), feed.fact.key)
     return warehouse.upsert(feed.fact, dates, merged)
+
+
+def _valid_under_any_label(feed: Feed, lines: DataFrame, years: Collection[int]) -> DataFrame:
+    """A correction adds no label, so the rules for new ones do not apply: being stored decides."""
+    return screening.valid_lines(replace(feed, breakdown=None), lines, years)
+
+
+def _fact_rows(warehouse: Warehouse, feed: Feed, valid: DataFrame, known: KnownKeys) -> DataFrame:
+    rows = screening.with_fact_keys(known.of_known_places(screening.pivot_sexes(feed, valid)))
+    return screening.with_member_ids(warehouse, feed, rows)

@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 
 from censario.model.feeds import Feed
 from censario.model.tables import SLICE, Table
-from censario.operators.matching import unseen
+from censario.operators.constraints import all_hold
+from censario.operators.matching import flag_new, unseen
+from censario.operators.reshape import pivoted_means
+from censario.operators.skew import broadcast_if_few
 from censario.plans.loading import screening
 from censario.plans.loading.dimensions import sync_dimension
-from censario.plans.loading.screening import InvalidLines, KnownKeys
+from censario.plans.loading.screening import InvalidLines, KnownKeys, label_rules
+from censario.plans.loading.summary import FeedSummary, summarise
+from censario.session import concurrently
 from censario.sources.warehouse import Warehouse
 from censario.storage import materialise
 
@@ -38,6 +43,7 @@ def load_feed(
     *,
     strict: bool = False,
     years_per_commit: int | None = None,
+    n_commits: int = 1,
     on_commit: Callable[[Table], None] = lambda table: None,
 ) -> LoadReport:
     """Store the feed's new labels, quarantine its invalid lines and append its unseen slices.
@@ -46,29 +52,39 @@ def load_feed(
     works out what to add from what is stored, so a load that was stopped is simply run again.
 
     With ``strict``, any invalid line fails the load before a fact row is written. A long backfill
-    can commit ``years_per_commit`` years at a time, so that a stop loses only the part in progress.
-    ``on_commit`` is told each time the dimension or the fact has been written, and may raise to
-    stop the load there.
+    can commit ``years_per_commit`` years at a time, and these in ``n_commits`` parts of whole
+    slices, so that a stop loses only the part in progress. ``on_commit`` is told each time the
+    dimension or the fact has been written, and may raise to stop the load there.
+
+    The feed is read at most twice, and only once if it has no invalid line and no new label.
     """
+    warehouse.create(screening.quarantine_of(feed))
+    means = pivoted_means("sexo", feed.fact.measures, "value")
+    summary = summarise(feed, screening.offered_lines(feed, lines), known, means)
+    noted = None
     if feed.breakdown:
-        sync_dimension(warehouse, feed, lines)
+        noted = _store_new_labels(warehouse, feed, summary)
         on_commit(feed.breakdown.dimension)
 
-    offered = screening.offered_lines(feed, lines)
-    quarantined = screening.quarantine(warehouse, feed, offered, known)
-    if strict and not screening.rejected_lines(feed, offered, known).isEmpty():
-        raise InvalidLines(f"some lines are invalid; see {screening.quarantine_of(feed).name}")
-
-    dates = screening.offered_dates(offered, known)
-    stored = warehouse.read_dates(feed.fact, dates).select(*SLICE)
-    rows = screening.fact_rows(feed, offered, known)
-    new_rows = unseen(rows, stored.distinct() if feed.breakdown else stored, SLICE)
-    new_rows = screening.with_member_ids(warehouse, feed, new_rows)
-    appended = 0
-    for part in _instalments(new_rows, dates, years_per_commit):
-        appended += warehouse.append(feed.fact, part)
-        on_commit(feed.fact)
-
+    def set_aside() -> int:
+        if not summary.n_rejected:
+            return 0
+        return screening.quarantine(warehouse, feed, noted or summary.judged_lines())
+
+    def append() -> int:
+        if strict and summary.n_rejected:
+            raise InvalidLines(f"some lines are invalid; see {screening.quarantine_of(feed).name}")
+        stored = warehouse.read_dates(feed.fact, summary.dates).select(*SLICE)
+        rows = unseen(summary.fact_rows(), stored.distinct() if feed.breakdown else stored, SLICE)
+        rows = screening.with_member_ids(warehouse, feed, rows)
+        n_rows = 0
+        for years in _by_years(rows, summary.dates, years_per_commit):
+            for part in _by_slices(years, n_commits):
+                n_rows += warehouse.append(feed.fact, part)
+                on_commit(feed.fact)
+        return n_rows
+
+    appended, quarantined = concurrently(warehouse.spark, append, set_aside)
     report = LoadReport(feed.name, appended, quarantined)
     log.info("%s", report)
     return report
@@ -84,8 +100,36 @@ def release_quarantine(warehouse: Warehouse, feed: Feed, known: KnownKeys) -> Lo
     return load_feed(warehouse, feed, warehouse.read(table).drop("reason"), known)
 
 
-def _instalments(rows: DataFrame, dates: Sequence[dt.date], size: int | None) -> list[DataFrame]:
-    if size is None or len(dates) <= size:
+def _store_new_labels(warehouse: Warehouse, feed: Feed, summary: FeedSummary) -> DataFrame | None:
+    """Add the unseen labels to their dimension, if there are any, and return the lines it read.
+
+    Labels are numbered in the order of their first lines. The pass that fetches those also keeps
+    the rejected lines, so that the quarantine needs no pass of its own.
+    """
+    label, dimension = feed.breakdown.column, feed.breakdown.dimension
+    stored = warehouse.read(dimension).withColumnRenamed(dimension.label, label)
+    valid = screening.in_period(feed, summary.rows).where(all_hold(label_rules(feed.breakdown)))
+    arrivals = valid.groupBy(label).agg(F.min("recibido").alias("recibido"))
+    arrivals = broadcast_if_few(unseen(arrivals, stored, [label]))
+    if arrivals.isEmpty():
+        return None
+    lines = flag_new(summary.judged_lines(), arrivals, [label, "recibido"], "is_later")
+    noted = materialise(lines.where(F.isnotnull("reason") | ~F.col("is_later")), "noted-lines")
+    sync_dimension(warehouse, feed, noted)
+    return noted
+
+
+def _by_years(rows: DataFrame, dates: Sequence[dt.date], size: int | None) -> list[DataFrame]:
+    if size is None:
+        return [rows]
+    return [rows.where(F.col("id_fecha").isin(*part)) for part in batched(dates, size)]
+
+
+def _by_slices(rows: DataFrame, n_parts: int) -> list[DataFrame]:
+    """Parts with about as many slices each, however few years there are."""
+    if n_parts == 1:
         return [rows]
-    staged = materialise(rows, "new-rows")
-    return [staged.where(F.col("id_fecha").isin(*part)) for part in batched(dates, size)]
+    slices = rows.select(*SLICE).distinct().repartitionByRange(n_parts, *SLICE)
+    slices = materialise(slices.withColumn("part", F.spark_partition_id()), "instalments")
+    parts = (slices.where(F.col("part") == number) for number in range(n_parts))
+    return [rows.join(part, list(SLICE), "left_semi") for part in parts]

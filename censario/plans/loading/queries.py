@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from censario.model import feeds, tables
 from censario.model.feeds import Feed
-from censario.model.tables import SLICE, Table
+from censario.model.tables import SLICE, Fact, Table
 from censario.operators.matching import flag_new, unseen, with_outcome
 from censario.operators.reporting import star_join
 from censario.operators.reshape import union_all, union_tagged
 from censario.plans.loading import by_download, corrections, dimensions, preview, runner, setup
 from censario.plans.loading.calendar import calendar_days, extend_calendar
 from censario.plans.loading.facts import load_feed, release_quarantine
+from censario.plans.loading.holdings import district_report, yearly_holdings
 from censario.plans.loading.screening import KnownKeys, quarantine_of
+from censario.plans.loading.variants import merge_variants
 from censario.sources.inputs import Inputs
+from censario.sources.restored import RestoredWarehouse
 from censario.sources.warehouse import Warehouse, working_copy
 from censario.storage import materialise
 
@@ -91,16 +94,26 @@ def run_all_loads(spark: SparkSession, data_dir: str, location: str | None = Non
     """Set up a warehouse, load all five feeds, and give each fact's yearly control totals."""
     inputs = Inputs(spark, data_dir)
     warehouse = Warehouse(spark, location) if location else Warehouse.scratch(spark)
-    runner.run_loads(warehouse, inputs.read(tables.MUNICIPALITIES), inputs.lines)
-    return runner.yearly_holdings(warehouse)
+    runner.run_loads(warehouse, inputs.read(tables.GAZETTEER), inputs.lines)
+    return yearly_holdings(warehouse)
 
 
-def resume_stopped_load(
-    spark: SparkSession, data_dir: str, years_per_commit: int = 12
+def report_loaded_warehouse(
+    spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
+    """Load population, births and deaths, then report each district's years from the warehouse."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = Warehouse(spark, location) if location else Warehouse.scratch(spark)
+    loaded = (feeds.POPULATION_FEED, feeds.BIRTHS_FEED, feeds.DEATHS_FEED)
+    setup.take_over(warehouse, {feed.fact: inputs.read(feed.fact) for feed in loaded})
+    runner.run_loads(warehouse, inputs.read(tables.GAZETTEER), inputs.lines, feeds=loaded)
+    return district_report(warehouse)
+
+
+def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the age fact from a load that is stopped twice and restarted each time.
 
-    The first run stops once the dimension is stored, and the second after its first fact commit.
+    The first run stops once the dimension is stored, and the second with half of the slices stored.
     """
     inputs, feed = Inputs(spark, data_dir), feeds.AGE_FEED
     lines, known = inputs.lines(feed), _known_keys(inputs)
@@ -108,11 +121,10 @@ def resume_stopped_load(
     warehouse.create(feed.fact, tables.AGE_GROUPS)
     for table in (tables.AGE_GROUPS, feed.fact):
         with suppress(_Stopped):
-            stop = _stop_after(table)
-            load_feed(
-                warehouse, feed, lines, known, years_per_commit=years_per_commit, on_commit=stop
-            )
-    load_feed(warehouse, feed, lines, known)
+            load_feed(warehouse, feed, lines, known, n_commits=2, on_commit=_stop_after(table))
+    resumed = load_feed(warehouse, feed, lines, known)
+    if not resumed.appended and warehouse.read(feed.fact).select(*SLICE).distinct().count() > 1:
+        raise RuntimeError("the drill stopped only after the whole fact was written")
     return _labelled(warehouse, feed)
 
 
@@ -225,6 +237,24 @@ def upsert_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_outcome(warehouse.read(feed.fact), given, feed.fact.key)
 
 
+def merge_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The restored age and birthplace facts after merging members that differ only in spelling."""
+    restored = RestoredWarehouse(Inputs(spark, data_dir))
+    facts = {feed.breakdown.name: feed.fact for feed in feeds.FEEDS if feed.breakdown}
+    repaired = [table for fact in facts.values() for table in (fact, fact.breakdown)]
+    warehouse = working_copy(spark, {table: restored.read(table) for table in repaired})
+    for _ in range(2):
+        for fact in facts.values():
+            merge_variants(warehouse, fact)
+
+    def with_members(fact: Fact) -> DataFrame:
+        members = warehouse.read(fact.breakdown).toDF("member_id", "label")
+        rows = warehouse.read(fact).withColumnRenamed(fact.breakdown.id, "member_id")
+        return star_join(rows, members).select(*SLICE, *members.columns, *fact.measures.values())
+
+    return union_tagged("dimension", {name: with_members(fact) for name, fact in facts.items()})
+
+
 class _Stopped(Exception):
     """Ends a load on purpose."""
 

@@ -3,12 +3,9 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from censario.model.feeds import FEEDS, Feed
-from censario.model.tables import FACTS, Fact
 from censario.model.vocabulary import CALENDAR_YEARS
-from censario.operators.reshape import union_tagged
 from censario.plans.loading.facts import LoadReport, load_feed
 from censario.plans.loading.screening import KnownKeys
 from censario.plans.loading.setup import set_up
@@ -50,19 +47,3 @@ def run_loads(
             skipped = [later.name for later in feeds[position + 1 :]]
             raise LoadFailed(reports, feed.name, skipped) from error
     return reports
-
-
-def yearly_holdings(warehouse: Warehouse) -> DataFrame:
-    """Control totals: the rows of each fact and year, and the sums of their measures as stored."""
-    return union_tagged(
-        "fact_table", {fact.name: _holdings(fact, warehouse.read(fact)) for fact in FACTS}
-    )
-
-
-def _holdings(fact: Fact, rows: DataFrame) -> DataFrame:
-    return rows.groupBy(F.year("id_fecha").alias("anio")).agg(
-        F.count("*").alias("n_rows"),
-        F.sum(fact.total).alias("sum_total"),
-        F.sum("hombres").alias("sum_hombres"),
-        F.sum("mujeres").alias("sum_mujeres"),
-    )

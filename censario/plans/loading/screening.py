@@ -56,11 +56,15 @@ class KnownKeys:
         The unknown codes are found first, from the code column alone. There are far fewer of them
         than municipalities, so the lines can be marked where they lie instead of being shuffled.
         """
-        key = ["cod_espazo"]
-        unknown = broadcast_if_few(unseen(lines.select(*key).distinct(), self.codes, key))
-        flagged = flag_new(lines, unknown, key, "_is_known")
-        reason = F.coalesce("reason", F.when(~F.col("_is_known"), "unknown_municipality"))
-        return flagged.withColumn("reason", reason).drop("_is_known")
+        codes = lines.select("cod_espazo").distinct()
+        return reject_codes(lines, unseen(codes, self.codes, ["cod_espazo"]))
+
+
+def reject_codes(lines: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Give a ``reason`` to the lines that have none yet and name one of the ``unknown`` codes."""
+    flagged = flag_new(lines, broadcast_if_few(unknown), ["cod_espazo"], "_is_known")
+    reason = F.coalesce("reason", F.when(~F.col("_is_known"), "unknown_municipality"))
+    return flagged.withColumn("reason", reason).drop("_is_known")
 
 
 def in_period(feed: Feed, lines: DataFrame) -> DataFrame:
@@ -119,15 +123,14 @@ def quarantine_of(feed: Feed) -> Table:
     return Table(f"quarantine_{feed.name}", {**feed.table.types, "reason": "string"})
 
 
-def quarantine(warehouse: Warehouse, feed: Feed, offered: DataFrame, known: KnownKeys) -> int:
-    """Store the rejected lines that are not in the quarantine yet, and return their number.
+def quarantine(warehouse: Warehouse, feed: Feed, judged: DataFrame) -> int:
+    """Store the lines with a ``reason`` that are not in the quarantine yet; return their number.
 
     A repeated line is kept as often as it came, since repeats count if it is loaded after all.
     """
     table = quarantine_of(feed)
-    warehouse.create(table)
     held = warehouse.read(table).select("id_fila").distinct()
-    new = join_summary(rejected_lines(feed, offered, known), held, ["id_fila"], "left_anti")
+    new = join_summary(judged.where(F.isnotnull("reason")), held, ["id_fila"], "left_anti")
     # Every scan task finds a few, so they are gathered into fewer files.
     return warehouse.append(table, new.hint("rebalance"))
 
@@ -137,6 +140,13 @@ def valid_lines(feed: Feed, offered: DataFrame, years: Collection[int]) -> DataF
     return offered.where(all_hold(line_rules(feed, years)))
 
 
+def latest_valid_year(feed: Feed, offered: DataFrame, known: KnownKeys) -> int | None:
+    """The greatest year that the lines would load. As a value, it can be pushed into scans."""
+    by_code = valid_lines(feed, offered, known.years).groupBy("cod_espazo")
+    latest = known.of_known_places(by_code.agg(F.max("tempo").alias("tempo")))
+    return latest.agg(F.max("tempo")).first()[0]
+
+
 def pivot_sexes(feed: Feed, valid: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One row per year, code, label and value of ``per``, with a measure for each sex.
 

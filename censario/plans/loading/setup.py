@@ -1,16 +1,36 @@
 """Create the star schema and fill the dimensions that no feed supplies."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from censario.model.tables import CALENDAR, MONTHS, MUNICIPALITIES, STAR_SCHEMA
+from censario.model.tables import (
+    CALENDAR,
+    GAZETTEER,
+    MONTHS,
+    MUNICIPALITIES,
+    SLICE,
+    STAR_SCHEMA,
+    Fact,
+    Table,
+)
 from censario.model.vocabulary import CALENDAR_YEARS
 from censario.operators.matching import unseen
-from censario.operators.reshape import union_tagged
+from censario.operators.reshape import union_all, union_tagged
 from censario.plans.loading.calendar import calendar_days, months
 from censario.plans.quality.audit import broken_constraints
+from censario.session import concurrently
 from censario.sources.warehouse import Warehouse
 
+# The slices that a warehouse took over from an older one, as opposed to those it loaded itself.
+OPENING_SLICES = Table(
+    "opening_slices",
+    {"fact_table": "string", "id_fecha": "date", "id_municipio": "bigint"},
+    key=("fact_table", *SLICE),
+)
+
 
 class InvalidMunicipalities(ValueError):
     """The supplied municipalities do not fit the dimension."""
@@ -20,16 +40,25 @@ def set_up(warehouse: Warehouse, municipalities: DataFrame, years: range = CALEN
     """Create absent tables and store the months, days and municipalities that they lack.
 
     Nothing stored is changed, so this is safe to run before every load. Returns the rows added.
+    Districts and provinces are stored with the municipalities that have them, for the reports.
     """
     warehouse.create(*STAR_SCHEMA)
     seeds = {
         MONTHS: months(warehouse.spark),
         CALENDAR: calendar_days(warehouse.spark, years),
-        MUNICIPALITIES: municipalities,
+        GAZETTEER: union_all([municipalities, warehouse.read(GAZETTEER).limit(0)]),
     }
     return sum(warehouse.insert_ignore(table, rows) for table, rows in seeds.items())
 
 
+def take_over(warehouse: Warehouse, facts: Mapping[Fact, DataFrame]) -> None:
+    """Store the fact rows of an older warehouse that this one lacks, and record their slices."""
+    warehouse.create(OPENING_SLICES, *facts)
+    slices = {fact.name: rows.select(*SLICE).distinct() for fact, rows in facts.items()}
+    contents = {OPENING_SLICES: union_tagged("fact_table", slices), **facts}
+    concurrently(warehouse.spark, *(partial(warehouse.insert_ignore, *c) for c in contents.items()))
+
+
 def check_municipalities(warehouse: Warehouse, municipalities: DataFrame) -> None:
     """Fail if storing the new ones among ``municipalities`` would break a constraint."""
     warehouse.create(MUNICIPALITIES)
@@ -40,7 +69,11 @@ def check_municipalities(warehouse: Warehouse, municipalities: DataFrame) -> Non
 
 
 def describe(warehouse: Warehouse) -> DataFrame:
-    """Every column of the star schema as SQL clients see it, with its table's row count."""
+    """Every column that the catalog declares for the star schema, with its table's row count.
+
+    Positions are those of the model. A SQL client sees a fact's date last, as it partitions the
+    fact.
+    """
     return union_tagged(
         "table_name",
         {table.name: _columns(warehouse.read_declared(table)) for table in STAR_SCHEMA},

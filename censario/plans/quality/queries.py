@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from censario.model import feeds, tables
 from censario.model.feeds import Feed
 from censario.operators.reshape import union_tagged
-from censario.plans.loading.calendar import calendar_days
+from censario.plans.loading.calendar import calendar_of
 from censario.plans.loading.screening import KnownKeys
-from censario.plans.quality import audit, feed_checks, profiles, reconciliation
+from censario.plans.quality import audit, comparison, feed_checks, profiles, reconciliation
 from censario.sources.inputs import Inputs
+from censario.sources.restored import RestoredWarehouse
 
 STORED_FACTS = (tables.POPULATION, tables.BIRTHS, tables.DEATHS, tables.POPULATION_BY_AGE)
 
@@ -28,7 +29,14 @@ def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     stored = (tables.MUNICIPALITIES, tables.AGE_GROUPS, *STORED_FACTS)
     rows = {table: inputs.read(table) for table in stored}
-    return audit.audit_tables({tables.CALENDAR: calendar_days(spark), **rows})
+    return audit.audit_tables({tables.CALENDAR: calendar_of(spark, data_dir), **rows})
+
+
+def compare_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows in which the restored warehouse differs from the stored one, by band label."""
+    inputs = Inputs(spark, data_dir)
+    found = comparison.differences(inputs.read, RestoredWarehouse(inputs).read, STORED_FACTS)
+    return found.withColumnRenamed("label", tables.AGE_GROUPS.label)
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from censario.functions.ages import N_BANDS, band_index, is_complete
 from censario.functions.dates import is_first_of_year
 from censario.functions.measures import is_count, known, to_measure
 from censario.model.feeds import AGE, FEED_SLICE, LINE_ORDER
-from censario.model.tables import AGE_GROUPS, BIRTHS, DEATHS, POPULATION, SLICE, Fact
+from censario.model.tables import AGE_GROUPS, BIRTHS, DEATHS, POPULATION, SLICE, Dimension, Fact
 from censario.model.vocabulary import AGE_BANDS, TOTAL
 from censario.operators.constraints import all_present
 from censario.operators.reshape import last_per_key, per_number, union_all
@@ -29,6 +29,12 @@ def code_name_pairs(lines: DataFrame, municipalities: DataFrame) -> DataFrame:
     return pairs.groupBy("cod_espazo", "nombre").agg(F.bool_or("is_stored").alias("is_stored"))
 
 
+def member_labels(dimension: Dimension, rows: DataFrame) -> DataFrame:
+    """The first ``label`` of each id that has one, from a dimension whose rows may be repeated."""
+    labelled = rows.where(all_present(dimension.columns))
+    return labelled.groupBy(dimension.id).agg(F.min(dimension.label).alias("label"))
+
+
 def latest_year(fact: DataFrame) -> Column:
     """The greatest year of a fact, as a subquery that prunes the partitions of a stored table."""
     return fact.agg(F.year(F.max("id_fecha"))).scalar()

@@ -1,7 +1,9 @@
 """The Spark session used by the command line. Library functions work with any session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -26,3 +28,13 @@ def build_session(
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in the application's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Submit independent actions at once, so that each can use the cores that the others leave.
+
+    All are waited for, also if one fails.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -7,12 +7,16 @@ expressions, and works on batches and streams alike.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from censario.functions.text import csv_fields, plain_decimal, whole_number
 from censario.model.feeds import FEEDS, HEADERS, Feed
 from censario.operators.constraints import first_broken
+from censario.operators.reshape import union_all
+from censario.operators.skew import broadcast_if_few
+from censario.storage import materialise
 
 ENCODING = "ISO-8859-1"
 
@@ -25,19 +29,48 @@ FIELDS = (*HEADERS, "label")
 _DOWNLOAD = ("id_descarga", "dataset", "recibido")
 
 
-def read_download_files(spark: SparkSession, path: str, dataset: int) -> DataFrame:
-    """The CSV files of one dataset under ``path`` as downloads, identified by name and time.
+def split_files(spark: SparkSession, path: str, dataset: int) -> DataFrame:
+    """Rows like those of ``split_downloads``, from the CSV files of one dataset under ``path``.
 
-    Spark passes over files of no bytes, so those give no download.
+    A file is a download, identified by its name and time. It is read in blocks, so a large one is
+    parsed by many tasks. A first pass finds the headers and counts the lines of each block, so
+    that ``line_no`` is a line's distance from the header, empty lines included.
     """
-    files = spark.read.format("binaryFile").load(path)
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("id_descarga"),
+    text = spark.read.text(path, lineSep="\n")
+    decoded = F.decode(F.col("value").cast("binary"), ENCODING)
+    # Ids rise by one within a block, and both passes give a line the same.
+    lines = text.select(
+        _without_empty_host(F.col("_metadata.file_path")).alias("url"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"),
+        F.regexp_replace(decoded, r"\r\z", "").alias("line"),
+    )
+    blocks = lines.groupBy("url", "modified", "block").agg(
+        F.min("id").alias("first_id"),
+        F.count("*").alias("n_lines"),
+        F.min_by("line", "id").alias("header"),
+    )
+    before = F.sum("n_lines").over(Window.partitionBy("url").orderBy("block")) - F.col("n_lines")
+    blocks = materialise(blocks.withColumn("shift", before - F.col("first_id")), "csv-blocks")
+
+    # A file of no bytes has no block, so the files themselves come from the listing.
+    listed = spark.createDataFrame(pa.table({"url": pa.array(text.inputFiles(), pa.string())}))
+    files = listed.select(_without_empty_host(F.col("url")).alias("url"))
+    files = files.join(blocks.where(F.col("block") == 0), "url", "left").select(
+        "url",
+        F.xxhash64("url", "modified").alias("id_descarga"),
         F.lit(dataset).alias("dataset"),
-        F.col("path").alias("url"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("recibido"),
-        F.col("content").alias("contenido"),
+        F.col("modified").cast("timestamp_ntz").alias("recibido"),
+        "header",
     )
+    files = _with_layout(files, F.col("header"), F.isnotnull("header"))
+    is_usable = F.col("status") == "ok"
+    layouts = blocks.select("url", "block", "shift").join(files.where(is_usable), "url")
+    records = lines.join(broadcast_if_few(layouts), ["url", "block"])
+    records = records.withColumn("line_no", F.col("id") + F.col("shift"))
+    records = records.where((F.col("line_no") > 0) & (F.col("line") != ""))
+    return _with_fields(union_all([records, files.where(~is_usable)]))
 
 
 def split_downloads(downloads: DataFrame) -> DataFrame:
@@ -47,28 +80,21 @@ def split_downloads(downloads: DataFrame) -> DataFrame:
     unclosed_quote or field_count for a malformed line. Other lines have ``FIELDS`` as text, null
     where the value is missing or the header lacks the column.
     """
-    files = _with_headers(_over_all_cores(downloads))
-    lines = files.select("*", F.posexplode_outer("records").alias("index", "line"))
-    fields = F.col("fields")
-    fits_header = F.size(fields) == F.col("n_columns")
-    flaw = first_broken({"unclosed_quote": fields.isNotNull(), "field_count": fits_header})
+    newline, body = F.lit("\n"), F.col("body")
+    text = F.replace(F.concat(F.decode("contenido", ENCODING), newline), F.lit("\r\n"), newline)
+    files = _compute_once(_over_all_cores(downloads), "body", F.split(text, newline))
+    files = _with_layout(files, F.get(body, 0), F.length("contenido") > 0)
+    records = F.array_remove(F.slice(body, 2, F.array_size(body)), "")
+    lines = files.select("*", F.posexplode_outer(records).alias("index", "line"))
+    return _with_fields(lines.withColumn("line_no", F.col("index").cast("bigint") + 1))
 
-    def text_of(field_no: int) -> Column:
-        text = F.get(fields, F.get("positions", field_no))
-        return F.when(fits_header & ~text.isin(*MISSING_TOKENS), text)
 
-    return _compute_once(lines, "fields", csv_fields("line")).select(
-        *_DOWNLOAD,
-        "status",
-        "missing_columns",
-        (F.col("index") + 1).alias("line_no"),
-        "line",
-        F.when(F.isnotnull("line"), flaw).alias("flaw"),
-        *(text_of(field_no).alias(name) for field_no, name in enumerate(FIELDS)),
-    )
+def parse_downloads(downloads: DataFrame, *, lenient_values: bool = False) -> DataFrame:
+    """``parse_lines`` of ``split_downloads``."""
+    return parse_lines(split_downloads(downloads), lenient_values=lenient_values)
 
 
-def parse_downloads(downloads: DataFrame, *, lenient_values: bool = False) -> DataFrame:
+def parse_lines(split: DataFrame, *, lenient_values: bool = False) -> DataFrame:
     """Typed lines, each with the ``reason`` why it is unusable, or null if it is sound.
 
     A file that is empty or lacks a required column gives a single row that says so. With
@@ -76,9 +102,7 @@ def parse_downloads(downloads: DataFrame, *, lenient_values: bool = False) -> Da
     """
     skipped = F.col("status") != "ok"
     is_first = F.coalesce("line_no", F.lit(1)) == 1
-    rows = split_downloads(downloads).where(
-        F.when(skipped, is_first).otherwise(F.col("line").isNotNull())
-    )
+    rows = split.where(F.when(skipped, is_first).otherwise(F.col("line").isNotNull()))
     numbers = {
         "tempo": whole_number("tempo", "int"),
         "cod_espazo": whole_number("cod_espazo", "bigint"),
@@ -118,36 +142,58 @@ def as_feed_lines(feed: Feed, parsed: DataFrame) -> DataFrame:
     return lines.withColumns(derived).select(*feed.table.columns)
 
 
-def _with_headers(downloads: DataFrame) -> DataFrame:
-    """Per file: its status, where its header puts each field, and its non-empty records."""
+def _with_layout(files: DataFrame, header: Column, has_bytes: Column) -> DataFrame:
+    """Add each file's status, and where its header puts each field."""
     label_header = F.coalesce(
         *(F.when(F.col("dataset") == f.dataset, f.breakdown.header) for f in FEEDS if f.breakdown)
     )
-    headers = {name: F.lit(header) for name, header in HEADERS.items()} | {"label": label_header}
+    headers = {name: F.lit(text) for name, text in HEADERS.items()} | {"label": label_header}
 
-    newline, body = F.lit("\n"), F.col("body")
-    text = F.replace(F.concat(F.decode("contenido", ENCODING), newline), F.lit("\r\n"), newline)
-    files = _compute_once(downloads, "body", F.split(text, newline))
     # A header that was cut off inside a quoted name still has the names before that one.
-    readings = [csv_fields(F.concat(F.get(body, 0), F.lit(ending))) for ending in ("", '"')]
+    readings = [csv_fields(F.concat(header, F.lit(ending))) for ending in ("", '"')]
     files = files.withColumn("names", F.coalesce(*readings, F.array()))
     lacking = F.array_except(F.array_compact(F.array(*headers.values())), "names")
-    status = first_broken({"empty": F.length("contenido") > 0, "bad_header": F.size(lacking) == 0})
+    status = first_broken({"empty": has_bytes, "bad_header": F.size(lacking) == 0})
     positions = [F.array_position("names", headers[name]).cast("int") - 1 for name in FIELDS]
-    return files.select(
+    layout = {
+        "status": F.coalesce(status, F.lit("ok")),
+        "missing_columns": F.when(status == "bad_header", F.array_join(lacking, ",")),
+        "n_columns": F.size("names"),
+        "positions": F.array(*positions),
+    }
+    return files.withColumns(layout).drop("header", "names")
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Split each ``line`` and bind its fields by the layout of its file."""
+    fields = F.col("fields")
+    fits_header = F.size(fields) == F.col("n_columns")
+    flaw = first_broken({"unclosed_quote": fields.isNotNull(), "field_count": fits_header})
+
+    def text_of(field_no: int) -> Column:
+        text = F.get(fields, F.get("positions", field_no))
+        return F.when(fits_header & ~text.isin(*MISSING_TOKENS), text)
+
+    return _compute_once(lines, "fields", csv_fields("line")).select(
         *_DOWNLOAD,
-        F.coalesce(status, F.lit("ok")).alias("status"),
-        F.when(status == "bad_header", F.array_join(lacking, ",")).alias("missing_columns"),
-        F.size("names").alias("n_columns"),
-        F.array(*positions).alias("positions"),
-        F.array_remove(F.slice(body, 2, F.array_size(body)), "").alias("records"),
+        "status",
+        "missing_columns",
+        "line_no",
+        "line",
+        F.when(F.isnotnull("line"), flaw).alias("flaw"),
+        *(text_of(field_no).alias(name) for field_no, name in enumerate(FIELDS)),
     )
 
 
+def _without_empty_host(url: Column) -> Column:
+    """Spark writes the address of one local file both as ``file:/a`` and as ``file:///a``."""
+    return F.replace(url, F.lit(":///"), F.lit(":/"))
+
+
 def _over_all_cores(downloads: DataFrame) -> DataFrame:
     """Bodies compress well and parse slowly, so a small input would keep too few tasks busy."""
     cores = downloads.sparkSession.sparkContext.defaultParallelism
-    if downloads.isStreaming or downloads.rdd.getNumPartitions() < cores:
+    if not downloads.isStreaming and downloads.rdd.getNumPartitions() < cores:
         return downloads.repartition(cores, "id_descarga")
     return downloads
 

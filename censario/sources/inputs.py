@@ -1,12 +1,14 @@
-"""The input folder: landed feeds, raw downloads and the stored tables, each as ``NAME.parquet``."""
+"""What a job reads: a folder that holds each table as ``NAME.parquet``, or a warehouse."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from censario.model.feeds import FEEDS, Feed
 from censario.model.tables import Table
+from censario.sources.warehouse import Warehouse, read_parquet
+from censario.storage import exists
 
 
 class MissingColumns(ValueError):
@@ -15,17 +17,21 @@ class MissingColumns(ValueError):
 
 @dataclass(frozen=True)
 class Inputs:
-    """A read-only folder of input tables."""
+    """A read-only folder of tables, or several, of which the first to have a table supplies it."""
 
     spark: SparkSession
-    folder: str
+    folder: str | Sequence[str]
+
+    def has(self, table: Table) -> bool:
+        return any(exists(self.spark, path) for path, _ in self._places(table))
 
     def read(self, table: Table) -> DataFrame:
         """Read a table with its declared schema."""
-        path = f"{self.folder}/{table.name}.parquet"
+        places = self._places(table)
+        path, warehouse = next((p for p in places if exists(self.spark, p[0])), places[0])
         if table.is_external:
             require_columns(self.spark, path, table)
-        return read_parquet(self.spark, path, table)
+        return warehouse.read(table) if warehouse else read_parquet(self.spark, path, table)
 
     def lines(self, feed: Feed) -> DataFrame:
         """The landed lines of one feed."""
@@ -34,6 +40,14 @@ class Inputs:
     def lines_by_feed(self, feeds: Iterable[Feed] = FEEDS) -> dict[Feed, DataFrame]:
         return {feed: self.lines(feed) for feed in feeds}
 
+    def _places(self, table: Table) -> list[tuple[str, Warehouse | None]]:
+        """Each path that the table may have, with the warehouse that it would be part of."""
+        places = []
+        for folder in [self.folder] if isinstance(self.folder, str) else self.folder:
+            warehouse = Warehouse(self.spark, folder)
+            places += [(f"{folder}/{table.name}.parquet", None), (warehouse.path(table), warehouse)]
+        return places
+
 
 def require_columns(spark: SparkSession, path: str, table: Table) -> None:
     """Fail on an absent column. Spark would fill it with nulls, and a load would store them."""
@@ -42,12 +56,6 @@ def require_columns(spark: SparkSession, path: str, table: Table) -> None:
         raise MissingColumns(f"{path} lacks {', '.join(missing)}")
 
 
-def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """The table's columns in their declared order, also where some are partition folders."""
-    rows = spark.read.schema(table.ddl).parquet(path)
-    return rows if rows.columns == table.columns else rows.selectExpr(*table.columns)
-
-
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
     """Several tables of an input folder, in the order asked for."""
     return [Inputs(spark, folder).read(table) for table in tables]

@@ -6,15 +6,17 @@ import datetime as dt
 import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from censario.model.tables import Fact, Table
+from censario.model.tables import Dimension, Fact, Table
 from censario.operators.matching import unseen, with_outcome
-from censario.sources.inputs import read_parquet
+from censario.session import concurrently
+from censario.sources.swaps import Swap
 from censario.storage import full_address, list_folder, make_folder, materialise, scratch_path
 
 
@@ -56,15 +58,19 @@ class Warehouse:
                 self._declare(table)
 
     def read(self, table: Table) -> DataFrame:
-        return read_parquet(self.spark, self.path(table), table)
+        if table.partition_by:
+            return self._with_pending_swap(table, read_parquet(self.spark, self.path(table), table))
+        swap = Swap.pending(self.spark, self._journal(table))
+        return read_parquet(self.spark, swap.path if swap else self.path(table), table)
 
     def read_dates(self, fact: Fact, dates: Sequence[dt.date]) -> DataFrame:
         """Some partitions of a fact. The files of the others are not even listed."""
         path = self.path(fact)
-        stored = set(list_folder(self.spark, path))
-        folders = [f"{path}/{name}" for name in map(_partition, dates) if name in stored]
+        stored = set(self._dates_in(path))
+        folders = [f"{path}/{_partition(date)}" for date in dates if date in stored]
         reader = self.spark.read.schema(fact.ddl).option("basePath", path)
-        return reader.parquet(*folders).selectExpr(*fact.columns)
+        rows = reader.parquet(*folders).selectExpr(*fact.columns)
+        return self._with_pending_swap(fact, rows).where(_dated(dates))
 
     def read_declared(self, table: Table) -> DataFrame:
         """A table as the catalog declares it, with its partition columns moved back in front."""
@@ -73,6 +79,7 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Append rows, matching columns by name, and return how many there were."""
+        self._finish_swap(table)
         written = Observation()
         counted = _laid_out(table, rows).observe(written, F.count("*").alias("n_rows"))
         _writer(table, counted).mode("append").save(self.path(table))
@@ -88,40 +95,75 @@ class Warehouse:
 
         Only a date on which a stored row changes is rewritten. Others are appended to or left.
         """
+        self._finish_swap(fact)
         stored = self.read_dates(fact, dates)
-        rows = rows.where(F.col("id_fecha").isin(*dates)).select(*fact.columns)
+        rows = rows.where(_dated(dates)).select(*fact.columns)
         outcomes = with_outcome(rows, stored, fact.key)
         changes = materialise(outcomes.where(F.col("outcome") != "unchanged"), "changes")
         tally = changes.groupBy("id_fecha", "outcome").count().collect()
-        updated = {row.id_fecha for row in tally if row.outcome == "updated"}
-        rewritten = F.col("id_fecha").isin(list(updated))
+        updated = [row.id_fecha for row in tally if row.outcome == "updated"]
         if updated:
-            kept = unseen(stored.where(rewritten), changes, fact.key)
-            self._replace_dates(fact, kept.unionByName(changes.where(rewritten).drop("outcome")))
+            kept = unseen(stored, changes, fact.key)
+            self.replace_dates(fact, updated, kept.unionByName(changes.drop("outcome")))
         if any(row.id_fecha not in updated for row in tally):
-            self.append(fact, changes.where(~rewritten))
+            self.append(fact, changes.where(~_dated(updated)))
         return sum(row["count"] for row in tally)
 
     def replace_year(self, fact: Fact, year: int, rows: DataFrame) -> None:
         """Make those of ``rows`` dated in ``year`` all that the fact holds of it."""
-        in_year = F.year("id_fecha") == year
-        rows = materialise(rows.where(in_year), "replacement")
-        emptied = unseen(_dates(self.read(fact).where(in_year)), _dates(rows), ["id_fecha"])
-        emptied_dates = [row.id_fecha for row in emptied.collect()]
-        self._replace_dates(fact, rows)
-        self._empty_dates(fact, emptied_dates)
-
-    def _replace_dates(self, fact: Fact, rows: DataFrame) -> None:
-        """Swap in the dates that ``rows`` cover, once every task has written its part."""
-        writer = _writer(fact, _laid_out(fact, rows)).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.path(fact))
-        self._refresh(fact)
-
-    def _empty_dates(self, fact: Fact, dates: Sequence[dt.date]) -> None:
+        rows = materialise(rows.where(F.year("id_fecha") == year), "replacement")
+        dates = {row.id_fecha for row in rows.select("id_fecha").distinct().collect()}
+        self._finish_swap(fact)
+        dates |= {date for date in self._dates_in(self.path(fact)) if date.year == year}
+        self.replace_dates(fact, sorted(dates), rows)
+
+    def replace_dates(self, fact: Fact, dates: Sequence[dt.date], rows: DataFrame) -> None:
+        """Make those of ``rows`` with one of ``dates`` all that the fact holds of these dates.
+
+        Wherever this is interrupted, ``read`` gives either all the old rows or all the new ones.
+        """
+        self._swap_in(fact, rows.where(_dated(dates)), dates)
+
+    def replace_members(self, dimension: Dimension, rows: DataFrame) -> None:
+        """Make ``rows`` all that the dimension holds, as safely as ``replace_dates`` does."""
+        self._swap_in(dimension, rows)
+
+    def _swap_in(self, table: Table, rows: DataFrame, dates: Sequence[dt.date] = ()) -> None:
+        self._finish_swap(table)
+        swap = Swap(self.spark, self._journal(table))
+        _writer(table, _laid_out(table, rows)).save(swap.path)
+        # A date that is left without rows is staged as an empty folder.
         for date in dates:
-            nothing = self.spark.createDataFrame([], fact.ddl).drop("id_fecha")
-            nothing.write.mode("overwrite").parquet(f"{self.path(fact)}/{_partition(date)}")
-            self._refresh(fact)
+            make_folder(self.spark, f"{swap.path}/{_partition(date)}")
+        swap.mark_ready()
+        self._finish_swap(table)
+
+    def _finish_swap(self, table: Table) -> None:
+        """Write the staged rows of a pending swap over the table's own. This can be repeated."""
+        if not (swap := Swap.pending(self.spark, self._journal(table))):
+            return
+        staged = read_parquet(self.spark, swap.path, table)
+        writer = _writer(table, _laid_out(table, staged))
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path(table))
+        for folder in map(_partition, self._dates_in(swap.path)):
+            if not list_folder(self.spark, f"{swap.path}/{folder}"):
+                nothing = staged.drop("id_fecha").limit(0)
+                nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{folder}")
+        self._refresh(table)
+        swap.mark_done()
+
+    def _with_pending_swap(self, table: Table, rows: DataFrame) -> DataFrame:
+        if not (swap := Swap.pending(self.spark, self._journal(table))):
+            return rows
+        staged = read_parquet(self.spark, swap.path, table)
+        return rows.where(~_dated(self._dates_in(swap.path))).unionByName(staged)
+
+    def _journal(self, table: Table) -> str:
+        return f"{self.location}/_swaps/{table.name}"
+
+    def _dates_in(self, path: str) -> list[dt.date]:
+        names = (name.partition("=") for name in list_folder(self.spark, path))
+        return [dt.date.fromisoformat(value) for column, _, value in names if column == "id_fecha"]
 
     def _catalog_name(self, table: Table) -> str:
         return f"`{self.schema}`.{table.name}"
@@ -148,12 +190,17 @@ class Warehouse:
             self.spark.catalog.refreshTable(self._catalog_name(table))
 
 
+def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """The table's columns in their declared order, also where some are partition folders."""
+    rows = spark.read.schema(table.ddl).parquet(path)
+    return rows if rows.columns == table.columns else rows.selectExpr(*table.columns)
+
+
 def working_copy(spark: SparkSession, stored: dict[Table, DataFrame]) -> Warehouse:
     """A scratch warehouse that starts with the given rows, for jobs whose input is read-only."""
     warehouse = Warehouse.scratch(spark)
     warehouse.create(*stored)
-    for table, rows in stored.items():
-        warehouse.append(table, rows)
+    concurrently(spark, *(partial(warehouse.append, *contents) for contents in stored.items()))
     return warehouse
 
 
@@ -184,5 +231,6 @@ def _partition(date: dt.date) -> str:
     return f"id_fecha={date}"
 
 
-def _dates(rows: DataFrame) -> DataFrame:
-    return rows.select("id_fecha").distinct()
+def _dated(dates: Sequence[dt.date]) -> Column:
+    listed = ", ".join(f"DATE '{date}'" for date in dates)
+    return F.expr(f"id_fecha IN ({listed})") if dates else F.lit(False)

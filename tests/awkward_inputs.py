@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 from censario.functions.measures import INT_MAX, INT_MIN
 from censario.model import feeds, tables
 from censario.model.vocabulary import AGE_BANDS, BIRTHPLACES, SEXES
+from censario.sources.restored import RESTORED_FACTS, RESTORED_LABELS
 
 ARROW_TYPES = {
     "int": pa.int32(),
@@ -38,6 +39,7 @@ PLACES = [
 ]
 CODES = [code for code, *_ in PLACES] + [90, 91, 92]
 AGE_GROUPS = [(3 * number + 2, label) for number, label in enumerate([*AGE_BANDS[::-1], "Total"])]
+AGE_GROUPS.append((1, "y" * 21))
 
 ODD_VALUES = {
     "tempo": [None, 0, -5, 24, 1899, 1900, 1999, 2001, 2026, 2100, 20240, INT_MAX, INT_MIN],
@@ -114,6 +116,13 @@ def write_empty_inputs(folder: Path) -> str:
 
 
 def _all_tables(rng: random.Random):
+    given = dict(_given_tables(rng))
+    yield from given.items()
+    yield RESTORED_LABELS, _restored_labels(rng)
+    yield RESTORED_FACTS, _restored_facts(rng, given)
+
+
+def _given_tables(rng: random.Random):
     yield tables.GAZETTEER, PLACES
     yield tables.AGE_GROUPS, AGE_GROUPS
     yield feeds.DOWNLOADS, _downloads(rng)
@@ -161,6 +170,28 @@ def _lines(rng: random.Random, feed: feeds.Feed, years, labels, oddness: float)
     return rows
 
 
+def _restored_labels(rng: random.Random) -> list[tuple]:
+    ids = [None, *range(12)]
+    members = AGE_GROUPS + [(rng.choice(ids), label) for label in ODD_VALUES["grupo_idade"] * 2]
+    names = (tables.AGE_GROUPS.name, tables.BIRTHPLACE_GROUPS.name, "DIM_GRUPO_EDAD")
+    return [(name, *member, *rng.choice(members)) for name in names for member in members]
+
+
+def _restored_facts(rng: random.Random, given: dict) -> list[tuple]:
+    """The given facts with rows lost, repeated and changed, and one of them under other names."""
+    copies = [(fact, fact.name) for fact in tables.FACTS if fact in given]
+    copies += [(tables.POPULATION_BY_AGE, name) for name in (tables.FACTS[-1].name, "other")]
+    rows = []
+    for fact, name in copies:
+        for stored in given[fact]:
+            for _ in range(rng.choice((0, 1, 1, 1, 2))):
+                row = dict(zip(fact.columns, stored), id_lugar_nacimiento=rng.randrange(12))
+                if rng.random() < 0.3:
+                    row[rng.choice(RESTORED_FACTS.columns[2:])] = rng.choice(ODD_MEASURES)
+                rows.append((name, *map(row.get, RESTORED_FACTS.columns[1:])))
+    return rows
+
+
 def _downloads(rng: random.Random) -> list[tuple]:
     files = [(589, body) for body in ODD_BODIES]
     files += [(dataset, f"{HEADER}\nTotal,2003,2003,1,a,1,1") for dataset in (57, 142, 7)]

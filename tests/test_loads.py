@@ -151,6 +151,48 @@ def test_stopped_load_resumes_without_losing_or_renumbering(load, warehouse):
     assert stored == [(jan(year), band) for year in years for band in (1, 2)]
 
 
+def test_a_load_of_one_year_can_stop_between_its_slices(load, warehouse):
+    labels = {1: ["0-4"], 2: ["0-4", "5-9", "10-14"]}
+    lines = [line(2020, code, "Total", 1, label) for code in labels for label in labels[code]]
+
+    def stop_at_fact(table):
+        if table is AGE_FEED.fact:
+            raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        load(AGE_FEED, lines, n_commits=2, on_commit=stop_at_fact)
+    assert rows_of(warehouse.read(AGE_FEED.fact), "id_municipio") == [(1,)]
+    assert load(AGE_FEED, lines).appended == 3
+
+
+def test_a_load_reads_its_feed_at_most_twice(spark, warehouse):
+    def n_passes(lines) -> float:
+        n_read = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                n_read.add(batch.num_rows)
+                yield batch
+
+        rows = frame(spark, AGE_FEED, lines)
+        load_feed(warehouse, AGE_FEED, rows.mapInArrow(count, rows.schema), known(spark, 1))
+        return n_read.value / len(lines)
+
+    assert n_passes([line(2020, code, "Total", 1, "0-4") for code in (1, 9, None)]) == 2
+    assert n_passes([line(2021, 1, "Total", 1, "0-4")]) == 1
+    assert warehouse.read(AGE_FEED.fact).count() == 2
+
+
+def test_corrections_accept_a_stored_label_of_any_length(spark, warehouse):
+    long = "85 anos e máis, sen especificar"
+    warehouse.append(tables.AGE_GROUPS, frame(spark, tables.AGE_GROUPS, [(1, "0-4"), (2, long)]))
+    warehouse.append(AGE_FEED.fact, frame(spark, AGE_FEED.fact, [(jan(2020), 1, 1, 5, 2, 3)]))
+    lines = frame(spark, AGE_FEED, [line(2020, 1, "Total", 7, long)])
+    assert corrections.backfill_labels(warehouse, AGE_FEED, lines) == 1
+    corrections.reload_year(warehouse, AGE_FEED, lines, known(spark, 1), 2020)
+    assert rows_of(warehouse.read(AGE_FEED.fact)) == [(jan(2020), 1, 2, 7, None, None)]
+
+
 def test_files_staged_by_a_killed_write_are_not_committed_later(spark, load, warehouse, tmp_path):
     killed = Warehouse(spark, str(tmp_path / "killed"))
     killed.append(tables.BIRTHS, frame(spark, tables.BIRTHS, [(jan(2020), 1, 4, None, None)]))

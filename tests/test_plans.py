@@ -60,6 +60,10 @@ def test_feed_scan_is_filtered_and_narrow(plan_of):
     assert "dato_t" not in plan and "recibido" not in plan
 
 
+def test_shares_from_the_feed_pivot_only_the_latest_year(plan_of):
+    assert "GreaterThanOrEqual(tempo,2025)" in plan_of("feed_to_population_share")
+
+
 def test_lines_are_not_shuffled_to_find_unknown_municipalities(spark, data_dir, set_conf, capsys):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     lines, municipalities = read_tables(spark, data_dir, AGE_FEED.table, MUNICIPALITIES)

@@ -9,6 +9,7 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from censario.model.feeds import BIRTHPLACE_FEED, POPULATION_FEED
@@ -53,6 +54,39 @@ def test_a_skipped_file_is_reported_once_and_a_bare_header_not_at_all(spark):
     ]
 
 
+def test_one_large_file_is_parsed_by_several_tasks_like_a_download(spark, tmp_path, set_conf):
+    set_conf({"spark.sql.files.maxPartitionBytes": "2000"})
+    records = [f'Total,,2020,{code},"Fulxén, {code}",{code % 9 or "x"},' for code in range(400)]
+    bodies = {"large file": "\r\n".join([HEADER, *records]), "none": "", "page": "<html>\n<p>"}
+    for name, body in bodies.items():
+        (tmp_path / f"{name}.csv").write_bytes(body.encode("latin-1"))
+    parsed = csv_feed.parse_lines(csv_feed.split_files(spark, str(tmp_path), 589))
+    expected = csv_feed.parse_downloads(downloads(spark, *bodies.values()))
+    compared = expected.drop("id_descarga", "recibido").columns
+    assert rows_of(parsed, *compared) == rows_of(expected, *compared)
+    assert rows_of(parsed.where("line_no = 0"), "reason") == [("bad_header",), ("empty",)]
+    assert parsed.selectExpr("spark_partition_id()").distinct().count() > 5
+
+
+def test_pages_are_cut_from_blocks_at_line_ends():
+    answer = b"header\n" + b"".join(b"line %d\n" % number for number in range(100)) + b"last"
+    blocks = [answer[start : start + 5] for start in range(0, len(answer), 5)]
+    pages = [*StatisticsService("", page_bytes=50, transport=lambda address: blocks).pages("")]
+    assert all(page.startswith(b"header\nl") and len(page) < 80 for page in pages)
+    assert b"header\n" + b"".join(page.removeprefix(b"header\n") for page in pages) == answer
+
+
+def test_one_municipality_is_fetched_by_a_task_per_label(spark):
+    def answer(address):
+        yield str(TaskContext.get().partitionId()).encode()
+
+    service = StatisticsService("", transport=answer, labels_per_request=1)
+    fetched = remote.download(service, 143, places(spark, 7), [1, 2, 3])
+    answers = rows_of(fetched, "url", "contenido")
+    assert [url for url, _ in answers] == [f"/143/2:{label},9915:7" for label in (1, 2, 3)]
+    assert len({bytes(task) for _, task in answers}) == 3
+
+
 def test_address_selects_labels_and_municipalities():
     service = StatisticsService("https://stats.example/csv/")
     assert service.address(589, [7, 8]) == "https://stats.example/csv/589/9915:7:8"
