@@ -2,14 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from censario.model.tables import Table
 from censario.storage import list_folder, make_folder
 
+# Buckets per year, unless a job is given more. One bucket should fit a few tasks.
+STATE_BUCKETS = 4
+
 _BATCH = "updated_in_batch"
+_PART = "part"
 _PREFIX = "generation-"
+_BUCKETS = "buckets-"
 
 
 class CurrentTable:
@@ -36,31 +41,27 @@ class CurrentTable:
         first_batch = self._generations()[-1]
         is_retried_snapshot = batch_id == first_batch > 0
         if is_retried_snapshot or batch_id >= first_batch + self._batches_per_generation:
-            first_batch, changed = batch_id, changed.unionByName(self._latest())
-        changed.write.mode("append").parquet(self._folder(first_batch))
+            first_batch, changed = batch_id, changed.unionByName(self._latest(self._live_folders()))
+        self._write(changed, self._folder(first_batch))
 
     def read(self) -> DataFrame:
-        return self._latest().drop(_BATCH)
+        return self._latest(self._live_folders()).drop(_BATCH)
 
-    def keys(self, columns: Sequence[str], changed_in: int | None = None) -> DataFrame:
-        """The distinct values of some key columns: all, or those that one recent batch updated."""
-        updates = self._updates()
-        if changed_in is not None:
-            updates = updates.where(F.col(_BATCH) == changed_in)
-        return updates.select(*columns).distinct()
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.mode("append").parquet(folder)
 
-    def _latest(self) -> DataFrame:
+    def _latest(self, folders: Sequence[str]) -> DataFrame:
         values = [column for column in self._table.columns if column not in self._table.key]
         return (
-            self._updates()
+            self._spark.read.schema(f"{self._table.ddl}, {_BATCH} bigint")
+            .parquet(*folders, recursiveFileLookup=True)
             .groupBy(*self._table.key)
             .agg(*(F.max_by(column, _BATCH).alias(column) for column in (*values, _BATCH)))
         )
 
-    def _updates(self) -> DataFrame:
+    def _live_folders(self) -> list[str]:
         # The newest snapshot may still be half written; the generation before it is whole.
-        folders = map(self._folder, self._generations()[-2:])
-        return self._spark.read.schema(f"{self._table.ddl}, {_BATCH} bigint").parquet(*folders)
+        return [*map(self._folder, self._generations()[-2:])]
 
     def _generations(self) -> list[int]:
         """The first batch of each generation, oldest first."""
@@ -69,3 +70,46 @@ class CurrentTable:
 
     def _folder(self, first_batch: int) -> str:
         return f"{self._path}/{_PREFIX}{first_batch}"
+
+
+class PartitionedCurrentTable(CurrentTable):
+    """A ``CurrentTable`` for jobs that read it back in every batch, with a folder for each part.
+
+    A part is one ``year`` and one of ``n_buckets`` hash buckets of ``column``, both given by the
+    key.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        table: Table,
+        year: Column,
+        column: str,
+        n_buckets: int,
+    ):
+        super().__init__(spark, folder, table)
+        self._part = F.concat_ws("_", year, F.pmod(F.xxhash64(column), F.lit(n_buckets)))
+        # Rows that were stored in another layout would not be found.
+        layout = f"{_BUCKETS}{n_buckets}"
+        recorded = [name for name in list_folder(spark, self._path) if name.startswith(_BUCKETS)]
+        if recorded != [layout] and (recorded or list_folder(spark, self._live_folders()[-1])):
+            raise ValueError(f"{self._path} was not written with {n_buckets} buckets")
+        make_folder(spark, f"{self._path}/{layout}")
+
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts that some rows belong to, which are at most the buckets of every year."""
+        return {f"{_PART}={part}" for (part,) in rows.select(self._part).distinct().collect()}
+
+    def read_parts(self, parts: set[str]) -> DataFrame:
+        """The current rows of some parts. The files of the others are not even listed."""
+        folders = [
+            f"{folder}/{part}"
+            for folder in self._live_folders()
+            for part in sorted(parts.intersection(list_folder(self._spark, folder)))
+        ]
+        return self._latest(folders).drop(_BATCH)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        by_part = rows.withColumn(_PART, self._part).hint("rebalance", _PART)
+        by_part.write.mode("append").partitionBy(_PART).parquet(folder)

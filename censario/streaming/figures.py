@@ -19,7 +19,8 @@ from censario.operators.reshape import per_number, union_tagged
 from censario.operators.skew import join_summary
 from censario.plans.loading.screening import in_period
 from censario.plans.series import areas, counted_lines
-from censario.streaming.current_table import CurrentTable
+from censario.storage import materialise
+from censario.streaming.current_table import STATE_BUCKETS, CurrentTable, PartitionedCurrentTable
 from censario.streaming.job import StreamJob
 
 _FIGURE_COLUMNS = (*LINE_ORDER, *FEED_SLICE, "sexo", "dato_n")
@@ -109,17 +110,25 @@ class DistrictTotals(StreamJob):
 
     A correction must replace a figure in the total, which a second streaming aggregate could not
     do. So each batch stores the figures it changed, and adds up again the districts they lie in.
+    It reads only the stored figures of their years, in their buckets of districts.
     """
 
     inputs = (feeds.POPULATION_FEED.table.only(*_FIGURE_COLUMNS),)
 
     def __init__(
-        self, spark: SparkSession, folder: str, gazetteer: DataFrame, years: range = CALENDAR_YEARS
+        self,
+        spark: SparkSession,
+        folder: str,
+        gazetteer: DataFrame,
+        years: range = CALENDAR_YEARS,
+        n_buckets: int = STATE_BUCKETS,
     ):
         super().__init__(spark, folder)
         self._districts = areas(gazetteer, "comarca").toDF("cod_espazo", "comarca")
         self._years = years
-        self._figures = CurrentTable(spark, folder, MUNICIPAL_FIGURES)
+        self._figures = PartitionedCurrentTable(
+            spark, folder, MUNICIPAL_FIGURES, F.col("tempo"), "comarca", n_buckets
+        )
         self._totals = CurrentTable(spark, folder, DISTRICT_TOTALS)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
@@ -131,10 +140,12 @@ class DistrictTotals(StreamJob):
         return self._totals.read()
 
     def _store_batch(self, figures: DataFrame, batch_id: int) -> None:
-        self._figures.update(figures.join(self._districts, "cod_espazo"), batch_id)
+        changed = materialise(figures.join(self._districts, "cod_espazo"), "changed-figures")
+        self._figures.update(changed, batch_id)
         key = list(DISTRICT_TOTALS.key)
-        touched = self._figures.keys(key, changed_in=batch_id)
-        districts = join_summary(self._figures.read(), touched, key, "left_semi").groupBy(*key)
+        nearby = self._figures.read_parts(self._figures.parts_of(changed))
+        touched = changed.select(*key).distinct()
+        districts = join_summary(nearby, touched, key, "left_semi").groupBy(*key)
         totals = districts.agg(
             F.count("*").alias("n_municipalities"), F.sum("figure").alias("population")
         )

@@ -23,7 +23,7 @@ PARSED_LINES = Table(
     {
         **{column: sql_type for column, sql_type in LINE_TYPES.items() if column != "id_fila"},
         "label": "string",
-        "line_no": "int",
+        "line_no": "bigint",
         "line": "string",
         "reason": "string",
         "outcome": "string",
@@ -91,16 +91,23 @@ class FileIngestion(StreamJob):
 
 
 class FirstDeliveries(StreamJob):
-    """Pass each line of a feed on once. The state holds one id per line, and never forgets one."""
+    """Pass each line of a feed on once. The state holds the ids of lines, and never forgets one.
 
-    def __init__(self, spark: SparkSession, folder: str, feed: Feed):
+    Dropping duplicates has no step before its shuffle. So copies are first dropped within each of
+    ``n_salts`` groups of input partitions, and at most that many of one line reach the same task.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, feed: Feed, n_salts: int = 256):
         super().__init__(spark, folder)
+        self._n_salts = n_salts
         self.inputs = (feed.table.only("id_fila", "id_descarga", *feed.cell, "dato_n"),)
         self._table = Table("first_deliveries", self.inputs[0].types)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         lines = lines.withColumn("dato_n", nan_to_null("dato_n"))
-        return _to_files(lines.dropDuplicates(["id_fila"]), self.folder, self._table)
+        salted = lines.withColumn("salt", F.spark_partition_id() % self._n_salts)
+        first = salted.dropDuplicates(["id_fila", "salt"]).dropDuplicates(["id_fila"])
+        return _to_files(first, self.folder, self._table)
 
     def result(self) -> DataFrame:
         return _from_files(self.spark, self.folder, self._table)

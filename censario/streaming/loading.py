@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from censario.functions.measures import to_measure
-from censario.model.feeds import DOWNLOAD_ORDER, FEED_SLICE, Feed
+from censario.model.feeds import DOWNLOAD_ORDER, Feed
 from censario.model.tables import SLICE, Table
 from censario.operators.matching import unseen
 from censario.operators.reshape import first_per_key
-from censario.operators.skew import join_summary
 from censario.plans.loading import screening
 from censario.plans.loading.screening import KnownKeys
+from censario.plans.loading.summary import summarise
 from censario.sources.warehouse import Warehouse
-from censario.streaming.current_table import CurrentTable
+from censario.streaming.current_table import STATE_BUCKETS, PartitionedCurrentTable
 from censario.streaming.job import StreamJob
 
 # What each batch brought of each download, for the slices that the stream is the writer of.
@@ -39,6 +39,7 @@ class ContinuousLoad(StreamJob):
     That download may arrive after a newer one, or over several batches. So the job keeps what each
     download offered, and corrects a row of its own when an older offer or more lines turn up. Rows
     that it did not add are never changed. Every step can be repeated, so a batch can be too.
+    A batch reads only the stored offers of its own years, in its own buckets of municipalities.
 
     Without ``known``, each batch is checked against the warehouse's dimensions as they are then.
     """
@@ -46,15 +47,22 @@ class ContinuousLoad(StreamJob):
     keeps_state = False
 
     def __init__(
-        self, warehouse: Warehouse, folder: str, feed: Feed, known: KnownKeys | None = None
+        self,
+        warehouse: Warehouse,
+        folder: str,
+        feed: Feed,
+        known: KnownKeys | None = None,
+        n_buckets: int = STATE_BUCKETS,
     ):
         if feed.breakdown:
             raise ValueError(f"{feed.name} has a breakdown; load its lines with load_feed")
         super().__init__(warehouse.spark, folder)
         self.inputs = (feed.table,)
         self._warehouse, self._feed, self._known = warehouse, feed, known
-        self._offers = CurrentTable(self.spark, folder, OFFERS)
-        warehouse.create(feed.fact)
+        self._offers = PartitionedCurrentTable(
+            self.spark, folder, OFFERS, F.year("id_fecha"), "id_municipio", n_buckets
+        )
+        warehouse.create(feed.fact, screening.quarantine_of(feed))
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         return screening.offered_lines(self._feed, lines).writeStream.foreachBatch(self._load_batch)
@@ -66,25 +74,22 @@ class ContinuousLoad(StreamJob):
 
     def _load_batch(self, offered: DataFrame, batch_id: int) -> None:
         fact, known = self._feed.fact, self._known or KnownKeys.stored_in(self._warehouse)
-        screening.quarantine(self._warehouse, self._feed, offered, known)
+        total = F.sum("value").alias("total")
+        summary = summarise(self._feed, offered, known, [total], per=(*DOWNLOAD_ORDER, "sexo"))
+        if summary.n_rejected:
+            screening.quarantine(self._warehouse, self._feed, summary.judged_lines())
 
-        dates, sums = screening.offered_dates(offered, known), self._sums(offered, known, batch_id)
+        sums = summary.fact_rows().withColumns(
+            {"n_lines": F.col("n_valid"), "batch": F.lit(batch_id).cast("bigint")}
+        )
+        parts = self._offers.parts_of(sums)
         # Offers are stored before their fact rows, so a slice without any was written by others.
-        of_others = unseen(self._warehouse.read_dates(fact, dates), self._offers.keys(SLICE), SLICE)
+        stored = self._warehouse.read_dates(fact, summary.dates)
+        of_others = unseen(stored, self._offers.read_parts(parts).select(*SLICE).distinct(), SLICE)
         self._offers.update(unseen(sums, of_others, SLICE), batch_id)
 
-        touched = self._offers.keys(SLICE, changed_in=batch_id)
-        offers = join_summary(self._offers.read(), touched, SLICE, "left_semi")
-        self._warehouse.upsert(fact, dates, self._changed_rows(offers, batch_id))
-
-    def _sums(self, offered: DataFrame, known: KnownKeys, batch_id: int) -> DataFrame:
-        valid = screening.valid_lines(self._feed, offered, known.years)
-        sums = valid.groupBy(*FEED_SLICE, *DOWNLOAD_ORDER, "sexo").agg(
-            F.lit(batch_id).cast("bigint").alias("batch"),
-            F.sum("dato_n").alias("total"),
-            F.count("*").alias("n_lines"),
-        )
-        return screening.with_fact_keys(known.of_known_places(sums))
+        changed = self._changed_rows(self._offers.read_parts(parts), batch_id)
+        self._warehouse.upsert(fact, summary.dates, changed)
 
     def _changed_rows(self, offers: DataFrame, batch_id: int) -> DataFrame:
         """The rows of the slices whose oldest offer this batch began or added to."""

@@ -18,7 +18,7 @@ from censario.streaming import figures, landing
 from censario.streaming.current_table import CurrentTable
 from censario.streaming.job import STATE_SETTINGS, Inbox
 from censario.streaming.loading import ContinuousLoad
-from tests.awkward_inputs import HEADER, arrow_table
+from tests.awkward_inputs import HEADER, arrow_table, write_table
 from tests.comparing import assert_matches_sql
 from tests.rows import day, frame, jan, known, line, rows_of
 
@@ -122,6 +122,54 @@ def test_a_newer_download_does_not_undo_a_correction(spark, inbox, folder, wareh
     assert rows_of(warehouse.read(POPULATION)) == corrected
 
 
+@pytest.mark.parametrize("name", ["stream_load_population", "stream_district_totals"])
+def test_a_batch_of_one_line_reads_only_its_own_part_of_the_state(
+    spark, inbox, folder, tmp_path, name
+):
+    codes = range(12)
+    write_table(tmp_path, GAZETTEER, [(code, f"{code}", f"Area {code}", None) for code in codes])
+    write_table(tmp_path, POPULATION, [])
+    job = BUILDERS[name](spark, folder, Inputs(spark, str(tmp_path)))
+    lines = [line(year, code, "Total", 10, download=5) for year in (2020, 2021) for code in codes]
+    land(inbox, POPULATION_FEED.table, lines[:1])
+    job.catch_up(inbox)
+    (own_part,) = Path(folder).rglob("part=*")
+    land(inbox, POPULATION_FEED.table, lines[1:])
+    job.catch_up(inbox)
+
+    files = (file for file in Path(folder).rglob("part=*/*.parquet") if file.parent != own_part)
+    others = {file: file.read_bytes() for file in files}
+    for file in others:
+        file.write_text("unreadable on purpose, made up for the test")
+    download = 1 if name == "stream_load_population" else 9
+    land(inbox, POPULATION_FEED.table, [line(2020, 0, "Total", 77, download=download)])
+    job.catch_up(inbox)
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert len({file.parent for file in others}) > 2
+    assert [77 in row for row in rows_of(job.result())].count(True) == 1
+
+
+def test_copies_of_one_line_are_spread_over_tasks(spark, inbox, folder):
+    copy = line(2020, 1, "Total", 1, "Total")
+    for _ in range(8):
+        land(inbox, BIRTHPLACE_FEED.table, [copy] * 100)
+    job = landing.FirstDeliveries(spark, folder, BIRTHPLACE_FEED)
+    job.catch_up(inbox)
+    state = spark.read.format("statestore").option("operatorId", 1).load(f"{folder}/progress")
+    assert state.select("partition_id").distinct().count() > 1
+    assert job.result().count() == 1
+
+
+def test_streamed_bodies_are_not_shuffled(spark, inbox, folder, capsys):
+    land(inbox, DOWNLOADS, [(1, 589, "", day(1), HEADER.encode())])
+    query = landing.FileIngestion(spark, folder).start(inbox, availableNow=True)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Exchange" not in plan
+
+
 def test_ingestion_records_what_it_skips(spark, inbox, folder):
     # The damaged files are made up for the test.
     bodies = [b"<html>", f"{HEADER}\nTotal,,2020,1,a,many,\nTotal,,,1,a,3,".encode()]
