@@ -16,20 +16,24 @@ from censario.model.feeds import FEEDS, Feed
 from censario.model.vocabulary import CALENDAR_YEARS
 from censario.plans.dashboard.sheets import publish_sheets
 from censario.plans.exchange.export import mirror_warehouse
+from censario.plans.loading import corrections
 from censario.plans.loading.by_download import lines_of_downloads
 from censario.plans.loading.facts import release_quarantine
 from censario.plans.loading.runner import LoadFailed, run_loads
 from censario.plans.loading.screening import KnownKeys
 from censario.plans.loading.setup import check_municipalities
+from censario.plans.loading.variants import merge_variants
 from censario.plans.quality.audit import broken_constraints
+from censario.plans.quality.comparison import differences
 from censario.session import build_session
 from censario.sources import remote
-from censario.sources.csv_feed import read_download_files
+from censario.sources.csv_feed import split_downloads, split_files
 from censario.sources.extracts import publish
 from censario.sources.inputs import Inputs
 from censario.sources.jdbc import Database
 from censario.sources.service import StatisticsService
 from censario.sources.warehouse import Warehouse
+from censario.streaming.current_table import STATE_BUCKETS
 from censario.streaming.job import Inbox
 from censario.streaming.loading import ContinuousLoad
 
@@ -53,19 +57,19 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Set up the warehouse where needed and load the feeds into it."""
     inputs, warehouse = Inputs(spark, args.inputs), Warehouse(spark, args.warehouse, args.schema)
-    municipalities = inputs.read(replace(tables.MUNICIPALITIES, is_external=True))
-    check_municipalities(warehouse, municipalities)
+    check_municipalities(warehouse, inputs.read(replace(tables.MUNICIPALITIES, is_external=True)))
+    municipalities = inputs.read(tables.GAZETTEER)
 
     def read_lines(feed: Feed) -> DataFrame:
         if args.service:
             labels = feed.breakdown.service_codes if feed.breakdown else ()
-            service = StatisticsService(args.service)
-            downloads = remote.download(service, feed.dataset, municipalities, labels)
+            service = StatisticsService(args.service, labels_per_request=args.labels_per_request)
+            split = split_downloads(remote.download(service, feed.dataset, municipalities, labels))
         elif args.csv:
-            downloads = read_download_files(spark, f"{args.csv}/{feed.dataset}", feed.dataset)
+            split = split_files(spark, f"{args.csv}/{feed.dataset}", feed.dataset)
         else:
             return inputs.lines(feed)
-        return lines_of_downloads(warehouse, feed, downloads, strict=args.strict)
+        return lines_of_downloads(warehouse, feed, split, strict=args.strict)
 
     run_loads(
         warehouse,
@@ -84,7 +88,8 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> int:
     warehouse, inbox = Warehouse(spark, args.warehouse, args.schema), Inbox(spark, args.inbox)
     (feed,) = _feeds([args.feed])
     inbox.check(feed.table)
-    job = ContinuousLoad(warehouse, f"{warehouse.location}/streams/{feed.name}", feed)
+    folder = f"{warehouse.location}/streams/{feed.name}"
+    job = ContinuousLoad(warehouse, folder, feed, n_buckets=args.buckets)
     if args.every:
         job.start(inbox, processingTime=args.every).awaitTermination()
     else:
@@ -102,6 +107,42 @@ def _release(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _correct(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Change what the load leaves alone: late labels, revised figures or a whole year."""
+    warehouse, (feed,) = Warehouse(spark, args.warehouse, args.schema), _feeds([args.feed])
+    lines, known = Inputs(spark, args.inputs).lines(feed), KnownKeys.stored_in(warehouse)
+    warehouse.create(feed.fact)
+    if args.backfill:
+        log.info("%d rows added", corrections.backfill_labels(warehouse, feed, lines))
+    elif args.merge:
+        log.info("%d rows changed", corrections.merge_revisions(warehouse, feed, lines, known))
+    else:
+        corrections.reload_year(warehouse, feed, lines, known, args.reload)
+    return 0
+
+
+def _merge_labels(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Merge the age bands and birthplaces that differ only in spelling, with their facts."""
+    warehouse = Warehouse(spark, args.warehouse, args.schema)
+    for fact in (tables.POPULATION_BY_AGE, tables.POPULATION_BY_BIRTHPLACE):
+        warehouse.create(fact, fact.breakdown)
+        merge_variants(warehouse, fact)
+    return 0
+
+
+def _compare(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Write the fact rows in which another warehouse differs from this one, and fail if any do."""
+    found = differences(Warehouse(spark, args.warehouse).read, Inputs(spark, args.other).read)
+    return _report_differences(publish(found, args.output, "differences"))
+
+
+def _report_differences(found: DataFrame) -> int:
+    counts = sorted(found.groupBy("fact_table", "status").count().collect())
+    for fact, status, n_keys in counts:
+        log.error("%s: %d keys are %s", fact, n_keys, status)
+    return 1 if counts else 0
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check the warehouse against its constraints, and fail if any is broken."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -119,17 +160,19 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _mirror(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Append to a SQL database the warehouse rows that it lacks."""
+    """Append to a SQL database the warehouse rows that it lacks, and fail if others differ."""
     properties = json.loads(Path(args.properties).read_text()) if args.properties else {}
-    database = Database(spark, args.url, properties)
-    for name, n_rows in mirror_warehouse(Warehouse(spark, args.warehouse), database).items():
+    warehouse, database = Warehouse(spark, args.warehouse), Database(spark, args.url, properties)
+    for name, n_rows in mirror_warehouse(warehouse, database).items():
         log.info("%s: %d rows added", name, n_rows)
-    return 0
+    return _report_differences(differences(warehouse.read, database.read))
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Run one of the listed jobs on an input folder."""
-    result = JOBS[args.job](spark, args.inputs)
+    """Run one of the listed jobs on a warehouse, an input folder or both, changing neither."""
+    if not (folders := [folder for folder in (args.warehouse, args.inputs) if folder]):
+        raise ValueError("give --warehouse, --inputs or both")
+    result = JOBS[args.job](spark, folders)
     if args.output:
         publish(result, args.output, args.job)
     else:
@@ -155,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
         "inputs": "the folder of input tables, each named NAME.parquet",
         "warehouse": "the warehouse's location",
         "inbox": "the folder in which Parquet files land, one subfolder per feed",
+        "other": "the location of a restored or migrated warehouse",
         "output": "the folder to write to",
     }
 
@@ -174,18 +218,29 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--last-year", type=int, default=CALENDAR_YEARS[-1], help="of the calendar")
     load.add_argument("--strict", action="store_true", help="fail a feed that has invalid lines")
     load.add_argument("--years-per-commit", type=int, help="write a backfill in instalments")
+    load.add_argument("--labels-per-request", type=int, help="divide requests by label as well")
 
     follow = add("follow", _follow, "inbox", "warehouse")
     follow.add_argument("feed", choices=[feed.name for feed in FEEDS if not feed.breakdown])
     follow.add_argument("--every", help='keep running, with a batch this often, e.g. "5 minutes"')
+    follow.add_argument("--buckets", type=int, default=STATE_BUCKETS, help="of the state, per year")
+
+    correct = add("correct", _correct, "inputs", "warehouse")
+    correct.add_argument("feed", choices=names)
+    correction = correct.add_mutually_exclusive_group(required=True)
+    correction.add_argument("--backfill", action="store_true", help="add labels that came late")
+    correction.add_argument("--merge", action="store_true", help="store the newest figures")
+    correction.add_argument("--reload", type=int, metavar="YEAR", help="replace this year")
+    merge_labels = add("merge-labels", _merge_labels, "warehouse")
 
     release = add("release", _release, "warehouse")
     for writer in (load, release):
         writer.add_argument("--feeds", nargs="*", choices=names, default=names, metavar="FEED")
-    for writer in (load, follow, release):
+    for writer in (load, follow, release, correct, merge_labels):
         writer.add_argument("--schema", help="also declare the tables in this catalog schema")
 
     add("audit", _audit, "warehouse")
+    add("compare", _compare, "warehouse", "other", "output")
 
     dashboard = add("dashboard", _dashboard, "warehouse", "output")
     dashboard.add_argument("--focus", required=True, help="the municipality in the headlines")
@@ -196,7 +251,9 @@ def _parser() -> argparse.ArgumentParser:
     mirror.add_argument("--url", required=True, help="the database's JDBC address")
     mirror.add_argument("--properties", help="a JSON file with the user, password and the like")
 
-    run = add("run", _run_job, "inputs")
+    run = add("run", _run_job)
+    for folder in ("warehouse", "inputs"):
+        run.add_argument(f"--{folder}", help=folders[folder])
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--output", help="write the result here instead of showing its first rows")
 

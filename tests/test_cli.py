@@ -1,6 +1,7 @@
 """The command line, from CSV files or the service through to the dashboard."""
 
 import re
+import shutil
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from censario.catalogue import JOBS
 from censario.cli import main
 from censario.model import tables
-from censario.model.feeds import BIRTHS_FEED
+from censario.model.feeds import AGE_FEED, BIRTHS_FEED, DEATHS_FEED, POPULATION_FEED
 from censario.sources.jdbc import Database
 from tests.awkward_inputs import HEADER, write_table
 from tests.rows import frame, jan, line, rows_of
@@ -20,7 +21,7 @@ def run(spark, tmp_path, warehouse):
     write_table(tmp_path, tables.MUNICIPALITIES, [(1, "Fulxén"), (2, "Drovaña, A")])
 
     def command(name: str, *options) -> int:
-        inputs = ["--inputs", tmp_path] if name == "load" else []
+        inputs = ["--inputs", tmp_path] if name in ("load", "correct") else []
         arguments = [name, "--warehouse", warehouse.location, *inputs, *options]
         return main(list(map(str, arguments)), spark)
 
@@ -32,7 +33,7 @@ def write_csv(path, *lines) -> None:
     path.write_text("\n".join(lines), encoding="latin-1")
 
 
-def test_from_csv_files_to_dashboard_and_database(spark, run, tmp_path):
+def test_from_csv_files_to_dashboard_and_database(spark, run, tmp_path, caplog):
     records = ["Total,2025,2025,1,Fulxén,300,300", 'Total,2025,2025,2,"Drovaña, A",100,100']
     write_csv(tmp_path / "csv" / "589" / "july.csv", HEADER, *records)
     assert run("load", "--csv", tmp_path / "csv", "--feeds", "feed_poblacion") == 0
@@ -49,6 +50,49 @@ def test_from_csv_files_to_dashboard_and_database(spark, run, tmp_path):
     assert rows_of(mirror.read(tables.MUNICIPALITIES)) == [(1, "Fulxén"), (2, "Drovaña, A")]
     assert [mirror.read(t).count() for t in (tables.CALENDAR, tables.POPULATION)] == [8766, 2]
 
+    write_table(tmp_path, POPULATION_FEED.table, [line(2025, 1, "Total", 301)])
+    assert run("correct", POPULATION_FEED.name, "--merge") == 0
+    assert run("mirror", "--url", url) == 1
+    assert "fact_poblacion: 1 keys are changed" in caplog.text
+
+
+def test_named_jobs_read_the_warehouse_that_was_loaded(spark, run, tmp_path):
+    write_table(tmp_path, tables.GAZETTEER, [(1, "Fulxén", "Alta", "Norte")])
+    figures = {POPULATION_FEED: 2000, BIRTHS_FEED: 10, DEATHS_FEED: 30}
+    for feed, figure in figures.items():
+        write_table(tmp_path, feed.table, [line(2026, 1, "Total", figure)])
+    assert run("load", "--last-year", 2026, "--feeds", *(feed.name for feed in figures)) == 0
+
+    def result(job: str, *options):
+        assert run("run", job, "--output", tmp_path / "out", *options) == 0
+        return spark.read.parquet(str(tmp_path / "out" / job))
+
+    assert rows_of(result("drill_across"), "anio", "population", "births") == [(2026, 2000, 10)]
+    rates = rows_of(result("vital_rates"), "comarca", "birth_rate", "death_rate")
+    assert rates == [("Alta", 5, 15)]
+    write_table(tmp_path, POPULATION_FEED.table, [line(2026, 1, "Total", 2100)])
+    assert result("ignored_revisions", "--inputs", tmp_path).count() == 1
+
+
+def test_a_loaded_warehouse_is_corrected_and_compared(run, tmp_path, warehouse, caplog):
+    def offer(**totals: int) -> None:
+        lines = [line(2020, 1, "Total", total, label) for label, total in totals.items()]
+        write_table(tmp_path, AGE_FEED.table, [*lines, line(2020, 9, "Total", 1, "TOTAL")])
+
+    def after(*command) -> list[tuple]:
+        assert run(*command) == 0
+        return rows_of(warehouse.read(AGE_FEED.fact), "id_grupo_edad", "poblacion_total")
+
+    offer(Total=10)
+    assert after("load", "--feeds", AGE_FEED.name) == [(1, 10)]
+    backup = shutil.copytree(warehouse.location, tmp_path / "backup")
+    offer(Total=20, TOTAL=30)
+    assert after("correct", AGE_FEED.name, "--backfill") == [(1, 10), (2, 30)]
+    assert after("correct", AGE_FEED.name, "--reload", 2020) == [(1, 20), (2, 30)]
+    assert after("merge-labels") == [(1, 25)]
+    assert run("compare", "--other", backup, "--output", tmp_path / "out") == 1
+    assert "fact_poblacion_edad: 1 keys are changed" in caplog.text
+
 
 def test_load_from_the_service(run, tmp_path, warehouse):
     answer = tmp_path / "service" / "143" / "2:1:2:3:4:5,9915:1:2"
