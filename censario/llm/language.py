@@ -183,7 +183,7 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 def _cluster(examples: pa.Table, idf: np.ndarray, n_clusters: int) -> pa.Table:
     """Spherical k-means on one language's sample, starting from an even deal of its examples."""
-    vectors = _vectorise(examples.sort_by("place")["text"].combine_chunks(), idf)
+    vectors = _vectorise(examples.sort_by("draw")["text"].combine_chunks(), idf)
     clusters = np.arange(len(examples)) % n_clusters
     for _ in range(_CLUSTERING_STEPS):
         centroids = vectors.centroids(clusters, n_clusters)

@@ -1,19 +1,23 @@
 """The bounded samples that classifiers are fitted on."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from censario.operators.skew import broadcast_if_few
+from censario.storage import materialise
 
 
 def sample_per_label(examples: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` distinct values of ``text`` for each ``label``.
+    """At most ``limit`` distinct values of ``text`` for each ``label``, with their ``draw``.
 
-    A hash of the text draws them, so the sample does not depend on the order of rows, and a text
-    with very many copies counts once. Rows are thinned before any label's are brought together.
+    That is a hash of the text, so the sample does not depend on the order of rows, and a text with
+    very many copies counts once. Each label is thinned to about the limit where its rows lie, and
+    only the draws of what is left are brought together to cut off any excess.
     """
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
     sized = examples.join(broadcast_if_few(examples.groupBy("label").count()), "label")
-    drawn = sized.where(draw * F.col("count") < limit).select("text", "label").distinct()
-    place = F.row_number().over(Window.partitionBy("label").orderBy(draw))
-    return drawn.withColumn("place", place).where(F.col("place") <= limit)
+    drawn = sized.where(draw * F.col("count") < limit).select("text", "label", draw.alias("draw"))
+    drawn = materialise(drawn.distinct(), "examples")
+    smallest = F.slice(F.sort_array(F.collect_list("draw")), 1, limit)
+    cutoffs = broadcast_if_few(drawn.groupBy("label").agg(F.array_max(smallest).alias("cutoff")))
+    return drawn.join(cutoffs, "label").where(F.col("draw") <= F.col("cutoff")).drop("cutoff")

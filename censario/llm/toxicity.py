@@ -24,7 +24,6 @@ from censario.llm.counterfactuals import IDENTITY_TERMS, IdentitySwaps
 from censario.llm.sampling import sample_per_label
 from censario.llm.tasks import annotate, ship_library, slices_of, text_of
 from censario.llm.text import BLANK, Folded, list_offsets
-from censario.storage import materialise
 
 STEM_LENGTHS = range(3, 11)
 
@@ -99,20 +98,18 @@ def fit_toxicity(
     examples of both classes no stem has any evidence, and the model gives every text the same
     score.
     """
-    spark = labelled.sparkSession
-    ship_library(spark)
+    ship_library(labelled.sparkSession)
     label = F.col(label_column).cast("boolean")
     examples = labelled.where(label.isNotNull())
     examples = examples.select(text_of(text_column).alias("text"), label.alias("label"))
     sample = sample_per_label(examples, max_examples_per_class)
-    sample = materialise(sample.repartition(spark.sparkContext.defaultParallelism), "examples")
 
     evidence = _evidence(sample).orderBy(F.desc("evidence"), "stem").limit(max_features)
     chosen = evidence.toArrow().sort_by("stem")
     vocabulary = _Vocabulary(chosen["stem"].to_numpy())
-    schema = "label boolean, place int, features array<int>, values array<float>"
+    schema = "label boolean, draw double, features array<int>, values array<float>"
     vectors = sample.mapInArrow(partial(_vectors, vocabulary), schema).toArrow()
-    vectors = vectors.sort_by([("label", "ascending"), ("place", "ascending")])
+    vectors = vectors.sort_by([("label", "ascending"), ("draw", "ascending")])
 
     # The weaker a stem's evidence, the more its weight costs.
     strength = chosen["evidence"].to_numpy()
@@ -196,7 +193,7 @@ def _vectors(
             yield pa.record_batch(
                 {
                     "label": rows["label"],
-                    "place": rows["place"],
+                    "draw": rows["draw"],
                     "features": pa.ListArray.from_arrays(offsets, feature.astype(np.int32)),
                     "values": pa.ListArray.from_arrays(offsets, value.astype(np.float32)),
                 }

@@ -21,7 +21,7 @@ def model(spark):
     rows += [(prose(rng, 400, "cc"), "bb") for _ in range(8)]
     rows += [(prose(rng, 60, "dd"), None), (None, "aa"), ("123", "ee")]
     texts, langs = zip(*rows)
-    return fit_languages(with_columns_named(documents(spark, texts, lang=langs), "label", "place"))
+    return fit_languages(with_columns_named(documents(spark, texts, lang=langs), "label", "draw"))
 
 
 def test_unseen_texts_of_any_length_get_their_language_despite_wrong_labels(spark, model):

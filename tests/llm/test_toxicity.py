@@ -25,7 +25,7 @@ def biased(spark):
     rows += [(sentence(rng, rng.choice(["straight", "the"]), 0), 0) for _ in range(600)]
     rows += [(None, 0), ("", 0), ("dolt dolt", None), *rows[:3]]
     texts, labels = zip(*rows)
-    return with_columns_named(documents(spark, texts, toxic=labels), "label", "place", "count")
+    return with_columns_named(documents(spark, texts, toxic=labels), "label", "draw", "count")
 
 
 @pytest.fixture(scope="module")
