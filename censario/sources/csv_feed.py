@@ -33,12 +33,11 @@ def split_files(spark: SparkSession, path: str, dataset: int) -> DataFrame:
     """Rows like those of ``split_downloads``, from the CSV files of one dataset under ``path``.
 
     A file is a download, identified by its name and time. It is read in blocks, so a large one is
-    parsed by many tasks. A first pass finds the headers and counts the lines of each block, so
+    parsed by many tasks. An aggregate finds the headers and counts the lines of each block, so
     that ``line_no`` is a line's distance from the header, empty lines included.
     """
     text = spark.read.text(path, lineSep="\n")
     decoded = F.decode(F.col("value").cast("binary"), ENCODING)
-    # Ids rise by one within a block, and both passes give a line the same.
     lines = text.select(
         _without_empty_host(F.col("_metadata.file_path")).alias("url"),
         F.col("_metadata.file_modification_time").alias("modified"),
@@ -46,6 +45,8 @@ def split_files(spark: SparkSession, path: str, dataset: int) -> DataFrame:
         F.monotonically_increasing_id().alias("id"),
         F.regexp_replace(decoded, r"\r\z", "").alias("line"),
     )
+    # Ids rise by one within a block. They are stored, since another scan may cut other blocks.
+    lines = materialise(lines, "csv-lines")
     blocks = lines.groupBy("url", "modified", "block").agg(
         F.min("id").alias("first_id"),
         F.count("*").alias("n_lines"),
