@@ -32,7 +32,7 @@ SEGMENTS = pa.schema(
 LAST_RANK = np.iinfo(np.int64).max
 
 # Shards are indexed together until they hold this many bytes.
-_INDEX_BYTES = 1 << 18
+_INDEX_BYTES = 1 << 17
 
 
 def segments_of(
@@ -56,8 +56,8 @@ def search(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
     for rows in _whole_shards(batches):
         is_open = pc.is_valid(rows["text"])
         found = [rows.filter(pc.invert(is_open))]
-        if is_open.true_count:
-            index = _Index(rows.filter(is_open), window)
+        if segments := _contested(rows.filter(is_open)):
+            index = _Index(segments, window)
             found += [index.repeats(), index.undecided()]
         yield pa.concat_batches(found)
 
@@ -75,6 +75,14 @@ def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield from held
 
 
+def _contested(segments: pa.RecordBatch) -> pa.RecordBatch:
+    """Leave out the unsplit shards that hold a single document, since nothing there is earlier."""
+    shards, ranks = segments["shard"].to_numpy(), segments["rank"].to_numpy()
+    offsets = arrays.run_offsets(shards)
+    has_several = arrays.sums(arrays.run_heads(shards, ranks), offsets) > 1
+    return segments.filter(pc.or_(np.repeat(has_several, np.diff(offsets)), segments["is_split"]))
+
+
 class _Index:
     """Every window of some segments, with its interval and whether an earlier document has it."""
 

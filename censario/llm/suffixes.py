@@ -6,9 +6,6 @@ import numpy as np
 
 from censario.llm.arrays import ranges, run_heads, sort_order
 
-# The first sort of rotations compares this many bytes at once.
-_PACKED_BYTES = 5
-
 
 def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted suffixes, and the length of the prefix that each shares with the one before.
@@ -16,7 +13,7 @@ def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     The last symbol must occur nowhere else.
     """
     levels = []
-    for order, rank in _doubling(symbols, 1):
+    for order, rank in _doubling(symbols):
         levels.append(rank.astype(np.int32))
     common = np.zeros(len(symbols), np.int64)
     rows = np.flatnonzero(~run_heads(symbols[order]))
@@ -34,13 +31,17 @@ def burrows_wheeler(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
     Backward search for strings of up to ``depth`` bytes works as on the fully sorted transform,
     since it only counts bytes up to the edges of such strings' intervals.
     """
-    packed = np.zeros(len(data), np.int64)
-    for step in range(_PACKED_BYTES):
-        packed = packed << 8 | np.roll(data, -step)
-    for doublings, (order, _) in enumerate(_doubling(packed, _PACKED_BYTES)):
-        if _PACKED_BYTES << doublings >= depth:
-            break
-    return order, data[order - 1]
+    rank, covered = np.cumsum(np.bincount(data) > 0).take(data) - 1, 1
+    while True:
+        # As many ranks as fit beside a position in 64 bits are compared in one sort.
+        bits = max(int(rank.max()).bit_length(), 1)
+        keys, n_parts = rank, max((63 - len(data).bit_length()) // bits, 2)
+        for part in range(1, n_parts):
+            keys = keys << bits | np.roll(rank, -part * covered)
+        order, covered = sort_order(keys), covered * n_parts
+        if covered >= depth:
+            return order, data.take(order - 1)
+        rank[order] = np.cumsum(run_heads(keys.take(order))) - 1
 
 
 def bounded_common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
@@ -78,14 +79,14 @@ def bounded_common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     return common[:size]
 
 
-def _doubling(keys: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sort rotations by ``depth`` symbols, which ``keys`` stand for, then by twice as many, and on.
+def _doubling(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sort suffixes by their first symbol, then by two, four and so on, until no ties are left.
 
-    Yields the order and each rotation's rank, updated in place. Only ties are sorted again.
+    Yields the order and each suffix's rank, updated in place. Only ties are sorted again.
     """
     size = len(keys)
     order, rank, rows = np.arange(size), np.empty(size, np.int64), np.arange(size)
-    positions = rows
+    positions, depth = rows, 1
     while len(rows):
         by_key = sort_order(keys)
         order[rows] = positions = positions.take(by_key)
@@ -94,5 +95,5 @@ def _doubling(keys: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.nda
         yield order, rank
         tied = ~(heads & np.roll(heads, -1))
         rows, positions = rows.compress(tied), positions.compress(tied)
-        keys = rank.take(positions) * size + rank.take(positions + depth, mode="wrap")
+        keys = rank.take(positions) * size + rank.take(positions + depth)
         depth *= 2
