@@ -33,7 +33,7 @@ def remove_repeated_passages(
     id_column: str = "doc_id",
     text_column: str = "text",
     block_bytes: int = 8 << 20,
-    max_occurrences: int = 2048,
+    max_occurrences: int = 1024,
 ) -> DataFrame:
     """Remove each byte in a string of ``min_length`` bytes that a document of smaller id holds too.
 
