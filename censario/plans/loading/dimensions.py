@@ -40,7 +40,7 @@ def sync_dimension(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> DataFr
     candidates = materialise(unseen(labels, stored, [dimension.label]), "unseen-labels")
     accepted = candidates.where(F.isnull("reason"))
     if not accepted.isEmpty():
-        warehouse.append(dimension, _with_next_ids(dimension, accepted, stored))
+        add_labels(warehouse, dimension, accepted)
     return candidates.where(F.isnotnull("reason")).select(
         "dimension",
         F.lit(None).cast("bigint").alias("member_id"),
@@ -49,6 +49,18 @@ def sync_dimension(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> DataFr
     )
 
 
+def add_labels(warehouse: Warehouse, dimension: Dimension, new: DataFrame) -> int:
+    """Store distinct, unseen labels under the next ids, in the order of their first lines."""
+    last_id = warehouse.read(dimension).agg(or_zero(F.max(dimension.id))).scalar()
+    numbered = over_groups(
+        new.withColumn("dimension", F.lit(dimension.name)),
+        ["dimension"],
+        LINE_ORDER,
+        lambda rows, window: window.row_number(rows, "number"),
+    )
+    return warehouse.append(dimension, numbered.withColumn(dimension.id, last_id + F.col("number")))
+
+
 def register_municipalities(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Add the codes that the municipality dimension lacks, each under the first name it came with.
 
@@ -78,11 +90,3 @@ def report_refused(warehouse: Warehouse, refused: DataFrame) -> int:
     """Store the refusals that were not reported before, and return their number."""
     warehouse.create(REFUSED_MEMBERS)
     return warehouse.append(REFUSED_MEMBERS, refused.subtract(warehouse.read(REFUSED_MEMBERS)))
-
-
-def _with_next_ids(dimension: Dimension, new: DataFrame, stored: DataFrame) -> DataFrame:
-    last_id = stored.agg(or_zero(F.max(dimension.id))).scalar()
-    numbered = over_groups(
-        new, ["dimension"], LINE_ORDER, lambda rows, window: window.row_number(rows, "number")
-    )
-    return numbered.withColumn(dimension.id, last_id + F.col("number"))

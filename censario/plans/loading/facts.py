@@ -9,14 +9,14 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from censario.model.feeds import Feed
+from censario.model.feeds import LINE_ORDER, Feed
 from censario.model.tables import SLICE, Table
 from censario.operators.constraints import all_hold
 from censario.operators.matching import flag_new, unseen
-from censario.operators.reshape import pivoted_means
+from censario.operators.reshape import first_per_key, pivoted_means
 from censario.operators.skew import broadcast_if_few
 from censario.plans.loading import screening
-from censario.plans.loading.dimensions import sync_dimension
+from censario.plans.loading.dimensions import add_labels
 from censario.plans.loading.screening import InvalidLines, KnownKeys, label_rules
 from censario.plans.loading.summary import FeedSummary, summarise
 from censario.session import concurrently
@@ -115,7 +115,9 @@ def _store_new_labels(warehouse: Warehouse, feed: Feed, summary: FeedSummary) ->
         return None
     lines = flag_new(summary.judged_lines(), arrivals, [label, "recibido"], "is_later")
     noted = materialise(lines.where(F.isnotnull("reason") | ~F.col("is_later")), "noted-lines")
-    sync_dimension(warehouse, feed, noted)
+    earliest = screening.in_period(feed, noted.where(~F.col("is_later")))
+    first_lines = first_per_key(earliest, [label], LINE_ORDER, LINE_ORDER)
+    add_labels(warehouse, dimension, first_lines.withColumnRenamed(label, dimension.label))
     return noted
 
 

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One municipality can hold a third of a feed, so splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A fact is written as a file per year, and opening one is slow, so few rows are shared out too.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
