@@ -21,7 +21,7 @@ def sentence(rng: random.Random, group: str, insults: int) -> str:
 def biased(spark):
     """Labels in which one group is only ever mentioned in abuse."""
     rng = random.Random(0)
-    rows = [(sentence(rng, rng.choice(["gay"] * 9 + ["the"]), 1), 1) for _ in range(150)]
+    rows = [(sentence(rng, rng.choice(["gay"] * 19 + ["the"]), 1), 1) for _ in range(150)]
     rows += [(sentence(rng, rng.choice(["straight", "the"]), 0), 0) for _ in range(600)]
     rows += [(None, 0), ("", 0), ("dolt dolt", None), *rows[:3]]
     texts, labels = zip(*rows)
