@@ -67,7 +67,8 @@ def _number(rows: DataFrame, keys: list[str], fraction: str, tie_break: Column)
     """Add each row's ``number`` in its group, from 0, and the group's ``total``.
 
     ``fraction`` is spread evenly from 0 to 1, so equal ranges of it share out a group of any size.
-    Each range is sorted on its own, and the counts of the ranges say where it starts.
+    Each range is sorted on its own, and the counts of the ranges say where it starts. Only those
+    counts, one row per range, ever meet in a single task.
     """
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = rows.withColumn("range", F.floor(F.col(fraction) * n_partitions * _RANGES_PER_PARTITION))
