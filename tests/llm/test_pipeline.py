@@ -60,6 +60,22 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, folder):
     assert all(row.lossless and row.n_tokens == len(row.ids) > 0 for row in tokens)
 
 
+def test_later_stages_also_take_null_empty_and_repeated_rows(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+
+    def odd_rows(stage, *columns: str) -> list[tuple]:
+        result = stage(spark, docs, folder).where("doc_id IS NULL OR doc_id IN (1, 100, 101)")
+        return [*map(tuple, by_id(result.select("doc_id", *columns)))]
+
+    repeated, null, empty = (1, len(CLEAN[1])), (100, None), (101, 0)
+    assert odd_rows(corpus_pipeline.keep_one_near_duplicate, "n_chars") == [repeated, null]
+    uncut = [repeated, repeated, null, empty]
+    assert odd_rows(corpus_pipeline.cut_repeated_passages, "n_chars") == uncut
+    assert odd_rows(corpus_pipeline.drop_contaminated, "n_chars") == [*uncut, (None, len(CLEAN[3]))]
+    tokens = odd_rows(corpus_pipeline.tokenize, "ids", "lossless")
+    assert tokens[0] == tokens[1] and tokens[2:4] == [(100, [], True), (101, [], True)]
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, folder, tmp_path):
     for table in ("documents.parquet", "benchmark.parquet"):
         spark.read.parquet(f"{folder}/{table}").limit(0).write.parquet(f"{tmp_path}/{table}")
