@@ -29,8 +29,7 @@ URL_RULES = (
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity, having learned from the labels that are not held out."""
     docs = read_documents(spark, folder).select("doc_id", "text", _held_out())
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels").where(~_held_out()))
     return toxicity.score_toxicity(docs, model).drop("text")
 
 

@@ -7,16 +7,16 @@ from censario.operators.skew import broadcast_if_few
 from censario.storage import materialise
 
 
-def sample_per_label(examples: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` distinct values of ``text`` for each ``label``, with their ``draw``.
+def sample_per_label(examples: DataFrame, limit: int, column: str = "text") -> DataFrame:
+    """At most ``limit`` distinct values of ``column`` for each ``label``, with their ``draw``.
 
-    That is a hash of the text, so the sample does not depend on the order of rows, and a text with
+    That is a hash of the value, so the sample does not depend on the order of rows, and a text with
     very many copies counts once. Each label is thinned to about the limit where its rows lie, and
-    only the draws of what is left are brought together to cut off any excess.
+    only the draws of what is left are brought together to cut off any excess. Null labels go.
     """
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
+    draw = F.shiftrightunsigned(F.xxhash64(column), 11) / float(1 << 53)
     sized = examples.join(broadcast_if_few(examples.groupBy("label").count()), "label")
-    drawn = sized.where(draw * F.col("count") < limit).select("text", "label", draw.alias("draw"))
+    drawn = sized.where(draw * F.col("count") < limit).select(column, "label", draw.alias("draw"))
     drawn = materialise(drawn.distinct(), "examples")
     smallest = F.slice(F.sort_array(F.collect_list("draw")), 1, limit)
     cutoffs = broadcast_if_few(drawn.groupBy("label").agg(F.array_max(smallest).alias("cutoff")))

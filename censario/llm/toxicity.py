@@ -24,6 +24,7 @@ from censario.llm.counterfactuals import IDENTITY_TERMS, IdentitySwaps
 from censario.llm.sampling import sample_per_label
 from censario.llm.tasks import annotate, ship_library, slices_of, text_of
 from censario.llm.text import BLANK, Folded, list_offsets
+from censario.operators.skew import broadcast_if_few
 
 STEM_LENGTHS = range(3, 11)
 
@@ -79,18 +80,23 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame | None = None,
     *,
     pairing_penalty: float = 1.0,
     weight_penalty: float = 2e-7,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_examples_per_class: int = 10_000,
     max_features: int = 1024,
+    id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
 ) -> ToxicityModel:
     """Fit the classifier on a sample of at most ``max_examples_per_class`` texts of each label.
 
+    The label is a column of ``docs``, or of a table of ``labels`` by id. In that case the ids are
+    drawn before their texts are fetched, so that the documents are not shuffled.
+
     Spark counts the stems, makes the vectors and sums up the pairs. The weights are then solved for
     in one process, whose memory the two maxima bound. Both classes weigh the same in the loss.
 
@@ -98,10 +104,14 @@ def fit_toxicity(
     examples of both classes no stem has any evidence, and the model gives every text the same
     score.
     """
-    ship_library(labelled.sparkSession)
-    label = F.col(label_column).cast("boolean")
-    examples = labelled.where(label.isNotNull())
-    examples = examples.select(text_of(text_column).alias("text"), label.alias("label"))
+    ship_library(docs.sparkSession)
+    text = text_of(text_column).alias("text")
+    label = F.col(label_column).cast("boolean").alias("label")
+    if labels is None:
+        examples = docs.select(text, label)
+    else:
+        ids = sample_per_label(labels.select(id_column, label), max_examples_per_class, id_column)
+        examples = docs.select(id_column, text).join(broadcast_if_few(ids.drop("draw")), id_column)
     sample = sample_per_label(examples, max_examples_per_class)
 
     evidence = _evidence(sample).orderBy(F.desc("evidence"), "stem").limit(max_features)

@@ -57,6 +57,13 @@ def test_unseen_abuse_is_found_whichever_group_it_names(spark, model):
     assert all(row.predicted == (row.score >= 0.7) and 0 <= row.score <= 1 for row in rows)
 
 
+def test_labels_may_come_in_a_table_of_their_own(biased, model):
+    labels = biased.select("doc_id", "toxic")
+    strays = labels.selectExpr("if(toxic = 1, NULL, -1 - doc_id)", "toxic")
+    apart = fit_toxicity(biased.drop("toxic"), labels.union(labels).union(strays))
+    assert (apart.weights.tolist(), apart.bias) == (model.weights.tolist(), model.bias)
+
+
 def test_a_very_long_text_is_scored_to_its_end(spark, model):
     text = prose(random.Random(3), 40_000)
     assert [row.predicted for row in scored(spark, model, [text, text + " DOLTS!" * 200])] == [0, 1]
