@@ -29,8 +29,9 @@ from censario.operators.skew import broadcast_if_few
 STEM_LENGTHS = range(3, 11)
 
 # A stem is a feature only if its share of toxic texts exceeds that of the others by so many
-# standard errors.
+# standard errors, and by such a factor. In a large sample the former alone admits everyday words.
 _MIN_EVIDENCE = 3.0
+_MIN_LIFT = 3.0
 
 _FILTER_BITS = 18
 _COUNTING_SLICE = 1 << 21
@@ -173,7 +174,8 @@ def _evidence(sample: DataFrame) -> DataFrame:
     share = texts / (n_toxic + n_clean)
     variance = share * (1 - share) * n_toxic * n_clean / (n_toxic + n_clean)
     z_score = F.try_divide(toxic - share * n_toxic, F.sqrt(variance))
-    evidence = counts.groupBy("stem").agg(z_score.alias("evidence"))
+    is_telling = toxic * n_clean >= _MIN_LIFT * (texts - toxic) * n_toxic
+    evidence = counts.groupBy("stem").agg(F.when(is_telling, z_score).alias("evidence"))
     return evidence.where(F.col("evidence") >= _MIN_EVIDENCE)
 
 
