@@ -24,8 +24,10 @@ _ADDRESS = [("block", pa.int32()), ("bucket", pa.int32())]
 CENSUS = pa.schema(_ADDRESS + [(name, pa.binary()) for name in ("keys", "stretches", "counts")])
 ROUTES = pa.schema(_ADDRESS + [(name, pa.binary()) for name in ("keys", "homes", "halvings")])
 
-# The anchors that first occur within this many bytes have the same shard.
-_STRETCH = 512
+# The anchors that first occur in one stretch of this many bytes have the same shard. Unless they
+# are common enough to be split, so have those of several stretches in a row.
+_STRETCH = 128
+_STRETCHES_PER_SHARD = 4
 
 # Windows are hashed this many at a time.
 _STEP = 1 << 15
@@ -71,6 +73,7 @@ class Router:
         first = order[groups[anchor[recurs]]]
         homes = blocks[first] << 16 | _unpack(census, "stretches", np.uint16)[first]
         halvings = np.ceil(np.log2(totals[recurs] / self.max_occurrences)).clip(0).astype(np.uint8)
+        homes = np.where(halvings, homes, homes // _STRETCHES_PER_SHARD)
         rows = arrays.run_offsets(blocks[recurs])
         address = [blocks[recurs[rows[:-1]]], np.full(len(rows) - 1, census["bucket"][0].as_py())]
         packed = [binary_array(values, rows) for values in (keys[recurs], homes, halvings)]
