@@ -4,6 +4,7 @@ Documents are dealt into blocks of a few megabytes by one shuffle, which is read
 the census of anchors, to cut out the segments that may repeat, and to remove what the search found.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -48,8 +49,8 @@ def remove_repeated_passages(
 
     ``block_bytes`` and ``max_occurrences`` bound what a task holds at once, and change no result.
     """
-    if min_length < 1:
-        raise ValueError("min_length must be positive")
+    if min_length < 1 or max_occurrences < 2:
+        raise ValueError("min_length must be at least 1, and max_occurrences at least 2")
     spark = docs.sparkSession
     ship_library(spark)
     text = F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))
@@ -97,13 +98,25 @@ def _repeats(rows: DataFrame, router: Router) -> DataFrame:
     routes = census.groupBy("bucket").applyInArrow(choose_routes, from_arrow_schema(ROUTES))
     routed = _by_block(rows).cogroup(_by_block(routes))
     found = routed.applyInArrow(cut_segments, from_arrow_schema(SEGMENTS))
-    # The second search settles what the split shards of the first leave open.
-    for _ in range(2):
+    for n_parts in _narrowing(router.n_buckets, router.max_occurrences):
         by_shard = found.repartition("shard").sortWithinPartitions("shard")
-        found = by_shard.mapInArrow(partial(search, window=router.window), found.schema)
+        searcher = partial(search, window=router.window, n_parts=n_parts)
+        found = by_shard.mapInArrow(searcher, found.schema)
     return found.select("block", "places", "length")
 
 
+def _narrowing(n_blocks: int, factor: int) -> list[int]:
+    """For each search, among how many shards it deals a window that it leaves open.
+
+    As in a tournament, they narrow until all that is left of a window meets in one
+    shard, and the last leaves nothing open. Up to ``factor`` blocks need just two searches.
+    """
+    n_parts = [math.ceil(n_blocks / factor)]
+    while n_parts[-1] > 1:
+        n_parts.append(math.ceil(n_parts[-1] / factor))
+    return [*n_parts, 1]
+
+
 def _by_block(df: DataFrame) -> GroupedData:
     """Group a copy of the columns, since the two sides of a cogroup must not share any."""
     return df.toDF(*df.columns).groupBy("block")

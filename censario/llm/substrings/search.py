@@ -47,18 +47,20 @@ def segments_of(
     return batch_of(columns, SEGMENTS)
 
 
-def search(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def search(
+    batches: Iterator[pa.RecordBatch], window: int, n_parts: int
+) -> Iterator[pa.RecordBatch]:
     """From segments sorted by shard, give the repeats and what split shards leave undecided.
 
-    The latter are single windows whose shard is their own hash, so a second search settles them.
-    Repeats that were found before are passed on.
+    The latter are single windows, each dealt among ``n_parts`` shards of its own for the next
+    search. Repeats that were found before are passed on.
     """
     for rows in _whole_shards(batches):
         is_open = pc.is_valid(rows["text"])
         found = [rows.filter(pc.invert(is_open))]
         if segments := _contested(rows.filter(is_open)):
             index = _Index(segments, window)
-            found += [index.repeats(), index.undecided()]
+            found += [index.repeats(), index.undecided(n_parts)]
         yield pa.concat_batches(found)
 
 
@@ -116,7 +118,7 @@ class _Index:
         kept = [rows[name] for name in ("shard", "is_split", "rank", "block")]
         return batch_of([*kept, places, lengths, pa.nulls(len(first))], SEGMENTS)
 
-    def undecided(self) -> pa.RecordBatch:
+    def undecided(self, n_parts: int) -> pa.RecordBatch:
         """The earliest occurrences in split shards, as one row for each window and block."""
         ranks, blocks = self._segments["rank"].to_numpy(), self._segments["block"].to_numpy()
         is_split = self._segments["is_split"].to_numpy(False)[self._segment]
@@ -129,9 +131,10 @@ class _Index:
 
         segment, position = segment[groups[:-1]], position[groups[:-1]]
         text = np.lib.stride_tricks.sliding_window_view(self._data, self._window)[position]
+        hashes = arrays.gram_hashes(self._data, self._window)[position]
         return segments_of(
-            arrays.gram_hashes(self._data, self._window)[position],
-            np.zeros(len(segment), bool),
+            arrays.mix(hashes, blocks[segment] % n_parts),
+            np.full(len(segment), n_parts > 1),
             ranks[segment],
             blocks[segment],
             pa.ListArray.from_arrays(offsets[groups], places),
