@@ -91,15 +91,18 @@ def drop_near_duplicates(
         id_column=id_column,
         text_column=text_column,
     )
-
-    def key(doc_id: Column, text_hash: Column) -> Column:
-        return F.struct(doc_id.isNull().alias("last"), doc_id.alias("id"), text_hash.alias("hash"))
-
-    first = F.min(key(F.col("doc_id"), F.col("text_hash")))
-    chosen = groups.groupBy("root").agg(first.alias("key")).select("key")
-    own_key = key(F.col(id_column), F.xxhash64(text_column))
-    kept = docs.select(own_key.alias("key"), F.struct("*").alias("row")).join(chosen, "key", "semi")
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    key, id_type = ["has_no_id", "id", "text_hash"], groups.schema["doc_id"].dataType
+
+    def key_of(doc_id: Column, text_hash: Column) -> list[Column]:
+        parts = doc_id.isNull(), F.coalesce(doc_id, F.lit(0).cast(id_type)), text_hash
+        return [part.alias(name) for part, name in zip(parts, key)]
+
+    first = F.min(F.struct(*key_of(F.col("doc_id"), F.col("text_hash"))))
+    chosen = groups.groupBy("root").agg(first.alias("first")).select("first.*")
+    own_key = key_of(F.col(id_column), F.xxhash64(text_column))
+    # The join and the window have the same key, so the documents are shuffled once for both.
+    kept = docs.select(*own_key, F.struct("*").alias("row")).join(chosen, key)
+    copy = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
     return kept.withColumn("copy", copy).where(F.col("copy") == 1).select("row.*")
 
 

@@ -74,5 +74,11 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert sorted((row[:2] for row in kept.collect()), key=repr) == sorted(expected, key=repr)
 
 
+def test_texts_are_shuffled_once(spark, set_conf, capsys):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    drop_near_duplicates(documents(spark, ["one", "two", "three"])).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\b(row|text)#", capsys.readouterr().out)) == 1
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
