@@ -5,8 +5,8 @@ and only the others are merged from their bytes.
 """
 
 from base64 import b64decode
-from collections.abc import Callable, Mapping
-from functools import cached_property, lru_cache
+from collections.abc import Mapping
+from functools import partial
 from struct import pack
 from typing import Self
 
@@ -37,7 +37,8 @@ class Codec:
         }
         ids, tokens = [*range(max(ranks.values()) + 1)], dict(zip(ranks.values(), ranks))
         self._whole = PerfectHashMap(ranks)
-        self._merges = merging.Merges(byte_symbols, pairs, ids)
+        merges = merging.Merges(byte_symbols, pairs, ids)
+        self._merged = merging.Remembered(partial(_packed_ids, merges))
         self._tokens = pa.array(map(tokens.get, ids), pa.large_binary())
 
     @classmethod
@@ -50,10 +51,7 @@ class Codec:
         pretokens, offsets = split_pretokens(texts)
         whole = self._whole.find(pretokens.dictionary)
         missed = np.flatnonzero(whole == ABSENT)
-        merged = [
-            self._remembered(piece) if len(piece) <= merging.REMEMBERED_BYTES else self._ids(piece)
-            for piece in pretokens.dictionary.take(missed).to_numpy(False)
-        ]
+        merged = self._merged.of_each(pretokens.dictionary.take(missed))
         # Both tiers' ids, packed per distinct pre-token, in one table to gather from.
         row = np.arange(len(whole) + 1)
         table = pa.concat_arrays([binary_array(whole, row), pa.array(merged, pa.large_binary())])
@@ -67,18 +65,6 @@ class Codec:
         data, offsets = flat_bytes(self._tokens.take(known).fill_null("�".encode()))
         return binary_array(data, offsets[list_offsets(ids)])
 
-    def _ids(self, pretoken: bytes) -> bytes:
-        symbols, _ = self._merges.apply(pretoken)
-        ids = [symbol for symbol in symbols if symbol != merging.NO_SYMBOL]
-        return pack(f"{len(ids)}i", *ids)
-
-    @cached_property
-    def _remembered(self) -> Callable[[bytes], bytes]:
-        return lru_cache(merging.REMEMBERED_PRETOKENS)(self._ids)
-
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_remembered"}
-
 
 def encode(docs: DataFrame, codec: Codec, *, text_column: str = "text") -> DataFrame:
     """Add ``ids``, the tokens of the whole text. A null or empty text has none.
@@ -114,3 +100,9 @@ def round_trip(docs: DataFrame, codec: Codec, *, text_column: str = "text") -> D
 
     schema = "ids array<int>, decoded binary"
     return annotate(docs, text_of(text_column), compute, schema, merging.SLICE_SIZE)
+
+
+def _packed_ids(merges: merging.Merges, pretoken: bytes) -> bytes:
+    symbols, _ = merges.apply(pretoken)
+    ids = [symbol for symbol in symbols if symbol != merging.NO_SYMBOL]
+    return pack(f"{len(ids)}i", *ids)

@@ -1,8 +1,8 @@
 """Count tokens without producing them: a pre-token has as many as its bytes less its merges."""
 
 import json
-from collections.abc import Callable, Sequence
-from functools import cached_property, lru_cache
+from collections.abc import Sequence
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -29,7 +29,8 @@ class TokenCounter:
         symbols |= {chr(0x100 + place): byte for place, byte in enumerate(hidden)}
         products = [symbols.setdefault(left + right, len(symbols)) for left, right in merges]
         ranks = {(symbols[left], symbols[right]): rank for rank, (left, right) in enumerate(merges)}
-        self._merges = merging.Merges([*range(256)], ranks, products)
+        table = merging.Merges([*range(256)], ranks, products)
+        self._counts = merging.Remembered(partial(_count, table))
         longest_first = sorted(special, key=len, reverse=True)
         self._special = "|".join(rf"\Q{string}\E" for string in longest_first)
 
@@ -57,23 +58,9 @@ class TokenCounter:
 
     def _count_ordinary(self, texts: pa.Array) -> np.ndarray:
         pretokens, offsets = split_pretokens(texts)
-        counts = [
-            self._remembered(piece) if len(piece) <= merging.REMEMBERED_BYTES else self._size(piece)
-            for piece in pretokens.dictionary.to_numpy(False)
-        ]
+        counts = self._counts.of_each(pretokens.dictionary)
         return sums(np.array(counts, np.int64)[pretokens.indices.to_numpy()], offsets)
 
-    def _size(self, pretoken: bytes) -> int:
-        _, n_merges = self._merges.apply(pretoken)
-        return len(pretoken) - n_merges
-
-    @cached_property
-    def _remembered(self) -> Callable[[bytes], int]:
-        return lru_cache(merging.REMEMBERED_PRETOKENS)(self._size)
-
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_remembered"}
-
 
 def count_tokens(docs: DataFrame, counter: TokenCounter, *, text_column: str = "text") -> DataFrame:
     """Add ``n_tokens`` of the whole text, which is 0 if it is null or empty.
@@ -87,3 +74,8 @@ def count_tokens(docs: DataFrame, counter: TokenCounter, *, text_column: str = "
         return [shared.value.count(texts)]
 
     return annotate(docs, text_of(text_column), compute, "n_tokens bigint", merging.SLICE_SIZE)
+
+
+def _count(merges: merging.Merges, pretoken: bytes) -> int:
+    _, n_merges = merges.apply(pretoken)
+    return len(pretoken) - n_merges

@@ -1,16 +1,20 @@
 """Byte-pair merging with a heap of adjacent pairs over a doubly linked list of symbols."""
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
+import pyarrow as pa
+
 # Vocabularies go to every executor. Published ones take a few megabytes.
 MAX_VOCABULARY_BYTES = 64 << 20
 
 # Each Python worker remembers the outcome for this many pre-tokens, of at most this length.
-REMEMBERED_PRETOKENS = 1 << 18
-REMEMBERED_BYTES = 64
+_REMEMBERED_PRETOKENS = 1 << 18
+_REMEMBERED_BYTES = 64
 
 # Larger slices than usual, since a pre-token is looked up once per slice.
 SLICE_SIZE = 1 << 21
@@ -63,3 +67,20 @@ class Merges:
             if (rank := rank_of((merged, symbols[following]))) is not None:
                 heappush(heap, (rank, left))
         return symbols, n_merges
+
+
+class Remembered[T]:
+    """Applies a function to pre-tokens, and keeps its results for the short ones last seen."""
+
+    def __init__(self, function: Callable[[bytes], T]):
+        self._function = function
+        self._cached = lru_cache(_REMEMBERED_PRETOKENS)(function)
+
+    def of_each(self, pretokens: pa.Array) -> list[T]:
+        return [
+            self._cached(piece) if len(piece) <= _REMEMBERED_BYTES else self._function(piece)
+            for piece in pretokens.to_numpy(False)
+        ]
+
+    def __reduce__(self):
+        return Remembered, (self._function,)
