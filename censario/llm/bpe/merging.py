@@ -13,11 +13,11 @@ import pyarrow as pa
 MAX_VOCABULARY_BYTES = 64 << 20
 
 # Each Python worker remembers the outcome for this many pre-tokens, of at most this length.
-_REMEMBERED_PRETOKENS = 1 << 18
+_REMEMBERED_PRETOKENS = 170_000
 _REMEMBERED_BYTES = 64
 
 # Larger slices than usual, since a pre-token is looked up once per slice.
-SLICE_SIZE = 1 << 21
+SLICE_SIZE = 1 << 19
 
 # Stands where a symbol was merged into its left neighbour, and beyond both ends.
 NO_SYMBOL = -1
