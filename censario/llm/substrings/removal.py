@@ -2,14 +2,16 @@
 
 Documents are dealt into blocks of a few megabytes by one shuffle, which is read three times: for
 the census of anchors, to cut out the segments that may repeat, and to remove what the search found.
+A row that is repeated so often that it would overflow its block is searched only once.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,12 +21,16 @@ from censario.llm.substrings.routing import CENSUS, ROUTES, Router
 from censario.llm.substrings.search import LAST_RANK, SEGMENTS, search
 from censario.llm.tasks import Columns, batch_of, ship_library
 from censario.llm.text import SPANS, Spans, binary_array, flat_bytes, list_offsets
+from censario.operators.skew import broadcast_if_few, join_summary
 
 _ADDED = f"kept_bytes binary, n_removed bigint, removed_spans {SPANS}"
 
 # What a row weighs in a block besides its text.
 _ROW_BYTES = 64
 
+# Rows that agree on these fall in the same block and lose the same bytes.
+_IDENTITY = ["rank", "text"]
+
 
 def remove_repeated_passages(
     docs: DataFrame,
@@ -55,31 +61,64 @@ def remove_repeated_passages(
     ship_library(spark)
     text = F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))
     rank = F.coalesce(F.col(id_column).cast("bigint"), F.lit(LAST_RANK))
-    total_bytes = docs.agg(F.sum(F.length(text) + _ROW_BYTES)).first()[0] or 0
-    n_blocks = max(total_bytes // block_bytes + 1, spark.sparkContext.defaultParallelism)
-    router = Router(min_length, n_blocks, max_occurrences)
-
     # The text is shuffled once; the row keeps only an empty one or a null in its place.
     row = F.struct("*").withField(text_column, F.when(F.col(text_column).isNotNull(), ""))
     rows = docs.select(row.alias("row"), rank.alias("rank"), text.alias("text"))
-    block = F.pmod(F.xxhash64("rank", "text"), F.lit(n_blocks)).cast("int")
-    rows = rows.withColumn("block", block)
 
-    added = StructType.fromDDL(_ADDED)
-    schema = StructType([rows.schema["row"], rows.schema["text"], *added])
-
-    def remove(block: pa.Table, repeats: pa.Table) -> pa.Table:
-        columns = _remove(block, repeats, whole_characters)
-        return pa.table(batch_of(columns, to_arrow_schema(schema)))
+    total_bytes, overflowing = _weigh(rows, block_bytes)
+    n_blocks = max(total_bytes // block_bytes + 1, spark.sparkContext.defaultParallelism)
+    router = Router(min_length, n_blocks, max_occurrences)
+    cut = partial(_cut, router=router, whole_characters=whole_characters)
+    result = cut(rows) if overflowing is None else _with_stand_ins(rows, overflowing, cut)
 
-    result = _by_block(rows).cogroup(_by_block(_repeats(rows, router))).applyInArrow(remove, schema)
     original = F.concat(F.col("row")[text_column], F.col("text").cast("string"))
     row = F.col("row").withField(text_column, original)
-    for name in added.names:
+    for name in result.drop(*rows.columns).columns:
         row = row.withField(name, F.col(name))
     return result.select(row.alias("row")).select("row.*")
 
 
+def _key() -> Column:
+    return F.xxhash64(*_IDENTITY)
+
+
+def _weigh(rows: DataFrame, block_bytes: int) -> tuple[int, DataFrame | None]:
+    """How many bytes are to be searched, and the keys whose copies would overflow a block."""
+    size = F.max(F.length("text").cast("bigint") + _ROW_BYTES).alias("size")
+    keys = rows.groupBy(_key().alias("key")).agg(size, F.count("*").alias("n_rows"))
+    overflows = (F.col("n_rows") - 1) * F.col("size") > block_bytes
+    searched = F.when(overflows, 1).otherwise(F.col("n_rows")) * F.col("size")
+    total_bytes, any_overflows = keys.agg(F.sum(searched), F.bool_or(overflows)).first()
+    if not any_overflows:
+        return total_bytes or 0, None
+    return total_bytes, broadcast_if_few(keys.where(overflows).select("key"))
+
+
+def _with_stand_ins(
+    rows: DataFrame, keys: DataFrame, cut: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Cut only one of the equal rows of each of ``keys``, and give its outcome to all of them."""
+
+    def split(df: DataFrame) -> list[DataFrame]:
+        return [df.join(keys, _key() == F.col("key"), how) for how in ("semi", "anti")]
+
+    copies, others = split(rows)
+    stand_ins, rest = split(cut(others.unionByName(copies.dropDuplicates(_IDENTITY))))
+    return rest.unionByName(join_summary(copies, stand_ins.drop("row"), _IDENTITY))
+
+
+def _cut(rows: DataFrame, router: Router, whole_characters: bool) -> DataFrame:
+    """Add to each ``row``, ``rank`` and ``text`` what is kept of the text and what is removed."""
+    schema = StructType([*rows.schema, *StructType.fromDDL(_ADDED)])
+
+    def remove(block: pa.Table, repeats: pa.Table) -> pa.Table:
+        columns = _remove(block, repeats, whole_characters)
+        return pa.table(batch_of(columns, to_arrow_schema(schema)))
+
+    rows = rows.withColumn("block", F.pmod(_key(), F.lit(router.n_buckets)).cast("int"))
+    return _by_block(rows).cogroup(_by_block(_repeats(rows, router))).applyInArrow(remove, schema)
+
+
 def _repeats(rows: DataFrame, router: Router) -> DataFrame:
     """The ``block``, ``places`` and ``length`` of everything that is to be removed."""
 
@@ -145,5 +184,5 @@ def _remove(block: pa.Table, repeats: pa.Table, whole_characters: bool) -> Colum
     is_kept = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
     n_removed = sums(spans.ends - spans.starts, spans.offsets)
     kept = binary_array(data[is_kept], offsets - offsets_of(n_removed))
-    carried = [block[name].combine_chunks() for name in ("row", "text")]
+    carried = [block[name].combine_chunks() for name in ("row", "rank", "text")]
     return [*carried, kept, n_removed, spans.to_arrow()]

@@ -5,7 +5,9 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from censario.llm.substrings import removal
 from censario.llm.substrings.removal import remove_repeated_passages
 from censario.llm.substrings.routing import Router
 from censario.llm.text import flat_bytes
@@ -74,6 +76,33 @@ def test_very_long_and_periodic_texts_with_equal_and_null_ids(spark):
     assert_exact(spark, [5, 6, 2, 1, 5, None, None], texts, max_occurrences=64)
 
 
+def test_a_row_repeated_beyond_a_block_is_searched_once(spark, monkeypatch):
+    n_searched, cut = [], removal._cut
+
+    def counting_cut(rows, **options):
+        n_searched.append(rows.count())
+        return cut(rows, **options)
+
+    monkeypatch.setattr(removal, "_cut", counting_cut)
+    rng = random.Random(6)
+    first, second, third = (prose(rng, 30) for _ in range(3))
+    repeated = [(2, first + second), (None, second + third), (None, None), (None, "")]
+    ids, texts = zip((1, first), (2, third), (3, second), *repeated * 100)
+    assert_exact(spark, ids, texts, block_bytes=4000)
+    # Three single rows and three stand-ins, of which the null and the empty text share one.
+    assert n_searched == [6]
+
+
+def test_every_copy_of_a_repeated_row_keeps_its_own_other_columns(spark):
+    text = prose(random.Random(7), 30)
+    docs = spark.range(200).select(
+        F.least("id", F.lit(1)).alias("doc_id"), F.lit(text).alias("text"), F.col("id").alias("key")
+    )
+    rows = remove_repeated_passages(docs, block_bytes=4000).orderBy("key").collect()
+    assert [row.key for row in rows] == [*range(200)]
+    assert [row.kept_bytes.decode() for row in rows] == [text] + [""] * 199
+
+
 def test_whole_characters_leave_valid_text_and_other_columns_alone(spark):
     # é and è share their first byte, and é and ĩ their last.
     shared = prose(random.Random(4), 20)
