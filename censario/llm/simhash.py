@@ -100,10 +100,11 @@ def drop_near_duplicates(
     first = F.min(F.struct(*key_of(F.col("doc_id"), F.col("text_hash"))))
     chosen = groups.groupBy("root").agg(first.alias("first")).select("first.*")
     own_key = key_of(F.col(id_column), F.xxhash64(text_column))
-    # The join and the window have the same key, so the documents are shuffled once for both.
-    kept = docs.select(*own_key, F.struct("*").alias("row")).join(chosen, key)
+    # The window and the join have the same key, so the documents are shuffled once for both. With
+    # the window first, each task drops its own copies of a repeated row before that shuffle.
     copy = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
-    return kept.withColumn("copy", copy).where(F.col("copy") == 1).select("row.*")
+    numbered = docs.select(*own_key, F.struct("*").alias("row")).withColumn("copy", copy)
+    return numbered.where(F.col("copy") == 1).join(chosen, key).select("row.*")
 
 
 def link_fingerprints(

@@ -80,5 +80,10 @@ def test_texts_are_shuffled_once(spark, set_conf, capsys):
     assert len(re.findall(r"\) Exchange\nInput .*\b(row|text)#", capsys.readouterr().out)) == 1
 
 
+def test_copies_of_a_row_are_dropped_before_the_shuffle(spark, capsys):
+    drop_near_duplicates(documents(spark, ["one"] * 9, [1] * 9).repartition(3)).explain()
+    assert re.search(r"row_number\(\), 1, Partial", capsys.readouterr().out)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
