@@ -25,18 +25,19 @@ def assign_shards(
     """Add ``shard``, from 0, and ``slot``, the row's place in its shard, gapless from 0.
 
     Row counts of shards are at most one apart. The result depends on the ids, sources and seed
-    alone, not on how the input is partitioned; texts are never looked at. A null source is a source
-    of its own. Rows with equal or null ids each get a slot, in no set order among themselves. With
-    fewer rows than shards some shards are empty. Input columns named ``shard`` or ``slot`` are
-    replaced.
+    alone, not on how the input is partitioned. Only a row with a null id is shuffled by its other
+    columns instead, so that many such rows are shared among tasks too. A null source is a source of
+    its own. Rows with equal ids each get a slot, in no set order among themselves. With fewer rows
+    than shards some shards are empty. Input columns named ``shard`` or ``slot`` are replaced.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
     source, seeded = F.col(source_column), F.lit(seed)
+    content = F.when(F.isnull(id_column), F.to_json(F.struct("*")))
     rows = docs.select(
         F.struct("*").alias("row"),
         F.struct(source).alias("stratum"),
-        _uniform(seeded, F.col(id_column), source).alias("draw"),
+        _uniform(seeded, F.col(id_column), source, content).alias("draw"),
         # A phase of its own keeps each of many tiny sources from falling on the same fraction.
         _uniform(source, seeded).alias("phase"),
     )

@@ -44,6 +44,16 @@ def test_only_the_seed_changes_the_order(docs, set_conf):
     assert first == places(assign_shards(docs.orderBy(F.desc("doc_id")).repartition(5), 4))
 
 
+def test_rows_without_ids_are_shuffled_too(spark):
+    docs = documents(spark, [*map(str, range(200))], [None] * 200, source=["web"] * 200)
+
+    def order(rows, seed: int) -> list[str]:
+        sharded = assign_shards(rows, 4, seed=seed).orderBy("shard", "slot")
+        return [row.text for row in sharded.collect()]
+
+    assert order(docs.repartition(5), 0) == order(docs, 0) != order(docs, 1)
+
+
 @pytest.mark.parametrize("n_rows", [0, 3, 26])
 def test_few_repeated_and_null_rows_keep_their_columns(spark, n_rows):
     texts = ([*AWKWARD, "long " * 100_000] * 2)[:n_rows]
