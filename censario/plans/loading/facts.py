@@ -69,7 +69,8 @@ def load_feed(
     def set_aside() -> int:
         if not summary.n_rejected:
             return 0
-        return screening.quarantine(warehouse, feed, noted or summary.judged_lines())
+        judged = noted or summary.judged_lines()
+        return screening.quarantine(warehouse, feed, judged, summary.rejected_ids)
 
     def append() -> int:
         if strict and summary.n_rejected:

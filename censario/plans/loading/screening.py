@@ -24,6 +24,9 @@ from censario.operators.reshape import pivoted_means
 from censario.operators.skew import broadcast_if_few, join_summary
 from censario.sources.warehouse import Warehouse
 
+# The lowest and highest id of some lines; both are None if there are no such lines.
+type IdRange = tuple[int | None, int | None]
+
 
 class InvalidLines(ValueError):
     """A load met lines that it was not allowed to set aside."""
@@ -123,13 +126,19 @@ def quarantine_of(feed: Feed) -> Table:
     return Table(f"quarantine_{feed.name}", {**feed.table.types, "reason": "string"})
 
 
-def quarantine(warehouse: Warehouse, feed: Feed, judged: DataFrame) -> int:
+def quarantine(
+    warehouse: Warehouse, feed: Feed, judged: DataFrame, ids: IdRange | None = None
+) -> int:
     """Store the lines with a ``reason`` that are not in the quarantine yet; return their number.
 
     A repeated line is kept as often as it came, since repeats count if it is loaded after all.
+    Given the range of the lines' ``ids``, the parts of the quarantine outside it are skipped, so a
+    small batch does not pay for all that was set aside before.
     """
     table = quarantine_of(feed)
     held = warehouse.read(table).select("id_fila").distinct()
+    if ids:
+        held = held.where(F.col("id_fila").between(*ids))
     new = join_summary(judged.where(F.isnotnull("reason")), held, ["id_fila"], "left_anti")
     # Every scan task finds a few, so they are gathered into fewer files.
     return warehouse.append(table, new.hint("rebalance"))

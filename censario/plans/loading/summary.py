@@ -16,7 +16,7 @@ from censario.model.feeds import FEED_SLICE, Feed
 from censario.operators.constraints import all_hold, first_broken
 from censario.operators.matching import flag_new
 from censario.plans.loading import screening
-from censario.plans.loading.screening import KnownKeys
+from censario.plans.loading.screening import IdRange, KnownKeys
 from censario.storage import materialise
 
 
@@ -24,12 +24,14 @@ from censario.storage import materialise
 class FeedSummary:
     """A row for each year, code and label, with the time of its first line as ``recibido``.
 
-    ``dates`` are those that the valid lines can fill, and ``n_rejected`` counts the other lines.
+    ``dates`` are those that the valid lines can fill. ``n_rejected`` counts the other lines, whose
+    ids all lie between the two ``rejected_ids``.
     """
 
     rows: DataFrame
     dates: Sequence[dt.date]
     n_rejected: int
+    rejected_ids: IdRange
     _judged: DataFrame
 
     def fact_rows(self) -> DataFrame:
@@ -56,21 +58,25 @@ def summarise(
     rules = screening.line_rules(feed, known.years)
     first_seen = [] if "recibido" in per else [F.min("recibido").alias("recibido")]
     counts = F.count("*").alias("n_lines"), F.count("value").alias("n_valid")
+    ids = F.min("id_fila").alias("lowest_id"), F.max("id_fila").alias("highest_id")
     groups = (
         offered.withColumn("value", F.when(all_hold(rules), F.col("dato_n")))
         .groupBy(*FEED_SLICE, *feed.labels, *per)
-        .agg(*measures, *first_seen, *counts)
+        .agg(*measures, *first_seen, *counts, *ids)
     )
-    totals = Observation()
+    totals, n_set_aside = Observation(), F.col("n_lines") - _n_accepted()
     rows = flag_new(groups, known.codes, ["cod_espazo"], "is_unknown").observe(
         totals,
         F.collect_set(F.when(_n_accepted() > 0, F.col("tempo"))).alias("years"),
-        or_zero(F.sum(F.col("n_lines") - _n_accepted())).alias("n_rejected"),
+        or_zero(F.sum(n_set_aside)).alias("n_rejected"),
+        F.min(F.when(n_set_aside > 0, F.col("lowest_id"))).alias("lowest_id"),
+        F.max(F.when(n_set_aside > 0, F.col("highest_id"))).alias("highest_id"),
     )
-    stored = materialise(rows, "feed-summary")
-    years, n_rejected = totals.get.values()
+    stored = materialise(rows.drop("lowest_id", "highest_id"), "feed-summary")
+    years, n_rejected, lowest_id, highest_id = totals.get.values()
+    dates = [dt.date(year, 1, 1) for year in sorted(years)]
     judged = offered.withColumn("reason", first_broken(rules))
-    return FeedSummary(stored, [dt.date(year, 1, 1) for year in sorted(years)], n_rejected, judged)
+    return FeedSummary(stored, dates, n_rejected, (lowest_id, highest_id), judged)
 
 
 def _n_accepted() -> Column:

@@ -77,7 +77,8 @@ class ContinuousLoad(StreamJob):
         total = F.sum("value").alias("total")
         summary = summarise(self._feed, offered, known, [total], per=(*DOWNLOAD_ORDER, "sexo"))
         if summary.n_rejected:
-            screening.quarantine(self._warehouse, self._feed, summary.judged_lines())
+            judged = summary.judged_lines()
+            screening.quarantine(self._warehouse, self._feed, judged, summary.rejected_ids)
 
         sums = summary.fact_rows().withColumns(
             {"n_lines": F.col("n_valid"), "batch": F.lit(batch_id).cast("bigint")}

@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from censario.model import tables
 from censario.model.feeds import AGE_FEED, BIRTHS_FEED, DEATHS_FEED, POPULATION_FEED
 from censario.operators.reporting import star_join
-from censario.plans.loading import by_download, corrections, dimensions
+from censario.plans.loading import by_download, corrections, dimensions, screening
 from censario.plans.loading.calendar import calendar_days, extend_calendar
 from censario.plans.loading.facts import LoadReport, load_feed, release_quarantine
 from censario.plans.loading.runner import LoadFailed, run_loads
@@ -85,6 +85,20 @@ def test_each_invalid_line_is_quarantined_once_with_its_reason(load, warehouse):
     assert held == [(reason, row[0]) for reason, row in invalid.items()]
 
 
+def test_only_the_ids_around_new_rejections_are_sought_in_the_quarantine(load, monkeypatch):
+    n_sought, join = [], screening.join_summary
+
+    def counting_join(lines, held, *options):
+        n_sought.append(held.count())
+        return join(lines, held, *options)
+
+    monkeypatch.setattr(screening, "join_summary", counting_join)
+    early = [line(2020, code, "Total", 1) for code in (7, 8, 9)]
+    assert load(BIRTHS_FEED, early).quarantined == 3
+    assert load(BIRTHS_FEED, [early[-1], line(2020, 1, "?", 1)]).quarantined == 1
+    assert n_sought == [0, 1]
+
+
 def test_strict_load_writes_no_fact_row_even_when_retried(load, warehouse):
     lines = [line(2020, 1, "Total", 1), line(2020, 9, "Total", 1)]
     for _ in range(2):
