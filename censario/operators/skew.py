@@ -1,5 +1,6 @@
 """Joins and aggregates that stay spread over many tasks when one key holds much of a table."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from censario.storage import materialise
 
 MAX_BROADCAST_KEYS = 100_000
 MAX_GROUP_ROWS = 50_000
+ROWS_PER_TASK = 1_000_000
 
 # Group sizes are estimated from a sample that holds this many rows of a group at the limit.
 _SAMPLED_ROWS = 50
@@ -37,6 +39,15 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def spread_by_key(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Shuffle up to ``n_rows`` rows by ``keys``, none of them hot, into tasks of a bounded size.
+
+    The session's number of shuffle partitions is fixed, so each of those grows with the table.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(cores, math.ceil(n_rows / ROWS_PER_TASK)), *keys)
+
+
 def by_group_size(
     df: DataFrame,
     keys: Sequence[str],

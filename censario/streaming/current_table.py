@@ -1,4 +1,4 @@
-"""A sink for streams in update mode: a stored table with the current row of each key."""
+"""A sink for streams of updates: a stored table with the current row of each key."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from censario.model.tables import Table
+from censario.operators.reshape import last_per_key
+from censario.operators.skew import spread_by_key
 from censario.storage import list_folder, make_folder
 
 # Buckets per year, unless a job is given more. One bucket should fit a few tasks.
@@ -52,12 +54,14 @@ class CurrentTable:
 
     def _latest(self, folders: Sequence[str]) -> DataFrame:
         values = [column for column in self._table.columns if column not in self._table.key]
-        return (
-            self._spark.read.schema(f"{self._table.ddl}, {_BATCH} bigint")
-            .parquet(*folders, recursiveFileLookup=True)
-            .groupBy(*self._table.key)
-            .agg(*(F.max_by(column, _BATCH).alias(column) for column in (*values, _BATCH)))
-        )
+        reader = self._spark.read.schema(f"{self._table.ddl}, {_BATCH} bigint")
+        rows = reader.parquet(*folders, recursiveFileLookup=True)
+        # A batch stores a key once, so there is nothing to combine before the shuffle.
+        return self._current(spread_by_key(rows, self._table.key, rows.count()), (*values, _BATCH))
+
+    def _current(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        last_written = (F.max_by(column, _BATCH).alias(column) for column in columns)
+        return rows.groupBy(*self._table.key).agg(*last_written)
 
     def _live_folders(self) -> list[str]:
         # The newest snapshot may still be half written; the generation before it is whole.
@@ -72,6 +76,20 @@ class CurrentTable:
         return f"{self._path}/{_PREFIX}{first_batch}"
 
 
+class OrderedCurrentTable(CurrentTable):
+    """A ``CurrentTable`` in which a key's current row is its last in ascending ``order``.
+
+    A row that comes late cannot displace a newer one, so a job need not remember what it stored.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, table: Table, order: Sequence[str]):
+        super().__init__(spark, folder, table)
+        self._order = order
+
+    def _current(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return last_per_key(rows, self._table.key, self._order, columns)
+
+
 class PartitionedCurrentTable(CurrentTable):
     """A ``CurrentTable`` for jobs that read it back in every batch, with a folder for each part.
 

@@ -1,7 +1,7 @@
 """Jobs that keep figures current as revisions arrive in any order.
 
-Each is a streaming aggregate of minima or maxima. Those give the same answer whatever the order or
-repeats, need a fixed amount of state per key, and combine a hot key's lines before the shuffle.
+Each is an aggregate of minima or maxima. Those give the same answer whatever the order or repeats,
+need a fixed amount of state per key, and combine a hot key's lines before the shuffle.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +15,17 @@ from censario.model.feeds import FEED_SLICE, LINE_ORDER, Feed
 from censario.model.tables import Table
 from censario.model.vocabulary import AGE_BANDS, CALENDAR_YEARS, SEXES, TOTAL
 from censario.operators.constraints import all_present
-from censario.operators.reshape import per_number, union_tagged
+from censario.operators.reshape import last_per_key, per_number, union_tagged
 from censario.operators.skew import join_summary
 from censario.plans.loading.screening import in_period
 from censario.plans.series import areas, counted_lines
 from censario.storage import materialise
-from censario.streaming.current_table import STATE_BUCKETS, CurrentTable, PartitionedCurrentTable
+from censario.streaming.current_table import (
+    STATE_BUCKETS,
+    CurrentTable,
+    OrderedCurrentTable,
+    PartitionedCurrentTable,
+)
 from censario.streaming.job import StreamJob
 
 _FIGURE_COLUMNS = (*LINE_ORDER, *FEED_SLICE, "sexo", "dato_n")
@@ -54,24 +59,31 @@ SLICE_PROGRESS = Table(
 
 
 class LatestFigures(StreamJob):
-    """The newest line of every cell of a feed. A withdrawn figure stays as a row with no value."""
+    """The newest line of every cell of a feed. A withdrawn figure stays as a row with no value.
+
+    A feed can have nearly as many cells as lines, and a state store would look up and rewrite each
+    one singly, in partitions that are never split. So the stored table is the job's only state.
+    """
+
+    keeps_state = False
+    _KEPT = (*LINE_ORDER, "dato_n")
 
     def __init__(self, spark: SparkSession, folder: str, feed: Feed):
         super().__init__(spark, folder)
         self.inputs = (feed.table.only(*_FIGURE_COLUMNS, *feed.labels),)
         self._cell = feed.cell_by_label
-        columns = feed.table.only(*self._cell, "id_fila", "dato_n").types
-        self._figures = CurrentTable(spark, folder, Table("latest_figures", columns, self._cell))
+        table = Table("latest_figures", feed.table.only(*self._cell, *self._KEPT).types, self._cell)
+        self._figures = OrderedCurrentTable(spark, folder, table, LINE_ORDER)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        cells = lines.where(all_present(self._cell)).groupBy(*self._cell)
-        latest = cells.agg(F.max(_dated_value()).alias("newest")).select(
-            *self._cell, "newest.id_fila", nan_to_null("newest.dato_n").alias("dato_n")
-        )
-        return _updates(latest).foreachBatch(self._figures.update)
+        return lines.where(all_present(self._cell)).writeStream.foreachBatch(self._store_batch)
 
     def result(self) -> DataFrame:
-        return self._figures.read()
+        figure = nan_to_null("dato_n").alias("dato_n")
+        return self._figures.read().select(*self._cell, "id_fila", figure)
+
+    def _store_batch(self, lines: DataFrame, batch_id: int) -> None:
+        self._figures.update(last_per_key(lines, self._cell, LINE_ORDER, self._KEPT), batch_id)
 
 
 class NaturalGrowth(StreamJob):

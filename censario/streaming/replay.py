@@ -25,7 +25,7 @@ def replay(job: StreamJob, inputs: Inputs, runs: Sequence[Sequence[int]] = RUNS)
     dealt = {table: _dealt(inputs, table, sum(map(len, runs))) for table in job.inputs}
     for run, deliveries in enumerate(runs):
         n_files = [
-            _land(rows.where(F.col("delivery").isin(*deliveries)), f"{inbox.path(table)}/run-{run}")
+            _land(rows, deliveries, f"{inbox.path(table)}/run-{run}")
             for table, rows in dealt.items()
         ]
         job.catch_up(replace(inbox, max_files_per_batch=math.ceil(max(n_files) / len(deliveries))))
@@ -38,7 +38,10 @@ def _dealt(inputs: Inputs, table: Table, n_deliveries: int) -> DataFrame:
     return rows.select(*table.columns, delivery.alias("delivery"))
 
 
-def _land(rows: DataFrame, path: str) -> int:
+def _land(rows: DataFrame, deliveries: Sequence[int], path: str) -> int:
     """Write each delivery to files of its own, and return the number of files."""
-    rows.write.partitionBy("delivery").parquet(path)
+    # A single partitioned write would make each task sort all that it reads.
+    for delivery in deliveries:
+        delivered = rows.where(F.col("delivery") == delivery).drop("delivery")
+        delivered.write.parquet(f"{path}/delivery={delivery}")
     return len(rows.sparkSession.read.schema(rows.schema).parquet(path).inputFiles())

@@ -11,7 +11,13 @@ from censario.model.tables import POPULATION, Table
 from censario.operators.components import connected_components
 from censario.operators.neighbours import nearest_neighbours
 from censario.operators.ordered import over_groups
-from censario.operators.skew import aggregate_with_distinct_counts, by_group_size, join_summary
+from censario.operators.skew import (
+    ROWS_PER_TASK,
+    aggregate_with_distinct_counts,
+    by_group_size,
+    join_summary,
+    spread_by_key,
+)
 from censario.plans.demography.distribution import concentration
 from censario.plans.history.revisions import versions
 from tests.rows import day, frame, jan, line, rows_of
@@ -55,6 +61,12 @@ def test_a_hot_group_is_shared_among_tasks(lopsided):
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 3
 
 
+def test_more_rows_are_spread_over_more_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for n_rows, n_tasks in ((0, cores), (5 * cores * ROWS_PER_TASK, 5 * cores)):
+        assert spread_by_key(spark.range(9), ["id"], n_rows).rdd.getNumPartitions() == n_tasks
+
+
 def test_any_number_of_oversized_groups_is_set_apart(spark):
     def tagged(tag: str):
         return lambda rows: rows.select(F.lit(tag).alias("tag"))

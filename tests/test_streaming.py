@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from censario.catalogue import JOBS, sql_of
 from censario.model.feeds import AGE_FEED, BIRTHPLACE_FEED, DOWNLOADS, POPULATION_FEED
@@ -15,7 +16,7 @@ from censario.plans.loading.screening import KnownKeys, quarantine_of
 from censario.sources.inputs import Inputs
 from censario.sources.warehouse import Warehouse, working_copy
 from censario.streaming import figures, landing
-from censario.streaming.current_table import CurrentTable
+from censario.streaming.current_table import CurrentTable, OrderedCurrentTable
 from censario.streaming.job import STATE_SETTINGS, Inbox
 from censario.streaming.loading import ContinuousLoad
 from tests.awkward_inputs import HEADER, arrow_table, write_table
@@ -86,6 +87,21 @@ def test_totals_are_current_after_each_batch(spark, inbox, folder):
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_latest_figures_are_current_after_each_batch_without_a_state_store(spark, inbox, folder):
+    first, late, withdrawal, overtaken = (
+        line(2020, 1, "Total", value, "0-4", download=download)
+        for value, download in ((10, 5), (20, 1), (float("nan"), 9), (30, 7))
+    )
+    seen = []
+    for lines in ([first], [late], [withdrawal, first], [overtaken]):
+        land(inbox, AGE_FEED.table, lines)
+        job = figures.LatestFigures(spark, folder, AGE_FEED)
+        job.catch_up(inbox)
+        seen += rows_of(job.result(), "id_fila", "dato_n")
+    assert seen == [(first[0], 10)] * 2 + [(withdrawal[0], None)] * 2
+    assert not Path(folder, "progress", "state").exists()
+
+
 def test_a_batch_that_fails_after_writing_is_not_counted_twice(
     spark, inbox, folder, warehouse, monkeypatch
 ):
@@ -197,3 +213,21 @@ def test_current_table_keeps_every_key_through_snapshots_and_retries(spark, fold
         expected |= changes
         assert dict(rows_of(stored.read())) == expected
     assert not any("generation-2" in file for file in stored.read().inputFiles())
+
+
+def test_ordered_table_keeps_the_newest_row_through_snapshots_and_retries(spark, folder):
+    table = Table("versions", {"key": "int", "version": "int"}, key=("key",))
+    stored = OrderedCurrentTable(spark, folder, table, ["version"])
+    for batch_id in (0, 100, 100, 200):
+        stored.update(frame(spark, table, [(1, -batch_id), (2, batch_id)]), batch_id)
+        assert rows_of(stored.read()) == [(1, 0), (2, batch_id)]
+    assert not any("generation-0" in file for file in stored.read().inputFiles())
+
+
+def test_a_large_current_table_is_read_in_bounded_tasks(spark, folder, set_conf):
+    set_conf({"spark.sql.shuffle.partitions": "1"})
+    stored = CurrentTable(spark, folder, Table("ids", {"id": "bigint"}, key=("id",)))
+    stored.update(spark.range(1_500_000), 0)
+    tasks = stored.read().groupBy(F.spark_partition_id()).count()
+    sizes = [size for (size,) in rows_of(tasks, "count")]
+    assert sum(sizes) == 1_500_000 and max(sizes) < 1_000_000
