@@ -8,7 +8,8 @@ from censario.model.feeds import AGE_FEED, BIRTHPLACE_FEED, FEED_SLICE, POPULATI
 from censario.model.tables import Fact
 from censario.model.vocabulary import TOTAL
 from censario.operators.constraints import all_present
-from censario.operators.reshape import union_all
+from censario.operators.reshape import union_tagged
+from censario.operators.skew import by_group_size, spread_by_key
 from censario.plans.series import counted_lines, mean_figure
 
 
@@ -34,14 +35,29 @@ def sex_total_problems(fact: Fact, rows: DataFrame) -> DataFrame:
 
 
 def breakdown_sums(population: DataFrame, by_age: DataFrame, by_birthplace: DataFrame) -> DataFrame:
-    """The published population of each slice beside the sums of its ages and its birthplaces."""
+    """The published population of each slice beside the sums of its ages and its birthplaces.
+
+    Most cells have too few lines to gain from being combined before a shuffle, so whole slices go
+    to tasks of a bounded size. Only the lines of a much polled slice are combined first.
+    """
     sources = {
         "population": (POPULATION_FEED, population),
         "age_sum": (AGE_FEED, by_age),
         "birthplace_sum": (BIRTHPLACE_FEED, by_birthplace),
     }
-    figures = union_all(_figures(feed, lines, name) for name, (feed, lines) in sources.items())
-    sums = figures.groupBy(*FEED_SLICE).agg(*(F.sum(name).alias(name) for name in sources))
+    members = union_tagged("source", {name: _members(*source) for name, source in sources.items()})
+    # An upper bound, which Parquet files give without being read.
+    n_lines = sum(lines.count() for _, lines in sources.values())
+
+    def add_up(lines: DataFrame) -> DataFrame:
+        cells = lines.groupBy(*FEED_SLICE, "source", "label").agg(mean_figure().alias("figure"))
+        figures = {name: F.when(F.col("source") == name, F.col("figure")) for name in sources}
+        return cells.groupBy(*FEED_SLICE).agg(*(F.sum(figures[n]).alias(n) for n in sources))
+
+    def add_up_by_slice(lines: DataFrame) -> DataFrame:
+        return add_up(spread_by_key(lines, FEED_SLICE, n_lines))
+
+    sums = by_group_size(members, FEED_SLICE, add_up_by_slice, add_up)
     status = (
         F.when(F.least(*sources) != F.greatest(*sources), "differs")
         .when(all_present(list(sources)), "agrees")
@@ -50,9 +66,10 @@ def breakdown_sums(population: DataFrame, by_age: DataFrame, by_birthplace: Data
     return sums.withColumn("status", status)
 
 
-def _figures(feed: Feed, lines: DataFrame, name: str) -> DataFrame:
+def _members(feed: Feed, lines: DataFrame) -> DataFrame:
+    """The lines that count towards a slice's sum, each with its ``label`` if the feed has any."""
     members = counted_lines(lines)
     for column in feed.labels:
         members = members.where(F.col(column) != TOTAL)
-    cells = members.groupBy(*FEED_SLICE, *feed.labels).agg(mean_figure().alias(name))
-    return cells.drop(*feed.labels)
+    labels = (F.col(column).alias("label") for column in feed.labels)
+    return members.select(*FEED_SLICE, *labels, "dato_n")
