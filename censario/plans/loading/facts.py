resume_stopped_load: restart from a stored summary of the feed

Symptom: Every restart of a stopped load read and aggregated the whole feed again, although the stopped attempt had already stored that work.
Evidence: On 11.1 million age lines the three attempts scanned the feed six times and ran the same 114 MB aggregation three times.
Fix: load_feed takes an optional checkpoint folder that records the stored summary and rejected lines. A restart finds them through storage alone and still compares labels, quarantine and slices with the warehouse. New input files, other years or a half-written step make it read the feed again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1945 -> 1331 s, shuffle 5.49 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 2.49 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 9812 -> 6877 s, shuffle 38.88 -> 23.59 GB, spill 0.00 -> 0.00 GB, read 28.72 -> 14.01 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1766 -> 1395 s, shuffle 5.65 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 2.60 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 338 -> 338 MB.

@@ -20,11 +20,15 @@ from censario.plans.loading.dimensions import add_labels
 from censario.plans.loading.screening import InvalidLines, KnownKeys, label_rules
 from censario.plans.loading.summary import FeedSummary, summarise
 from censario.session import concurrently
+from censario.sources.checkpoints import Checkpoint
 from censario.sources.warehouse import Warehouse
 from censario.storage import materialise
 
 log = logging.getLogger(__name__)
 
+# All the rejected lines of a feed, perhaps with some valid ones.
+_NOTED = "noted-lines"
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -45,6 +49,7 @@ def load_feed(
     years_per_commit: int | None = None,
     n_commits: int = 1,
     on_commit: Callable[[Table], None] = lambda table: None,
+    checkpoint: Checkpoint | None = None,
 ) -> LoadReport:
     """Store the feed's new labels, quarantine its invalid lines and append its unseen slices.
 
@@ -57,19 +62,26 @@ def load_feed(
     dimension or the fact has been written, and may raise to stop the load there.
 
     The feed is read at most twice, and only once if it has no invalid line and no new label.
+    A ``checkpoint`` keeps what these passes found, so that a later attempt goes on from there. It
+    belongs to one load of the same lines. Other input files or years make that load start afresh,
+    but another filter on the lines, or a file rewritten under its old name, needs a new checkpoint.
     """
     warehouse.create(screening.quarantine_of(feed))
+    if checkpoint:
+        files = [sorted(source.inputFiles()) for source in (lines, known.municipalities)]
+        checkpoint = checkpoint.of_inputs(feed.name, sorted(known.years), *files)
     means = pivoted_means("sexo", feed.fact.measures, "value")
-    summary = summarise(feed, screening.offered_lines(feed, lines), known, means)
+    offered = screening.offered_lines(feed, lines)
+    summary = summarise(feed, offered, known, means, checkpoint=checkpoint)
     noted = None
     if feed.breakdown:
-        noted = _store_new_labels(warehouse, feed, summary)
+        noted = _store_new_labels(warehouse, feed, summary, checkpoint)
         on_commit(feed.breakdown.dimension)
 
     def set_aside() -> int:
         if not summary.n_rejected:
             return 0
-        judged = noted or summary.judged_lines()
+        judged = noted or _judged_lines(summary, checkpoint)
         return screening.quarantine(warehouse, feed, judged, summary.rejected_ids)
 
     def append() -> int:
@@ -101,7 +113,9 @@ def release_quarantine(warehouse: Warehouse, feed: Feed, known: KnownKeys) -> Lo
     return load_feed(warehouse, feed, warehouse.read(table).drop("reason"), known)
 
 
-def _store_new_labels(warehouse: Warehouse, feed: Feed, summary: FeedSummary) -> DataFrame | None:
+def _store_new_labels(
+    warehouse: Warehouse, feed: Feed, summary: FeedSummary, checkpoint: Checkpoint | None
+) -> DataFrame | None:
     """Add the unseen labels to their dimension, if there are any, and return the lines it read.
 
     Labels are numbered in the order of their first lines. The pass that fetches those also keeps
@@ -115,13 +129,23 @@ def _store_new_labels(warehouse: Warehouse, feed: Feed, summary: FeedSummary) ->
     if arrivals.isEmpty():
         return None
     lines = flag_new(summary.judged_lines(), arrivals, [label, "recibido"], "is_later")
-    noted = materialise(lines.where(F.isnotnull("reason") | ~F.col("is_later")), "noted-lines")
+    lines = lines.where(F.isnotnull("reason") | ~F.col("is_later"))
+    noted = checkpoint.save(_NOTED, lines).rows if checkpoint else materialise(lines, _NOTED)
     earliest = screening.in_period(feed, noted.where(~F.col("is_later")))
     first_lines = first_per_key(earliest, [label], LINE_ORDER, LINE_ORDER)
     add_labels(warehouse, dimension, first_lines.withColumnRenamed(label, dimension.label))
     return noted
 
 
+def _judged_lines(summary: FeedSummary, checkpoint: Checkpoint | None) -> DataFrame:
+    """Lines that include all the rejected ones, from the checkpoint if it has them."""
+    if not checkpoint:
+        return summary.judged_lines()
+    if saved := checkpoint.find(_NOTED):
+        return saved.rows
+    return checkpoint.save(_NOTED, summary.judged_lines().where(F.isnotnull("reason"))).rows
+
+
 def _by_years(rows: DataFrame, dates: Sequence[dt.date], size: int | None) -> list[DataFrame]:
     if size is None:
         return [rows]

@@ -6,6 +6,7 @@ would, so that the result also shows that a repeat adds nothing.
 
 from collections.abc import Callable
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +23,11 @@ from censario.plans.loading.facts import load_feed, release_quarantine
 from censario.plans.loading.holdings import district_report, yearly_holdings
 from censario.plans.loading.screening import KnownKeys, quarantine_of
 from censario.plans.loading.variants import merge_variants
+from censario.sources.checkpoints import Checkpoint
 from censario.sources.inputs import Inputs
 from censario.sources.restored import RestoredWarehouse
 from censario.sources.warehouse import Warehouse, working_copy
-from censario.storage import materialise
+from censario.storage import materialise, scratch_path
 
 
 def setup_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,15 +116,18 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the age fact from a load that is stopped twice and restarted each time.
 
     The first run stops once the dimension is stored, and the second with half of the slices stored.
+    A restart knows only what is on storage: the warehouse and the load's checkpoint folder.
     """
     inputs, feed = Inputs(spark, data_dir), feeds.AGE_FEED
     lines, known = inputs.lines(feed), _known_keys(inputs)
     warehouse = Warehouse.scratch(spark)
     warehouse.create(feed.fact, tables.AGE_GROUPS)
+    checkpoint = Checkpoint(spark, scratch_path(spark, "checkpoint"))
+    load = partial(load_feed, warehouse, feed, lines, known, checkpoint=checkpoint)
     for table in (tables.AGE_GROUPS, feed.fact):
         with suppress(_Stopped):
-            load_feed(warehouse, feed, lines, known, n_commits=2, on_commit=_stop_after(table))
-    resumed = load_feed(warehouse, feed, lines, known)
+            load(n_commits=2, on_commit=_stop_after(table))
+    resumed = load()
     if not resumed.appended and warehouse.read(feed.fact).select(*SLICE).distinct().count() > 1:
         raise RuntimeError("the drill stopped only after the whole fact was written")
     return _labelled(warehouse, feed)

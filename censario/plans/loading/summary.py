@@ -17,6 +17,7 @@ from censario.operators.constraints import all_hold, first_broken
 from censario.operators.matching import flag_new
 from censario.plans.loading import screening
 from censario.plans.loading.screening import IdRange, KnownKeys
+from censario.sources.checkpoints import Checkpoint
 from censario.storage import materialise
 
 
@@ -50,10 +51,12 @@ def summarise(
     known: KnownKeys,
     measures: Sequence[Column],
     per: Sequence[str] = (),
+    checkpoint: Checkpoint | None = None,
 ) -> FeedSummary:
     """Aggregate the offered lines, also by the columns in ``per``, and store the result.
 
-    ``measures`` are aggregates of ``value``, which is null for a line that breaks a rule.
+    ``measures`` are aggregates of ``value``, which is null for a line that breaks a rule. If the
+    ``checkpoint`` holds the result already, the lines are not read.
     """
     rules = screening.line_rules(feed, known.years)
     first_seen = [] if "recibido" in per else [F.min("recibido").alias("recibido")]
@@ -72,8 +75,12 @@ def summarise(
         F.min(F.when(n_set_aside > 0, F.col("lowest_id"))).alias("lowest_id"),
         F.max(F.when(n_set_aside > 0, F.col("highest_id"))).alias("highest_id"),
     )
-    stored = materialise(rows.drop("lowest_id", "highest_id"), "feed-summary")
-    years, n_rejected, lowest_id, highest_id = totals.get.values()
+    rows, step = rows.drop("lowest_id", "highest_id"), "feed-summary"
+    if checkpoint:
+        stored, found = checkpoint.find(step) or checkpoint.save(step, rows, totals)
+    else:
+        stored, found = materialise(rows, step), totals.get
+    years, n_rejected, lowest_id, highest_id = found.values()
     dates = [dt.date(year, 1, 1) for year in sorted(years)]
     judged = offered.withColumn("reason", first_broken(rules))
     return FeedSummary(stored, dates, n_rejected, (lowest_id, highest_id), judged)

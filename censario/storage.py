@@ -51,6 +51,13 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, file = _resolve(spark, path)
+    with closing(file_system.open(file)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, entry = _resolve(spark, path)
     return file_system.exists(entry)
