load_population_by_age: summarise the feed once for both attempts

Symptom: The second load, which adds nothing, read and aggregated the whole feed again.
Evidence: On 11.1 million age lines the job scanned the feed four times and ran the same 114 MB aggregation twice.
Fix: Both loads share a checkpoint folder made for this run. The second takes the stored summary and rejected lines from it, and still compares every label, rejected line and slice with the warehouse.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1615 -> 1201 s, shuffle 5.25 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.17 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 8302 -> 5596 s, shuffle 33.46 -> 25.75 GB, spill 0.00 -> 0.00 GB, read 21.07 -> 13.69 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 1 GB of input CPU 1975 -> 1409 s, shuffle 5.41 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.28 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 342 -> 342 MB.

@@ -68,8 +68,9 @@ def load_population_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     given, lines, known = inputs.read(feed.fact), inputs.lines(feed), _known_keys(inputs)
     bands = inputs.read(tables.AGE_GROUPS)
     warehouse = working_copy(spark, {feed.fact: given, tables.AGE_GROUPS: bands})
+    checkpoint = Checkpoint(spark, scratch_path(spark, "checkpoint"))
     for _ in range(2):
-        load_feed(warehouse, feed, lines, known)
+        load_feed(warehouse, feed, lines, known, checkpoint=checkpoint)
     return flag_new(_labelled(warehouse, feed), given.select(*SLICE).distinct(), SLICE)
 
 

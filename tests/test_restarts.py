@@ -74,6 +74,21 @@ def test_the_recovery_drill_reads_its_feed_as_often_as_one_load(spark, awkward_d
     assert n_read.value == 2 * Inputs(spark, awkward_dir).lines(AGE_FEED).count()
 
 
+def test_the_repeat_of_the_age_load_reads_no_feed_line(spark, awkward_dir, n_read):
+    queries.load_population_by_age(spark, awkward_dir)
+    assert n_read.value == 2 * Inputs(spark, awkward_dir).lines(AGE_FEED).count()
+
+
+def test_a_repeat_adds_just_what_its_warehouse_lacks(spark, warehouse, checkpoint, tmp_path):
+    offer = (AGE_FEED, frame(spark, AGE_FEED, odd_lines()), known(spark, 1, 2))
+    blank = Warehouse(spark, str(tmp_path / "blank"))
+    blank.create(*tables.STAR_SCHEMA)
+    reports = [load_feed(to, *offer, checkpoint=checkpoint) for to in (warehouse, warehouse, blank)]
+    assert [(report.appended, report.quarantined) for report in reports] == [(3, 8), (0, 0), (3, 8)]
+    for table in (tables.AGE_GROUPS, AGE_FEED.fact, quarantine_of(AGE_FEED)):
+        assert rows_of(warehouse.read(table)) == rows_of(blank.read(table))
+
+
 @pytest.mark.parametrize("lines", [odd_lines(), []], ids=["odd", "empty"])
 def test_restarts_store_the_same_as_one_load(spark, warehouse, checkpoint, tmp_path, lines):
     offer = (AGE_FEED, frame(spark, AGE_FEED, lines), known(spark, 1, 2))
