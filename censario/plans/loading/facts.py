@@ -3,7 +3,7 @@
 import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -75,7 +75,9 @@ def load_feed(
     summary = summarise(feed, offered, known, means, checkpoint=checkpoint)
     noted = None
     if feed.breakdown:
-        noted = _store_new_labels(warehouse, feed, summary, checkpoint)
+        arrivals, unknown_codes = _unseen_keys(warehouse, feed, summary, checkpoint)
+        summary = replace(summary, unknown_codes=unknown_codes)
+        noted = _store_new_labels(warehouse, feed, summary, arrivals, checkpoint)
         on_commit(feed.breakdown.dimension)
 
     def set_aside() -> int:
@@ -113,8 +115,33 @@ def release_quarantine(warehouse: Warehouse, feed: Feed, known: KnownKeys) -> Lo
     return load_feed(warehouse, feed, warehouse.read(table).drop("reason"), known)
 
 
-def _store_new_labels(
+def _unseen_keys(
     warehouse: Warehouse, feed: Feed, summary: FeedSummary, checkpoint: Checkpoint | None
+) -> tuple[DataFrame, DataFrame]:
+    """The new labels with their first ``recibido``, and the unknown codes, from a single scan."""
+    label, code, dimension = feed.breakdown.column, "cod_espazo", feed.breakdown.dimension
+    stored = warehouse.read(dimension).withColumnRenamed(dimension.label, label)
+    # A line without a year or a valid label is rejected for that, so its code is not needed.
+    valid = screening.in_period(feed, summary.rows).where(all_hold(label_rules(feed.breakdown)))
+    keys = (
+        valid.withColumn(code, F.when(F.col("is_unknown"), F.col(code)))
+        .groupingSets([[label], [code]], label, code)
+        .agg(F.min("recibido").alias("recibido"))
+    )
+    if checkpoint:
+        keys, _ = checkpoint.find("feed-keys") or checkpoint.save("feed-keys", keys)
+    keys = broadcast_if_few(unseen(keys, stored, [label]))
+    arrivals = keys.where(F.isnotnull(label)).drop(code)
+    # The labels may be few even if the codes are too many to broadcast.
+    return broadcast_if_few(arrivals), keys.where(F.isnotnull(code)).select(code)
+
+
+def _store_new_labels(
+    warehouse: Warehouse,
+    feed: Feed,
+    summary: FeedSummary,
+    arrivals: DataFrame,
+    checkpoint: Checkpoint | None,
 ) -> DataFrame | None:
     """Add the unseen labels to their dimension, if there are any, and return the lines it read.
 
@@ -122,10 +149,6 @@ def _store_new_labels(
     the rejected lines, so that the quarantine needs no pass of its own.
     """
     label, dimension = feed.breakdown.column, feed.breakdown.dimension
-    stored = warehouse.read(dimension).withColumnRenamed(dimension.label, label)
-    valid = screening.in_period(feed, summary.rows).where(all_hold(label_rules(feed.breakdown)))
-    arrivals = valid.groupBy(label).agg(F.min("recibido").alias("recibido"))
-    arrivals = broadcast_if_few(unseen(arrivals, stored, [label]))
     if arrivals.isEmpty():
         return None
     lines = flag_new(summary.judged_lines(), arrivals, [label, "recibido"], "is_later")

@@ -26,13 +26,15 @@ class FeedSummary:
     """A row for each year, code and label, with the time of its first line as ``recibido``.
 
     ``dates`` are those that the valid lines can fill. ``n_rejected`` counts the other lines, whose
-    ids all lie between the two ``rejected_ids``.
+    ids all lie between the two ``rejected_ids``. A line that breaks no rule by itself is rejected
+    if it names one of the ``unknown_codes``.
     """
 
     rows: DataFrame
     dates: Sequence[dt.date]
     n_rejected: int
     rejected_ids: IdRange
+    unknown_codes: DataFrame
     _judged: DataFrame
 
     def fact_rows(self) -> DataFrame:
@@ -41,8 +43,7 @@ class FeedSummary:
 
     def judged_lines(self) -> DataFrame:
         """The lines themselves, each with the ``reason`` why it is rejected, if it is."""
-        unknown = self.rows.where("is_unknown").select("cod_espazo").distinct()
-        return screening.reject_codes(self._judged, unknown)
+        return screening.reject_codes(self._judged, self.unknown_codes)
 
 
 def summarise(
@@ -82,8 +83,9 @@ def summarise(
         stored, found = materialise(rows, step), totals.get
     years, n_rejected, lowest_id, highest_id = found.values()
     dates = [dt.date(year, 1, 1) for year in sorted(years)]
+    unknown = stored.where("is_unknown").select("cod_espazo").distinct()
     judged = offered.withColumn("reason", first_broken(rules))
-    return FeedSummary(stored, dates, n_rejected, (lowest_id, highest_id), judged)
+    return FeedSummary(stored, dates, n_rejected, (lowest_id, highest_id), unknown, judged)
 
 
 def _n_accepted() -> Column:

@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from censario.model import tables
 from censario.model.feeds import AGE_FEED, BIRTHS_FEED, DEATHS_FEED, POPULATION_FEED
 from censario.operators.reporting import star_join
-from censario.plans.loading import by_download, corrections, dimensions, screening
+from censario.plans.loading import by_download, corrections, dimensions, screening, summary
 from censario.plans.loading.calendar import calendar_days, extend_calendar
 from censario.plans.loading.facts import LoadReport, load_feed, release_quarantine
 from censario.plans.loading.runner import LoadFailed, run_loads
@@ -197,6 +197,45 @@ def test_a_load_reads_its_feed_at_most_twice(spark, warehouse):
     assert warehouse.read(AGE_FEED.fact).count() == 2
 
 
+def test_new_labels_and_unknown_codes_share_a_scan_of_the_summary(spark, load, monkeypatch):
+    n_read, materialise = spark.sparkContext.accumulator(0), summary.materialise
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    def counted(rows, purpose):
+        stored = materialise(rows, purpose)
+        return stored.mapInArrow(count, stored.schema)
+
+    monkeypatch.setattr(summary, "materialise", counted)
+    lines, read_by = [line(2020, code, "Total", 1, "0-4") for code in (1, 9)], {}
+    load(AGE_FEED, lines, on_commit=lambda table: read_by.update({table: n_read.value}))
+    assert read_by[tables.AGE_GROUPS] == len(lines)
+
+
+@pytest.mark.parametrize("stored", [[], [(1, "0-4"), (2, ""), (3, "no place")]], ids=["new", "old"])
+def test_an_unknown_code_is_the_reason_only_of_an_otherwise_valid_line(
+    spark, load, warehouse, stored
+):
+    # The damaged lines are made up for the test.
+    invalid = [("unknown_municipality", line(2020, 5, "Total", None, "0-4"))] * 2 + [
+        ("unknown_municipality", line(2020, 6, "Total", 1, "")),
+        ("missing_label", line(2020, 6, "Total", 1, None)),
+        ("missing_label", line(2020, 7, "Total", 1, None)),
+        ("label_too_long", line(2020, 8, "Total", 1, "x" * 21)),
+        ("missing_key", line(None, 9, "Total", 1, "no year")),
+        ("missing_key", line(2020, None, "Total", 1, "no place")),
+    ]
+    warehouse.append(tables.AGE_GROUPS, frame(spark, tables.AGE_GROUPS, stored))
+    lines = [*(row for _, row in invalid), line(2020, 1, "Total", 1, "0-4")]
+    assert load(AGE_FEED, lines) == LoadReport("feed_edad", 1, len(invalid))
+    held = rows_of(warehouse.read(quarantine_of(AGE_FEED)), "id_fila", "reason")
+    assert held == [(row[0], reason) for reason, row in invalid]
+    assert rows_of(warehouse.read(tables.AGE_GROUPS)) == [(1, "0-4"), (2, ""), (3, "no place")]
+
+
 def test_corrections_accept_a_stored_label_of_any_length(spark, warehouse):
     long = "85 anos e máis, sen especificar"
     warehouse.append(tables.AGE_GROUPS, frame(spark, tables.AGE_GROUPS, [(1, "0-4"), (2, long)]))
